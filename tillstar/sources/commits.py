@@ -1,0 +1,75 @@
+"""All-or-nothing publishing of files that Spark has written.
+
+A job writes its data to a fresh folder and then adds one small numbered record that names it.
+Readers follow the newest record. A job that stops half-way therefore changes nothing, readers are
+never disturbed by a rerun, and no stored file is ever overwritten or deleted.
+"""
+
+import json
+import time
+from dataclasses import asdict, dataclass, field
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+from tillstar.errors import ConcurrentWriteError, MissingInputError
+from tillstar.sources.files import Files, join
+
+_DATA_PREFIX = "data-"
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One published state.
+
+    Attributes:
+        number: counts the commits of a location from 1.
+        time: when it was published, in seconds since the epoch.
+        folders: the data folders in use, relative to the location.
+        details: what the writer wants readers to know, such as schemas.
+    """
+
+    number: int
+    time: float
+    folders: list[str]
+    details: dict[str, Any] = field(default_factory=dict)
+
+
+class CommitLog:
+    """The commits of one location. One job at a time should write to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path)
+        self._files = Files(spark, self.path)
+        self._records = join(self.path, "_commits")
+
+    def latest(self) -> Commit | None:
+        names = [name for name in self._files.names(self._records) if name.endswith(".json")]
+        return Commit(**json.loads(self._files.read_text(join(self._records, max(names))))) if names else None
+
+    def require_latest(self, hint: str = "") -> Commit:
+        commit = self.latest()
+        if commit is None:
+            raise MissingInputError(f"Nothing complete is stored at {self.path}. {hint}".strip())
+        return commit
+
+    def fresh_folder(self) -> str:
+        """A relative name for new data."""
+        return f"{_DATA_PREFIX}{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid4().hex[:8]}"
+
+    def publish(self, based_on: Commit | None, folders: list[str], details: dict[str, Any]) -> Commit:
+        """Make ``folders`` the current state, provided nothing was published since ``based_on``."""
+        commit = Commit(based_on.number + 1 if based_on else 1, time.time(), folders, details)
+        pending = join(self._records, f"{uuid4().hex}.pending")
+        self._files.create_text(pending, json.dumps(asdict(commit), indent=1))
+        if not self._files.rename_if_free(pending, join(self._records, f"{commit.number:010d}.json")):
+            raise ConcurrentWriteError(f"Another job wrote to {self.path} meanwhile; run this one again.")
+        return commit
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that the current state doesn't use, for a retention policy to expire."""
+        commit = self.latest()
+        used = {folder.split("/")[0] for folder in commit.folders} if commit else set()
+        stored = (name for name in self._files.names(self.path) if name.startswith(_DATA_PREFIX))
+        return sorted(join(self.path, name) for name in stored if name not in used)

@@ -1,0 +1,73 @@
+"""A Parquet table that changes a few partitions at a time."""
+
+from collections.abc import Collection, Mapping
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from tillstar.sources.commits import CommitLog
+from tillstar.sources.files import Files, join
+from tillstar.sources.formats import PARQUET
+
+_PARTITION = "part"
+
+
+class PartitionedTable:
+    """Appends and partition swaps are atomic, and untouched partitions keep their files.
+
+    ``partition`` computes a row's partition name from its columns. Names must be non-null, safe
+    as folder names, and few, such as months. Without it the whole table is one partition.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+        self.spark = spark
+        self.log = CommitLog(spark, path)
+        self._partition = partition
+
+    def exists(self) -> bool:
+        return self.log.latest() is not None
+
+    def notes(self) -> dict[str, Any]:
+        """What the last write recorded along with its rows."""
+        commit = self.log.latest()
+        return commit.details["notes"] if commit else {}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or only of the named ones."""
+        commit = self.log.require_latest()
+        folders = [f for f in commit.folders if partitions is None or _partition_name(f) in partitions]
+        return PARQUET.read(self.spark, [join(self.log.path, f) for f in folders], commit.details["schema"])
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions that the rows fall into."""
+        return {name for (name,) in rows.select(self._partition).distinct().collect()}
+
+    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        self.replace(rows, partitions=(), notes=notes)
+
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, notes: Mapping[str, Any] | None = None
+    ) -> None:
+        """Take the named partitions (by default all) out of the table and add ``rows``, in one step."""
+        previous = self.log.latest()
+        kept = []
+        if previous and partitions is not None:
+            kept = [folder for folder in previous.folders if _partition_name(folder) not in partitions]
+        details = {"schema": dict(rows.dtypes), "notes": dict(notes or {})}
+        self.log.publish(previous, kept + self._write(rows), details)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        folder = self.log.fresh_folder()
+        path = join(self.log.path, folder)
+        if self._partition is None:
+            PARQUET.write(rows, path)
+            return [folder]
+        # Rebalancing gathers small partitions into whole files and splits large ones between tasks.
+        labelled = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        PARQUET.write(labelled, path, [_PARTITION])
+        written = Files(self.spark, path).names(path)
+        return [join(folder, name) for name in sorted(written) if name.startswith(f"{_PARTITION}=")]
+
+
+def _partition_name(folder: str) -> str:
+    return folder.partition(f"/{_PARTITION}=")[2]

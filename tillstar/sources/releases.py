@@ -1,0 +1,89 @@
+"""Sets of tables that are rebuilt as a whole and become visible together."""
+
+import time
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstar.errors import MissingInputError
+from tillstar.sources.commits import CommitLog
+from tillstar.sources.files import Files, join
+from tillstar.sources.formats import FORMATS, PARQUET, Format
+
+
+@dataclass
+class Release:
+    """One consistent version of a set of tables, with the notes that its job left."""
+
+    spark: SparkSession
+    root: str
+    tables: dict[str, dict[str, Any]] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def path(self, name: str) -> str:
+        """The folder of a table's files."""
+        path = join(self.root, self.tables[name]["folder"]) if name in self.tables else None
+        if path is None or not Files(self.spark, path).exists(path):
+            raise MissingInputError(f"The table {name} is missing from {self.root}; rerun the job that writes it.")
+        return path
+
+    def read(self, name: str) -> DataFrame:
+        """A table, read with the schema that was declared when it was written."""
+        path = self.path(name)
+        return FORMATS[self.tables[name]["format"]].read(self.spark, path, self.tables[name]["schema"])
+
+
+@dataclass
+class Draft(Release):
+    """A release that is still being written and that no reader can see yet."""
+
+    folder: str = ""
+
+    def write(
+        self, name: str, frame: DataFrame, file_format: Format = PARQUET, partition_by: Sequence[str] = ()
+    ) -> None:
+        folder = join(self.folder, name)
+        file_format.write(frame, join(self.root, folder), partition_by)
+        self.tables[name] = {"folder": folder, "format": file_format.name, "schema": dict(frame.dtypes)}
+
+
+class TableSet:
+    """A location whose tables are replaced together by each run of a job."""
+
+    def __init__(self, spark: SparkSession, path: str, hint: str = ""):
+        """``hint`` tells whoever finds the location empty which job fills it."""
+        self.spark = spark
+        self.log = CommitLog(spark, path)
+        self._hint = hint
+
+    def exists(self) -> bool:
+        return self.log.latest() is not None
+
+    def age_seconds(self) -> float | None:
+        """The time since the current release was published, or None without one."""
+        commit = self.log.latest()
+        return time.time() - commit.time if commit else None
+
+    def current(self) -> Release:
+        return Release(self.spark, self.log.path, **self.log.require_latest(self._hint).details)
+
+    @contextmanager
+    def rebuild(self) -> Iterator[Draft]:
+        """Write the next release. It is published only if the block ends without an error."""
+        previous = self.log.latest()
+        draft = Draft(self.spark, self.log.path, folder=self.log.fresh_folder())
+        yield draft
+        self.log.publish(previous, [draft.folder], {"tables": draft.tables, "notes": draft.notes})
+
+
+def row_counts(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+    """One row per frame with its name and ``row_count``, all counted in one query."""
+    counts = (
+        frame.agg(F.lit(name).alias(name_column), F.count("*").alias("row_count")) for name, frame in frames.items()
+    )
+    return reduce(DataFrame.union, counts)
