@@ -1 +1,16 @@
-"""Column expressions shared by the jobs. All are made of Spark built-ins and stay in the JVM."""
+"""Expressions shared by the jobs. All are made of Spark built-ins and stay in the JVM.
+
+``dates``, ``exact``, ``measures`` and ``sketches`` give SQL text, so that catalog views and DataFrames use
+the very same definitions; ``named`` turns such text into columns. ``text`` and ``parsing`` give columns.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str | Column) -> list[Column]:
+    """Expressions as columns named by their keywords, ready for ``select``, ``groupBy`` or ``agg``."""
+    return [
+        F.expr(f"{expression} AS `{name}`") if isinstance(expression, str) else expression.alias(name)
+        for name, expression in expressions.items()
+    ]

@@ -1,34 +1,36 @@
 """Calendar expressions. They go through dates, so the session's time zone never matters."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+def day_of(time: str) -> str:
+    """The calendar day."""
+    return f"CAST({time} AS DATE)"
 
-def day_of(time: str) -> Column:
-    """The calendar day of a timestamp column."""
-    return F.expr(f"CAST({time} AS DATE)")
 
-
-def month_of(time: str) -> Column:
+def month_of(time: str) -> str:
     """The first day of the month. Group by this and format afterwards: it is cheaper than text."""
-    return F.trunc(day_of(time), "month")
+    return f"trunc({day_of(time)}, 'month')"
+
+
+def year_month(time: str) -> str:
+    """The month as the text ``yyyy-MM``."""
+    return f"left(CAST({day_of(time)} AS STRING), 7)"
 
 
-def year_month(time: str) -> Column:
-    """The month as ``yyyy-MM``."""
-    return F.left(day_of(time).cast("string"), F.lit(7))
+def month_key(time: str) -> str:
+    """The month as the integer ``yyyyMM``."""
+    return f"(year({time}) * 100 + month({time}))"
 
 
-def date_key(time: str) -> Column:
+def date_key(time: str) -> str:
     """The day as the integer ``yyyyMMdd``."""
-    return F.expr(f"year({time}) * 10000 + month({time}) * 100 + day({time})")
+    return f"({month_key(time)} * 100 + day({time}))"
 
 
-def iso_weekday(time: str) -> Column:
+def iso_weekday(time: str) -> str:
     """1 for Monday to 7 for Sunday."""
-    return F.expr(f"weekday({time}) + 1")
+    return f"(weekday({time}) + 1)"
 
 
-def months_apart(earlier: str, later: str) -> Column:
-    """Calendar months between two columns: 31 January to 1 February is one."""
-    return F.expr(f"(year({later}) - year({earlier})) * 12 + month({later}) - month({earlier})")
+def months_apart(earlier: str, later: str) -> str:
+    """Calendar months between two times: 31 January to 1 February is one."""
+    return f"((year({later}) - year({earlier})) * 12 + month({later}) - month({earlier}))"

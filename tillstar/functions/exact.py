@@ -1,40 +1,27 @@
-"""Exact ratios.
+"""Arithmetic that has to come out exactly. Operands are SQL expressions of integer or decimal type."""
 
-Dividing in floating point, or in decimals of limited scale, and rounding afterwards can land on the
-wrong side of a half. These expressions work on the integer quotient and never do. Operands are
-column names or SQL expressions of integer or decimal type, so that views can use them too.
-"""
+from decimal import Decimal
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+def ratio(numerator: str, denominator: str, places: int) -> str:
+    """A ratio as a decimal of up to five places, halves away from zero; null for a zero divisor.
 
-def ratio_sql(numerator: str, denominator: str, places: int) -> str:
-    """SQL for a ratio to ``places`` decimals, halves away from zero; null for a zero divisor.
-
-    The quotient cut off one digit further decides the rounding exactly.
+    Dividing in floating point, or in decimals of limited scale, and rounding afterwards can land on
+    the wrong side of a half. The quotient cut off one digit further never does.
     """
     scaled = f"(({numerator}) * {10 ** (places + 1)}BD)"
-    divisor = f"nullif({denominator}, 0)"
-    cut_off = f"({scaled} - {scaled} % {divisor}) / {divisor}"
-    return f"(CAST(round({cut_off}, -1) AS DOUBLE) / {10 ** (places + 1)})"
-
-
-def ratio(numerator: str, denominator: str, places: int) -> Column:
-    """``ratio_sql`` as a column."""
-    return F.expr(ratio_sql(numerator, denominator, places))
+    cut_off = f"try_divide({scaled} - try_mod({scaled}, {denominator}), {denominator})"
+    return f"round(CAST({cut_off} AS DECIMAL(32, 0)) * {Decimal(1).scaleb(-places - 1):f}BD, {places})"
 
 
-def fraction(numerator: str, denominator: str) -> Column:
+def fraction(numerator: str, denominator: str) -> str:
     """An unrounded ratio as a double; null for a zero divisor."""
-    return F.expr(f"try_divide(CAST({numerator} AS DOUBLE), CAST({denominator} AS DOUBLE))")
+    return f"try_divide(CAST({numerator} AS DOUBLE), CAST({denominator} AS DOUBLE))"
 
 
-def floor_log2(value: str) -> Column:
+def floor_log2(value: str) -> str:
     """The largest whole k with 2**k at most ``value``, a positive number with up to two decimals.
 
     It counts binary digits, because ``log2`` can be off by one at the powers of two.
     """
-    return F.expr(
-        f"IF({value} >= 1, length(bin(CAST({value} AS BIGINT))) - 1, length(bin(CAST({value} * 128 AS BIGINT))) - 8)"
-    )
+    return f"IF({value} >= 1, length(bin(floor({value}))) - 1, length(bin(floor({value} * 128))) - 8)"

@@ -1,7 +1,4 @@
-"""The business measures over fact lines, defined once as SQL aggregates for views and DataFrames."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""The business measures over fact lines, each defined once as an SQL aggregate."""
 
 from tillstar.rules import GUEST_KEY
 
@@ -10,36 +7,46 @@ IS_RETURN = "is_return = 1"
 IS_GUEST = f"customer_key = {GUEST_KEY}"
 IS_IDENTIFIED = f"customer_key <> {GUEST_KEY}"
 
-SALE_INVOICE = f"IF({IS_SALE}, invoice_no, NULL)"
-SALE_CUSTOMER = f"IF({IS_SALE}, customer_key, NULL)"
-
 
 def total(value: str, condition: str = "true") -> str:
-    """SQL for the sum of ``value`` over the lines that meet ``condition``; 0 if there are none."""
-    return f"coalesce(sum(IF({condition}, {value}, NULL)), 0)"
+    """The sum of ``value`` over the rows that meet ``condition``; 0 if there are none."""
+    return f"coalesce(sum(IF({condition}, {value}, 0)), 0)"
+
+
+def amount(condition: str = "true") -> str:
+    """The exact sum of ``gross_amount`` over the lines that meet ``condition``.
+
+    It adds whole pence, which is more than twice as fast as adding wide decimals. A total beyond
+    9 * 10**16 pounds stops the job with an overflow error.
+    """
+    return f"({total('CAST(gross_amount * 100 AS BIGINT)', condition)} * 0.01BD)"
 
 
-REVENUE = total("gross_amount", IS_SALE)
-GUEST_REVENUE = total("gross_amount", f"{IS_SALE} AND {IS_GUEST}")
-RETURNS = f"-{total('gross_amount', IS_RETURN)}"
-NET_REVENUE = total("gross_amount")
+def distinct(value: str, condition: str) -> str:
+    """The exact number of different non-null values among the rows that meet ``condition``."""
+    return f"count(DISTINCT IF({condition}, {value}, NULL))"
+
+
+def latest(value: str, time: str) -> str:
+    """The non-null ``value`` at the latest ``time``; ties go to the smallest value."""
+    return first_by(value, f"TIMESTAMP_NTZ '1970-01-01 00:00:00' - {time}")
+
+
+def first_by(value: str, order: str) -> str:
+    """The non-null ``value`` of the row with the smallest ``order``; ties go to the smallest value."""
+    return f"min(IF({value} IS NULL, NULL, named_struct('order', {order}, 'value', {value}))).value"
+
+
+REVENUE = amount(IS_SALE)
+GUEST_REVENUE = amount(f"{IS_SALE} AND {IS_GUEST}")
+RETURNS = f"-{amount(IS_RETURN)}"
+NET_REVENUE = amount()
 UNITS = total("quantity", IS_SALE)
 
 # An order is a sales invoice, while "invoices" include returns.
-ORDERS = f"count(DISTINCT {SALE_INVOICE})"
+ORDERS = distinct("invoice_no", IS_SALE)
 INVOICES = "count(DISTINCT invoice_no)"
 
 # Buyers have a sale, while "customers" may only have returned goods. All guests count as one.
-BUYERS = f"count(DISTINCT {SALE_CUSTOMER})"
+BUYERS = distinct("customer_key", IS_SALE)
 CUSTOMERS = "count(DISTINCT customer_key)"
-
-
-def named(**expressions: str) -> list[Column]:
-    """SQL expressions as columns named by their keywords, ready for ``agg`` or ``select``."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
-
-
-def latest(value: str, time: str) -> str:
-    """SQL for the non-null ``value`` at the latest ``time``; ties go to the smallest value."""
-    age = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' - {time}"
-    return f"min(IF({value} IS NULL, NULL, named_struct('age', {age}, 'value', {value}))).value"

@@ -6,23 +6,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+WHITE_SPACE = "".join(
+    chr(code)
+    for code in (
+        *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
+    )
 )
 
 
-def strip(text: Column | str) -> Column:
-    """Remove outer Unicode white space; Spark's ``trim`` removes plain spaces only."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+def strip(name: str) -> Column:
+    """A column without outer Unicode white space; plain ``trim`` removes spaces only.
 
+    Trimming by a character list is slow, so text that starts and ends in visible ASCII skips it.
+    """
+    visible_ends = f"`{name}` BETWEEN '!' AND '~' AND substr(binary(`{name}`), -1) BETWEEN X'21' AND X'7E'"
+    return F.expr(f"IF({visible_ends}, `{name}`, btrim(`{name}`, '{WHITE_SPACE}'))")
 
-def recode(text: Column, mapping: Mapping[str, str], default: Column) -> Column:
-    """Replace a value by its entry in ``mapping``, or by ``default`` if it has none."""
+
+def recode(name: str, mapping: Mapping[str, str], default: Column) -> Column:
+    """A column's value replaced by its entry in ``mapping``, or by ``default`` if it has none."""
     if not mapping:
         return default
-    table = F.create_map(*(F.lit(value) for entry in mapping.items() for value in entry))
-    return F.coalesce(F.try_element_at(table, text), default)
+    table = F.create_map(*(F.lit(text) for entry in mapping.items() for text in entry))
+    return F.coalesce(F.try_element_at(table, name), default)
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -36,10 +42,9 @@ def first_match(text: Column, patterns: Mapping[str, str], default: str) -> Colu
     return F.coalesce(*hits, F.lit(default))
 
 
-def name_at(position: Column | str, names: Sequence[str]) -> Column:
-    """The name at a position counted from 1."""
-    index = F.col(position) if isinstance(position, str) else position
-    return F.element_at(F.lit(list(names)), index)
+def name_at(position: str, names: Sequence[str]) -> Column:
+    """The name at a position counted from 1, which an SQL expression gives."""
+    return F.element_at(F.lit(list(names)), F.expr(position))
 
 
 def content_hash(columns: Sequence[str]) -> Column:

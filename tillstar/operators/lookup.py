@@ -1,4 +1,6 @@
-"""Joining many lines to a keyed table when a single key may hold a large part of the lines."""
+"""Joining many lines to keyed tables when a single key may hold a large part of the lines."""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,29 +14,29 @@ _KEY_HASH = "_key_hash"
 
 
 def lookup(
-    lines: DataFrame, table: DataFrame, key: str, how: str = "left", rows_per_task: int = ROWS_PER_TASK
+    lines: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """Join ``lines`` to ``table`` on ``key``, as an inner, left, semi or anti join.
+    """Join ``lines`` to ``table``, as an inner, left, semi or anti join.
 
     A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast by Spark and the lines
     stay where they are. A larger one is joined by shuffle, with every key of more than
     ``rows_per_task`` lines, null included, spread over as many tasks as it needs. That takes an
-    extra pass over the key column, so ``lines`` should be cheap to read again.
+    extra pass over the key columns, so ``lines`` should be cheap to read again.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
-    if within_broadcast_threshold(table):
-        return lines.join(table, key, how)
-    hot = F.broadcast(_hot_keys(lines, key, rows_per_task))
+    return _join(lines, table, [on] if isinstance(on, str) else list(on), how, lines, rows_per_task)
 
-    def with_ways(frame: DataFrame) -> DataFrame:
-        tagged = frame.withColumn(_KEY_HASH, F.xxhash64(key)).join(hot, _KEY_HASH, "left")
-        return tagged.fillna({_WAYS: 1}).drop(_KEY_HASH)
 
-    # The input partition is the salt: it also splits identical lines, and a retried task repeats it.
-    salted = with_ways(lines).withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id()), _WAYS)).drop(_WAYS)
-    copies = with_ways(table).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_WAYS) - 1))).drop(_WAYS)
-    return salted.join(copies, [key, _SALT], how).drop(_SALT)
+def lookup_all(lines: DataFrame, tables: Mapping[str, DataFrame], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """A left ``lookup`` in each table, by the column that it is listed under.
+
+    Heavy keys are counted on the bare lines, so no join runs twice.
+    """
+    joined = lines
+    for key, table in tables.items():
+        joined = _join(joined, table, [key], "left", lines, rows_per_task)
+    return joined
 
 
 def within_broadcast_threshold(table: DataFrame) -> bool:
@@ -43,11 +45,28 @@ def within_broadcast_threshold(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def _hot_keys(lines: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+def _join(
+    lines: DataFrame, table: DataFrame, keys: list[str], how: str, counted: DataFrame, rows_per_task: int
+) -> DataFrame:
+    if within_broadcast_threshold(table):
+        return lines.join(table, keys, how)
+    hot = F.broadcast(_hot_keys(counted, keys, rows_per_task))
+
+    def with_ways(frame: DataFrame) -> DataFrame:
+        tagged = frame.withColumn(_KEY_HASH, F.xxhash64(*keys)).join(hot, _KEY_HASH, "left")
+        return tagged.fillna({_WAYS: 1}).drop(_KEY_HASH)
+
+    # The input partition is the salt: it also splits identical lines, and a retried task repeats it.
+    salted = with_ways(lines).selectExpr("*", f"pmod(hash(spark_partition_id()), {_WAYS}) AS {_SALT}")
+    copies = with_ways(table).selectExpr("*", f"explode(sequence(0, {_WAYS} - 1)) AS {_SALT}")
+    return salted.drop(_WAYS).join(copies.drop(_WAYS), [*keys, _SALT], how).drop(_SALT)
+
+
+def _hot_keys(lines: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
     """How many ways to split each heavy key: at most ``MAX_SPLIT_KEYS`` rows of twelve bytes.
 
     A key beyond that limit holds under a ten-thousandth of the lines and is joined unsplit.
     """
-    sizes = lines.groupBy(F.xxhash64(key).alias(_KEY_HASH)).count().where(F.col("count") > rows_per_task)
+    sizes = lines.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).count().where(f"count > {rows_per_task}")
     heaviest = sizes.orderBy(F.desc("count"), _KEY_HASH).limit(MAX_SPLIT_KEYS)
-    return heaviest.select(_KEY_HASH, F.ceil(F.col("count") / rows_per_task).cast("int").alias(_WAYS))
+    return heaviest.selectExpr(_KEY_HASH, f"CAST(ceil(count / {rows_per_task}) AS INT) AS {_WAYS}")

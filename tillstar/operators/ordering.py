@@ -1,16 +1,17 @@
-"""Row numbers and running sums over a global order, without sending the rows through one task.
+"""Row numbers, running sums and quantile groups over a global order, without sending the rows through one task.
 
 A window with no partition key would. Here the rows are sorted into ranges, each task works through
 its own range, and only one subtotal per range is combined to give each range its starting value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions import named
 from tillstar.sources.scratch import checkpointed
 
 _RANGE = "_range"
@@ -18,18 +19,18 @@ _PLACE = "_place"
 
 
 class SortedRows:
-    """Rows sorted by ``groups`` and then ``order``.
+    """Rows sorted by ``groups``, which must not be null, and then by ``order``.
 
     The order should end in a unique key. Results are then repeatable, and a hot value or a large
-    group is split between ranges like any other stretch of rows. Range bounds come from sampling,
-    so the sorted rows are checkpointed: every later pass and retry sees the same ranges.
+    group is split between ranges like any other stretch of rows. Spark estimates the range bounds
+    anew on every run, so the sorted rows are checkpointed: each later pass and retry sees the same ranges.
     """
 
     def __init__(self, frame: DataFrame, order: Sequence[Column | str], groups: Sequence[str] = ()):
         self._groups = list(groups)
         ranged = frame.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
         self._ranged = checkpointed(
-            ranged.withColumns({_RANGE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
+            ranged.selectExpr("*", f"spark_partition_id() AS {_RANGE}", f"monotonically_increasing_id() AS {_PLACE}")
         )
 
     @property
@@ -45,25 +46,24 @@ class SortedRows:
         """Add consecutive numbers over all rows. This needs no further shuffle."""
         firsts = accumulate((size for size, _ in self._ranges), initial=start)
         shifts = ", ".join(f"{first - place}L" for first, (_, place) in zip(firsts, self._ranges))
-        return self._ranged.withColumn(name, F.expr(f"{_PLACE} + array({shifts})[{_RANGE}]")).drop(_RANGE, _PLACE)
+        return self._ranged.selectExpr(f"{_PLACE} + array({shifts})[{_RANGE}] AS `{name}`", "*").drop(_RANGE, _PLACE)
 
-    def running_sums(self, **values: Column) -> DataFrame:
-        """Add each value's sum up to and including the row, starting anew in each group.
+    def running_sums(self, **values: str) -> DataFrame:
+        """Add the sum of each SQL expression up to and including the row, starting anew in each group.
 
         A keyword ``x`` gives the columns ``x`` and ``x_total``, the sum over the whole group.
         """
         keys = [_RANGE, *self._groups]
-        rows = self._ranged.withColumns(values)
-        group = Window.partitionBy(*self._groups).orderBy(_RANGE)
-        earlier_ranges = group.rowsBetween(Window.unboundedPreceding, -1)
-        all_ranges = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        offsets = rows.groupBy(*keys).agg(
-            *(F.sum(F.sum(name)).over(earlier_ranges).alias(f"_{name}_before") for name in values),
-            *(F.sum(F.sum(name)).over(all_ranges).alias(f"{name}_total") for name in values),
-        )
-        so_far = Window.partitionBy(*keys).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        sums = {name: F.sum(name).over(so_far) + F.zeroifnull(f"_{name}_before") for name in values}
-        return rows.join(offsets, keys).withColumns(sums).drop(_RANGE, _PLACE, *(f"_{name}_before" for name in values))
+        group = f"PARTITION BY {', '.join(self._groups)}" if self._groups else ""
+        offsets, sums = {}, {}
+        for name in values:
+            offsets[f"_{name}_before"] = f"sum(sum({name})) OVER ({group} ORDER BY {_RANGE}) - sum({name})"
+            offsets[f"{name}_total"] = f"sum(sum({name})) OVER ({group})"
+            in_range = f"sum({name}) OVER (PARTITION BY {', '.join(keys)} ORDER BY {_PLACE} ROWS UNBOUNDED PRECEDING)"
+            sums[name] = F.expr(f"_{name}_before + {in_range}")
+        rows = self._ranged.select("*", *named(**values))
+        with_offsets = rows.join(rows.groupBy(*keys).agg(*named(**offsets)), keys)
+        return with_offsets.withColumns(sums).drop(_RANGE, _PLACE, *(f"_{name}_before" for name in values))
 
     @cached_property
     def _ranges(self) -> list[tuple[int, int]]:
@@ -73,6 +73,29 @@ class SortedRows:
         return [by_range.get(number, (0, 0)) for number in range(max(by_range, default=0) + 1)]
 
 
+def quantile_groups(
+    frame: DataFrame, measures: Sequence[str], key: str, group_ends: Callable[[int], Sequence[int]]
+) -> dict[str, str]:
+    """For each measure, an SQL expression giving the exact quantile group of a row, counted from 1.
+
+    Rows are ordered by the measure, a non-null integer or decimal, and then by the unique integer
+    ``key``. ``group_ends`` takes the number of rows and gives the last position in each group but the
+    final one. Only the rows at these positions leave the cluster. Every other row is placed by
+    comparing it with them, so no ranks have to be joined back.
+    """
+    values = frame.selectExpr(f"posexplode(array({', '.join(measures)})) AS (_measure, _value)", key)
+    ordered = SortedRows(values, ["_measure", "_value", key])
+    size = ordered.count // len(measures)
+    ends = group_ends(size)
+    places = [number * size + end for number in range(len(measures)) for end in ends if 0 < end <= size]
+    terms = {measure: [str(1 + sum(end <= 0 for end in ends))] for measure in measures}
+    for place, number, value, last_key in ordered.numbered("_at").where(F.col("_at").isin(places)).collect():
+        measure = measures[number]
+        beyond = f"{measure} > {value} OR ({measure} = {value} AND {key} > {last_key})"
+        terms[measure].append(f"IF({beyond}, {places.count(place)}, 0)")
+    return {measure: f"({' + '.join(parts)})" for measure, parts in terms.items()}
+
+
 def top_ranked(frame: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows, numbered from 1 in ``rank``. Each task keeps only its own best."""
-    return frame.orderBy(*order).limit(count).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    return frame.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")

@@ -30,10 +30,10 @@ class Files:
         return self._system.isFile(self._path(path))
 
     def names(self, folder: str) -> list[str]:
-        """The names directly inside a folder; none if it is missing."""
+        """The names directly inside a folder, sorted; none if it is missing."""
         if not self.exists(folder):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

@@ -44,7 +44,7 @@ JSON = Format("json", {"ignoreNullFields": False, **_TIMES}, {"mode": "FAILFAST"
 CSV = Format(
     "csv",
     {**_CSV_DIALECT, "maxRecordsPerFile": 1_000_000},
-    {**_CSV_DIALECT, "multiLine": True, "nullValue": "￿", "enforceSchema": False, "mode": "FAILFAST"},
+    {**_CSV_DIALECT, "multiLine": True, "nullValue": chr(0xFFFF), "enforceSchema": False, "mode": "FAILFAST"},
 )
 
 FORMATS = {file_format.name: file_format for file_format in (PARQUET, JSON, CSV)}

@@ -25,9 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new place in the shared folder for the output of one run of a job."""
-    return join(shared_folder(spark), "tillstar", f"{job}-{uuid4().hex}")
+def run_folder(spark: SparkSession) -> str:
+    """A new place in the shared folder for the output of one run."""
+    return join(shared_folder(spark), "tillstar", f"output-{uuid4().hex}")
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from tillstar.sources.formats import CSV
 HEADERS = ("Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country")
 
 _SHEET_FOLDER = "sheet"
+_TEXTS = ("invoice", "stock_code", "description", "country")
 _NUMBERS = ("quantity", "price", "customer_id")
 
 # In a sheet an empty cell and a missing cell are the same thing.
@@ -45,11 +46,12 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def type_cells(cells: DataFrame) -> DataFrame:
-    """Give the number and time cells their types. Unreadable cells become null; no row is dropped."""
+    """Give the number and time cells their types. Empty and unreadable cells become null; no row is dropped."""
     trimmed = cells.withColumns({name: strip(name) for name in (*_NUMBERS, "invoice_date")})
     plain = trimmed.withColumns({name: parsing.plain_number(F.col(name)) for name in _NUMBERS})
     return plain.withColumns(
         {
+            **{name: F.expr(f"nullif({name}, '')") for name in _TEXTS},
             "quantity": parsing.whole_part(F.col("quantity")),
             "invoice_date": parsing.timestamp(F.col("invoice_date")),
             "price": F.col("price").try_cast(PRICE),
@@ -71,6 +73,6 @@ def first_rows_per_sheet(sheet_rows: DataFrame, rows_per_sheet: int) -> DataFram
         position = F.row_number().over(Window.partitionBy("_source_sheet").orderBy("row_id"))
         numbered = sheet_rows.withColumn("sheet_row_no", position)
     else:
-        numbered = SortedRows(sheet_rows, ["row_id"], groups=["_source_sheet"]).running_sums(sheet_row_no=F.lit(1))
+        numbered = SortedRows(sheet_rows, ["row_id"], groups=["_source_sheet"]).running_sums(sheet_row_no="1")
     head = numbered.where(F.col("sheet_row_no") <= rows_per_sheet) if rows_per_sheet else numbered
     return head.select("row_id", F.col("sheet_row_no").cast("bigint"), *CELLS, "_source_sheet")
