@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tillstar.schemas import INPUT_TABLES
+from tillstar.schemas import INPUT_TABLES, ddl
 from tillstar.specs import spec_sql
 
 # Settings under which small tables take the paths of large ones: no broadcasts and many partitions.
@@ -60,7 +60,7 @@ def arrow_table(name, rows):
 
 
 def table(spark, name, rows):
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), ddl(INPUT_TABLES[name]))
 
 
 def write_tables(folder, **tables):

@@ -48,7 +48,10 @@ def guest_share(sales: DataFrame, countries: DataFrame) -> DataFrame:
     )
     markets = orders.groupBy("month", "country_name").agg(
         *named(
-            revenue="sum(amount)", orders="count(*)", guest_revenue="sum(guest_amount)", guest_orders="count_if(has_guest)"
+            revenue="sum(amount)",
+            orders="count(*)",
+            guest_revenue="sum(guest_amount)",
+            guest_orders="count_if(has_guest)",
         )
     )
     return markets.selectExpr(

@@ -14,7 +14,7 @@ from tillstar.functions.measures import IS_GUEST, ORDERS, RETURNS, REVENUE
 from tillstar.operators.lookup import lookup_all
 from tillstar.operators.ordering import quantile_groups
 from tillstar.session import run_together
-from tillstar.sources.scratch import checkpointed
+from tillstar.sources.scratch import checkpointed, written
 from tillstar.warehouse import marts
 
 MEASURES = ("recency_days", "frequency", "monetary")
@@ -116,7 +116,7 @@ def category_mix(sales: DataFrame, segmented: DataFrame, products: DataFrame) ->
     """What each segment buys and returns per category. Guests and unsegmented customers form two more segments."""
     dimensions = {
         "product_key": products.select("product_key", "category"),
-        "customer_key": segmented.select("customer_key", "segment"),
+        "customer_key": written(segmented.select("customer_key", "segment")),
     }
     segment = named(segment=f"coalesce(segment, IF({IS_GUEST}, '{GUEST_SEGMENT}', '{NO_SEGMENT}'))")
     cells = lookup_all(sales, dimensions).where("category IS NOT NULL").groupBy(*segment, "category").agg(

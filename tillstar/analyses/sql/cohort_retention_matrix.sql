@@ -1,5 +1,6 @@
 WITH shares AS (
-    SELECT cohort_month, 'm' || month_index AS cell, max(active_customers) OVER (PARTITION BY cohort_month) AS cohort_size,
+    SELECT cohort_month, 'm' || month_index AS cell,
+           max(active_customers) OVER (PARTITION BY cohort_month) AS cohort_size,
            round((active_customers / cohort_size)::DECIMAL(38, 12), 3)::DOUBLE AS share
     FROM {{mart_cohort_retention}}
     QUALIFY dense_rank() OVER (ORDER BY cohort_month) <= 13

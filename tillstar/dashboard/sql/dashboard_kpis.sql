@@ -11,6 +11,6 @@ WITH kept AS {{selected_cells}}, sums AS (
                WHERE full_date BETWEEN first_day AND last_day AND list_contains(countries, country_name)) AS orders
     FROM sums
 )
-SELECT selection, revenue, returns_amount, coalesce(100 * returns_amount / nullif(revenue, 0), 0) AS returns_pct, orders,
-       coalesce(revenue / nullif(orders, 0), 0) AS avg_order_value, units
+SELECT selection, revenue, returns_amount, coalesce(100 * returns_amount / nullif(revenue, 0), 0) AS returns_pct,
+       orders, coalesce(revenue / nullif(orders, 0), 0) AS avg_order_value, units
 FROM counted

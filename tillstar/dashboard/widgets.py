@@ -85,9 +85,8 @@ def headline_figures(cube: DataFrame, orders: DataFrame, selections: Mapping[str
 
 def revenue_series(cube: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
     """Each selection's revenue by month, by category and for the leading countries, in plotting order."""
-    points = _per_selection(cube, selections).where("is_kept").selectExpr(
-        "selection", "stack(3, 'month', ym, 'category', category, 'country', country_name) AS (series, label)", "revenue"
-    )
+    labels = "stack(3, 'month', ym, 'category', category, 'country', country_name) AS (series, label)"
+    points = _per_selection(cube, selections).where("is_kept").selectExpr("selection", labels, "revenue")
     bars = points.groupBy("selection", "series", "label").agg(*named(revenue="sum(revenue)"))
     order = "PARTITION BY selection, series ORDER BY IF(series = 'month', 0, revenue) DESC, label"
     numbered = bars.selectExpr("selection", "series", "label", f"row_number() OVER ({order}) AS sort_order", "revenue")

@@ -64,7 +64,7 @@ def staging_hash_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Merge the sheets into a stored table that holds each content once, however often they are loaded."""
     store = Workspace(spark, output_dir).store("distinct_staging")
     staging.merge_workbook(store, read_table(spark, data_dir, "sheet_rows"))
-    return staging.DISTINCT_ROWS.read(store.current())
+    return store.current().read("staging")
 
 
 def strict_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:

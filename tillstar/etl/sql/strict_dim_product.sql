@@ -5,10 +5,13 @@ WITH codes AS (
     GROUP BY stock_code
 ), keywords(precedence, category, pattern) AS (
     -- The strict load's category keywords.
-    VALUES (1, 'STORAGE', 'BAG|BASKET|BOX'), (2, 'LIGHTING', 'LIGHT|LAMP|CANDLE|LANTERN'),
-           (3, 'KITCHEN', 'MUG|CUP|BOWL|PLATE|JUG|TEAPOT|BOTTLE'), (4, 'GIFT & STATIONERY', 'CARD|WRAP|GIFT|RIBBON|TAG'),
+    VALUES (1, 'STORAGE', 'BAG|BASKET|BOX'),
+           (2, 'LIGHTING', 'LIGHT|LAMP|CANDLE|LANTERN'),
+           (3, 'KITCHEN', 'MUG|CUP|BOWL|PLATE|JUG|TEAPOT|BOTTLE'),
+           (4, 'GIFT & STATIONERY', 'CARD|WRAP|GIFT|RIBBON|TAG'),
            (5, 'SEASONAL', 'CHRISTMAS|EASTER|VALENTINE|HALLOWEEN'),
-           (6, 'HOME DECOR', 'HEART|SIGN|FRAME|CLOCK|HOOK|DECORATION'), (7, 'KIDS & TOYS', 'BABY|CHILD|KIDS|TOY|GAME'),
+           (6, 'HOME DECOR', 'HEART|SIGN|FRAME|CLOCK|HOOK|DECORATION'),
+           (7, 'KIDS & TOYS', 'BABY|CHILD|KIDS|TOY|GAME'),
            (8, 'GARDEN', 'GARDEN|PLANT|FLOWER')
 ), flagged AS (
     -- The strict load's service codes.

@@ -1,17 +1,16 @@
 """Staging: the source rows as text, identified by a hash of their content."""
 
 from datetime import UTC, datetime
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import named
 from tillstar.functions.text import content_hash
+from tillstar.operators.tally import Tally
 from tillstar.schemas import CELLS, INPUT_TABLES, conform
 from tillstar.sources.store import Store
-from tillstar.sources.upserts import KeyedTable
-
-DISTINCT_ROWS = KeyedTable("staging", key=["_row_hash"])
 
 
 def hashed_rows(rows: DataFrame) -> DataFrame:
@@ -35,21 +34,27 @@ def first_of_each_hash(hashed: DataFrame) -> DataFrame:
 
 
 def merge_sheet(store: Store, sheet_rows: DataFrame) -> None:
-    """Merge rows into the stored ``DISTINCT_ROWS``, all or nothing.
+    """Merge rows into the store's ``staging``, which holds ``first_of_each_hash``, all or nothing.
 
-    Only new contents and earlier copies of known ones are written, so the order of the sheets doesn't
-    matter and merging one again writes nothing.
+    New contents are appended. Only a row that precedes its stored copy makes the table be rewritten.
+    The order of the sheets therefore doesn't change the result, and merging one again adds nothing.
     """
     with store.update() as draft:
         rows = first_of_each_hash(hashed_rows(sheet_rows))
-        if DISTINCT_ROWS.name in draft:
-            stored = draft.read(DISTINCT_ROWS.name).selectExpr("_row_hash AS stored_hash", "row_id AS stored_id")
-            rows = rows.join(stored, F.expr("_row_hash = stored_hash AND stored_id <= row_id"), "anti")
-        DISTINCT_ROWS.upsert(draft, rows)
+        if "staging" not in draft:
+            draft.write("staging", rows)
+            return
+        stored = draft.read("staging").selectExpr("_row_hash", "row_id AS stored_id")
+        changes = rows.join(stored, "_row_hash", "left").where("stored_id IS NULL OR row_id < stored_id")
+        tally = Tally(outdated="count(stored_id)")
+        draft.append("staging", tally.watch(changes).drop("stored_id"))
+        if tally.counts["outdated"]:
+            draft.write("staging", first_of_each_hash(draft.read("staging")))
 
 
 def merge_workbook(store: Store, sheet_rows: DataFrame) -> None:
-    """Merge a workbook sheet by sheet, so that a stop costs one sheet's work at most."""
-    names = sorted(name for (name,) in sheet_rows.select("_source_sheet").distinct().collect())
-    for sheet in [sheet_rows.where(F.col("_source_sheet") == name) for name in names] or [sheet_rows]:
+    """Merge a workbook sheet by sheet, in its own order, so that a stop costs one sheet's work at most."""
+    starts = sheet_rows.groupBy("_source_sheet").agg(F.min("row_id")).collect()
+    sheets = [sheet_rows.where(F.col("_source_sheet") == name) for name, _ in sorted(starts, key=itemgetter(1))]
+    for sheet in sheets or [sheet_rows]:
         merge_sheet(store, sheet)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.etl.cleaning import HAS_RIGHT_SIGN, RETURN_FLAG, country_name
 from tillstar.etl.dimensions import classified, date_dimension
 from tillstar.etl.staging import first_of_each_hash
-from tillstar.functions import named, parsing
+from tillstar.functions import computed_once, named, parsing
 from tillstar.operators.ordering import SortedRows
 from tillstar.rules import OTHER_CATEGORY, STRICT_RULES, Rules
 from tillstar.schemas import CELLS, PRICE, STAR_TABLES, conform
@@ -24,16 +24,16 @@ def strict_lines(staging: DataFrame, rules: Rules = STRICT_RULES) -> DataFrame:
     """The valid lines of staging, each content once, under the column names of the main clean lines."""
     firsts = first_of_each_hash(staging.select("row_id", *CELLS, "_row_hash"))
     plain = firsts.where(F.col("quantity").rlike(_PLAIN_QUANTITY) & F.col("price").rlike(_PLAIN_PRICE))
-    typed = plain.select(
+    typed = plain.withColumn("customer_id", F.trim("customer_id")).select(
         "row_id",
-        *named(
+        computed_once(
             invoice="trim(invoice)",
             stock_code="upper(trim(stock_code))",
             description="nullif(trim(description), '')",
             quantity="try_cast(quantity AS BIGINT)",
             invoice_date=parsing.timestamp(F.trim("invoice_date")),
             price=f"try_cast(price AS {PRICE})",
-            customer_id=parsing.nearest_whole(parsing.plain_number(F.trim("customer_id"))),
+            customer_id=parsing.nearest_whole(parsing.plain_number("customer_id")),
             country="trim(country)",
         ),
     )

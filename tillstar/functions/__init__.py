@@ -14,3 +14,12 @@ def named(**expressions: str | Column) -> list[Column]:
         F.expr(f"{expression} AS `{name}`") if isinstance(expression, str) else expression.alias(name)
         for name, expression in expressions.items()
     ]
+
+
+def computed_once(**expressions: str | Column) -> Column:
+    """Like ``named``, for costly expressions in a ``select``.
+
+    Spark would copy them into every later filter that mentions their columns. It cannot see through
+    the one-row generator that they are wrapped in here.
+    """
+    return F.inline(F.array(F.struct(*named(**expressions))))

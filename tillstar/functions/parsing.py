@@ -1,6 +1,6 @@
 """Typing of text cells. A cell that cannot be read becomes null; nothing here raises on bad data.
 
-Numbers never pass through floating point, so large ids and half-way prices come out exactly.
+Values never pass through floating point, so large ids and half-way prices come out exactly.
 The functions expect text that is already trimmed.
 """
 
@@ -12,39 +12,29 @@ _PLAIN_NUMBER = rf"\A{_MANTISSA}\z"
 _SCIENTIFIC_NUMBER = rf"\A{_MANTISSA}[eE][+-]?[0-9]++\z"
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-# Twenty whole digits overflow every target type, and five decimals settle a rounding to four.
-_WHOLE_DIGITS = 20
-_FRACTION_DIGITS = 5
 
+def plain_number(name: str) -> Column:
+    """A column's decimal literal, such as ``+3``, ``.85`` or ``2e-3``, with any exponent applied to 19 places."""
+    text = F.col(name)
+    # The size is checked first, because an extreme exponent would stall the conversion.
+    expanded = F.expr(
+        f"""CASE WHEN abs(try_cast({name} AS DOUBLE)) < 1e-6 THEN '0'
+                 WHEN abs(try_cast({name} AS DOUBLE)) < 1e19 THEN string(try_cast({name} AS DECIMAL(38, 19))) END"""
+    )
+    return F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_SCIENTIFIC_NUMBER), expanded)
 
-def plain_number(text: Column) -> Column:
-    """A decimal literal such as ``+3``, ``.85`` or ``2e-3``, rewritten without an exponent."""
-    return F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_SCIENTIFIC_NUMBER), _apply_exponent(text))
 
-
-def whole_part(number: Column) -> Column:
-    """A ``plain_number`` without its fraction, as a bigint."""
-    whole = F.substring_index(number, ".", 1)
-    return F.when(whole.isin("", "+", "-"), "0").otherwise(whole).try_cast("bigint")
+def whole_part(name: str) -> Column:
+    """A column of ``plain_number`` without the fraction, as a bigint."""
+    whole = f"substring_index({name}, '.', 1)"
+    return F.expr(f"IF({whole} IN ('', '+', '-'), 0, try_cast({whole} AS BIGINT))")
 
 
 def nearest_whole(number: Column) -> Column:
     """A ``plain_number`` as the nearest bigint, halves away from zero."""
-    return number.try_cast(f"decimal({_WHOLE_DIGITS},0)").try_cast("bigint")
+    return number.try_cast("decimal(20,0)").try_cast("bigint")
 
 
 def timestamp(text: Column) -> Column:
     """A real time written ``yyyy-MM-dd HH:mm:ss``, without a time zone."""
     return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
-
-
-def _apply_exponent(text: Column) -> Column:
-    """Move the decimal point within the digits. The result is short whatever the exponent."""
-    sign = F.when(text.startswith("-"), "-").otherwise("")
-    digits = F.regexp_replace(text, r"\A[+\-0.]+|\.|[eE].*", "")
-    decimals = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1))
-    exponent = F.regexp_extract(text, r"[eE](.*)", 1).try_cast("double")
-    point = F.greatest(F.least(F.length(digits) - decimals + exponent, F.lit(_WHOLE_DIGITS)), F.lit(-_FRACTION_DIGITS))
-    cut = point.cast("int") + _FRACTION_DIGITS
-    padded = F.concat(F.lit("0" * _FRACTION_DIGITS), digits, F.lit("0" * (_WHOLE_DIGITS + _FRACTION_DIGITS)))
-    return F.concat(sign, F.left(padded, cut), F.lit("."), F.substring(padded, cut + 1, _FRACTION_DIGITS))

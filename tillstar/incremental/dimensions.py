@@ -42,8 +42,8 @@ def upsert_products(store: Store, feed: DataFrame, rules: Rules = MAIN_RULES) ->
         renamed = lookup(stored, names, "stock_code", "inner").where("feed_name <> description")
         updated = renamed.withColumns({"description": F.col("feed_name"), "change": F.lit("updated")})
         new = _with_next_keys(names, stored, "stock_code", "product_key")
-        inserted = classified(new.selectExpr("*", "coalesce(feed_name, '') AS description", "'inserted' AS change"), rules)
-        PRODUCTS.upsert(draft, updated.unionByName(inserted).select(*stored.columns))
+        inserted = new.selectExpr("*", "coalesce(feed_name, '') AS description", "'inserted' AS change")
+        PRODUCTS.upsert(draft, updated.unionByName(classified(inserted, rules)).select(*stored.columns))
 
 
 def start_customers(store: Store, customers: DataFrame) -> None:
@@ -64,7 +64,8 @@ def upsert_customers(store: Store, sales: DataFrame, feed: DataFrame, rules: Rul
         new = _with_next_keys(delivered.select("customer_id", "country"), stored, "customer_id", "customer_key")
         members = stacked([stored, new.selectExpr("*", "0 AS is_guest", "1 AS is_new")])
         in_feed = delivered.toDF("feed_id", "feed_country", "feed_first_ts", "feed_last_ts", "feed_orders")
-        matched = lookup(members.selectExpr("*", f"IF({IS_IDENTIFIED}, customer_id, NULL) AS feed_id"), in_feed, "feed_id")
+        feed_id = f"IF({IS_IDENTIFIED}, customer_id, NULL) AS feed_id"
+        matched = lookup(members.selectExpr("*", feed_id), in_feed, "feed_id")
         attributes = {
             "country": "IF(feed_last_ts IS NULL OR last_ts > feed_last_ts, country, feed_country)",
             "first_order_date": day_of("least(first_ts, feed_first_ts)"),

@@ -42,8 +42,9 @@ def merge_deliveries(store: Store, feed: DataFrame, rules: Rules = MAIN_RULES) -
             feed = lookup(feed, draft.read("deliveries"), "_loaded_at", "anti")
         versions = invoices.last_deliveries(feed)
         if "versions" in draft:
-            stored = draft.read("versions").toDF("stored_no", "stored_at")
-            versions = versions.join(stored, F.expr("invoice_no = stored_no AND stored_at > _loaded_at"), "anti")
+            earliest = feed.agg(F.min("_loaded_at")).scalar()
+            later = draft.read("versions").where(F.col("_loaded_at") > earliest).toDF("stored_no", "stored_at")
+            versions = versions.join(later, F.expr("invoice_no = stored_no AND stored_at > _loaded_at"), "anti")
         run_together(
             store.spark,
             lambda: draft.append("deliveries", feed.select("_loaded_at").distinct()),

@@ -13,7 +13,7 @@ from tillstar.functions.measures import latest
 from tillstar.operators.lookup import lookup_all
 from tillstar.rules import MAIN_RULES, Rules
 from tillstar.sources.store import Store
-from tillstar.sources.upserts import KeyedTable
+from tillstar.sources.upserts import KeyedTable, append_unseen
 
 HISTORY = KeyedTable("history", key=["customer_id"])
 
@@ -34,8 +34,7 @@ def start_history(store: Store, sales: DataFrame, customers: DataFrame, countrie
 def merge_history(store: Store, feed: DataFrame, rules: Rules = MAIN_RULES) -> None:
     """Close, split and add versions for the customers in the feed. Deliveries may come in any order, or again."""
     with store.update() as draft:
-        delivered = _observations(valid_lines(feed, rules), "invoice_date")
-        draft.append("observations", delivered.join(draft.read("observations"), delivered.columns, "anti"))
+        append_unseen(draft, "observations", _observations(valid_lines(feed, rules), "invoice_date"), near="day")
         affected = draft.read("observations").join(draft.added("observations"), "customer_id", "semi")
         HISTORY.upsert(draft, _versions(affected))
 
@@ -50,8 +49,8 @@ def _versions(observations: DataFrame) -> DataFrame:
     """The runs of days with one country. The windows see one row per day, however many lines a customer has."""
     days = observations.groupBy("customer_id", "day").agg(*named(country_name=latest("country_name", "seen_at")))
     in_time = "OVER (PARTITION BY customer_id ORDER BY day)"
-    moves = days.selectExpr("*", f"lag(country_name) {in_time} AS earlier").where("earlier IS DISTINCT FROM country_name")
-    return moves.selectExpr(
+    compared = days.selectExpr("*", f"lag(country_name) {in_time} AS earlier")
+    return compared.where("earlier IS DISTINCT FROM country_name").selectExpr(
         "customer_id",
         f"row_number() {in_time} AS version",
         "country_name",

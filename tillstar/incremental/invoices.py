@@ -36,7 +36,9 @@ def last_deliveries(feed: DataFrame) -> DataFrame:
 def delivered_lines(feed: DataFrame, versions: DataFrame, rules: Rules = MAIN_RULES) -> DataFrame:
     """The clean lines of the given ``last_deliveries``. A voided invoice has none."""
     current = lookup(naming_an_invoice(feed), versions, ["invoice_no", "_loaded_at"], "semi").drop("invoice_no")
-    figures = named(invoice_no="invoice", invoice_ts="invoice_date", unit_price="price", gross_amount="quantity * price")
+    figures = named(
+        invoice_no="invoice", invoice_ts="invoice_date", unit_price="price", gross_amount="quantity * price"
+    )
     return conform(clean_lines(current, rules).select("*", *figures), MERGED_LINE)
 
 

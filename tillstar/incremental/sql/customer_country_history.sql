@@ -9,7 +9,8 @@ WITH seen(customer_id, ts, country_name) AS (
     WHERE customer_id IS NOT NULL
     GROUP BY ALL
 ), moves AS (
-    FROM days QUALIFY country_name IS DISTINCT FROM lag(country_name) OVER (PARTITION BY customer_id ORDER BY valid_from)
+    FROM days
+    QUALIFY country_name IS DISTINCT FROM lag(country_name) OVER (PARTITION BY customer_id ORDER BY valid_from)
 )
 SELECT customer_id, row_number() OVER life::INT AS version, country_name, valid_from,
        lead(valid_from) OVER life AS valid_to, (valid_to IS NULL)::INT AS is_current

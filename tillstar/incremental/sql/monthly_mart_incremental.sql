@@ -6,7 +6,8 @@ WITH months_with_losses AS (
 )
 SELECT ym, sum(if(is_return = 0, amount, 0))::DOUBLE AS gross_revenue,
        sum(if(is_return = 1, -amount, 0))::DOUBLE AS returns_amount, sum(amount)::DOUBLE AS net_revenue,
-       count(DISTINCT invoice_no) FILTER (is_return = 0) AS orders, sum(if(is_return = 0, quantity, 0))::BIGINT AS units,
+       count(DISTINCT invoice_no) FILTER (is_return = 0) AS orders,
+       sum(if(is_return = 0, quantity, 0))::BIGINT AS units,
        bool_or(_loaded_at IS NOT NULL OR ym IN (FROM months_with_losses))::INT AS refreshed
 FROM merged
 GROUP BY ym

@@ -30,14 +30,19 @@ def predicted_categories(products: DataFrame) -> DataFrame:
     names = F.lit(list(sizes))
     labelled = goods.withColumn("label", F.array_position(names, F.col("category")) - 1)
     others = f"({sum(sizes.values())} - is_labelled)"
-    priors = [f"coalesce(try_divide({size} - IF(label = {n}, 1, 0), {others}), 1)" for n, size in enumerate(sizes.values())]
+    priors = [f"coalesce(try_divide({size} - {_own(n)}, {others}), 1)" for n, size in enumerate(sizes.values())]
     scores = ", ".join(f"round(ln({prior}) + coalesce(lift_{n}, 0), 9)" for n, prior in enumerate(priors))
-    scored = labelled.join(_evidence(labelled, priors), "product_key", "left").selectExpr("*", f"array({scores}) AS scores")
+    weighed = labelled.join(_evidence(labelled, priors), "product_key", "left")
     prediction = named(
         predicted_category=F.element_at(names, F.expr("CAST(array_position(scores, array_max(scores)) AS INT)")),
-        confidence="1 / aggregate(array_compact(scores), 0D, (so_far, score) -> so_far + exp(score - array_max(scores)))",
+        confidence="1 / aggregate(array_compact(scores), 0D, (odds, score) -> odds + exp(score - array_max(scores)))",
     )
-    return scored.select(*goods.columns, *prediction)
+    return weighed.selectExpr("*", f"array({scores}) AS scores").select(*goods.columns, *prediction)
+
+
+def _own(n: int) -> str:
+    """SQL for what a product's own label has added to a count of category n."""
+    return f"IF(label = {n}, 1, 0)"
 
 
 def _evidence(labelled: DataFrame, priors: list[str]) -> DataFrame:
@@ -49,7 +54,7 @@ def _evidence(labelled: DataFrame, priors: list[str]) -> DataFrame:
     )
 
     def lift(n: int, prior: str) -> str:
-        given_word = f"(uses_{n} - IF(label = {n}, 1, 0) + {SMOOTHING} * {prior}) / (uses - is_labelled + {SMOOTHING})"
+        given_word = f"(uses_{n} - {_own(n)} + {SMOOTHING} * {prior}) / (uses - is_labelled + {SMOOTHING})"
         return f"sum(ln(try_divide({given_word}, {prior})))"
 
     lifts = {f"lift_{n}": lift(n, prior) for n, prior in enumerate(priors)}

@@ -15,6 +15,7 @@ from tillstar.functions.text import name_at
 from tillstar.operators import kmeans
 from tillstar.operators.ordering import quantile_groups
 from tillstar.operators.reshape import literal_rows
+from tillstar.sources.scratch import checkpointed
 
 # The tiers' names, from the lowest mean spend to the highest.
 TIER_NAMES = ("Низкая ценность", "Развивающиеся", "Стабильные", "VIP")
@@ -75,7 +76,8 @@ def cluster_count_sweep(paying: DataFrame, counts: Iterable[int], seed: int = SE
 def refined_spend_quartiles(paying: DataFrame) -> DataFrame:
     """Clusters that need no seed: k-means started from the quartiles of spend."""
     quartile = quantile_groups(paying, ["monetary"], "customer_key", _quartile_ends)["monetary"]
-    points = kmeans.standardised(paying, **_FEATURES).selectExpr("customer_key", f"{quartile} - 1 AS start_cluster", *_AXES)
+    scaled = kmeans.standardised(paying, **_FEATURES)
+    points = checkpointed(scaled.selectExpr("customer_key", f"{quartile} - 1 AS start_cluster", *_AXES))
     return kmeans.refined(points, _AXES, "start_cluster", 4, REFINEMENT_ITERATIONS).drop(*_AXES)
 
 

@@ -44,7 +44,7 @@ class Clustering:
 
 def standardised(frame: DataFrame, **features: str) -> DataFrame:
     """Add each SQL expression scaled to mean 0 and population deviation 1; a constant one becomes 0."""
-    moments = {name: f"struct(avg({sql}), stddev_pop({sql}), min({sql}) < max({sql}))" for name, sql in features.items()}
+    moments = {name: f"struct(avg({x}), stddev_pop({x}), min({x}) < max({x}))" for name, x in features.items()}
     scaled = {
         name: f"({features[name]} - {mean!r}D) / {deviation!r}D" if varies else "0D"
         for name, (mean, deviation, varies) in frame.agg(*named(**moments)).first().asDict().items()
@@ -63,6 +63,7 @@ def best_clusterings(
 ) -> dict[int, Clustering]:
     """For each cluster count, the best fit of ``starts`` k-means++ starts.
 
+    All starts are compared on all rows, and Lloyd's iterations then carry on from each winner.
     Counts above the number of distinct points are lowered to it, so no points give no fits.
     """
     cluster_counts = set(cluster_counts)
@@ -73,8 +74,13 @@ def best_clusterings(
         for centres in _distinct_starts(cells, weights, count, starts, seed)
     ]
     best = {}
-    for fit in sorted(_settle(points, features, candidates), key=lambda fit: (not fit.sizes.all(), fit.inertia)):
+    for fit in sorted(_evaluate(points, features, candidates), key=lambda fit: (not fit.sizes.all(), fit.inertia)):
         best.setdefault(len(fit.centres), fit)
+    for _ in range(MAX_ITERATIONS):
+        moving = [fit.means for fit in best.values() if not fit.is_settled]
+        if not moving:
+            break
+        best.update((len(fit.centres), fit) for fit in _evaluate(points, features, moving))
     return dict(sorted(best.items()))
 
 
@@ -96,21 +102,10 @@ def refined(points: DataFrame, features: Sequence[str], start: str, clusters: in
     return measured.selectExpr("* EXCEPT (_centres)", f"sqrt({_squared_distance(features, 'cluster')}) AS distance")
 
 
-def _settle(points: DataFrame, features: Sequence[str], candidates: list[np.ndarray]) -> list[Clustering]:
-    """Lloyd's iterations over all rows. A candidate drops out of the passes once it has settled."""
-    settled, moving = [], []
-    for _ in range(MAX_ITERATIONS):
-        if not candidates:
-            break
-        fits = _evaluate(points, features, candidates)
-        settled += [fit for fit in fits if fit.is_settled]
-        moving = [fit for fit in fits if not fit.is_settled]
-        candidates = [fit.means for fit in moving]
-    return settled + moving
-
-
 def _evaluate(points: DataFrame, features: Sequence[str], candidates: list[np.ndarray]) -> list[Clustering]:
     """One pass over the rows for all candidates. It returns one row per candidate and cluster."""
+    if not candidates:
+        return []
     tried = points.select(*features, F.posexplode(_literal(candidates)).alias("candidate", "_centres"))
     clusters = _with_nearest(tried, features, max(map(len, candidates)), "cluster").groupBy("candidate", "cluster")
     figures = named(size="count(*)", cost="sum(array_min(_distances))", **{name: f"avg({name})" for name in features})

@@ -57,7 +57,7 @@ def _join(
         return tagged.fillna({_WAYS: 1}).drop(_KEY_HASH)
 
     # The input partition is the salt: it also splits identical lines, and a retried task repeats it.
-    salted = with_ways(lines).selectExpr("*", f"pmod(hash(spark_partition_id()), {_WAYS}) AS {_SALT}")
+    salted = with_ways(lines).selectExpr("*", f"spark_partition_id() % {_WAYS} AS {_SALT}")
     copies = with_ways(table).selectExpr("*", f"explode(sequence(0, {_WAYS} - 1)) AS {_SALT}")
     return salted.drop(_WAYS).join(copies.drop(_WAYS), [*keys, _SALT], how).drop(_SALT)
 

@@ -1,0 +1,26 @@
+"""Counting rows on their way to a write, without a pass of their own."""
+
+from pyspark.sql import DataFrame, Observation
+
+from tillstar.functions import named
+
+
+class Tally:
+    """Named SQL aggregates that count something, taken while a frame is written.
+
+    They are exact if no shuffle lies between ``watch`` and the write. Otherwise a retried stage counts again.
+    """
+
+    def __init__(self, **aggregates: str):
+        self._aggregates = aggregates
+        self._observation = Observation()
+
+    def watch(self, frame: DataFrame) -> DataFrame:
+        """The same rows, to be written exactly once."""
+        return frame.observe(self._observation, *named(**self._aggregates))
+
+    @property
+    def counts(self) -> dict[str, int]:
+        """The results after the write; 0 where there was nothing to count."""
+        observed = self._observation.get
+        return {name: observed.get(name) or 0 for name in self._aggregates}

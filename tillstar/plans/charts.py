@@ -83,7 +83,9 @@ FIGURES = {
     "pareto_curve": Figure(
         "abc_products", "revenue_rank", "abc_class", {"cum_revenue_pct": "100 * cum_share"}, x="revenue_rank"
     ),
-    "categories": Figure("revenue_by_category", _ordered_by("revenue DESC, category"), "category", {"revenue": "revenue"}),
+    "categories": Figure(
+        "revenue_by_category", _ordered_by("revenue DESC, category"), "category", {"revenue": "revenue"}
+    ),
     "best_sellers": Figure("top20_products", "revenue_rank", "label", {"revenue": "revenue"}, last_position=15),
     "export_markets": Figure(
         "top15_countries",

@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from tillstar.errors import MissingInputError
 from tillstar.quality.profile import write_profile
 from tillstar.sources.files import join
 from tillstar.sources.sheets import land_sheets, read_sheets, type_cells
@@ -14,15 +15,17 @@ log = logging.getLogger(__name__)
 
 SNAPSHOT = "raw_sales"
 
+# A folder of landed sheets, or sheet rows still to be landed. None will do once a snapshot exists.
+Source = str | DataFrame | None
 
-def extract(source: str | DataFrame, store: Store, force: bool = False) -> Version:
-    """Store ``raw_sales`` and its ``profile``, unless a complete snapshot exists and no rebuild is forced.
 
-    ``source`` is a folder of landed sheets, or sheet rows, which are then landed beside the snapshot first.
-    """
+def extract(source: Source, store: Store, force: bool = False) -> Version:
+    """Store ``raw_sales`` and its ``profile``, unless a complete snapshot exists and no rebuild is forced."""
     if SNAPSHOT in store.current() and not force:
         log.info("Keeping the complete snapshot at %s.", store.path)
         return store.current()
+    if source is None:
+        raise MissingInputError(f"A source is needed to build the snapshot at {store.path}.")
     with store.rebuild() as draft:
         folder = _land(source, store) if isinstance(source, DataFrame) else source
         draft.write(SNAPSHOT, type_cells(read_sheets(store.spark, folder)))

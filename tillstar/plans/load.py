@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillstar.errors import MissingInputError
 from tillstar.etl import dimensions, strict
 from tillstar.etl.fact import sales_fact
 from tillstar.etl.staging import staging_rows
@@ -32,16 +33,21 @@ def load(raw: DataFrame, transformed: Version, warehouse: Warehouse, with_stagin
     checks = constraints.key_checks(Star(*(tables[name] for name in TABLE_NAMES))).union(
         constraints.foreign_key(tables[FACT], tables["dim_date"], "date_key")
     )
-    fact = tables.pop(FACT)
-    tables["staging"] = staging_rows(raw if with_staging else raw.where("false"))
+    staging = staging_rows(raw if with_staging else raw.where("false"))
     with warehouse.store.rebuild() as draft:
-        writes = (partial(write_table, draft, name, rows) for name, rows in tables.items())
-        run_together(warehouse.spark, partial(constraints.enforce, checks), *writes)
-        write_table(draft, FACT, fact)
+
+        def load_star() -> None:
+            writes = (partial(write_table, draft, name, rows) for name, rows in tables.items() if name != FACT)
+            run_together(warehouse.spark, partial(constraints.enforce, checks), *writes)
+            write_table(draft, FACT, tables[FACT])
+
+        run_together(warehouse.spark, partial(write_table, draft, "staging", staging), load_star)
     return _register_and_count(warehouse, "staging", *STAR_TABLES)
 
 
-def load_strictly(warehouse: Warehouse, staging: DataFrame | None = None, rules: Rules = STRICT_RULES) -> dict[str, int]:
+def load_strictly(
+    warehouse: Warehouse, staging: DataFrame | None = None, rules: Rules = STRICT_RULES
+) -> dict[str, int]:
     """Replace the five star tables by what the strict rules make of staging, and return their row counts.
 
     ``staging`` defaults to the warehouse's own. Its clean lines stay queryable as the session's view
@@ -49,6 +55,8 @@ def load_strictly(warehouse: Warehouse, staging: DataFrame | None = None, rules:
     """
     if staging is None:
         staging = warehouse.store.current().read("staging")
+        if staging.isEmpty():
+            raise MissingInputError("The warehouse's staging table is empty; load it with staging first.")
     clean = strict.strict_lines(staging, rules)
     strict.with_fact_names(clean).createOrReplaceTempView(CLEAN_STAGING_VIEW)
     with warehouse.store.update() as draft, staged(clean) as lines:

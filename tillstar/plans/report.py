@@ -15,12 +15,19 @@ from tillstar.warehouse import marts
 from tillstar.warehouse.star import Star
 
 FINDINGS = "findings"
+# The rankings that the report quotes -> the result tables that they are cut from.
+TOP_TENS = {"top10_products": "top20_products", "top10_countries": "top15_countries"}
 
 
 def publish_findings(kpis: Version, results: Version, store: Store) -> Version:
-    """Store the ``findings`` as one JSON object."""
+    """Store the ``findings`` as one JSON object, and beside it the top ten of each published ranking."""
+    quoted = {
+        name: results.read(ranking).where("revenue_rank <= 10")
+        for name, ranking in TOP_TENS.items()
+        if ranking in results
+    }
     with store.rebuild() as draft:
-        draft.write(FINDINGS, findings(kpis, results), JSON)
+        draft.write_all({FINDINGS: findings(kpis, results), **quoted}, JSON)
     return draft
 
 

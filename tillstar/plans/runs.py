@@ -9,13 +9,12 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
-
+from tillstar.dashboard import datasets
 from tillstar.plans import charts, report, results
-from tillstar.plans.extract import SNAPSHOT, extract
-from tillstar.plans.load import load
+from tillstar.plans.extract import SNAPSHOT, Source, extract
+from tillstar.plans.load import load, load_strictly
 from tillstar.plans.transform import transform
-from tillstar.rules import MAIN_RULES, Rules
+from tillstar.rules import MAIN_RULES, STRICT_RULES, Rules
 from tillstar.sources.store import Version, Workspace
 from tillstar.warehouse.catalog import Warehouse
 
@@ -36,7 +35,7 @@ class Run:
         """The current output of a step: ``snapshot``, ``star``, ``kpis``, ``results``, ``report`` or ``charts``."""
         return self.workspace.store(name).current()
 
-    def extract(self, source: str | DataFrame, force: bool = False) -> Version:
+    def extract(self, source: Source, force: bool = False) -> Version:
         with self._timed("extract"):
             return extract(source, self.workspace.store("snapshot"), force)
 
@@ -48,6 +47,10 @@ class Run:
         with self._timed("load"):
             return load(self.stored("snapshot").read(SNAPSHOT), self.stored("star"), self.warehouse, with_staging)
 
+    def load_strictly(self, rules: Rules = STRICT_RULES) -> dict[str, int]:
+        with self._timed("strict load"):
+            return load_strictly(self.warehouse, rules=rules)
+
     def publish_kpis(self) -> Version:
         with self._timed("kpis"):
             return results.publish_kpis(self.warehouse.star().sales, self.workspace.store("kpis"))
@@ -65,14 +68,19 @@ class Run:
             sales = self.warehouse.star().sales
             return charts.publish_charts(self.stored("results"), sales, self.workspace.store("charts"))
 
-    def etl(self, source: str | DataFrame, force: bool = False, with_staging: bool = True) -> None:
+    def refresh_dashboard(self, force: bool = False) -> Version:
+        with self._timed("dashboard"):
+            max_age = 0 if force else datasets.MAX_AGE_SECONDS
+            return datasets.refresh(self.workspace.store("dashboard"), self.warehouse.star(), max_age)
+
+    def etl(self, source: Source, force: bool = False, with_staging: bool = True) -> None:
         """Extract, transform and load. ``force`` reads the source again even if a snapshot exists."""
         with self._timed("etl"):
             self.extract(source, force)
             self.transform()
             self.load(with_staging)
 
-    def refresh(self, source: str | DataFrame, reload: bool = False, with_staging: bool = True) -> None:
+    def refresh(self, source: Source, reload: bool = False, with_staging: bool = True) -> None:
         """Publish KPIs, analyses and findings. The warehouse is built first if it is empty, or on ``reload``."""
         with self._timed("refresh"):
             if reload or not self.warehouse.has_sales():

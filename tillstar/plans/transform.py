@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from tillstar.etl import cleaning, dimensions
 from tillstar.etl.fact import sales_fact
-from tillstar.functions import named
+from tillstar.operators.tally import Tally
 from tillstar.rules import MAIN_RULES, Rules
 from tillstar.session import run_together
 from tillstar.sources.scratch import staged
@@ -21,10 +21,9 @@ def transform(raw: DataFrame, store: Store, rules: Rules = MAIN_RULES) -> Versio
     The lines are shuffled once, to remove copies, and staged; each table then reads only its own columns.
     The figures for the notes are observed on the way and cost no pass of their own.
     """
-    cleaned, keyed = Observation(), Observation()
-    judged = cleaning.judged_lines(raw).observe(
-        cleaned, *named(raw_rows="sum(copies)", distinct_rows="count(*)", kept_rows="count_if(outcome = 'kept')")
-    )
+    cleaned = Tally(raw_rows="sum(copies)", distinct_rows="count(*)", kept_rows="count_if(outcome = 'kept')")
+    keyed = Tally(fact_rows="count(*)")
+    judged = cleaned.watch(cleaning.judged_lines(raw))
     clean = cleaning.finish(judged.where("outcome = 'kept'"), rules).drop("_source_sheet")
     with store.rebuild() as draft, staged(clean) as lines:
         run_together(
@@ -35,14 +34,13 @@ def transform(raw: DataFrame, store: Store, rules: Rules = MAIN_RULES) -> Versio
             lambda: draft.write("dim_date", dimensions.date_dimension(lines, rules)),
         )
         fact = sales_fact(lines, draft.read("dim_customer"), draft.read("dim_product"), draft.read("dim_country"))
-        draft.write("fact_sales", fact.observe(keyed, *named(fact_rows="count(*)")))
-        draft.notes.update(_losses(**cleaned.get, **keyed.get))
+        draft.write("fact_sales", keyed.watch(fact))
+        draft.notes.update(_losses(**cleaned.counts, **keyed.counts))
     log.info("Stored the star at %s: %s", store.path, draft.notes)
     return draft
 
 
-def _losses(raw_rows: int | None, distinct_rows: int, kept_rows: int, fact_rows: int) -> dict[str, float]:
-    raw_rows = raw_rows or 0
+def _losses(raw_rows: int, distinct_rows: int, kept_rows: int, fact_rows: int) -> dict[str, float]:
     return {
         "raw_rows": raw_rows,
         "duplicates_removed": raw_rows - distinct_rows,

@@ -7,10 +7,17 @@ from tillstar.etl.staging import hashed_rows
 from tillstar.functions import named
 from tillstar.functions.dates import day_of
 from tillstar.functions.measures import total
-from tillstar.operators.reshape import stacked
+from tillstar.operators.reshape import side_by_side
 from tillstar.sources.sheets import type_cells
 
-_MEASURES = ("fact_rows", "customers", "products", "countries", "dates")
+_LINE_MEASURES = {
+    "fact_rows": "count(stock_code, country_name)",
+    "customers": "count(DISTINCT customer_id) + 1",
+    "products": "count(DISTINCT stock_code)",
+    "countries": "count(DISTINCT country_name)",
+}
+_SIZES = f"array({', '.join(_LINE_MEASURES.values())})"
+_DAYS = f"coalesce(datediff({day_of('max(invoice_date)')}, {day_of('min(invoice_date)')}) + 1, 0L)"
 
 
 def shared_contents(sheet_rows: DataFrame) -> DataFrame:
@@ -34,37 +41,14 @@ def shared_contents(sheet_rows: DataFrame) -> DataFrame:
 
 def compare_loads(sheet_rows: DataFrame) -> DataFrame:
     """The sizes that the five star tables get from the main and from the strict load, without running either."""
-    main = cleaning.clean_lines(type_cells(sheet_rows.drop("row_id")))
-    members = stacked(
-        [
-            _members(main, day_of("invoice_date")).selectExpr("*", "true AS is_main"),
-            _members(strict.strict_lines(hashed_rows(sheet_rows)), "NULL").selectExpr("*", "false AS is_main"),
-            strict.readable_dates(sheet_rows).selectExpr(
-                "'dates' AS measure", f"{day_of('invoice_date')} AS day", "false AS is_main"
-            ),
-            sheet_rows.sparkSession.sql(f"SELECT explode(array{_MEASURES}) AS measure"),
-        ]
+    sizes = side_by_side(
+        cleaning.clean_lines(type_cells(sheet_rows)).agg(*named(main=_SIZES, main_days=_DAYS)),
+        strict.strict_lines(hashed_rows(sheet_rows)).agg(*named(strict=_SIZES)),
+        strict.readable_dates(sheet_rows).agg(*named(strict_days=_DAYS)),
     )
-    size = """
-        CASE measure WHEN 'fact_rows' THEN count(member)
-                     WHEN 'dates' THEN datediff(max(day), min(day)) + 1
-                     ELSE count(DISTINCT member) END"""
-    sizes = members.groupBy("measure", "is_main").agg(*named(size=size))
-    guest = "IF(measure = 'customers', 1, 0)"
-    counts = sizes.groupBy("measure").agg(
-        *named(main_count=f"{total('size', 'is_main')} + {guest}", strict_count=f"{total('size', 'NOT is_main')} + {guest}")
+    counts = sizes.selectExpr("*", f"posexplode(array{(*_LINE_MEASURES, 'dates')}) AS (place, measure)").selectExpr(
+        "measure",
+        "array_append(main, main_days)[place] AS main_count",
+        "array_append(strict, strict_days)[place] AS strict_count",
     )
     return counts.selectExpr("*", "main_count - strict_count AS difference")
-
-
-def _members(lines: DataFrame, day: str) -> DataFrame:
-    """What each line adds to each of the star's tables, so that the lines are cleaned only once."""
-    return lines.selectExpr(
-        f"""stack(5,
-            'fact_rows', IF(stock_code IS NULL OR country_name IS NULL, NULL, ''), CAST(NULL AS DATE),
-            'customers', CAST(customer_id AS STRING), NULL,
-            'products', stock_code, NULL,
-            'countries', country_name, NULL,
-            'dates', NULL, {day}
-        ) AS (measure, member, day)"""
-    )

@@ -15,9 +15,12 @@ class Format:
     name: str
     write_options: Mapping[str, object] = field(default_factory=dict)
     read_options: Mapping[str, object] = field(default_factory=dict)
+    header_prefix: str = ""
 
     def write(self, frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         """Write to a path that doesn't exist yet."""
+        if self.header_prefix:
+            frame = frame.withColumnRenamed(frame.columns[0], self.header_prefix + frame.columns[0])
         frame.write.format(self.name).options(**self.write_options).partitionBy(*partition_by).save(path)
 
     def read(self, spark: SparkSession, path: str | list[str], schema: Schema) -> DataFrame:
@@ -29,7 +32,6 @@ _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     **_TIMES,
@@ -40,11 +42,13 @@ JSON = Format("json", {"ignoreNullFields": False, **_TIMES}, {"mode": "FAILFAST"
 
 # Files whose cells hold line breaks cannot be split between tasks, so their size is limited. A null
 # is written as nothing and empty text as "". The reader tells the two apart only if its own marker
-# for null is something else, here a Unicode noncharacter.
+# for null is something else, here a Unicode noncharacter. The byte order mark makes spreadsheet
+# programs read the files as UTF-8.
 CSV = Format(
     "csv",
-    {**_CSV_DIALECT, "maxRecordsPerFile": 1_000_000},
+    {**_CSV_DIALECT, "lineSep": "\n", "maxRecordsPerFile": 1_000_000},
     {**_CSV_DIALECT, "multiLine": True, "nullValue": chr(0xFFFF), "enforceSchema": False, "mode": "FAILFAST"},
+    header_prefix="\N{BYTE ORDER MARK}",
 )
 
 FORMATS = {file_format.name: file_format for file_format in (PARQUET, JSON, CSV)}

@@ -38,15 +38,20 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-@contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a line-sized frame as Parquet for the length of the block.
+def written(frame: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute a frame once and keep it as Parquet, by default in a new part of the shared folder.
 
-    Unlike a checkpoint, this lets each later pass read only the columns that it needs.
+    Unlike a checkpoint, this tells Spark the true size, and lets each later pass read only its own columns.
     """
+    path = join(folder or run_folder(frame.sparkSession), "rows")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """``written``, but only for the length of the block."""
     spark = frame.sparkSession
     parent = join(shared_folder(spark), "tillstar")
     with Files(spark, parent).temporary_folder(parent) as folder:
-        path = join(folder, "rows")
-        frame.write.parquet(path)
-        yield spark.read.schema(frame.schema).parquet(path)
+        yield written(frame, folder)

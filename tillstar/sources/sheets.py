@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.errors import MissingInputError
-from tillstar.functions import parsing
+from tillstar.functions import computed_once, named, parsing
 from tillstar.functions.text import strip
 from tillstar.operators.ordering import SortedRows
 from tillstar.schemas import CELLS, PRICE
@@ -22,7 +22,10 @@ _NUMBERS = ("quantity", "price", "customer_id")
 
 # In a sheet an empty cell and a missing cell are the same thing.
 SHEET_FILES = replace(
-    CSV, write_options={**CSV.write_options, "quoteAll": True}, read_options={**CSV.read_options, "nullValue": ""}
+    CSV,
+    write_options={**CSV.write_options, "quoteAll": True},
+    read_options={**CSV.read_options, "nullValue": ""},
+    header_prefix="",
 )
 
 
@@ -48,16 +51,15 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
 def type_cells(cells: DataFrame) -> DataFrame:
     """Give the number and time cells their types. Empty and unreadable cells become null; no row is dropped."""
     trimmed = cells.withColumns({name: strip(name) for name in (*_NUMBERS, "invoice_date")})
-    plain = trimmed.withColumns({name: parsing.plain_number(F.col(name)) for name in _NUMBERS})
-    return plain.withColumns(
-        {
-            **{name: F.expr(f"nullif({name}, '')") for name in _TEXTS},
-            "quantity": parsing.whole_part(F.col("quantity")),
-            "invoice_date": parsing.timestamp(F.col("invoice_date")),
-            "price": F.col("price").try_cast(PRICE),
-            "customer_id": parsing.whole_part(F.col("customer_id")),
-        }
+    plain = trimmed.withColumns({name: parsing.plain_number(name) for name in _NUMBERS})
+    typed = computed_once(
+        quantity=parsing.whole_part("quantity"),
+        invoice_date=parsing.timestamp(F.col("invoice_date")),
+        price=F.col("price").try_cast(PRICE),
+        customer_id=parsing.whole_part("customer_id"),
     )
+    texts = named(**{name: f"nullif({name}, '')" for name in _TEXTS})
+    return plain.select(*texts, typed, "_source_sheet").select(*CELLS, "_source_sheet")
 
 
 def first_rows_per_sheet(sheet_rows: DataFrame, rows_per_sheet: int) -> DataFrame:

@@ -1,16 +1,34 @@
-"""Upserts into Parquet at the cost of the changed rows, not of the table."""
+"""Changing stored Parquet tables by writing only the changed rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.sources.store import Draft, Version
+from tillstar.sources.scratch import staged
+from tillstar.sources.store import Draft, Version, months_of
 
 _WRITE_NO = "_write_no"
 
 
+def append_unseen(draft: Draft, name: str, rows: DataFrame, near: str, by_month: bool = False) -> None:
+    """Append the distinct rows that a table lacks, nulls being equal. ``draft.added`` then gives them.
+
+    ``near`` is a non-null column that tends to grow over time. Only stored rows within the range that
+    it has in ``rows`` are compared, so old files are skipped. With ``by_month`` it also partitions the table.
+    """
+    monthly_by = near if by_month else None
+    if name not in draft:
+        draft.append(name, rows.distinct(), monthly_by)
+        return
+    with staged(rows.distinct()) as candidates:
+        stored = draft.read(name, months_of(candidates, near) if by_month else None)
+        nearby = stored.where(F.col(near).between(*(candidates.agg(end(near)).scalar() for end in (F.min, F.max))))
+        is_copy = [candidates[column].eqNullSafe(nearby[column]) for column in candidates.columns]
+        draft.append(name, candidates.join(nearby, is_copy, "anti"), monthly_by)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table in which the last write of a key counts.
@@ -30,6 +48,17 @@ class KeyedTable:
             draft.write(self.name, self.read(draft).withColumn(_WRITE_NO, F.lit(0)))
         draft.append(self.name, rows.withColumn(_WRITE_NO, F.lit(self._writes(draft))))
 
+    def fold_in(self, draft: Draft, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert what ``combine`` makes of ``rows`` and the stored rows of their keys.
+
+        It must give one row per key, and be able to take such rows as input again.
+        """
+        if self.name not in draft:
+            self.upsert(draft, combine(rows))
+            return
+        with staged(combine(rows)) as changes:
+            self.upsert(draft, combine(changes.unionByName(self.read(draft, keys_of=changes))))
+
     def read(self, version: Version, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or only those whose key occurs in ``keys_of``."""
         rows = version.read(self.name)

@@ -1,0 +1,108 @@
+"""Excel workbooks as sheet rows.
+
+A workbook cannot be split, so each is read by one task and a folder of them in parallel. This is the
+only code that runs in Python workers; on a cluster they need this package and PyArrow.
+"""
+
+import io
+import posixpath
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+from itertools import islice
+from string import digits
+from xml.etree import ElementTree
+from zipfile import ZipFile
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from tillstar.errors import MissingInputError, TillstarError
+from tillstar.schemas import INPUT_TABLES, ddl
+from tillstar.sources.files import Files
+from tillstar.sources.sheets import HEADERS
+
+_SCHEMA = INPUT_TABLES["sheet_rows"]
+_ROW_IDS_PER_WORKBOOK = 2**32
+_BATCH_ROWS = 10_000
+_RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+# Excel counts days from one of these two moments, as the workbook chooses.
+_EPOCH_1900 = datetime(1899, 12, 30)
+_EPOCH_1904 = datetime(1904, 1, 1)
+
+
+def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """Every sheet of an ``.xlsx`` file, or of a folder of them, with the columns of ``sheet_rows``.
+
+    Cells are found by the headers in each sheet's first row. ``row_id`` follows file name, sheet and row.
+    """
+    if not Files(spark, path).exists(path):
+        raise MissingInputError(f"No workbook is stored at {path}.")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    names = sorted(name for (name,) in files.select("path").collect())
+    first_ids = {name: number * _ROW_IDS_PER_WORKBOOK + 1 for number, name in enumerate(names)}
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({name: pa.int64() if name == "row_id" else pa.string() for name in _SCHEMA})
+        for batch in batches:
+            for name, content in zip(batch["path"], batch["content"]):
+                rows = enumerate(_workbook_rows(ZipFile(io.BytesIO(content.as_py()))), first_ids[name.as_py()])
+                while chunk := [(row_id, *row) for row_id, row in islice(rows, _BATCH_ROWS)]:
+                    yield pa.record_batch(list(zip(*chunk)), schema=schema)
+
+    return files.select("path", "content").mapInArrow(parse, ddl(_SCHEMA))
+
+
+def _workbook_rows(book: ZipFile) -> Iterator[tuple[str | None, ...]]:
+    """The eight cells and the sheet name of every row that isn't empty."""
+    index = ElementTree.parse(book.open("xl/workbook.xml"))
+    relations = ElementTree.parse(book.open("xl/_rels/workbook.xml.rels")).getroot()
+    parts = {link.get("Id"): posixpath.join("xl", link.get("Target")).lstrip("/") for link in relations}
+    has_shared = "xl/sharedStrings.xml" in book.namelist()
+    shared = [_text(item) for item in _elements(book, "xl/sharedStrings.xml", "si")] if has_shared else []
+    is_1904 = any(options.get("date1904") in ("1", "true") for options in index.iterfind("{*}workbookPr"))
+    epoch = _EPOCH_1904 if is_1904 else _EPOCH_1900
+    for sheet in index.iterfind("{*}sheets/{*}sheet"):
+        rows = filter(None, (_cells(row, shared) for row in _elements(book, parts[sheet.get(_RELATION_ID)], "row")))
+        columns = {header: column for column, (header, _) in next(rows, {}).items()}
+        if columns and (missing := [header for header in HEADERS if header not in columns]):
+            raise TillstarError(f"The sheet {sheet.get('name')} lacks the columns {', '.join(missing)}.")
+        for row in rows:
+            cells = {header: row.get(columns[header], (None, False)) for header in HEADERS}
+            written, is_number = cells["InvoiceDate"]
+            if is_number:
+                cells["InvoiceDate"] = (_time(written, epoch), False)
+            yield *(text for text, _ in cells.values()), sheet.get("name")
+
+
+def _elements(book: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements of one kind, freed as soon as they are used."""
+    for _, element in ElementTree.iterparse(book.open(part)):
+        if element.tag.endswith(f"}}{tag}"):
+            yield element
+            element.clear()
+
+
+def _cells(row: ElementTree.Element, shared: list[str]) -> dict[str | int, tuple[str, bool]]:
+    """Column -> a filled cell's text and whether it holds a number."""
+    cells = {}
+    for position, cell in enumerate(row):
+        kind, value = cell.get("t", "n"), cell.findtext("{*}v")
+        if kind == "inlineStr":
+            value = "".join(map(_text, cell.iterfind("{*}is")))
+        elif kind == "s" and value:
+            value = shared[int(value)]
+        if value:
+            cells[cell.get("r", "").rstrip(digits) or position] = (value, kind == "n")
+    return cells
+
+
+def _text(item: ElementTree.Element) -> str:
+    return "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in item.iterfind(path))
+
+
+def _time(days: str, epoch: datetime) -> str:
+    """A day number as a time to the second. One outside the calendar stays as written."""
+    try:
+        return (epoch + timedelta(seconds=round(float(days) * 86400))).isoformat(sep=" ")
+    except OverflowError:
+        return days

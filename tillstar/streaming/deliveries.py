@@ -9,9 +9,8 @@ from tillstar.functions.dates import day_of
 from tillstar.functions.measures import total
 from tillstar.incremental.invoices import naming_an_invoice
 from tillstar.schemas import TOTAL_AMOUNT
-from tillstar.sources.scratch import staged
-from tillstar.sources.store import Draft, Version, months_of
-from tillstar.sources.upserts import KeyedTable
+from tillstar.sources.store import Draft, Version
+from tillstar.sources.upserts import KeyedTable, append_unseen
 from tillstar.streaming.runner import StreamJob
 
 LATE_AFTER_DAYS = 7
@@ -25,17 +24,11 @@ def _valid_rows(feed: DataFrame) -> DataFrame:
 
 
 def _append_new_lines(draft: Draft, rows: DataFrame) -> None:
-    """Copies only occur within a delivery, so a batch is compared with the months of its own deliveries alone.
+    """Copies only occur within a delivery, so a batch isn't compared with older deliveries.
 
     Lines are stored with the country spelling and unrounded price that tell them apart.
     """
-    if "lines" not in draft:
-        draft.append("lines", rows.distinct(), monthly_by="_loaded_at")
-        return
-    with staged(rows.distinct()) as lines:
-        stored = draft.read("lines", months_of(lines, "_loaded_at"))
-        is_copy = [lines[name].eqNullSafe(stored[name]) for name in lines.columns]
-        draft.append("lines", lines.join(stored, is_copy, "anti"), monthly_by="_loaded_at")
+    append_unseen(draft, "lines", rows, near="_loaded_at", by_month=True)
 
 
 def _clean_lines(version: Version) -> DataFrame:
@@ -65,7 +58,6 @@ def _invoice_rows(feed: DataFrame) -> DataFrame:
 
 
 def _upsert_invoices(draft: Draft, rows: DataFrame) -> None:
-    """An invoice remembers the times of its deliveries, one entry each, and the totals of the last."""
     sent = rows.groupBy("invoice_no", *named(last_loaded_at="_loaded_at")).agg(
         *named(
             line_count="count_if(is_valid)",
@@ -74,10 +66,13 @@ def _upsert_invoices(draft: Draft, rows: DataFrame) -> None:
             delivery_times="array(_loaded_at)",
         )
     )
-    if _INVOICES.name in draft:
-        sent = sent.unionByName(_INVOICES.read(draft, keys_of=sent))
+    _INVOICES.fold_in(draft, sent, _latest_totals)
+
+
+def _latest_totals(sent: DataFrame) -> DataFrame:
+    """An invoice remembers the times of its deliveries, one entry each, and the totals of the last."""
     is_last = "last_loaded_at = max(last_loaded_at) OVER (PARTITION BY invoice_no)"
-    totals = sent.withColumn("is_last", F.expr(is_last)).groupBy("invoice_no").agg(
+    return sent.withColumn("is_last", F.expr(is_last)).groupBy("invoice_no").agg(
         *named(
             delivery_times="array_distinct(flatten(collect_list(delivery_times)))",
             last_loaded_at="max(last_loaded_at)",
@@ -86,7 +81,6 @@ def _upsert_invoices(draft: Draft, rows: DataFrame) -> None:
             amount=f"CAST({total('amount', 'is_last')} AS {TOTAL_AMOUNT})",
         )
     )
-    _INVOICES.upsert(draft, totals)
 
 
 def _invoice_totals(version: Version) -> DataFrame:

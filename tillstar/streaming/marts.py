@@ -1,10 +1,10 @@
 """Streaming jobs that keep marts current while fact lines arrive.
 
-A batch's sums are added to the stored ones. Distinct counts stay exact because a ledger lists what has
-been counted, and only a batch's new entries add to them.
+A batch's sums are added to the stored ones. Distinct counts stay exact because a table lists what has
+been ``counted``, and only a batch's new entries add to them.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,12 +12,11 @@ from tillstar.dashboard.datasets import CUBE_CELL, daily_cube
 from tillstar.functions import named
 from tillstar.functions.dates import day_of, month_of, year_month
 from tillstar.functions.exact import ratio
-from tillstar.functions.measures import IS_IDENTIFIED, IS_SALE, NET_REVENUE, RETURNS, REVENUE, UNITS
+from tillstar.functions.measures import IS_IDENTIFIED, IS_SALE, NET_REVENUE, RETURNS, REVENUE, UNITS, total
 from tillstar.operators.reshape import stacked
 from tillstar.schemas import TOTAL_AMOUNT
-from tillstar.sources.scratch import checkpointed
-from tillstar.sources.store import Draft, Version, months_of
-from tillstar.sources.upserts import KeyedTable
+from tillstar.sources.store import Draft, Version
+from tillstar.sources.upserts import KeyedTable, append_unseen
 from tillstar.streaming.runner import StreamJob
 
 _MONTHS = KeyedTable("mart", key=["month"])
@@ -29,36 +28,31 @@ def cube_job(products: DataFrame, countries: DataFrame) -> StreamJob:
     """The dashboard's daily cube, with arriving lines enriched from the given dimensions."""
     return StreamJob(
         lambda sales: sales.select("invoice_ts", "product_key", "country_key", "quantity", "gross_amount", "is_return"),
-        lambda draft, lines: _accumulate(draft, _CUBE, [daily_cube(lines, products, countries)]),
+        lambda draft, lines: _accumulate(draft, _CUBE, daily_cube(lines, products, countries)),
         _CUBE.read,
     )
 
 
+def _monthly_lines(sales: DataFrame) -> DataFrame:
+    month = named(month=month_of("invoice_ts"))
+    return sales.select(*month, "invoice_no", "customer_key", "quantity", "gross_amount", "is_return")
+
+
 def _update_months(draft: Draft, lines: DataFrame) -> None:
-    sums = checkpointed(
-        lines.groupBy("month").agg(
-            *named(gross_revenue=REVENUE, returns_amount=RETURNS, net_revenue=NET_REVENUE, units=UNITS)
-        )
-    )
     seen = lines.where(IS_SALE).selectExpr(
         "month", "stack(2, invoice_no, NULL, NULL, customer_key) AS (invoice_no, customer_key)"
     )
-    new = _first_sightings(draft, seen, months_of(sums, "month"))
-    counts = new.groupBy("month").agg(*named(orders="count(invoice_no)", customers="count(customer_key)"))
-    _accumulate(draft, _MONTHS, [sums, counts])
-
-
-def _monthly_lines(sales: DataFrame) -> DataFrame:
-    month = named(month=month_of("invoice_ts"))
-    return sales.select(*month, "invoice_no", "customer_key", "quantity", "gross_amount", "is_return")
+    append_unseen(draft, "counted", seen, near="month", by_month=True)
+    counts = named(orders="count(invoice_no)", customers="count(customer_key)")
+    sums = named(gross_revenue=REVENUE, returns_amount=RETURNS, net_revenue=NET_REVENUE, units=UNITS)
+    changes = [lines.groupBy("month").agg(*sums), draft.added("counted").groupBy("month").agg(*counts)]
+    _accumulate(draft, _MONTHS, stacked(changes))
 
 
 def _revenue_monthly(version: Version) -> DataFrame:
-    return _MONTHS.read(version).selectExpr(
-        f"{year_month('month')} AS ym",
-        *("gross_revenue", "returns_amount", "net_revenue", "orders", "customers", "units"),
-        f"{ratio('gross_revenue', 'orders', 2)} AS avg_order_value",
-    )
+    ym, average = named(ym=year_month("month"), avg_order_value=ratio("gross_revenue", "orders", 2))
+    months = _MONTHS.read(version)
+    return months.select(ym, "gross_revenue", "returns_amount", "net_revenue", "orders", "customers", "units", average)
 
 
 def _customer_lines(sales: DataFrame) -> DataFrame:
@@ -67,9 +61,13 @@ def _customer_lines(sales: DataFrame) -> DataFrame:
 
 def _update_customers(draft: Draft, lines: DataFrame) -> None:
     """Guests get a row too, because their lines can be the latest of all."""
-    sums = lines.groupBy("customer_key").agg(*named(last_ts="max(invoice_ts)", monetary=REVENUE))
-    new = _first_sightings(draft, lines.where(f"{IS_SALE} AND {IS_IDENTIFIED}").select("customer_key", "invoice_no"))
-    _accumulate(draft, _CUSTOMERS, [sums, new.selectExpr("customer_key", "1L AS frequency")], latest=["last_ts"])
+    orders = lines.where(f"{IS_SALE} AND {IS_IDENTIFIED}").select("customer_key", "invoice_no")
+    append_unseen(draft, "counted", orders, near="invoice_no")
+    changes = [
+        lines.groupBy("customer_key").agg(*named(last_ts="max(invoice_ts)", monetary=REVENUE)),
+        draft.added("counted").selectExpr("customer_key", "1L AS frequency"),
+    ]
+    _accumulate(draft, _CUSTOMERS, stacked(changes), latest=["last_ts"])
 
 
 def _customer_rfm(version: Version) -> DataFrame:
@@ -80,29 +78,16 @@ def _customer_rfm(version: Version) -> DataFrame:
     return buyers.selectExpr("customer_key", "last_ts", recency, "frequency", "monetary")
 
 
-def _first_sightings(draft: Draft, seen: DataFrame, months: Collection[int] | None = None) -> DataFrame:
-    """The distinct rows that the ledger lacked and now lists. Given ``months``, it is kept and read by ``month``."""
-    new = seen.distinct()
-    if "ledger" in draft:
-        ledger = draft.read("ledger", months)
-        new = new.join(ledger, [new[name].eqNullSafe(ledger[name]) for name in new.columns], "anti")
-    draft.append("ledger", new, monthly_by=None if months is None else "month")
-    return draft.added("ledger")
-
-
-def _accumulate(draft: Draft, table: KeyedTable, parts: list[DataFrame], latest: Sequence[str] = ()) -> None:
+def _accumulate(draft: Draft, table: KeyedTable, changes: DataFrame, latest: Sequence[str] = ()) -> None:
     """Add a batch's figures to the stored ones of the same keys; of the ``latest`` columns, keep the greater."""
-    if table.name in draft:
-        parts = [*parts, table.read(draft, keys_of=parts[0])]
-    rows = stacked(parts)
 
     def combined(name: str, kind: str) -> str:
         if name in latest:
             return f"max({name})"
-        return f"CAST(coalesce(sum({name}), 0) AS {TOTAL_AMOUNT if kind.startswith('decimal') else kind})"
+        return f"CAST({total(name)} AS {TOTAL_AMOUNT if kind.startswith('decimal') else kind})"
 
-    figures = {name: combined(name, kind) for name, kind in rows.dtypes if name not in table.key}
-    table.upsert(draft, rows.groupBy(*table.key).agg(*named(**figures)))
+    figures = {name: combined(name, kind) for name, kind in changes.dtypes if name not in table.key}
+    table.fold_in(draft, changes, lambda rows: rows.groupBy(*table.key).agg(*named(**figures)))
 
 
 REVENUE_MONTHLY = StreamJob(_monthly_lines, _update_months, _revenue_monthly)

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.warehouse.marts import VIEWS
-from tillstar.warehouse.star import TABLE_NAMES, Star
+from tillstar.warehouse.star import TABLE_NAMES
 
 LARGE_INVOICES = """
     SELECT invoice_no, country_name, min(invoice_ts) AS first_ts, count(*) AS line_count,
@@ -25,11 +25,10 @@ def expose_tables(tables: Mapping[str, DataFrame]) -> None:
         table.createOrReplaceTempView(name)
 
 
-def expose_star(star: Star) -> None:
-    """Make a star and its six marts queryable under the warehouse's names, without loading it."""
-    expose_tables(star.by_name())
+def expose_marts(spark: SparkSession) -> None:
+    """Add the six marts to a star whose tables are exposed."""
     names = {name: name for name in TABLE_NAMES}
-    expose_tables({view: star.sales.sparkSession.sql(query.format(**names)) for view, query in VIEWS.items()})
+    expose_tables({view: spark.sql(query.format(**names)) for view, query in VIEWS.items()})
 
 
 def run_query(spark: SparkSession, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from tillstar.operators.reshape import row_counts
 from tillstar.schemas import STAGING, STAR_TABLES, conform, ddl
 from tillstar.sources.store import MONTH_KEY, Draft, Store
 from tillstar.warehouse.marts import VIEWS
-from tillstar.warehouse.star import TABLE_NAMES, Star
+from tillstar.warehouse.star import Star
 
 TABLES = {"staging": STAGING, **STAR_TABLES}
 FACT = "fact_sales"
@@ -39,9 +39,14 @@ class Warehouse:
         """A registered table or view."""
         return self.spark.table(self._qualified(name))
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The loaded tables by name, read from their files, so they need no catalog."""
+        version = self.store.current()
+        return {name: version.read(name) for name in {*STAR_TABLES, *version.tables}}
+
     def star(self) -> Star:
-        """The current star, read from its files, so it needs no catalog."""
-        return Star(*map(self.store.current().read, TABLE_NAMES))
+        """The loaded star, likewise read from its files."""
+        return Star.stored(self.store.current())
 
     def has_sales(self) -> bool:
         """Whether a load has finished and left at least one fact row."""
@@ -65,7 +70,8 @@ class Warehouse:
     def row_counts(self, *names: str) -> DataFrame:
         """``object_name``, ``kind`` and ``row_count`` of registered tables and views."""
         counts = row_counts({name: self.table(name) for name in names}, "object_name")
-        return counts.selectExpr("object_name", f"IF(object_name IN {tuple(VIEWS)}, 'view', 'table') AS kind", "row_count")
+        kind = f"IF(object_name IN {tuple(VIEWS)}, 'view', 'table') AS kind"
+        return counts.selectExpr("object_name", kind, "row_count")
 
     def _recreate(self, name: str, location: str) -> None:
         table = self._qualified(name)

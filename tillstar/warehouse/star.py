@@ -5,6 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.sources.inputs import read_tables
+from tillstar.sources.store import Version
+
+TABLE_NAMES = ("fact_sales", "dim_customer", "dim_product", "dim_country")
 
 
 class Star(NamedTuple):
@@ -20,9 +23,11 @@ class Star(NamedTuple):
         """The star that the ``wh_`` tables in ``data_dir`` hold."""
         return cls(*read_tables(spark, data_dir, "wh_sales", "wh_customers", "wh_products", "wh_countries"))
 
+    @classmethod
+    def stored(cls, version: Version) -> "Star":
+        """The star that the transform or the load has stored."""
+        return cls(*map(version.read, TABLE_NAMES))
+
     def by_name(self) -> dict[str, DataFrame]:
         """The frames under the names that SQL knows them by."""
         return dict(zip(TABLE_NAMES, self))
-
-
-TABLE_NAMES = ("fact_sales", "dim_customer", "dim_product", "dim_country")
