@@ -81,6 +81,10 @@ def records(frame):
     return [row.asDict() for row in frame.collect()]
 
 
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def spec_records(name, data_dir):
     with duckdb.connect() as connection:
         for input_table in INPUT_TABLES:

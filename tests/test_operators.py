@@ -54,12 +54,12 @@ def test_quantile_groups_split_ties_by_key(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_lookup_equals_a_plain_join(spark, skewed, how):
     names = spark.range(60).selectExpr("id AS key", "concat('name ', id) AS name")
-    assert values(lookup(skewed, names, "key", how, rows_per_task=50)) == values(skewed.join(names, "key", how))
+    assert values(lookup(skewed, names, "key", how, piece=50)) == values(skewed.join(names, "key", how))
 
 
 def test_lookup_spreads_the_hot_key_and_the_nulls(spark, skewed):
     names = spark.range(101).selectExpr("id AS key", "id * 2 AS twice")
-    joined = lookup(skewed, names, "key", rows_per_task=50).withColumn("task", F.spark_partition_id())
+    joined = lookup(skewed, names, "key", piece=50).withColumn("task", F.spark_partition_id())
     assert max(values(joined.groupBy("task", "twice").count(), "count")) < ROWS / 9
 
 
@@ -67,7 +67,7 @@ def test_lookups_in_several_tables_equal_plain_joins(spark, skewed):
     names = spark.range(60).selectExpr("id AS key", "concat('name ', id) AS name")
     sizes = literal_rows(spark, [("large", 6)], {"kind": "string", "size": "int"})
     expected = skewed.join(names, "key", "left").join(sizes, "kind", "left")
-    assert values(lookup_all(skewed, {"key": names, "kind": sizes}, rows_per_task=50)) == values(expected)
+    assert values(lookup_all(skewed, {"key": names, "kind": sizes}, piece=50)) == values(expected)
 
 
 def test_only_small_tables_count_as_broadcastable(spark):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import named
 from tillstar.functions.dates import month_of, year_month
 from tillstar.functions.exact import fraction, ratio
-from tillstar.functions.measures import CUSTOMERS, GUEST_REVENUE, IS_GUEST, IS_SALE, REVENUE
+from tillstar.functions.measures import CUSTOMERS, GUEST_REVENUE, IS_GUEST, IS_SALE, REVENUE, SUMMED
 from tillstar.operators.lookup import lookup
 from tillstar.operators.ordering import top_ranked
 from tillstar.rules import HOME_COUNTRY
@@ -42,7 +42,8 @@ def region_sales(sales: DataFrame, countries: DataFrame) -> DataFrame:
 
 def guest_share(sales: DataFrame, countries: DataFrame) -> DataFrame:
     """Per month and country, the orders and revenue that carry no customer id."""
-    sold = lookup(sales.where(IS_SALE), countries.select("country_key", "country_name"), "country_key", "inner")
+    lines = sales.where(IS_SALE).select("country_key", "customer_key", "invoice_no", "invoice_ts", *SUMMED)
+    sold = lookup(lines, countries.select("country_key", "country_name"), "country_key", "inner")
     orders = sold.groupBy(*named(month=month_of("invoice_ts")), "country_name", "invoice_no").agg(
         *named(amount=REVENUE, guest_amount=GUEST_REVENUE, has_guest=f"bool_or({IS_GUEST})")
     )

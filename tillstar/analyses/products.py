@@ -29,15 +29,15 @@ def best_sellers(product_sales: DataFrame, count: int) -> DataFrame:
     )
 
 
-def best_sellers_of_fact(sales: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """``best_sellers`` where no product mart is at hand.
+def top_of_mart(sales: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows of the product mart with the highest revenue.
 
     Counting every product's invoices would shuffle nearly the whole fact. Revenue alone picks the
     leaders, and a second scan counts invoices for them only.
     """
-    leaders = selling(marts.product_sales(sales, products)).orderBy(*best_first()).limit(count)
-    keys = [key for (key,) in leaders.select("product_key").collect()]
-    return best_sellers(marts.product_sales(sales.where(F.col("product_key").isin(keys)), products), count)
+    leaders = marts.product_sales(sales, products).orderBy(*best_first()).limit(count)
+    keys = ", ".join(str(key) for (key,) in leaders.select("product_key").collect())
+    return marts.product_sales(sales.where(f"product_key IN ({keys or 'NULL'})"), products)
 
 
 def category_revenue(product_sales: DataFrame) -> DataFrame:

@@ -51,8 +51,8 @@ def abc_class_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The best-selling products by revenue, with chart labels."""
-    tables = read_tables(spark, data_dir, "wh_sales", "wh_products")
-    return decimals_as_doubles(products.best_sellers_of_fact(*tables, count))
+    leaders = products.top_of_mart(*read_tables(spark, data_dir, "wh_sales", "wh_products"), count)
+    return decimals_as_doubles(products.best_sellers(leaders, count))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

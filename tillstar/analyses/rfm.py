@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tillstar.functions import named
 from tillstar.functions.dates import day_of
 from tillstar.functions.exact import fraction, ratio
-from tillstar.functions.measures import IS_GUEST, ORDERS, RETURNS, REVENUE
+from tillstar.functions.measures import IS_GUEST, ORDERS, RETURNS, REVENUE, SUMMED
 from tillstar.operators.lookup import lookup_all
 from tillstar.operators.ordering import quantile_groups
 from tillstar.session import run_together
@@ -119,7 +119,8 @@ def category_mix(sales: DataFrame, segmented: DataFrame, products: DataFrame) ->
         "customer_key": written(segmented.select("customer_key", "segment")),
     }
     segment = named(segment=f"coalesce(segment, IF({IS_GUEST}, '{GUEST_SEGMENT}', '{NO_SEGMENT}'))")
-    cells = lookup_all(sales, dimensions).where("category IS NOT NULL").groupBy(*segment, "category").agg(
+    lines = sales.select(*dimensions, "invoice_no", *SUMMED)
+    cells = lookup_all(lines, dimensions).where("category IS NOT NULL").groupBy(*segment, "category").agg(
         *named(revenue=REVENUE, returns_amount=RETURNS, orders=ORDERS)
     )
     return cells.select("*", *named(share_of_segment=fraction("revenue", "sum(revenue) OVER (PARTITION BY segment)")))

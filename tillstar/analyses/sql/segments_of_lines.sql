@@ -10,8 +10,11 @@ WITH placed AS (
     SELECT * EXCLUDE (steps, r, f, m), greatest(coalesce(ceil(5 * COLUMNS('^[rfm]$') / steps), 3), 1)::INT FROM placed
 )
 SELECT * EXCLUDE (r, f, m), 6 - r AS r_score, f AS f_score, m AS m_score, concat(r_score, f, m)::INT AS rfm_score,
-       -- The segment for each of the three bands of frequency, and within it of recency.
-       [['Спящие', 'Требуют внимания', 'Новички'],
-        ['В зоне риска', 'Требуют внимания', 'Требуют внимания'],
-        ['Лояльные', 'Лояльные', 'Чемпионы']][sign(f - 3) + 2][sign(r_score - 3) + 2] AS segment
+       -- The segments' names with their conditions.
+       CASE WHEN r_score >= 4 AND f_score >= 4 THEN 'Чемпионы'
+            WHEN f_score >= 4 THEN 'Лояльные'
+            WHEN r_score >= 4 AND f_score <= 2 THEN 'Новички'
+            WHEN r_score <= 2 AND f_score >= 3 THEN 'В зоне риска'
+            WHEN r_score <= 2 AND f_score <= 2 THEN 'Спящие'
+            ELSE 'Требуют внимания' END AS segment
 FROM fifths

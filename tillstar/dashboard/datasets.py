@@ -4,34 +4,37 @@ import time
 
 from pyspark.sql import DataFrame
 
-from tillstar.analyses.products import best_first
+from tillstar.analyses.products import best_first, top_of_mart
 from tillstar.functions import named
 from tillstar.functions.dates import day_of, year_month
-from tillstar.functions.measures import ORDERS, RETURNS, REVENUE, UNITS
+from tillstar.functions.measures import ORDERS, RETURNS, REVENUE, SUMMED, UNITS
 from tillstar.operators.lookup import lookup, lookup_all
 from tillstar.operators.ordering import top_ranked
+from tillstar.session import run_together
 from tillstar.sources.store import Store, Version
 from tillstar.warehouse import marts
 from tillstar.warehouse.star import Star
 
 MAX_AGE_SECONDS = 3600
 LISTED_PRODUCTS = 200
+CUBE_INPUT = ("invoice_ts", "country_key", "product_key", *SUMMED)
 CUBE_CELL = ("full_date", "ym", "country_name", "region", "category")
 
 
 def refresh(store: Store, star: Star, max_age_seconds: float = MAX_AGE_SECONDS) -> Version:
     """The stored ``cube``, ``orders``, ``products`` and ``customers``, rebuilt together once they are too old."""
-    if time.time() - store.current().published_at >= max_age_seconds:
-        with store.rebuild() as draft:
-            draft.write_all(
-                {
-                    "cube": daily_cube(star.sales, star.products, star.countries),
-                    "orders": daily_orders(star.sales, star.countries),
-                    "products": listed_products(marts.product_sales(star.sales, star.products)),
-                    "customers": marts.customer_rfm(star.sales, star.customers),
-                }
-            )
-    return store.current()
+    stored = store.current()
+    if stored.tables and time.time() - stored.published_at < max_age_seconds:
+        return stored
+    with store.rebuild() as draft:
+        run_together(
+            store.spark,
+            lambda: draft.write("products", listed_products(top_of_mart(star.sales, star.products, LISTED_PRODUCTS))),
+            lambda: draft.write("cube", daily_cube(star.sales, star.products, star.countries)),
+            lambda: draft.write("orders", daily_orders(star.sales, star.countries)),
+            lambda: draft.write("customers", marts.customer_rfm(star.sales, star.customers)),
+        )
+    return draft
 
 
 def cube_of(sales: DataFrame, products: DataFrame, countries: DataFrame, **measures: str) -> DataFrame:
@@ -47,12 +50,13 @@ def cube_of(sales: DataFrame, products: DataFrame, countries: DataFrame, **measu
 
 def daily_cube(sales: DataFrame, products: DataFrame, countries: DataFrame) -> DataFrame:
     """Revenue, returns and units by day, country and category, services included."""
-    return cube_of(sales, products, countries, revenue=REVENUE, returns_amount=RETURNS, units=UNITS)
+    return cube_of(sales.select(*CUBE_INPUT), products, countries, revenue=REVENUE, returns_amount=RETURNS, units=UNITS)
 
 
 def daily_orders(sales: DataFrame, countries: DataFrame) -> DataFrame:
     """Orders by day and country. An order spans categories, so this cannot be a column of the cube."""
-    lines = lookup(sales, countries.select("country_key", "country_name"), "country_key", "inner")
+    needed = sales.select("invoice_ts", "country_key", "invoice_no", "is_return")
+    lines = lookup(needed, countries.select("country_key", "country_name"), "country_key", "inner")
     return lines.groupBy(*named(full_date=day_of("invoice_ts")), "country_name").agg(*named(orders=ORDERS))
 
 

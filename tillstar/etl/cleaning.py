@@ -15,7 +15,8 @@ from tillstar.rules import MAIN_RULES, Rules
 
 IS_COMPLETE = "(quantity IS NOT NULL AND price IS NOT NULL AND invoice_date IS NOT NULL AND stock_code IS NOT NULL)"
 HAS_RIGHT_SIGN = "IF(is_return = 1, quantity < 0, quantity > 0)"
-IS_VALID = f"({IS_COMPLETE} AND price > 0 AND {HAS_RIGHT_SIGN})"
+_IS_PRICED = f"{IS_COMPLETE} AND price > 0"
+IS_VALID = f"({_IS_PRICED} AND {HAS_RIGHT_SIGN})"
 RETURN_FLAG = "IF(left(invoice, 1) IN ('C', 'c'), 1, 0)"
 
 _OUTCOME = f"""
@@ -36,9 +37,9 @@ def normalise(lines: DataFrame) -> DataFrame:
     return lines.withColumns(text).select("*", *named(is_return=RETURN_FLAG))
 
 
-def distinct_valid_lines(lines: DataFrame) -> DataFrame:
-    """One of each valid normalised line. Its country spelling and unrounded price still tell it apart."""
-    return normalise(lines).where(IS_VALID).distinct()
+def normalise_valid(lines: DataFrame) -> DataFrame:
+    """The valid lines, normalised. This is the form in which copies are recognised."""
+    return normalise(lines.where(_IS_PRICED)).where(HAS_RIGHT_SIGN)
 
 
 def finish(normalised: DataFrame, rules: Rules = MAIN_RULES) -> DataFrame:
@@ -57,12 +58,12 @@ def country_name(rules: Rules) -> Column:
 
 def clean_lines(lines: DataFrame, rules: Rules = MAIN_RULES) -> DataFrame:
     """The valid sales and returns, without copies. This takes one shuffle, and copies collapse before it."""
-    return finish(distinct_valid_lines(lines), rules)
+    return finish(normalise_valid(lines).distinct(), rules)
 
 
 def valid_lines(lines: DataFrame, rules: Rules = MAIN_RULES) -> DataFrame:
     """``clean_lines`` with the copies left in. It needs no shuffle, so use it wherever copies do no harm."""
-    return finish(normalise(lines).where(IS_VALID), rules)
+    return finish(normalise_valid(lines), rules)
 
 
 def judged_lines(lines: DataFrame) -> DataFrame:

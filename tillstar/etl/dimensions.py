@@ -61,21 +61,16 @@ def customer_dimension(lines: DataFrame) -> DataFrame:
 def customer_activity(lines: DataFrame) -> DataFrame:
     """Per customer id: the latest country, the first and last time and the number of invoices, returns included.
 
-    Lines are first reduced to invoices, which spreads even the largest customer over all tasks.
+    Picking the latest country takes a sort, so the lines are first reduced to one row per customer and country.
     """
-    invoices = (
-        lines.where("customer_id IS NOT NULL")
-        .groupBy("customer_id", "invoice", "country_name")
-        .agg(*named(first_ts="min(invoice_date)", last_ts="max(invoice_date)"))
+    known = lines.where("customer_id IS NOT NULL")
+    stays = known.groupBy("customer_id", "country_name").agg(
+        *named(first_ts="min(invoice_date)", last_ts="max(invoice_date)")
     )
-    return invoices.groupBy("customer_id").agg(
-        *named(
-            country=latest("country_name", "last_ts"),
-            first_ts="min(first_ts)",
-            last_ts="max(last_ts)",
-            orders_count="count(DISTINCT invoice)",
-        )
+    places = stays.groupBy("customer_id").agg(
+        *named(country=latest("country_name", "last_ts"), first_ts="min(first_ts)", last_ts="max(last_ts)")
     )
+    return places.join(known.groupBy("customer_id").agg(*named(orders_count="count(DISTINCT invoice)")), "customer_id")
 
 
 def date_dimension(lines: DataFrame, rules: Rules = MAIN_RULES) -> DataFrame:

@@ -29,12 +29,13 @@ def with_keys(lines: DataFrame, customers: DataFrame, products: DataFrame, count
 def sales_fact(lines: DataFrame, customers: DataFrame, products: DataFrame, countries: DataFrame) -> DataFrame:
     """One fact row per line whose product and country are known.
 
-    ``sales_key`` is unique but differs between runs, so store the result before using it twice. The
-    amount comes from the price as the line has it, which in the strict load is finer than pence.
+    ``sales_key`` is the line's ``row_id`` if it has one. Otherwise it is numbered on the fly, and the result
+    must be stored before it is shuffled or used twice. The amount comes from the price as the line has it,
+    which in the strict load is finer than pence.
     """
     keyed = with_keys(lines, customers, products, countries).where(IS_KEYED)
     figures = named(
-        sales_key="monotonically_increasing_id() + 1",
+        sales_key="row_id" if "row_id" in lines.columns else "monotonically_increasing_id() + 1",
         invoice_no=f"coalesce(invoice, '{MISSING_INVOICE}')",
         invoice_ts="invoice_date",
         unit_price="round(price, 2)",

@@ -10,6 +10,7 @@ WITH trimmed AS (
     FROM trimmed
 )
 SELECT *,
+       -- The source's country spellings with their proper names.
        CASE country WHEN 'EIRE' THEN 'Ireland' WHEN 'USA' THEN 'United States' WHEN 'RSA' THEN 'South Africa'
                     WHEN 'Unspecified' THEN 'Unknown' WHEN '' THEN 'Unknown' ELSE country END AS country_name,
        coalesce(stock_code IS NOT NULL AND invoice_date IS NOT NULL AND price > 0

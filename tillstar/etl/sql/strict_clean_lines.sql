@@ -5,6 +5,7 @@ WITH typed AS (
            try_cast(price AS DECIMAL(12, 4))::DOUBLE AS unit_price,
            try_cast(regexp_extract(customer_id, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS BIGINT)
                AS customer_id,
+           -- The source's country spellings with their proper names.
            CASE trim(country, ' ') WHEN 'EIRE' THEN 'Ireland' WHEN 'USA' THEN 'United States'
                 WHEN 'RSA' THEN 'South Africa' WHEN 'Unspecified' THEN 'Unknown' WHEN '' THEN 'Unknown'
                 ELSE trim(country, ' ') END AS country_name,

@@ -2,6 +2,9 @@
 
 from tillstar.rules import GUEST_KEY
 
+# The columns that the sums below read.
+SUMMED = ("is_return", "quantity", "gross_amount")
+
 IS_SALE = "is_return = 0"
 IS_RETURN = "is_return = 1"
 IS_GUEST = f"customer_key = {GUEST_KEY}"

@@ -12,6 +12,7 @@ from tillstar.functions.dates import day_of
 from tillstar.functions.measures import latest
 from tillstar.operators.lookup import lookup_all
 from tillstar.rules import MAIN_RULES, Rules
+from tillstar.sources.scratch import staged
 from tillstar.sources.store import Store
 from tillstar.sources.upserts import KeyedTable, append_unseen
 
@@ -26,8 +27,9 @@ def start_history(store: Store, sales: DataFrame, customers: DataFrame, countrie
         "country_key": countries.select("country_key", "country_name"),
         "customer_key": customers.select("customer_key", "customer_id"),
     }
-    with store.rebuild() as draft:
-        draft.write("observations", _observations(lookup_all(sales, dimensions), "invoice_ts"))
+    visits = sales.groupBy(*dimensions, *named(day=day_of("invoice_ts"))).agg(*named(last_ts="max(invoice_ts)"))
+    with store.rebuild() as draft, staged(visits) as stored_visits:
+        draft.write("observations", _observations(lookup_all(stored_visits, dimensions), "last_ts"))
         HISTORY.upsert(draft, _versions(draft.read("observations")))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import named
+from tillstar.operators.seeding import starting_centres
 
 MAX_ITERATIONS = 300
 # A fit has settled once the squared moves of its centres add up to no more than this.
@@ -71,7 +72,7 @@ def best_clusterings(
     candidates = [
         centres
         for count in sorted({min(count, len(cells)) for count in cluster_counts} - {0})
-        for centres in _distinct_starts(cells, weights, count, starts, seed)
+        for centres in starting_centres(cells, weights, count, starts, seed)
     ]
     best = {}
     for fit in sorted(_evaluate(points, features, candidates), key=lambda fit: (not fit.sizes.all(), fit.inertia)):
@@ -155,35 +156,3 @@ def _histogram(points: DataFrame, features: Sequence[str], cells_needed: int) ->
         cells = frequent.limit(MAX_HISTOGRAM_CELLS).collect()
     table = np.array(sorted(cells), dtype=float).reshape(-1, len(features) + 1)
     return table[:, :-1], table[:, -1]
-
-
-def _distinct_starts(cells: np.ndarray, weights: np.ndarray, count: int, starts: int, seed: int) -> list[np.ndarray]:
-    """Starts settled on the histogram. Those that end alike are tried on the rows only once."""
-    random = np.random.default_rng([seed, count])
-    found = (_settle_on_cells(cells, weights, _spread_centres(cells, weights, count, random)) for _ in range(starts))
-    return [np.array(centres) for centres in dict.fromkeys(tuple(sorted(map(tuple, centres))) for centres in found)]
-
-
-def _spread_centres(cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: of a few cells drawn by squared distance, the one that lowers the cost most comes next."""
-    centres = [random.choice(cells, p=weights / weights.sum())]
-    cost = weights * np.square(cells - centres[0]).sum(axis=1)
-    while len(centres) < count:
-        drawn = random.choice(cells, size=2 + int(np.log(count)), p=cost / cost.sum())
-        costs = np.minimum(cost, weights * np.square(cells - drawn[:, None]).sum(axis=2))
-        winner = costs.sum(axis=1).argmin()
-        centres.append(drawn[winner])
-        cost = costs[winner]
-    return np.array(centres)
-
-
-def _settle_on_cells(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_ITERATIONS):
-        nearest = (np.square(centres).sum(axis=1) - 2 * cells @ centres.T).argmin(axis=1)
-        sizes = np.bincount(nearest, weights, len(centres))[:, None]
-        sums = np.stack([np.bincount(nearest, weights * axis, len(centres)) for axis in cells.T], axis=1)
-        means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
-        if not sizes.all() or np.array_equal(means, centres):
-            break
-        centres = means
-    return centres

@@ -5,8 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 2_000_000
+from tillstar.session import shuffle_tasks
+
+LINES_PER_PIECE = 10_000
 MAX_SPLIT_KEYS = 10_000
+_MAX_PIECES_PER_TASK = 4
 
 _WAYS = "_ways"
 _SALT = "_salt"
@@ -14,28 +17,29 @@ _KEY_HASH = "_key_hash"
 
 
 def lookup(
-    lines: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", rows_per_task: int = ROWS_PER_TASK
+    lines: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", piece: int = LINES_PER_PIECE
 ) -> DataFrame:
     """Join ``lines`` to ``table``, as an inner, left, semi or anti join.
 
     A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast by Spark and the lines
-    stay where they are. A larger one is joined by shuffle, with every key of more than
-    ``rows_per_task`` lines, null included, spread over as many tasks as it needs. That takes an
-    extra pass over the key columns, so ``lines`` should be cheap to read again.
+    stay where they are. A larger one is joined by shuffle, with every key of more than ``piece``
+    lines, null included, cut into pieces that go to different tasks. Finding these keys takes an
+    extra pass over the key columns, and cutting them reads every column, so ``lines`` should be
+    cheap to read again and hold only the columns that are needed.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
-    return _join(lines, table, [on] if isinstance(on, str) else list(on), how, lines, rows_per_task)
+    return _join(lines, table, [on] if isinstance(on, str) else list(on), how, lines, piece)
 
 
-def lookup_all(lines: DataFrame, tables: Mapping[str, DataFrame], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def lookup_all(lines: DataFrame, tables: Mapping[str, DataFrame], piece: int = LINES_PER_PIECE) -> DataFrame:
     """A left ``lookup`` in each table, by the column that it is listed under.
 
     Heavy keys are counted on the bare lines, so no join runs twice.
     """
     joined = lines
     for key, table in tables.items():
-        joined = _join(joined, table, [key], "left", lines, rows_per_task)
+        joined = _join(joined, table, [key], "left", lines, piece)
     return joined
 
 
@@ -45,28 +49,27 @@ def within_broadcast_threshold(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def _join(
-    lines: DataFrame, table: DataFrame, keys: list[str], how: str, counted: DataFrame, rows_per_task: int
-) -> DataFrame:
+def _join(lines: DataFrame, table: DataFrame, keys: list[str], how: str, counted: DataFrame, piece: int) -> DataFrame:
     if within_broadcast_threshold(table):
         return lines.join(table, keys, how)
-    hot = F.broadcast(_hot_keys(counted, keys, rows_per_task))
+    hot = F.broadcast(_hot_keys(counted, keys, piece))
 
     def with_ways(frame: DataFrame) -> DataFrame:
         tagged = frame.withColumn(_KEY_HASH, F.xxhash64(*keys)).join(hot, _KEY_HASH, "left")
         return tagged.fillna({_WAYS: 1}).drop(_KEY_HASH)
 
-    # The input partition is the salt: it also splits identical lines, and a retried task repeats it.
-    salted = with_ways(lines).selectExpr("*", f"spark_partition_id() % {_WAYS} AS {_SALT}")
+    # Unlike a random salt, this one is the same when a task is retried. The partition splits identical lines.
+    salted = with_ways(lines).withColumn(_SALT, F.pmod(F.xxhash64(F.spark_partition_id(), *counted.columns), _WAYS))
     copies = with_ways(table).selectExpr("*", f"explode(sequence(0, {_WAYS} - 1)) AS {_SALT}")
     return salted.drop(_WAYS).join(copies.drop(_WAYS), [*keys, _SALT], how).drop(_SALT)
 
 
-def _hot_keys(lines: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
+def _hot_keys(lines: DataFrame, keys: list[str], piece: int) -> DataFrame:
     """How many ways to split each heavy key: at most ``MAX_SPLIT_KEYS`` rows of twelve bytes.
 
     A key beyond that limit holds under a ten-thousandth of the lines and is joined unsplit.
     """
-    sizes = lines.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).count().where(f"count > {rows_per_task}")
+    sizes = lines.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).count().where(f"count > {piece}")
     heaviest = sizes.orderBy(F.desc("count"), _KEY_HASH).limit(MAX_SPLIT_KEYS)
-    return heaviest.selectExpr(_KEY_HASH, f"CAST(ceil(count / {rows_per_task}) AS INT) AS {_WAYS}")
+    most = _MAX_PIECES_PER_TASK * shuffle_tasks(lines.sparkSession)
+    return heaviest.selectExpr(_KEY_HASH, f"CAST(least(ceil(count / {piece}), {most}) AS INT) AS {_WAYS}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import named
 from tillstar.schemas import Schema, ddl
+from tillstar.session import shuffle_tasks
 
 COPIES_PER_CHUNK = 10_000
 
@@ -42,8 +43,7 @@ def repeated(frame: DataFrame, times: str, chunk: int = COPIES_PER_CHUNK) -> Dat
 
     A large count is cut into chunks that are spread over the tasks before they are multiplied.
     """
-    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = frame.where(f"{times} > 0").selectExpr("*", f"explode(sequence({times}, 1, -{chunk})) AS _left")
-    spread = chunks.repartition(tasks, *chunks.columns)
+    spread = chunks.repartition(shuffle_tasks(frame.sparkSession), *chunks.columns)
     copies = spread.selectExpr("*", f"explode(sequence(1, least(_left, {chunk}))) AS _copy")
     return copies.drop(times, "_left", "_copy")

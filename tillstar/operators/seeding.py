@@ -1,0 +1,56 @@
+"""Starting centres for k-means, chosen on a small weighted histogram of the points."""
+
+import numpy as np
+
+_MAX_ITERATIONS = 100
+_DRAWS = 3
+_RELOCATIONS = 3
+
+
+def starting_centres(cells: np.ndarray, weights: np.ndarray, count: int, starts: int, seed: int) -> list[np.ndarray]:
+    """``starts`` sets of ``count`` centres, or fewer if some end alike. It needs ``count`` distinct cells."""
+    random = np.random.default_rng([seed, count])
+
+    def completed(centres: np.ndarray) -> np.ndarray:
+        while len(centres) < count:
+            centres = np.vstack([centres, _next_centre(cells, weights, centres, random)])
+        return _settled(cells, weights, centres)
+
+    found = {}
+    for _ in range(starts):
+        best = completed(cells[:0])
+        # Placing one centre anew is the cheapest way out of a poor local optimum.
+        for moved in random.integers(count, size=_RELOCATIONS):
+            other = completed(np.delete(best, moved, axis=0))
+            best = min(best, other, key=lambda centres: weights @ _distances(cells, centres).min(axis=0))
+        found.setdefault(frozenset(map(tuple, best)), best)
+    return list(found.values())
+
+
+def _next_centre(cells: np.ndarray, weights: np.ndarray, taken: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: of a few cells drawn by squared distance, the one that lowers the cost most."""
+    if not len(taken):
+        return random.choice(cells, p=weights / weights.sum())
+    costs = weights * _distances(cells, taken).min(axis=0)
+    drawn = random.choice(cells, size=_DRAWS, p=costs / costs.sum())
+    return drawn[np.minimum(costs, weights * _distances(cells, drawn)).sum(axis=1).argmin()]
+
+
+def _settled(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's iterations, which stop short of a step that would empty a cluster."""
+    means = centres
+    for _ in range(_MAX_ITERATIONS):
+        nearest = _distances(cells, means).argmin(axis=0)
+        sizes = np.bincount(nearest, weights, len(centres))
+        if not sizes.all():
+            break
+        centres = means
+        means = np.stack([np.bincount(nearest, weights * axis) / sizes for axis in cells.T], axis=1)
+        if np.array_equal(means, centres):
+            break
+    return centres
+
+
+def _distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances, with one row per centre."""
+    return sum(np.square(axis - centres[:, [number]]) for number, axis in enumerate(cells.T))

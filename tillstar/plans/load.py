@@ -30,15 +30,12 @@ def load(raw: DataFrame, transformed: Version, warehouse: Warehouse, with_stagin
     Without ``with_staging`` the staging table is left empty; no mart needs it.
     """
     tables = {name: transformed.read(name) for name in STAR_TABLES}
-    checks = constraints.key_checks(Star(*(tables[name] for name in TABLE_NAMES))).union(
-        constraints.foreign_key(tables[FACT], tables["dim_date"], "date_key")
-    )
     staging = staging_rows(raw if with_staging else raw.where("false"))
     with warehouse.store.rebuild() as draft:
 
         def load_star() -> None:
             writes = (partial(write_table, draft, name, rows) for name, rows in tables.items() if name != FACT)
-            run_together(warehouse.spark, partial(constraints.enforce, checks), *writes)
+            run_together(warehouse.spark, partial(_enforce_keys, tables), *writes)
             write_table(draft, FACT, tables[FACT])
 
         run_together(warehouse.spark, partial(write_table, draft, "staging", staging), load_star)
@@ -72,6 +69,11 @@ def load_strictly(
     return _register_and_count(warehouse, *STAR_TABLES)
 
 
+def _enforce_keys(tables: dict[str, DataFrame]) -> None:
+    checks = constraints.key_checks(Star(*(tables[name] for name in TABLE_NAMES)))
+    constraints.enforce(checks.union(constraints.foreign_key(tables[FACT], tables["dim_date"], "date_key")))
+
+
 def _register_and_count(warehouse: Warehouse, *tables: str) -> dict[str, int]:
     warehouse.register()
     counts = {name: count for name, _, count in warehouse.row_counts(*tables).collect()}

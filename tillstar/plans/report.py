@@ -65,13 +65,13 @@ def _cell(column: str, key: str, value: str) -> str:
     return f"max(IF({key} = '{value}', {column}, NULL))"
 
 
-def _class_summary(star: Star) -> dict[str, DataFrame]:
+def _class_summary(star: Star, _: DataFrame) -> dict[str, DataFrame]:
     revenues = marts.product_sales(star.sales, star.products).select("product_key", "revenue")
     return {"abc_summary": abc.class_summary(abc.classified_products(revenues))}
 
 
-def _segment_profile(star: Star) -> dict[str, DataFrame]:
-    segmented = rfm.with_segments(rfm.paying_customers(star.sales, star.customers))
+def _segment_profile(star: Star, invoices: DataFrame) -> dict[str, DataFrame]:
+    segmented = rfm.with_segments(rfm.paying_customers(invoices, star.customers))
     return {"rfm_segment_profile": rfm.segment_profile(segmented)}
 
 

@@ -10,15 +10,15 @@ from tillstar.analyses import abc, kpi, markets, products, rfm, trends
 from tillstar.learning import tiers
 from tillstar.session import run_together
 from tillstar.sources.formats import CSV, JSON
-from tillstar.sources.scratch import checkpointed
+from tillstar.sources.scratch import checkpointed, staged
 from tillstar.sources.store import Store, Version
 from tillstar.warehouse import marts
 from tillstar.warehouse.star import Star
 
 KPI = "kpi_summary"
 
-# A topic gives result tables by name. Tables of one topic share the work that they have in common.
-Topic = Callable[[Star], dict[str, DataFrame]]
+# A topic makes result tables by name from a star and its invoice totals, and shares work between them.
+Topic = Callable[[Star, DataFrame], dict[str, DataFrame]]
 
 
 def publish_kpis(sales: DataFrame, store: Store) -> Version:
@@ -29,9 +29,9 @@ def publish_kpis(sales: DataFrame, store: Store) -> Version:
     return draft
 
 
-def customer_tables(star: Star) -> dict[str, DataFrame]:
+def customer_tables(star: Star, invoices: DataFrame) -> dict[str, DataFrame]:
     """Segments and tiers, all from one scoring and one clustering."""
-    customers = checkpointed(tiers.with_tiers(rfm.with_segments(rfm.paying_customers(star.sales, star.customers))))
+    customers = checkpointed(tiers.with_tiers(rfm.with_segments(rfm.paying_customers(invoices, star.customers))))
     return {
         "customer_rfm": customers.drop("tier"),
         "rfm_segment_profile": rfm.segment_profile(customers).orderBy(F.desc("total_monetary"), "segment"),
@@ -39,7 +39,7 @@ def customer_tables(star: Star) -> dict[str, DataFrame]:
     }
 
 
-def product_tables(star: Star) -> dict[str, DataFrame]:
+def product_tables(star: Star, _: DataFrame) -> dict[str, DataFrame]:
     """ABC classes, best sellers and categories."""
     mart = checkpointed(marts.product_sales(star.sales, star.products))
     classified = checkpointed(abc.classified_products(mart))
@@ -53,21 +53,21 @@ def product_tables(star: Star) -> dict[str, DataFrame]:
     }
 
 
-def time_tables(star: Star) -> dict[str, DataFrame]:
+def time_tables(_: Star, invoices: DataFrame) -> dict[str, DataFrame]:
     """Trend, returns and seasonality."""
     return {
-        "revenue_monthly": trends.with_trend(marts.revenue_monthly(star.sales)).orderBy("ym"),
-        "returns_monthly": marts.returns_monthly(star.sales).orderBy("ym"),
-        "seasonality_by_month": trends.by_calendar_month(star.sales).orderBy("month"),
-        "seasonality_by_dow": trends.by_weekday(star.sales).orderBy("day_of_week"),
+        "revenue_monthly": trends.with_trend(marts.revenue_monthly(invoices)).orderBy("ym"),
+        "returns_monthly": marts.returns_monthly(invoices).orderBy("ym"),
+        "seasonality_by_month": trends.by_calendar_month(invoices).orderBy("month"),
+        "seasonality_by_dow": trends.by_weekday(invoices).orderBy("day_of_week"),
     }
 
 
-def market_tables(star: Star) -> dict[str, DataFrame]:
+def market_tables(star: Star, invoices: DataFrame) -> dict[str, DataFrame]:
     """Countries and regions."""
     return {
-        "top15_countries": markets.largest_markets(marts.country_sales(star.sales, star.countries), 15),
-        "revenue_by_region": markets.region_sales(star.sales, star.countries).orderBy(F.desc("revenue"), "region"),
+        "top15_countries": markets.largest_markets(marts.country_sales(invoices, star.countries), 15),
+        "revenue_by_region": markets.region_sales(invoices, star.countries).orderBy(F.desc("revenue"), "region"),
     }
 
 
@@ -76,10 +76,10 @@ ALL_TOPICS = (customer_tables, product_tables, time_tables, market_tables)
 
 def publish_analyses(star: Star, store: Store, topics: Iterable[Topic] = ALL_TOPICS) -> Version:
     """Store the topics' tables, by default all fourteen, as CSV in place of the earlier ones."""
-    with store.rebuild() as draft:
+    with store.rebuild() as draft, staged(marts.invoice_totals(star.sales)) as invoices:
 
         def publish(topic: Topic) -> None:
-            draft.write_all(topic(star), CSV)
+            draft.write_all(topic(star, invoices), CSV)
 
         run_together(store.spark, *(partial(publish, topic) for topic in topics))
     return draft

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from tillstar.errors import ConstraintError
 from tillstar.functions import named
 from tillstar.functions.dates import date_key
-from tillstar.operators.reshape import stacked
+from tillstar.functions.measures import total
+from tillstar.operators.reshape import literal_rows, stacked
 from tillstar.warehouse.star import Star
 
+_CHECK = {"check_name": "string", "rows_checked": "bigint", "violations": "bigint"}
+
 LINE_RULES = {
     "wrong_date_key": f"date_key <> {date_key('invoice_ts')}",
     "wrong_amount": "gross_amount <> quantity * unit_price",
@@ -31,7 +34,7 @@ def key_checks(star: Star) -> DataFrame:
     """Whether the primary and business keys are unique, and whether every fact key has its dimension row."""
     return stacked(
         [
-            unique(star.sales, "sales_key"),
+            unique_serial(star.sales, "sales_key"),
             unique(star.products, "stock_code"),
             unique(star.countries, "country_name"),
             foreign_key(star.sales, star.customers, "customer_key"),
@@ -54,6 +57,19 @@ def unique(table: DataFrame, column: str) -> DataFrame:
     return _report(values, {f"unique_{column}": ("sum(count)", f"count_if(count > 1 AND {column} IS NOT NULL)")})
 
 
+def unique_serial(table: DataFrame, column: str) -> DataFrame:
+    """``unique`` for a running number of a very large table.
+
+    Each 64 neighbouring numbers are first shuffled as one word of bits. Only if fewer bits are set than
+    there are rows do the values have to be counted one by one.
+    """
+    words = table.groupBy(F.expr(f"{column} >> 6")).agg(*named(size="count(*)", bits=f"bit_or(1L << int({column} & 63))"))
+    size, distinct = words.agg(*named(size=total("size"), distinct=total("bit_count(bits)"))).first()
+    if distinct < size:
+        return unique(table, column)
+    return literal_rows(table.sparkSession, [(f"unique_{column}", size, 0)], _CHECK)
+
+
 def foreign_key(sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Count the keys that the dimension repeats and the lines whose key it lacks.
 

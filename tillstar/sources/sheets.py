@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.errors import MissingInputError
@@ -17,6 +17,8 @@ from tillstar.sources.formats import CSV
 HEADERS = ("Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country")
 
 _SHEET_FOLDER = "sheet"
+# Up to this limit on a row number, Spark drops the surplus rows in each task before it shuffles.
+_SHORT_HEAD = 1000
 _TEXTS = ("invoice", "stock_code", "description", "country")
 _NUMBERS = ("quantity", "price", "customer_id")
 
@@ -44,7 +46,7 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     if not Files(spark, folder).exists(folder):
         raise MissingInputError(f"No source sheets are landed at {folder}.")
     cells = SHEET_FILES.read(spark, folder, dict.fromkeys((*HEADERS, _SHEET_FOLDER), "string"))
-    sheet = F.url_decode(F.translate(F.coalesce(_SHEET_FOLDER, F.lit("")), "~", "%"))
+    sheet = F.coalesce(F.try_url_decode(F.translate(_SHEET_FOLDER, "~", "%")), _SHEET_FOLDER, F.lit(""))
     return cells.select(*HEADERS, sheet).toDF(*CELLS, "_source_sheet")
 
 
@@ -63,18 +65,29 @@ def type_cells(cells: DataFrame) -> DataFrame:
 
 
 def first_rows_per_sheet(sheet_rows: DataFrame, rows_per_sheet: int) -> DataFrame:
-    """The leading rows of every sheet by ``row_id``, numbered in ``sheet_row_no``; 0 means all rows.
+    """The leading rows of every sheet by the unique ``row_id``, numbered in ``sheet_row_no``; 0 means all rows.
 
-    For a short head Spark keeps only that many rows per sheet in each task before it shuffles.
-    Longer heads are numbered by a distributed sort, so a whole sheet never meets in one task.
+    For a short head, only the files around it are read in full. Longer heads are numbered by a
+    distributed sort, so a whole sheet never meets in one task.
     """
     if rows_per_sheet < 0:
         raise ValueError("rows_per_sheet must not be negative.")
-    short_head = int(sheet_rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if 0 < rows_per_sheet <= short_head:
-        position = F.row_number().over(Window.partitionBy("_source_sheet").orderBy("row_id"))
-        numbered = sheet_rows.withColumn("sheet_row_no", position)
+    if 0 < rows_per_sheet <= _SHORT_HEAD:
+        position = "row_number() OVER (PARTITION BY _source_sheet ORDER BY row_id) AS sheet_row_no"
+        numbered = sheet_rows.where(_near_a_head(sheet_rows, rows_per_sheet)).selectExpr("*", position)
     else:
         numbered = SortedRows(sheet_rows, ["row_id"], groups=["_source_sheet"]).running_sums(sheet_row_no="1")
-    head = numbered.where(F.col("sheet_row_no") <= rows_per_sheet) if rows_per_sheet else numbered
+    head = numbered.where(f"sheet_row_no <= {rows_per_sheet}") if rows_per_sheet else numbered
     return head.select("row_id", F.col("sheet_row_no").cast("bigint"), *CELLS, "_source_sheet")
+
+
+def _near_a_head(sheet_rows: DataFrame, rows_per_sheet: int) -> str:
+    """An SQL condition with one range of row ids per sheet that covers its head, found by counting blocks of ids."""
+    blocks = sheet_rows.groupBy("_source_sheet", *named(block="row_id >> 10")).agg(
+        *named(size="count(*)", low="min(row_id)", high="max(row_id)")
+    )
+    in_sheet = "OVER (PARTITION BY _source_sheet ORDER BY block)"
+    leading = blocks.selectExpr("*", f"row_number() {in_sheet} AS place").where(f"place <= {rows_per_sheet}")
+    needed = leading.selectExpr("*", f"sum(size) {in_sheet} - size AS before").where(f"before < {rows_per_sheet}")
+    ranges = needed.groupBy("_source_sheet").agg(F.min("low"), F.max("high")).collect()
+    return " OR ".join(f"row_id >= {low} AND row_id <= {high}" for _, low, high in ranges) or "false"

@@ -7,7 +7,8 @@ nothing, a rerun never disturbs a reader, and no stored file is ever overwritten
 
 import json
 import time
-from collections.abc import Collection, Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -75,14 +76,22 @@ class Draft(Version):
 
     run: str = field(default_factory=lambda: f"{_RUN_PREFIX}{time.strftime('%Y%m%dT%H%M%S')}-{uuid4().hex[:8]}")
 
-    def write(self, name: str, rows: DataFrame, file_format: Format = PARQUET, monthly_by: str | None = None) -> None:
-        """Make ``rows`` the whole table."""
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: Format = PARQUET,
+        monthly_by: str | None = None,
+        sorted_by: Sequence[str] = (),
+    ) -> None:
+        """Make ``rows`` the whole table. ``sorted_by`` orders the rows of each month and must end in a unique key."""
         location = join(self.run, f"{name}-{uuid4().hex[:8]}")
         path = join(self.root, location)
         if monthly_by:
-            # Rebalancing gathers a small month into one file and splits a large one between tasks.
-            by_month = rows.selectExpr("*", f"{month_key(monthly_by)} AS {MONTH_KEY}").hint("rebalance", MONTH_KEY)
-            file_format.write(by_month, path, [MONTH_KEY])
+            # Both sorting and rebalancing gather a small month into few files and split a large one between tasks.
+            dated = rows.selectExpr("*", f"{month_key(monthly_by)} AS {MONTH_KEY}")
+            arranged = dated.orderBy(MONTH_KEY, *sorted_by) if sorted_by else dated.hint("rebalance", MONTH_KEY)
+            file_format.write(arranged, path, [MONTH_KEY])
             folders = [join(location, f) for f in Files(self.spark, path).names(path) if f.startswith(MONTH_KEY)]
         else:
             file_format.write(rows, path)
@@ -117,8 +126,8 @@ class Store:
 
     def current(self) -> Version:
         """The newest published version; before the first, version 0 without tables."""
-        names = [name for name in self._files.names(self._manifests) if name.endswith(".json")]
-        manifest = json.loads(self._files.read_text(join(self._manifests, max(names)))) if names else {}
+        number = self._newest_number()
+        manifest = json.loads(self._files.read_text(self._manifest(number))) if number else {}
         return Version(self.spark, self.path, **manifest)
 
     @contextmanager
@@ -144,12 +153,26 @@ class Store:
         runs = (name for name in self._files.names(self.path) if name.startswith(_RUN_PREFIX))
         return [join(self.path, name) for name in runs if name not in used]
 
+    def _manifest(self, number: int) -> str:
+        return join(self._manifests, f"{number:010d}.json")
+
+    def _newest_number(self) -> int:
+        """Manifests are numbered without gaps, so a few probes find the last, however many there are."""
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._manifest(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
     def _publish(self, draft: Draft) -> None:
         draft.published_at = time.time()
         manifest = dict(number=draft.number, published_at=draft.published_at, tables=draft.tables, notes=draft.notes)
         pending = join(self._manifests, f"{draft.run}.pending")
         self._files.create_text(pending, json.dumps(manifest, indent=1))
-        if not self._files.rename_if_free(pending, join(self._manifests, f"{draft.number:010d}.json")):
+        if not self._files.rename_if_free(pending, self._manifest(draft.number)):
             raise ConcurrentWriteError(f"Another job wrote to {self.path} meanwhile; run this one again.")
 
 

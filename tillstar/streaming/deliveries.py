@@ -1,13 +1,13 @@
 """Streaming jobs over delivered rows. A delivery may be spread over batches, and batches may come in any order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstar.etl import cleaning
 from tillstar.functions import named
 from tillstar.functions.dates import day_of
 from tillstar.functions.measures import total
 from tillstar.incremental.invoices import naming_an_invoice
+from tillstar.operators.reshape import stacked
 from tillstar.schemas import TOTAL_AMOUNT
 from tillstar.sources.store import Draft, Version
 from tillstar.sources.upserts import KeyedTable, append_unseen
@@ -19,10 +19,6 @@ _PROFILES = KeyedTable("profiles", key=["_loaded_at"])
 _INVOICES = KeyedTable("invoices", key=["invoice_no"])
 
 
-def _valid_rows(feed: DataFrame) -> DataFrame:
-    return cleaning.normalise(feed).where(cleaning.IS_VALID)
-
-
 def _append_new_lines(draft: Draft, rows: DataFrame) -> None:
     """Copies only occur within a delivery, so a batch isn't compared with older deliveries.
 
@@ -58,23 +54,24 @@ def _invoice_rows(feed: DataFrame) -> DataFrame:
 
 
 def _upsert_invoices(draft: Draft, rows: DataFrame) -> None:
-    sent = rows.groupBy("invoice_no", *named(last_loaded_at="_loaded_at")).agg(
+    """The table ``counted`` lists each invoice's deliveries, so one that spans batches counts once."""
+    append_unseen(draft, "counted", rows.select("invoice_no", "_loaded_at"), near="_loaded_at")
+    totals = rows.groupBy("invoice_no", "_loaded_at").agg(
         *named(
             line_count="count_if(is_valid)",
             units=total("quantity", "is_valid"),
             amount=total("quantity * round(price, 2)", "is_valid"),
-            delivery_times="array(_loaded_at)",
         )
     )
-    _INVOICES.fold_in(draft, sent, _latest_totals)
+    sent = stacked([totals, draft.added("counted").selectExpr("*", "1L AS deliveries")])
+    _INVOICES.fold_in(draft, sent.withColumnRenamed("_loaded_at", "last_loaded_at"), _latest_totals)
 
 
 def _latest_totals(sent: DataFrame) -> DataFrame:
-    """An invoice remembers the times of its deliveries, one entry each, and the totals of the last."""
-    is_last = "last_loaded_at = max(last_loaded_at) OVER (PARTITION BY invoice_no)"
-    return sent.withColumn("is_last", F.expr(is_last)).groupBy("invoice_no").agg(
+    is_last = "last_loaded_at = max(last_loaded_at) OVER (PARTITION BY invoice_no) AS is_last"
+    return sent.selectExpr("*", is_last).groupBy("invoice_no").agg(
         *named(
-            delivery_times="array_distinct(flatten(collect_list(delivery_times)))",
+            deliveries=total("deliveries"),
             last_loaded_at="max(last_loaded_at)",
             line_count=total("line_count", "is_last"),
             units=total("units", "is_last"),
@@ -83,12 +80,6 @@ def _latest_totals(sent: DataFrame) -> DataFrame:
     )
 
 
-def _invoice_totals(version: Version) -> DataFrame:
-    return _INVOICES.read(version).selectExpr(
-        "invoice_no", "bigint(size(delivery_times)) AS deliveries", "last_loaded_at", "line_count", "units", "amount"
-    )
-
-
-CLEAN_INGEST = StreamJob(_valid_rows, _append_new_lines, _clean_lines)
+CLEAN_INGEST = StreamJob(cleaning.normalise_valid, _append_new_lines, _clean_lines)
 FEED_QUALITY = StreamJob(_delivery_profiles, _PROFILES.upsert, _PROFILES.read, output_mode="update")
-INVOICE_TOTALS = StreamJob(_invoice_rows, _upsert_invoices, _invoice_totals)
+INVOICE_TOTALS = StreamJob(_invoice_rows, _upsert_invoices, _INVOICES.read)

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillstar.dashboard.datasets import CUBE_CELL, daily_cube
+from tillstar.dashboard.datasets import CUBE_CELL, CUBE_INPUT, daily_cube
 from tillstar.functions import named
 from tillstar.functions.dates import day_of, month_of, year_month
 from tillstar.functions.exact import ratio
-from tillstar.functions.measures import IS_IDENTIFIED, IS_SALE, NET_REVENUE, RETURNS, REVENUE, UNITS, total
+from tillstar.functions.measures import IS_IDENTIFIED, IS_SALE, NET_REVENUE, RETURNS, REVENUE, SUMMED, UNITS, total
 from tillstar.operators.reshape import stacked
 from tillstar.schemas import TOTAL_AMOUNT
 from tillstar.sources.store import Draft, Version
@@ -27,7 +27,7 @@ _CUBE = KeyedTable("cube", key=CUBE_CELL)
 def cube_job(products: DataFrame, countries: DataFrame) -> StreamJob:
     """The dashboard's daily cube, with arriving lines enriched from the given dimensions."""
     return StreamJob(
-        lambda sales: sales.select("invoice_ts", "product_key", "country_key", "quantity", "gross_amount", "is_return"),
+        lambda sales: sales.select(*CUBE_INPUT),
         lambda draft, lines: _accumulate(draft, _CUBE, daily_cube(lines, products, countries)),
         _CUBE.read,
     )
@@ -35,7 +35,7 @@ def cube_job(products: DataFrame, countries: DataFrame) -> StreamJob:
 
 def _monthly_lines(sales: DataFrame) -> DataFrame:
     month = named(month=month_of("invoice_ts"))
-    return sales.select(*month, "invoice_no", "customer_key", "quantity", "gross_amount", "is_return")
+    return sales.select(*month, "invoice_no", "customer_key", *SUMMED)
 
 
 def _update_months(draft: Draft, lines: DataFrame) -> None:

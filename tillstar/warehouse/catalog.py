@@ -17,8 +17,13 @@ FACT = "fact_sales"
 
 
 def write_table(draft: Draft, name: str, rows: DataFrame) -> None:
-    """Store a warehouse table with its declared types. The fact is partitioned by month."""
-    draft.write(name, conform(rows, TABLES[name]), monthly_by="invoice_ts" if name == FACT else None)
+    """Store a warehouse table with its declared types.
+
+    The fact is partitioned by month and sorted. That brings back together the lines of an invoice, which
+    cleaning has scattered, so that every later count of orders can combine them before it shuffles.
+    """
+    layout = dict(monthly_by="invoice_ts", sorted_by=("invoice_ts", "invoice_no", "sales_key")) if name == FACT else {}
+    draft.write(name, conform(rows, TABLES[name]), **layout)
 
 
 class Warehouse:

@@ -6,6 +6,7 @@ join, and their distinct counts are shuffled by the counted value as well as by
 
 from pyspark.sql import DataFrame
 
+from tillstar.functions import named
 from tillstar.functions.dates import day_of, month_of, months_apart, year_month
 from tillstar.functions.exact import ratio
 from tillstar.functions.measures import (
@@ -97,6 +98,12 @@ VIEWS = {
 }
 
 
+def invoice_totals(sales: DataFrame) -> DataFrame:
+    """The fact summed over products, about a tenth of its size. It stands in for it wherever products don't matter."""
+    invoices = sales.groupBy("invoice_no", "invoice_ts", "customer_key", "country_key", "is_return")
+    return invoices.agg(*named(quantity="sum(quantity)", gross_amount=NET_REVENUE))
+
+
 def revenue_monthly(sales: DataFrame) -> DataFrame:
     """Gross and net revenue, returns, orders, buyers, units and average order value per month."""
     return sales.sparkSession.sql(_REVENUE_MONTHLY, fact_sales=sales)
