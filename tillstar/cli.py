@@ -82,6 +82,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--parameters", type=json.loads, help="JSON object with the values of the text's :name markers")
     sql.set_defaults(command=_sql)
 
+    unused = commands.add_parser("unused", help="list the folders that only earlier or failed runs have used")
+    unused.add_argument("--workspace", required=True)
+    unused.set_defaults(command=_unused)
+
     for command in (query, sql):
         command.add_argument("--save", help="new folder to write the whole result to, instead of showing its head")
         command.add_argument("--format", choices=FORMATS, default="parquet")
@@ -114,6 +118,11 @@ def _sql(args: argparse.Namespace) -> None:
     _deliver(adhoc.run_query(spark, args.text, args.parameters), args)
 
 
+def _unused(args: argparse.Namespace) -> None:
+    for folder in Workspace(_session(args), args.workspace).unused_folders():
+        print(folder)
+
+
 def _session(args: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(args.master)
 

@@ -7,19 +7,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tillstar.dashboard.datasets import CUBE_INPUT, cube_of
+from tillstar.dashboard.datasets import cube_of
 from tillstar.functions import named
 from tillstar.functions.measures import IS_IDENTIFIED, IS_SALE, REVENUE
 from tillstar.functions.sketches import estimate, sketch_of
 
 LEVELS = {"month_region": ("ym", "region"), "region_category": ("region", "category"), "total": ()}
+_INPUT = ("invoice_ts", "country_key", "product_key", "customer_key", "invoice_no", "is_return", "gross_amount")
 
 
 def daily_summaries(sales: DataFrame, products: DataFrame, countries: DataFrame) -> DataFrame:
     """Revenue and two sketches of bounded size per day, country and category."""
     sketches = dict(orders=sketch_of("invoice_no"), customers=sketch_of("customer_key", IS_IDENTIFIED))
-    lines = sales.where(IS_SALE).select(*CUBE_INPUT, "invoice_no", "customer_key").drop("quantity")
-    return cube_of(lines, products, countries, revenue=REVENUE, **sketches)
+    return cube_of(sales.where(IS_SALE).select(*_INPUT), products, countries, revenue=REVENUE, **sketches)
 
 
 def slice_estimates(summaries: DataFrame, levels: Mapping[str, Sequence[str]] = LEVELS) -> DataFrame:

@@ -1,7 +1,6 @@
 """Extract: from the source sheets to a typed snapshot with its quality profile."""
 
 import logging
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -27,14 +26,12 @@ def extract(source: Source, store: Store, force: bool = False) -> Version:
     if source is None:
         raise MissingInputError(f"A source is needed to build the snapshot at {store.path}.")
     with store.rebuild() as draft:
-        folder = _land(source, store) if isinstance(source, DataFrame) else source
+        if isinstance(source, DataFrame):
+            folder = join(store.path, draft.run, "sheets")
+            land_sheets(source, folder)
+        else:
+            folder = source
         draft.write(SNAPSHOT, type_cells(read_sheets(store.spark, folder)))
         write_profile(draft, draft.read(SNAPSHOT))
         draft.notes["sheets"] = folder
     return draft
-
-
-def _land(sheet_rows: DataFrame, store: Store) -> str:
-    folder = join(store.path, f"sheets-{uuid4().hex[:8]}")
-    land_sheets(sheet_rows, folder)
-    return folder

@@ -87,6 +87,7 @@ class Run:
                 self.etl(source, force=reload, with_staging=with_staging)
             else:
                 log.info("Keeping the loaded warehouse at %s.", self.warehouse.store.path)
+                self.warehouse.register()
             self.publish_kpis()
             self.publish_analyses()
             self.publish_findings()

@@ -63,7 +63,8 @@ def unique_serial(table: DataFrame, column: str) -> DataFrame:
     Each 64 neighbouring numbers are first shuffled as one word of bits. Only if fewer bits are set than
     there are rows do the values have to be counted one by one.
     """
-    words = table.groupBy(F.expr(f"{column} >> 6")).agg(*named(size="count(*)", bits=f"bit_or(1L << int({column} & 63))"))
+    bits = f"bit_or(1L << int({column} & 63))"
+    words = table.groupBy(F.expr(f"{column} >> 6")).agg(*named(size="count(*)", bits=bits))
     size, distinct = words.agg(*named(size=total("size"), distinct=total("bit_count(bits)"))).first()
     if distinct < size:
         return unique(table, column)

@@ -12,6 +12,9 @@ from tillstar.sources.files import Files, join
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Files that are read only a few times don't repay dictionaries and statistics, which double the cost of writing.
+_QUICK_WRITE = {"parquet.enable.dictionary": False, "parquet.column.statistics.enabled": False}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -44,7 +47,7 @@ def written(frame: DataFrame, folder: str | None = None) -> DataFrame:
     Unlike a checkpoint, this tells Spark the true size, and lets each later pass read only its own columns.
     """
     path = join(folder or run_folder(frame.sparkSession), "rows")
-    frame.write.parquet(path)
+    frame.write.options(**_QUICK_WRITE).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -147,7 +147,7 @@ class Store:
             yield draft
 
     def unused_folders(self) -> list[str]:
-        """Run folders that the current version doesn't use, for a retention policy to expire."""
+        """Run folders that the current version doesn't use. They can be expired once no job or reader is running."""
         tables = self.current().tables.values()
         used = {folder.split("/")[0] for table in tables for folder in (table["location"], *table["folders"])}
         runs = (name for name in self._files.names(self.path) if name.startswith(_RUN_PREFIX))
@@ -186,6 +186,11 @@ class Workspace:
     def store(self, name: str) -> Store:
         return Store(self.spark, join(self.path, name))
 
+    def unused_folders(self) -> list[str]:
+        """``Store.unused_folders`` of all stores."""
+        stores = map(self.store, Files(self.spark, self.path).names(self.path))
+        return [folder for store in stores for folder in store.unused_folders()]
+
 
 def months_of(rows: DataFrame, time: str) -> set[int]:
     """The months, as ``yyyyMM``, in which a time column falls. The calendar bounds their number."""
