@@ -36,13 +36,15 @@ def test_a_query_shows_its_result(spark, small_shop, capsys):
     assert "United Kingdom" in capsys.readouterr().out
 
 
-def test_the_folders_of_replaced_runs_are_listed(spark, small_shop, tmp_path, capsys):
+def test_current_and_replaced_folders_are_listed(spark, small_shop, tmp_path, capsys):
     for _ in range(2):
         main(["query", "staging_load", "--data", small_shop, "--workspace", str(tmp_path)])
     capsys.readouterr()
-    main(["unused", "--workspace", str(tmp_path)])
-    (listed,) = capsys.readouterr().out.splitlines()
-    assert f"{tmp_path}/staging/run-" in listed
+    for option in ([], ["--unused"]):
+        main(["outputs", "--workspace", str(tmp_path), *option])
+    current, unused = capsys.readouterr().out.splitlines()
+    assert "_row_hash" in spark.read.parquet(current).columns
+    assert f"{tmp_path}/staging/run-" in unused and not current.startswith(unused)
 
 
 def test_a_missing_input_ends_with_a_message(spark, tmp_path):

@@ -82,7 +82,7 @@ def test_upserts_replace_all_rows_of_a_key_and_get_compacted(spark, store):
             keyed.upsert(draft, literal_rows(spark, rows, {"key": "int", "n": "int"}))
         expected |= write
         assert values(keyed.read(store.current())) == [(key, n) for key in sorted(expected) for n in expected[key]]
-        assert len(store.current().tables["t"]["folders"]) <= 3
+        assert len(store.current().folders("t")) <= 3
 
 
 @pytest.mark.parametrize("by_month", [False, True])

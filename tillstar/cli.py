@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,9 +83,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--parameters", type=json.loads, help="JSON object with the values of the text's :name markers")
     sql.set_defaults(command=_sql)
 
-    unused = commands.add_parser("unused", help="list the folders that only earlier or failed runs have used")
-    unused.add_argument("--workspace", required=True)
-    unused.set_defaults(command=_unused)
+    outputs = commands.add_parser("outputs", help="list the folders that hold a workspace's current tables")
+    outputs.add_argument("--workspace", required=True)
+    outputs.add_argument("--unused", action="store_true", help="list those of replaced and failed runs instead")
+    outputs.set_defaults(command=_outputs)
 
     for command in (query, sql):
         command.add_argument("--save", help="new folder to write the whole result to, instead of showing its head")
@@ -118,9 +120,11 @@ def _sql(args: argparse.Namespace) -> None:
     _deliver(adhoc.run_query(spark, args.text, args.parameters), args)
 
 
-def _unused(args: argparse.Namespace) -> None:
-    for folder in Workspace(_session(args), args.workspace).unused_folders():
-        print(folder)
+def _outputs(args: argparse.Namespace) -> None:
+    for store in Workspace(_session(args), args.workspace).stores():
+        version = store.current()
+        for folder in store.unused_folders() if args.unused else chain(*map(version.folders, sorted(version.tables))):
+            print(folder)
 
 
 def _session(args: argparse.Namespace) -> SparkSession:

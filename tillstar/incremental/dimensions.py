@@ -15,7 +15,6 @@ from tillstar.operators.lookup import lookup
 from tillstar.operators.ordering import SortedRows
 from tillstar.operators.reshape import stacked
 from tillstar.rules import MAIN_RULES, Rules
-from tillstar.schemas import STAR_TABLES, conform
 from tillstar.sources.scratch import staged
 from tillstar.sources.store import Store
 from tillstar.sources.upserts import KeyedTable
@@ -62,19 +61,22 @@ def upsert_customers(store: Store, sales: DataFrame, feed: DataFrame, rules: Rul
     with store.update() as draft, staged(customer_activity(lines)) as delivered:
         stored = draft.read(CUSTOMERS).select("customer_key", "customer_id", "is_guest", "country", "is_new")
         new = _with_next_keys(delivered.select("customer_id", "country"), stored, "customer_id", "customer_key")
-        members = stacked([stored, new.selectExpr("*", "0 AS is_guest", "1 AS is_new")])
-        in_feed = delivered.toDF("feed_id", "feed_country", "feed_first_ts", "feed_last_ts", "feed_orders")
-        feed_id = f"IF({IS_IDENTIFIED}, customer_id, NULL) AS feed_id"
-        matched = lookup(members.selectExpr("*", feed_id), in_feed, "feed_id")
-        attributes = {
-            "country": "IF(feed_last_ts IS NULL OR last_ts > feed_last_ts, country, feed_country)",
-            "first_order_date": day_of("least(first_ts, feed_first_ts)"),
-            "last_order_date": day_of("greatest(last_ts, feed_last_ts)"),
-            "orders_count": "coalesce(other_orders, 0) + coalesce(feed_orders, 0)",
-        }
-        combined = matched.join(_loaded_activity(sales, members, lines), "customer_key", "left")
-        current = combined.withColumns({name: F.expr(sql) for name, sql in attributes.items()})
-        draft.write(CUSTOMERS, conform(current, {**STAR_TABLES["dim_customer"], "is_new": "int"}))
+        with staged(stacked([stored, new.selectExpr("*", "0 AS is_guest", "1 AS is_new")])) as members:
+            draft.write(CUSTOMERS, _up_to_date(members, _loaded_activity(sales, members, lines), delivered))
+
+
+def _up_to_date(members: DataFrame, loaded: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The members with the attributes that follow from their activity in the fact and in the feed."""
+    in_feed = delivered.toDF(*(f"feed_{name}" for name in delivered.columns))
+    with_ids = members.selectExpr("*", f"IF({IS_IDENTIFIED}, customer_id, NULL) AS feed_customer_id")
+    combined = lookup(with_ids, in_feed, "feed_customer_id").join(loaded, "customer_key", "left")
+    attributes = named(
+        country="IF(feed_last_ts IS NULL OR last_ts > feed_last_ts, country, feed_country)",
+        first_order_date=day_of("least(first_ts, feed_first_ts)"),
+        last_order_date=day_of("greatest(last_ts, feed_last_ts)"),
+        orders_count="coalesce(other_orders, 0) + coalesce(feed_orders_count, 0)",
+    )
+    return combined.select("customer_key", "customer_id", "is_guest", *attributes, "is_new")
 
 
 def _loaded_activity(sales: DataFrame, customers: DataFrame, feed_lines: DataFrame) -> DataFrame:

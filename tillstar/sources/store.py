@@ -12,7 +12,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Any
+from typing import Any, TypedDict
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import ConcurrentWriteError, MissingInputError
 from tillstar.functions.dates import month_key
+from tillstar.schemas import Schema
 from tillstar.session import run_together
 from tillstar.sources.files import Files, join
 from tillstar.sources.formats import FORMATS, PARQUET, Format
@@ -29,6 +30,15 @@ MONTH_KEY = "month_key"
 _RUN_PREFIX = "run-"
 
 
+class StoredTable(TypedDict):
+    """A manifest's entry. ``folders`` hold the rows and ``location`` is where the last write went, both relative."""
+
+    format: str
+    schema: Schema
+    location: str
+    folders: list[str]
+
+
 @dataclass
 class Version:
     """One consistent state of a store: its tables, and the notes that the writing job left."""
@@ -37,7 +47,7 @@ class Version:
     root: str
     number: int = 0
     published_at: float = 0.0
-    tables: dict[str, dict[str, Any]] = field(default_factory=dict)
+    tables: dict[str, StoredTable] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
@@ -48,11 +58,15 @@ class Version:
         folders = self._table(name)["folders"]
         return self._read(name, [folder for folder in folders if months is None or _month(folder) in months])
 
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold a table's files; none if there is no such table."""
+        return [join(self.root, folder) for folder in self.tables[name]["folders"]] if name in self else []
+
     def location(self, name: str) -> str:
         """The folder of a table that was written in one piece, for readers outside this package."""
         return join(self.root, self._table(name)["location"])
 
-    def _table(self, name: str) -> dict[str, Any]:
+    def _table(self, name: str) -> StoredTable:
         if name not in self:
             raise MissingInputError(f"No complete table {name} is stored at {self.root}; run the job that writes it.")
         return self.tables[name]
@@ -96,7 +110,9 @@ class Draft(Version):
         else:
             file_format.write(rows, path)
             folders = [location]
-        self.tables[name] = dict(format=file_format.name, schema=dict(rows.dtypes), location=location, folders=folders)
+        self.tables[name] = StoredTable(
+            format=file_format.name, schema=dict(rows.dtypes), location=location, folders=folders
+        )
 
     def write_all(self, tables: Mapping[str, DataFrame], file_format: Format = PARQUET) -> None:
         """``write`` several tables at once."""
@@ -186,10 +202,9 @@ class Workspace:
     def store(self, name: str) -> Store:
         return Store(self.spark, join(self.path, name))
 
-    def unused_folders(self) -> list[str]:
-        """``Store.unused_folders`` of all stores."""
-        stores = map(self.store, Files(self.spark, self.path).names(self.path))
-        return [folder for store in stores for folder in store.unused_folders()]
+    def stores(self) -> list[Store]:
+        """The stores that jobs have started to write."""
+        return [self.store(name) for name in Files(self.spark, self.path).names(self.path)]
 
 
 def months_of(rows: DataFrame, time: str) -> set[int]:

@@ -70,4 +70,4 @@ class KeyedTable:
         return rows.drop(_WRITE_NO)
 
     def _writes(self, version: Version) -> int:
-        return len(version.tables[self.name]["folders"]) if self.name in version else 0
+        return len(version.folders(self.name))
