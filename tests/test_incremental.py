@@ -6,9 +6,11 @@ import pytest
 
 from tests.awkward_shop import DELIVERIES, write_awkward_shop
 from tests.support import assert_same_records, records, spec_records, table, values, write_tables
-from tillstar.incremental import dimensions, fact, history, monthly, queries
+from tillstar.incremental import dimensions, fact, history, monthly, nightly, queries
+from tillstar.quality import constraints
 from tillstar.schemas import decimals_as_doubles
 from tillstar.sources.inputs import read_table
+from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.star import Star
 
 
@@ -41,6 +43,34 @@ def test_a_stopped_merge_changes_nothing_and_a_finished_one_only_its_months(spar
     assert store.current().read("lines", {202101}).inputFiles() == january
 
 
+def test_nightly_merges_keep_the_whole_warehouse_sound(spark, store, tmp_path):
+    shop = write_tables(
+        tmp_path / "in",
+        wh_sales=[dict(invoice_ts="2021-01-31"), dict(invoice_no="2", invoice_ts="2021-02-01", customer_key=2)],
+        wh_customers=[{}, {}, dict(customer_key=-1, customer_id=None, is_guest=1)],
+        wh_products=[{}],
+        wh_countries=[{}],
+    )
+    first_night = [dict(invoice="2", quantity=0), dict(stock_code="Z1", description="LAMP", country="USA")]
+    second_night = [dict(invoice="3", customer_id=101, stock_code="A1", _loaded_at="2021-03-03")]
+    warehouse = Warehouse(store)
+    nightly.start_warehouse(warehouse, Star.read(spark, shop))
+    for feed in (first_night, first_night + second_night):
+        nightly.merge_into_warehouse(warehouse, table(spark, "daily_feed", feed))
+
+    assert values(constraints.audit(warehouse.star()), "violations") == [0] * 14
+    assert values(warehouse.table("v_revenue_monthly"), "ym", "gross_revenue") == [("2021-01", 1), ("2021-03", 4)]
+    assert values(warehouse.table("dim_product"), "product_key", "stock_code") == [(1, "P1"), (2, "Z1"), (3, "A1")]
+    assert values(warehouse.table("dim_country"))[1] == (2, "United States", "World")
+    assert warehouse.table("dim_date").count() == 30
+    assert values(warehouse.table("dim_customer"), "customer_key", "last_order_date", "orders_count") == [
+        (-1, None, 0),
+        (1, date(2021, 3, 1), 2),
+        (2, None, 0),
+        (3, date(2021, 3, 1), 1),
+    ]
+
+
 def test_the_mart_follows_an_invoice_that_moves_to_another_month(spark, store):
     sales = table(spark, "wh_sales", [dict(invoice_ts="2021-01-01")])
     first = dict(invoice_date="2021-02-28")

@@ -7,9 +7,9 @@ partition key run on those few rows.
 from pyspark.sql import DataFrame
 
 from tillstar.functions import named
-from tillstar.functions.dates import month_of, months_apart
+from tillstar.functions.dates import month_of, months_apart, year_month
 from tillstar.functions.exact import fraction, ratio
-from tillstar.functions.measures import IS_IDENTIFIED, IS_SALE, REVENUE
+from tillstar.functions.measures import IS_GUEST, IS_IDENTIFIED, IS_SALE, REVENUE
 
 MATRIX_SIZE = 13
 
@@ -30,12 +30,8 @@ def retention_matrix(cohort_retention: DataFrame, size: int = MATRIX_SIZE) -> Da
 
 def value_curve(sales: DataFrame) -> DataFrame:
     """Retention and cumulative revenue per acquired customer, for every month of every cohort's life."""
-    purchases = (
-        sales.where(f"{IS_SALE} AND {IS_IDENTIFIED}")
-        .groupBy("customer_key", *named(month=month_of("invoice_ts")))
-        .agg(*named(spent=REVENUE))
-        .selectExpr("*", "min(month) OVER (PARTITION BY customer_key) AS cohort_month")
-    )
+    cohort = "min(month) OVER (PARTITION BY customer_key) AS cohort_month"
+    purchases = _monthly_spend(sales.where(IS_IDENTIFIED)).selectExpr("*", cohort)
     cells = purchases.groupBy("cohort_month", "month").agg(*named(buyers="count(*)", spent="sum(spent)"))
     life = "OVER (PARTITION BY cohort_month ORDER BY month)"
     next_month = f"coalesce(lead(month) {life}, add_months(max(month) OVER (), 1))"
@@ -58,3 +54,23 @@ def value_curve(sales: DataFrame) -> DataFrame:
         cum_revenue_per_customer=fraction("spent_so_far", "cohort_size"),
     )
     return months.select("cohort_month", "month_index", "cohort_size", *figures)
+
+
+def revenue_by_status(sales: DataFrame) -> DataFrame:
+    """Each month's revenue from guests and from new, retained and won-back customers.
+
+    A customer is retained if they also bought in the month before, and won back after a longer pause.
+    """
+    previous = "lag(month) OVER (PARTITION BY customer_key ORDER BY month)"
+    status = f"""
+        CASE WHEN {IS_GUEST} THEN 'guest'
+             WHEN {previous} IS NULL THEN 'new'
+             WHEN {previous} = add_months(month, -1) THEN 'retained'
+             ELSE 'won_back' END"""
+    judged = _monthly_spend(sales).select("*", *named(ym=year_month("month"), status=status))
+    return judged.groupBy("ym", "status").agg(*named(customers=f"count_if({IS_IDENTIFIED})", revenue="sum(spent)"))
+
+
+def _monthly_spend(sales: DataFrame) -> DataFrame:
+    months = sales.where(IS_SALE).groupBy("customer_key", *named(month=month_of("invoice_ts")))
+    return months.agg(*named(spent=REVENUE))

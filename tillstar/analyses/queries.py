@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.analyses import abc, cohorts, markets, products, rfm, trends
+from tillstar.analyses import abc, cohorts, markets, products, returns, rfm, trends
 from tillstar.schemas import decimals_as_doubles
 from tillstar.sources.inputs import read_table, read_tables
 from tillstar.warehouse import marts
@@ -65,6 +65,11 @@ def returns_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(products.category_returns(*read_tables(spark, data_dir, "wh_sales", "wh_products")))
 
 
+def returns_by_month_of_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's sales came back later, and after how many days."""
+    return decimals_as_doubles(returns.by_month_of_sale(read_table(spark, data_dir, "wh_sales")))
+
+
 def top_countries(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
     """The largest markets by revenue, the home market included."""
     return decimals_as_doubles(markets.largest_markets(_country_sales(spark, data_dir), count))
@@ -127,6 +132,11 @@ def cohort_value_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(cohorts.value_curve(read_table(spark, data_dir, "wh_sales")))
 
 
+def revenue_by_customer_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each month's revenue came from new, retained or won-back customers, or from guests."""
+    return decimals_as_doubles(cohorts.revenue_by_status(read_table(spark, data_dir, "wh_sales")))
+
+
 def _product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.product_sales(*read_tables(spark, data_dir, "wh_sales", "wh_products"))
 

@@ -28,6 +28,7 @@ STEPS: dict[str, Callable[[Run, argparse.Namespace], object]] = {
     "transform": lambda run, args: run.transform(),
     "load": lambda run, args: run.load(args.staging),
     "strict-load": lambda run, args: run.load_strictly(_rules(STRICT_RULES, args)),
+    "merge": lambda run, args: run.merge(_feed(run, args)),
     "kpis": lambda run, args: run.publish_kpis(),
     "analyses": lambda run, args: run.publish_analyses(),
     "findings": lambda run, args: run.publish_findings(),
@@ -61,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     source = run.add_mutually_exclusive_group()
     source.add_argument("--workbook", help="source: an .xlsx file or a folder of them")
     source.add_argument("--sheets", help="source: a folder with CSV files under sheet=<name>/")
-    source.add_argument("--data", help="source: a folder that holds sheet_rows.parquet")
+    source.add_argument("--data", help="source: a folder with sheet_rows.parquet, or for merge daily_feed.parquet")
     run.add_argument("--rows-per-sheet", type=int, default=0, help="read only this many rows of each sheet")
     run.add_argument("--force", "--reload", action="store_true", help="rebuild even what is already stored")
     run.add_argument("--no-staging", dest="staging", action="store_false", help="leave the staging table empty")
@@ -141,6 +142,12 @@ def _source(run: Run, args: argparse.Namespace) -> str | DataFrame | None:
     return first_rows_per_sheet(rows, args.rows_per_sheet) if args.rows_per_sheet else rows
 
 
+def _feed(run: Run, args: argparse.Namespace) -> DataFrame:
+    if not args.data:
+        raise TillstarError("merge needs --data, the folder that holds daily_feed.parquet.")
+    return read_table(run.workspace.spark, args.data, "daily_feed")
+
+
 def _rules(preset: Rules, args: argparse.Namespace) -> Rules:
     return preset.with_overrides(json.loads(args.rules.read_text(encoding="utf-8"))) if args.rules else preset
 

@@ -11,8 +11,17 @@ from tillstar.schemas import STAR_TABLES, conform
 IS_KEYED = "(product_key IS NOT NULL AND country_key IS NOT NULL)"
 
 
+def unambiguous(customers: DataFrame, products: DataFrame, countries: DataFrame) -> list[DataFrame]:
+    """The dimensions' keys. A business key that is held twice takes the smaller one, so it never multiplies lines."""
+    return [
+        customers.groupBy("customer_id").agg(*named(customer_key="min(customer_key)")),
+        products.groupBy("stock_code").agg(*named(product_key="min(product_key)")),
+        countries.groupBy("country_name").agg(*named(country_key="min(country_key)")),
+    ]
+
+
 def with_keys(lines: DataFrame, customers: DataFrame, products: DataFrame, countries: DataFrame) -> DataFrame:
-    """Add the four keys from dimensions that hold each business key once.
+    """Add the four keys from dimensions that hold each business key once; ``unambiguous`` sees to that.
 
     An unknown product or country leaves its key null. Guests and unknown customers get the guest
     key, and ``is_known_customer`` is false for both.

@@ -23,6 +23,11 @@ PRODUCTS = KeyedTable("dim_product", key=["product_key"])
 CUSTOMERS = "dim_customer"
 
 
+def last_key(table: DataFrame, key: str) -> int:
+    """The greatest positive key, or 0."""
+    return table.selectExpr(f"greatest(max({key}), 0)").first()[0]
+
+
 def start_products(store: Store, products: DataFrame) -> None:
     """Copy the loaded product dimension into the store, unless it holds one already."""
     if PRODUCTS.name not in store.current():
@@ -92,6 +97,6 @@ def _loaded_activity(sales: DataFrame, customers: DataFrame, feed_lines: DataFra
 
 
 def _with_next_keys(delivered: DataFrame, stored: DataFrame, business_key: str, key: str) -> DataFrame:
-    """The delivered members that the dimension lacks, numbered on from its greatest positive key."""
-    (greatest,) = stored.selectExpr(f"greatest(max({key}), 0)").first()
-    return SortedRows(delivered.join(stored, business_key, "anti"), [business_key]).numbered(key, start=greatest + 1)
+    """The delivered members that the dimension lacks, numbered on from its last key."""
+    new = SortedRows(delivered.join(stored, business_key, "anti"), [business_key])
+    return new.numbered(key, start=last_key(stored, key) + 1)

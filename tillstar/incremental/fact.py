@@ -1,18 +1,15 @@
-"""A stored fact that deliveries keep up to date.
+"""A working copy of the fact, ``lines``, that deliveries keep up to date.
 
-Its store has three tables that change together: the ``lines`` by month, the applied ``deliveries``,
-and the invoice ``versions`` that these brought. Lines carry business keys, so a delivery can be merged
-before the dimensions know its products and customers.
+Its lines carry business keys, so a delivery can be merged without changing any dimension.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstar.incremental import invoices
-from tillstar.operators.lookup import lookup, lookup_all
+from tillstar.operators.lookup import lookup_all
+from tillstar.operators.reshape import stacked
 from tillstar.rules import MAIN_RULES, Rules
 from tillstar.schemas import conform
-from tillstar.session import run_together
 from tillstar.sources.scratch import staged
 from tillstar.sources.store import Store, months_of
 from tillstar.warehouse.star import Star
@@ -27,31 +24,17 @@ def start_working_copy(store: Store, star: Star) -> None:
         "product_key": star.products.select("product_key", "stock_code"),
         "customer_key": star.customers.select("customer_key", "customer_id"),
     }
-    lines = lookup_all(star.sales, dimensions).withColumn("_loaded_at", F.lit(None))
+    lines = lookup_all(star.sales, dimensions).selectExpr("*", "NULL AS _loaded_at")
     with store.rebuild() as draft:
         draft.write("lines", conform(lines, invoices.MERGED_LINE), monthly_by="invoice_ts")
 
 
 def merge_deliveries(store: Store, feed: DataFrame, rules: Rules = MAIN_RULES) -> None:
-    """Apply the feed's deliveries, which must be complete, all or nothing. Only the touched months are rewritten.
-
-    A delivery that was applied before is skipped, and one that comes out of order doesn't undo a later one.
-    """
+    """Apply the feed's new deliveries, all or nothing. Only the months that they touch are rewritten."""
     with store.update() as draft:
-        if "deliveries" in draft:
-            feed = lookup(feed, draft.read("deliveries"), "_loaded_at", "anti")
-        versions = invoices.last_deliveries(feed)
-        if "versions" in draft:
-            earliest = feed.agg(F.min("_loaded_at")).scalar()
-            later = draft.read("versions").where(F.col("_loaded_at") > earliest).toDF("stored_no", "stored_at")
-            versions = versions.join(later, F.expr("invoice_no = stored_no AND stored_at > _loaded_at"), "anti")
-        run_together(
-            store.spark,
-            lambda: draft.append("deliveries", feed.select("_loaded_at").distinct()),
-            lambda: draft.append("versions", versions),
-        )
-        new_versions = draft.added("versions")
-        with staged(invoices.delivered_lines(feed, new_versions, rules)) as added:
-            months = months_of(invoices.replaced(draft.read("lines"), new_versions).unionByName(added), "invoice_ts")
-            merged = invoices.surviving(draft.read("lines", months), new_versions).unionByName(added)
+        versions = invoices.record_deliveries(draft, feed)
+        with staged(invoices.as_merged_lines(invoices.delivered_lines(feed, versions, rules))) as added:
+            lost = invoices.replaced(draft.read("lines").select("invoice_no", "invoice_ts"), versions)
+            months = months_of(stacked([lost, added]), "invoice_ts")
+            merged = invoices.surviving(draft.read("lines", months), versions).unionByName(added)
             draft.append("lines", merged, monthly_by="invoice_ts", replacing=months)

@@ -1,6 +1,7 @@
 """What deliveries mean for stored lines: the last delivery that names an invoice replaces the whole invoice."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.etl.cleaning import clean_lines
 from tillstar.functions import named
@@ -8,6 +9,8 @@ from tillstar.functions.text import strip
 from tillstar.operators.lookup import lookup
 from tillstar.rules import MAIN_RULES, Rules
 from tillstar.schemas import LINE_AMOUNT, UNIT_PRICE, Schema, conform
+from tillstar.session import run_together
+from tillstar.sources.store import Draft
 
 MERGED_LINE: Schema = {
     "invoice_no": "string",
@@ -33,13 +36,39 @@ def last_deliveries(feed: DataFrame) -> DataFrame:
     return naming_an_invoice(feed).groupBy("invoice_no").agg(*named(_loaded_at="max(_loaded_at)"))
 
 
+def record_deliveries(draft: Draft, feed: DataFrame) -> DataFrame:
+    """Note the feed's deliveries, which must be complete, as applied. Returns the ``last_deliveries`` to merge.
+
+    The table ``deliveries`` lets one that was applied before be skipped. The table ``versions`` keeps one
+    that comes out of order from undoing a later one.
+    """
+    if "deliveries" in draft:
+        feed = lookup(feed.select("invoice", "_loaded_at"), draft.read("deliveries"), "_loaded_at", "anti")
+    versions = last_deliveries(feed)
+    if "versions" in draft:
+        earliest = feed.agg(F.min("_loaded_at")).scalar()
+        later = draft.read("versions").where(F.col("_loaded_at") > earliest).toDF("stored_no", "stored_at")
+        versions = versions.join(later, F.expr("invoice_no = stored_no AND stored_at > _loaded_at"), "anti")
+    run_together(
+        draft.spark,
+        lambda: draft.append("deliveries", feed.select("_loaded_at").distinct()),
+        lambda: draft.append("versions", versions),
+    )
+    return draft.added("versions")
+
+
 def delivered_lines(feed: DataFrame, versions: DataFrame, rules: Rules = MAIN_RULES) -> DataFrame:
     """The clean lines of the given ``last_deliveries``. A voided invoice has none."""
-    current = lookup(naming_an_invoice(feed), versions, ["invoice_no", "_loaded_at"], "semi").drop("invoice_no")
+    current = lookup(naming_an_invoice(feed), versions, ["invoice_no", "_loaded_at"], "semi")
+    return clean_lines(current.drop("invoice_no"), rules)
+
+
+def as_merged_lines(lines: DataFrame) -> DataFrame:
+    """Clean lines with the columns of ``MERGED_LINE``."""
     figures = named(
         invoice_no="invoice", invoice_ts="invoice_date", unit_price="price", gross_amount="quantity * price"
     )
-    return conform(clean_lines(current, rules).select("*", *figures), MERGED_LINE)
+    return conform(lines.select("*", *figures), MERGED_LINE)
 
 
 def replaced(lines: DataFrame, versions: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def refresh_mart(store: Store, sales: DataFrame, feed: DataFrame) -> None:
     with (
         store.update() as draft,
         staged(invoices.last_deliveries(feed)) as versions,
-        staged(invoices.delivered_lines(feed, versions).select(*_LINE)) as added,
+        staged(invoices.as_merged_lines(invoices.delivered_lines(feed, versions)).select(*_LINE)) as added,
     ):
         loaded = sales.select(*_LINE)
         touched = invoices.replaced(loaded, versions).unionByName(added).select("invoice_ts")

@@ -5,10 +5,11 @@ The given tables never change. With the same ``output_dir``, a later call carrie
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.incremental import dimensions, fact, history, monthly
+from tillstar.incremental import dimensions, fact, history, monthly, nightly
 from tillstar.schemas import decimals_as_doubles
 from tillstar.sources.inputs import read_table, read_tables
 from tillstar.sources.store import Workspace
+from tillstar.warehouse.catalog import FACT, Warehouse
 from tillstar.warehouse.star import Star
 
 
@@ -20,6 +21,14 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str |
     return decimals_as_doubles(store.current().read("lines"))
 
 
+def warehouse_nightly_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The keyed fact of a whole warehouse that has taken in the deliveries, with new members in its dimensions."""
+    warehouse = Warehouse(Workspace(spark, output_dir).store("merged_warehouse"))
+    nightly.start_warehouse(warehouse, Star.read(spark, data_dir))
+    nightly.merge_into_warehouse(warehouse, read_table(spark, data_dir, "daily_feed"))
+    return decimals_as_doubles(warehouse.store.current().read(FACT))
+
+
 def monthly_mart_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The monthly revenue mart after all deliveries, with only the touched months recomputed."""
     store = Workspace(spark, output_dir).store("merged_monthly")

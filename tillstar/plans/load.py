@@ -56,7 +56,7 @@ def load_strictly(
             raise MissingInputError("The warehouse's staging table is empty; load it with staging first.")
     clean = strict.strict_lines(staging, rules)
     strict.with_fact_names(clean).createOrReplaceTempView(CLEAN_STAGING_VIEW)
-    with warehouse.store.update() as draft, staged(clean) as lines:
+    with warehouse.store.rebuild(keeping=["staging"]) as draft, staged(clean) as lines:
         run_together(
             warehouse.spark,
             lambda: write_table(draft, "dim_customer", dimensions.customer_dimension(lines)),

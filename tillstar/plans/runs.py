@@ -9,7 +9,10 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.sql import DataFrame
+
 from tillstar.dashboard import datasets
+from tillstar.incremental.nightly import merge_into_warehouse
 from tillstar.plans import charts, report, results
 from tillstar.plans.extract import SNAPSHOT, Source, extract
 from tillstar.plans.load import load, load_strictly
@@ -51,6 +54,10 @@ class Run:
         with self._timed("strict load"):
             return load_strictly(self.warehouse, rules=rules)
 
+    def merge(self, feed: DataFrame) -> None:
+        with self._timed("merge"):
+            merge_into_warehouse(self.warehouse, feed, self.rules)
+
     def publish_kpis(self) -> Version:
         with self._timed("kpis"):
             return results.publish_kpis(self.warehouse.star().sales, self.workspace.store("kpis"))

@@ -1,6 +1,6 @@
 """The keys and line rules that a database would enforce and files don't.
 
-Every check gives a row of ``check_name``, ``rows_checked`` and ``violations``.
+Each check of the audit gives a row of ``check_name``, ``rows_checked`` and ``violations``.
 """
 
 from collections.abc import Mapping
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillstar.errors import ConstraintError
 from tillstar.functions import named
-from tillstar.functions.dates import date_key
-from tillstar.functions.measures import total
+from tillstar.functions.dates import date_key, day_of
+from tillstar.functions.measures import NET_REVENUE, total
 from tillstar.operators.reshape import literal_rows, stacked
 from tillstar.warehouse.star import Star
 
@@ -23,6 +23,12 @@ LINE_RULES = {
     "wrong_sign": "NOT (is_return = 0 AND quantity > 0 OR is_return = 1 AND quantity < 0)",
     "price_not_positive": "unit_price <= 0",
 }
+INVOICE_ATTRIBUTES = {
+    "day": day_of("invoice_ts"),
+    "customer": "customer_key",
+    "country": "country_key",
+    "kind": "is_return",
+}
 
 
 def audit(star: Star) -> DataFrame:
@@ -92,6 +98,13 @@ def broken_rules(table: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return _report(table, {name: ("count(*)", f"count_if({condition})") for name, condition in rules.items()})
 
 
+def inconsistent_invoices(sales: DataFrame) -> DataFrame:
+    """The invoices whose lines disagree on one of the ``INVOICE_ATTRIBUTES``, which ``differs_in`` lists."""
+    differences = ", ".join(f"IF(min({sql}) < max({sql}), '{name}', NULL)" for name, sql in INVOICE_ATTRIBUTES.items())
+    figures = named(line_count="count(*)", amount=NET_REVENUE, differs_in=f"concat_ws(',', {differences})")
+    return sales.groupBy("invoice_no").agg(*figures).where("differs_in <> ''")
+
+
 def _report(rows: DataFrame, checks: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Evaluate each check's two aggregates: the rows checked and the violations."""
     results = ", ".join(

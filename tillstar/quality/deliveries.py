@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillstar.etl.cleaning import valid_lines
-from tillstar.etl.fact import IS_KEYED, with_keys
+from tillstar.etl.fact import IS_KEYED, unambiguous, with_keys
 from tillstar.functions import named
 from tillstar.rules import MAIN_RULES, Rules
 
@@ -33,16 +33,8 @@ def split_by_limits(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def split_by_keys(
     feed: DataFrame, customers: DataFrame, products: DataFrame, countries: DataFrame, rules: Rules = MAIN_RULES
 ) -> tuple[DataFrame, DataFrame]:
-    """The valid lines with their warehouse keys, and those whose product or country is unknown.
-
-    A business key that a dimension holds twice takes the smaller surrogate key and never multiplies lines.
-    """
-    lines = with_keys(
-        valid_lines(feed, rules),
-        customers.groupBy("customer_id").agg(*named(customer_key="min(customer_key)")),
-        products.groupBy("stock_code").agg(*named(product_key="min(product_key)")),
-        countries.groupBy("country_name").agg(*named(country_key="min(country_key)")),
-    )
+    """The valid lines with their warehouse keys, and those whose product or country is unknown."""
+    lines = with_keys(valid_lines(feed, rules), *unambiguous(customers, products, countries))
     return lines.where(IS_KEYED), lines.where(f"NOT {IS_KEYED}")
 
 

@@ -36,6 +36,11 @@ def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.audit(Star.read(spark, data_dir))
 
 
+def split_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices that span days, customers or countries, which is why orders per group don't add up to the total."""
+    return decimals_as_doubles(constraints.inconsistent_invoices(read_table(spark, data_dir, "wh_sales")))
+
+
 def feed_schema_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The delivered rows that miss a required value or exceed a size limit, stored apart from the accepted ones."""
     accepted, refused = deliveries.split_by_limits(read_table(spark, data_dir, "daily_feed"))

@@ -119,11 +119,16 @@ class Draft(Version):
         run_together(self.spark, *(partial(self.write, name, rows, file_format) for name, rows in tables.items()))
 
     def append(
-        self, name: str, rows: DataFrame, monthly_by: str | None = None, replacing: Collection[int] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        monthly_by: str | None = None,
+        sorted_by: Sequence[str] = (),
+        replacing: Collection[int] = (),
     ) -> None:
         """Add rows to a Parquet table, in place of the months in ``replacing``. Other files stay as they are."""
         earlier = self.tables[name]["folders"] if name in self else []
-        self.write(name, rows, monthly_by=monthly_by)
+        self.write(name, rows, PARQUET, monthly_by, sorted_by)
         self.tables[name]["folders"][:0] = [folder for folder in earlier if _month(folder) not in replacing]
 
     def added(self, name: str) -> DataFrame:
@@ -155,10 +160,10 @@ class Store:
         self._publish(draft)
 
     @contextmanager
-    def rebuild(self) -> Iterator[Draft]:
-        """Like ``update``, but starting without tables or notes."""
+    def rebuild(self, keeping: Collection[str] = ()) -> Iterator[Draft]:
+        """Like ``update``, but starting without notes, and without any tables but those in ``keeping``."""
         with self.update() as draft:
-            draft.tables.clear()
+            draft.tables = {name: table for name, table in draft.tables.items() if name in keeping}
             draft.notes.clear()
             yield draft
 

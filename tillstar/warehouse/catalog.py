@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 
@@ -15,15 +16,14 @@ from tillstar.warehouse.star import Star
 TABLES = {"staging": STAGING, **STAR_TABLES}
 FACT = "fact_sales"
 
+# Sorting brings back together the lines of an invoice, which cleaning has scattered. Every later count of
+# orders can then combine them before it shuffles.
+FACT_LAYOUT = {"monthly_by": "invoice_ts", "sorted_by": ("invoice_ts", "invoice_no", "sales_key")}
 
-def write_table(draft: Draft, name: str, rows: DataFrame) -> None:
-    """Store a warehouse table with its declared types.
 
-    The fact is partitioned by month and sorted. That brings back together the lines of an invoice, which
-    cleaning has scattered, so that every later count of orders can combine them before it shuffles.
-    """
-    layout = dict(monthly_by="invoice_ts", sorted_by=("invoice_ts", "invoice_no", "sales_key")) if name == FACT else {}
-    draft.write(name, conform(rows, TABLES[name]), **layout)
+def write_table(draft: Draft, name: str, rows: DataFrame) -> None:
+    """Store a warehouse table with its declared types."""
+    draft.write(name, conform(rows, TABLES[name]), **(FACT_LAYOUT if name == FACT else {}))
 
 
 class Warehouse:
@@ -62,9 +62,9 @@ class Warehouse:
         """Recreate the catalog tables over the store's current files, and the six views over them."""
         version = self.store.current()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{path}}", path=self.store.path)
-        for name in version.tables:
+        for name in TABLES.keys() & version.tables:
             self._recreate(name, version.location(name))
-        self.spark.catalog.recoverPartitions(self._qualified(FACT))
+        self._add_partitions(FACT, version.folders(FACT))
         tables = {name: self._qualified(name) for name in TABLES}
         for name, query in VIEWS.items():
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {query.format(**tables)}")
@@ -90,5 +90,12 @@ class Warehouse:
             f"CREATE TABLE {table} ({ddl(TABLES[name])}) USING parquet {partitioning} LOCATION {{path}}", path=location
         )
 
+    def _add_partitions(self, name: str, folders: list[str]) -> None:
+        """Each month gets a location of its own, because a merge writes only some of them anew."""
+        if folders:
+            paths = {f"path{number}": folder for number, folder in enumerate(folders)}
+            months = " ".join(f"PARTITION ({basename(path)}) LOCATION {{{field}}}" for field, path in paths.items())
+            self.spark.sql(f"ALTER TABLE {self._qualified(name)} ADD {months}", **paths)
+
     def _qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
