@@ -22,6 +22,11 @@ TIMES = [
 ]
 DELIVERIES = ["2020-01-02 02:00:00", "2020-01-08 02:00:00", "2020-03-01 02:00:00", "2020-03-01 02:00:00.5"]
 SHEETS = ["Spring", "spring ", "a/b=c%20", "Лист 1", "007", ""]
+# Text that tends to break delimited files.
+HARD_TEXTS = [
+    "plain", " padded\t", 'say "hi"', '"', '""', "a,b", "back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\n", "\n",
+    "Чемпионы 🌿", "#comment", "null", "nul\x00\n", "x" * 5000, "", None,
+]
 ODD_CELLS = {
     "quantity": ["+3", " 4", "12.0", "2.5", "-0.5", "6 pcs", "1,200", "9" * 22, "1e2", ""],
     "price": ["£2.5", ".85", "2e-3", "1.5E1", "NaN", "0.00004", "0.00005", "4.85 ", "100000000", "5.92000000000003"],

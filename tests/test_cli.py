@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tests.support import values
-from tests.test_sources import write_workbook
+from tests.workbook import write_workbook
 from tillstar.cli import main
 from tillstar.registry import QUERIES
 from tillstar.sources.sheets import HEADERS

@@ -47,8 +47,8 @@ def test_numbering_copes_with_no_rows(skewed):
 def test_quantile_groups_split_ties_by_key(skewed):
     rows = skewed.selectExpr("id", "coalesce(key, -3) AS a", "id % 5 * 0.25 AS b")
     groups = quantile_groups(rows, ["a", "b"], "id", lambda size: [size // 4, size // 2, 3 * size // 4])
-    expected = rows.selectExpr("id", *(f"ntile(4) OVER (ORDER BY {name}, id) AS {name}" for name in groups))
-    assert values(rows.selectExpr("id", *(f"{sql} AS {name}" for name, sql in groups.items()))) == values(expected)
+    expected = rows.selectExpr("id", *(f"ntile(4) OVER (ORDER BY {name}, id) AS {name}" for name in "ab"))
+    assert values(rows.selectExpr("id", *groups).toDF(*rows.columns)) == values(expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])

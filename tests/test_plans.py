@@ -2,6 +2,7 @@
 
 import csv
 import json
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -73,7 +74,8 @@ def test_only_a_complete_snapshot_is_reused(spark, store, monkeypatch):
 
 
 def test_transform_reports_its_losses_and_stores_a_sound_star(star):
-    assert star.notes == dict(raw_rows=5, duplicates_removed=1, kept_rows=3, dropped_share=0.4, lines_without_key=0)
+    losses = dict(duplicates_removed=1, dropped_share=0.4, lines_without_key=0)
+    assert star.notes == dict(raw_rows=5, kept_rows=3, fact_rows=3, **losses)
     assert {name: dict(star.read(name).dtypes) for name in star.tables} == STAR_TABLES
     assert values(constraints.audit(Star.stored(star)), "violations") == [0] * 14
 
@@ -119,6 +121,11 @@ def test_a_star_with_broken_keys_is_refused(spark, raw, star, store, tmp_path):
     assert not warehouse.has_sales()
 
 
+def test_a_fact_with_fewer_rows_than_were_written_is_refused(raw, star, store):
+    with pytest.raises(MissingInputError, match="Files of fact_sales are gone"):
+        load(raw, replace(star, notes={"fact_rows": 4}), Warehouse(store))
+
+
 def test_a_table_whose_data_the_catalog_owns_is_never_dropped(spark, raw, star, store):
     spark.sql("CREATE DATABASE taken")
     spark.range(3).write.saveAsTable("taken.dim_date")

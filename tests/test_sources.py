@@ -1,50 +1,19 @@
 """Reading the source: landed sheets, Excel workbooks and input tables."""
 
 from functools import partial
-from xml.sax.saxutils import escape
-from zipfile import ZipFile
 
 import pytest
 from pyspark.errors import PythonException
 
-from tests.awkward_shop import SHEETS
+from tests.awkward_shop import HARD_TEXTS, SHEETS
 from tests.support import AS_IF_LARGE, settings, table, values
-from tests.test_store import HARD_TEXTS
+from tests.workbook import write_workbook
 from tillstar.errors import MissingInputError
 from tillstar.schemas import CELLS
 from tillstar.sources.inputs import read_table
 from tillstar.sources.sheets import HEADERS, first_rows_per_sheet, land_sheets, read_sheets
 from tillstar.sources.workbooks import read_workbooks
 
-SPREADSHEET = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-RELATIONS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-
-
-def write_workbook(path, sheets, date1904=False):
-    """A minimal workbook: headers as shared strings, other text inline, and no element for an empty cell."""
-
-    def cell(column, number, value):
-        place = f'r="{chr(ord("A") + column)}{number}"'
-        if value in HEADERS:
-            return f'<c {place} t="s"><v>{HEADERS.index(value)}</v></c>'
-        if isinstance(value, str):
-            return f'<c {place} t="inlineStr"><is><t>{escape(value)}</t></is></c>'
-        return "" if value is None else f"<c {place}><v>{value}</v></c>"
-
-    with ZipFile(path, "w") as book:
-        listed = "".join(f'<sheet name="{name}" r:id="r{n}"/>' for n, name in enumerate(sheets))
-        index = f'<workbookPr date1904="{int(date1904)}"/><sheets>{listed}</sheets>'
-        book.writestr("xl/workbook.xml", f"<workbook {SPREADSHEET} {RELATIONS}>{index}</workbook>")
-        links = "".join(f'<Relationship Id="r{n}" Target="worksheets/s{n}.xml"/>' for n in range(len(sheets)))
-        book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
-        shared = "".join(f"<si><r><t>{header[:2]}</t></r><r><t>{header[2:]}</t></r></si>" for header in HEADERS)
-        book.writestr("xl/sharedStrings.xml", f"<sst {SPREADSHEET}>{shared}</sst>")
-        for n, rows in enumerate(sheets.values()):
-            cells = ("".join(cell(c, r, value) for c, value in enumerate(row)) for r, row in enumerate(rows, 1))
-            data = "".join(f"<row>{row}</row>" for row in cells)
-            sheet = f"<worksheet {SPREADSHEET}><sheetData>{data}</sheetData></worksheet>"
-            book.writestr(f"xl/worksheets/s{n}.xml", sheet)
-
 
 def test_landed_sheets_come_back_unchanged_but_for_empty_cells(spark, tmp_path):
     rows = [{**dict.fromkeys(CELLS, text), "_source_sheet": sheet} for text in HARD_TEXTS for sheet in SHEETS]

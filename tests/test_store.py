@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tests.awkward_shop import HARD_TEXTS
 from tests.support import table, values
 from tillstar.errors import ConcurrentWriteError, MissingInputError, TillstarError
 from tillstar.operators.reshape import literal_rows
@@ -14,12 +15,6 @@ from tillstar.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, stage
 from tillstar.sources.store import Workspace
 from tillstar.sources.upserts import KeyedTable, append_unseen
 
-# Made-up text that tends to break delimited files.
-HARD_TEXTS = [
-    "plain", " padded\t", 'say "hi"', '"', '""', "a,b", "back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\n", "\n",
-    "Чемпионы 🌿", "#comment", "null", "nul\x00", "x" * 5000, "", None,
-]
-
 
 def days(spark, *rows):
     return literal_rows(spark, rows, {"day": "date", "n": "int"})

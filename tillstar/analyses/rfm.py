@@ -13,12 +13,15 @@ from tillstar.functions.exact import fraction, ratio
 from tillstar.functions.measures import IS_GUEST, ORDERS, RETURNS, REVENUE, SUMMED
 from tillstar.operators.lookup import lookup_all
 from tillstar.operators.ordering import quantile_groups
+from tillstar.operators.reshape import stacked
 from tillstar.session import run_together
 from tillstar.sources.scratch import checkpointed, written
 from tillstar.warehouse import marts
 
 MEASURES = ("recency_days", "frequency", "monetary")
 IS_PAYING = "monetary > 0"
+# Customers sort much faster by this than by the wide decimal itself.
+SPEND_IN_PENCE = "CAST(monetary * 100 AS BIGINT)"
 
 # The segments' names with their conditions; the first that applies decides.
 CHAMPIONS = "Чемпионы"
@@ -35,6 +38,8 @@ GUEST_SEGMENT = "guest"
 
 _QUINTILE_LIMITS = (20, 40, 60, 80)
 _CUTOFF_ACCURACY = 10_000
+# One task merges all partitions' quantile summaries, so their number is kept in bounds.
+_MAX_SUMMARIES = 1000
 
 
 def paying_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -44,10 +49,9 @@ def paying_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 def with_segments(paying: DataFrame) -> DataFrame:
     """Add the three scores from 1 to 5, their combination and the segment to ``paying_customers``."""
-    quintile = quantile_groups(paying, MEASURES, "customer_key", _score_ends)
-    scores = named(
-        r_score=f"6 - {quintile['recency_days']}", f_score=quintile["frequency"], m_score=quintile["monetary"]
-    )
+    measures = ("recency_days", "frequency", SPEND_IN_PENCE)
+    recency, frequency, spend = quantile_groups(paying, measures, "customer_key", _score_ends)
+    scores = named(r_score=f"6 - {recency}", f_score=frequency, m_score=spend)
     cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in SEGMENTS.items())
     combined = named(rfm_score="100 * r_score + 10 * f_score + m_score", segment=f"CASE {cases} END")
     return paying.select("*", *scores).select("*", *combined)
@@ -75,7 +79,7 @@ def segment_profile(segmented: DataFrame) -> DataFrame:
 def spend_quintiles(customer_rfm: DataFrame) -> DataFrame:
     """Cut the customer mart into five equal groups by spend, the larger ones first, and profile each."""
     customers = checkpointed(customer_rfm.select("customer_key", *MEASURES))
-    quintile = quantile_groups(customers, ["monetary"], "customer_key", _equal_group_ends)["monetary"]
+    (quintile,) = quantile_groups(customers, [SPEND_IN_PENCE], "customer_key", _equal_group_ends)
     return customers.select("*", *named(monetary_quintile=quintile)).groupBy("monetary_quintile").agg(
         *named(
             customers="count(*)",
@@ -90,7 +94,7 @@ def estimated_cutoffs(customer_rfm: DataFrame) -> DataFrame:
     """The paying customers' quintile boundaries, each within a ten-thousandth of its true rank, without a sort."""
     shares = ", ".join(str(pct / 100) for pct in _QUINTILE_LIMITS)
     cutoffs = {m: f"percentile_approx(CAST({m} AS DOUBLE), array({shares}), {_CUTOFF_ACCURACY})" for m in MEASURES}
-    summary = customer_rfm.where(IS_PAYING).agg(*named(customers="count(*)", **cutoffs))
+    summary = customer_rfm.where(IS_PAYING).coalesce(_MAX_SUMMARIES).agg(*named(customers="count(*)", **cutoffs))
     listed = summary.unpivot("customers", MEASURES, "measure", "cutoffs").selectExpr("*", "posexplode(cutoffs)")
     return listed.selectExpr("measure", f"array{_QUINTILE_LIMITS}[pos] AS pct", "customers", "col AS cutoff")
 
@@ -100,16 +104,16 @@ def segment_moves(sales: DataFrame, customers: DataFrame, days: int) -> DataFram
 
     def standing(lines: DataFrame, when: str) -> DataFrame:
         buyers = checkpointed(marts.customer_rfm(lines, customers).select("customer_key", *MEASURES))
-        segmented = with_segments(buyers.where(IS_PAYING)).unionByName(buyers.where(f"NOT {IS_PAYING}"), True)
+        segmented = stacked([with_segments(buyers.where(IS_PAYING)), buyers.where(f"NOT {IS_PAYING}")])
         return segmented.selectExpr("customer_key", f"segment AS {when}_segment", f"monetary AS {when}_spend")
 
     cut_off = sales.selectExpr(f"date_sub({day_of('max(invoice_ts)')}, {int(days)})").scalar()
     earlier = sales.where(sales["invoice_ts"].cast("date") <= cut_off)
     before, now = run_together(sales.sparkSession, lambda: standing(earlier, "from"), lambda: standing(sales, "to"))
-    moves = now.join(before, "customer_key", "left").fillna(NO_SEGMENT)
-    return moves.groupBy("from_segment", "to_segment").agg(
-        *named(customers="count(*)", revenue_since="sum(to_spend - coalesce(from_spend, 0))")
-    ).where(f"from_segment <> '{NO_SEGMENT}' OR to_segment <> '{NO_SEGMENT}'")
+    segments = ["from_segment", "to_segment"]
+    moves = now.join(before, "customer_key", "left").dropna("all", subset=segments).fillna(NO_SEGMENT)
+    figures = named(customers="count(*)", revenue_since="sum(to_spend - coalesce(from_spend, 0))")
+    return moves.groupBy(*segments).agg(*figures)
 
 
 def category_mix(sales: DataFrame, segmented: DataFrame, products: DataFrame) -> DataFrame:

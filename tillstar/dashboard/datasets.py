@@ -18,7 +18,7 @@ from tillstar.warehouse.star import Star
 MAX_AGE_SECONDS = 3600
 LISTED_PRODUCTS = 200
 CUBE_INPUT = ("invoice_ts", "country_key", "product_key", *SUMMED)
-CUBE_CELL = ("full_date", "ym", "country_name", "region", "category")
+CUBE_CELL = ("full_date", "country_name", "region", "category")
 
 
 def refresh(store: Store, star: Star, max_age_seconds: float = MAX_AGE_SECONDS) -> Version:
@@ -37,20 +37,25 @@ def refresh(store: Store, star: Star, max_age_seconds: float = MAX_AGE_SECONDS)
     return draft
 
 
-def cube_of(sales: DataFrame, products: DataFrame, countries: DataFrame, **measures: str) -> DataFrame:
-    """SQL aggregates by day, country and category. Lines of an unknown product or country drop out."""
+def in_cube_cells(sales: DataFrame, products: DataFrame, countries: DataFrame) -> DataFrame:
+    """Add the columns of ``CUBE_CELL`` to fact lines. Lines of an unknown product or country drop out."""
     dimensions = {
         "country_key": countries.select("country_key", "country_name", "region"),
         "product_key": products.select("product_key", "category"),
     }
     lines = lookup_all(sales, dimensions).where("country_name IS NOT NULL AND category IS NOT NULL")
-    cells = lines.groupBy(*named(full_date=day_of("invoice_ts")), "country_name", "region", "category")
-    return cells.agg(*named(ym=year_month(day_of("invoice_ts")), **measures)).select(*CUBE_CELL, *measures)
+    return lines.select("*", *named(full_date=day_of("invoice_ts")))
+
+
+def with_month(cells: DataFrame) -> DataFrame:
+    """Put ``ym`` beside the day."""
+    return cells.selectExpr("full_date", f"{year_month('full_date')} AS ym", "* EXCEPT (full_date)")
 
 
 def daily_cube(sales: DataFrame, products: DataFrame, countries: DataFrame) -> DataFrame:
     """Revenue, returns and units by day, country and category, services included."""
-    return cube_of(sales.select(*CUBE_INPUT), products, countries, revenue=REVENUE, returns_amount=RETURNS, units=UNITS)
+    cells = in_cube_cells(sales.select(*CUBE_INPUT), products, countries).groupBy(*CUBE_CELL)
+    return with_month(cells.agg(*named(revenue=REVENUE, returns_amount=RETURNS, units=UNITS)))
 
 
 def daily_orders(sales: DataFrame, countries: DataFrame) -> DataFrame:

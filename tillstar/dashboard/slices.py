@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tillstar.dashboard.datasets import cube_of
+from tillstar.dashboard.datasets import CUBE_CELL, in_cube_cells, with_month
 from tillstar.functions import named
 from tillstar.functions.measures import IS_IDENTIFIED, IS_SALE, REVENUE
-from tillstar.functions.sketches import estimate, sketch_of
+from tillstar.functions.sketches import MERGE_GROUP, estimate, merged, sketch_of
 
 LEVELS = {"month_region": ("ym", "region"), "region_category": ("region", "category"), "total": ()}
 _INPUT = ("invoice_ts", "country_key", "product_key", "customer_key", "invoice_no", "is_return", "gross_amount")
@@ -18,8 +18,12 @@ _INPUT = ("invoice_ts", "country_key", "product_key", "customer_key", "invoice_n
 
 def daily_summaries(sales: DataFrame, products: DataFrame, countries: DataFrame) -> DataFrame:
     """Revenue and two sketches of bounded size per day, country and category."""
-    sketches = dict(orders=sketch_of("invoice_no"), customers=sketch_of("customer_key", IS_IDENTIFIED))
-    return cube_of(sales.where(IS_SALE).select(*_INPUT), products, countries, revenue=REVENUE, **sketches)
+    lines = in_cube_cells(sales.where(IS_SALE).select(*_INPUT), products, countries)
+    parts = lines.select("*", *named(part=MERGE_GROUP)).groupBy(*CUBE_CELL, "part").agg(
+        *named(revenue=REVENUE, orders=sketch_of("invoice_no"), customers=sketch_of("customer_key", IS_IDENTIFIED))
+    )
+    figures = named(revenue="sum(revenue)", orders=merged("orders"), customers=merged("customers"))
+    return with_month(parts.groupBy(*CUBE_CELL).agg(*figures))
 
 
 def slice_estimates(summaries: DataFrame, levels: Mapping[str, Sequence[str]] = LEVELS) -> DataFrame:

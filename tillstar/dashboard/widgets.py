@@ -53,25 +53,8 @@ def headline_figures(cube: DataFrame, orders: DataFrame, selections: Mapping[str
     Orders cannot be split by category. They are all orders of the period in the countries that the
     selection leaves in the cube.
     """
-    countries = _per_selection(cube, selections).groupBy("selection", "first_day", "last_day", "country_name").agg(
-        *named(
-            is_present="bool_or(is_kept)",
-            cube_start="min(min(full_date)) OVER (PARTITION BY selection)",
-            cube_end="max(max(full_date)) OVER (PARTITION BY selection)",
-            **{name: total(name, "is_kept") for name in ("revenue", "returns_amount", "units")},
-        )
-    )
-    counts = F.expr(
-        """market = country_name AND is_present
-           AND full_date BETWEEN coalesce(first_day, cube_start) AND coalesce(last_day, cube_end)"""
-    )
-    with_orders = (
-        countries.join(orders.withColumnRenamed("country_name", "market"), counts, "left")
-        .groupBy("selection", "country_name", "revenue", "returns_amount", "units")
-        .agg(*named(orders="sum(orders)"))
-    )
     every_selection = literal_rows(cube.sparkSession, zip(selections), {"selection": "string"})
-    return stacked([with_orders, every_selection]).groupBy("selection").agg(
+    return stacked([_country_figures(cube, orders, selections), every_selection]).groupBy("selection").agg(
         *named(
             revenue=total("revenue"),
             returns_amount=total("returns_amount"),
@@ -106,13 +89,29 @@ def product_table(listed: DataFrame, selections: Mapping[str, Selection]) -> Dat
     return numbered.where(f"place <= {TOP_PRODUCTS}").select(*columns)
 
 
-def customer_density(customer_rfm: DataFrame, *groups: str) -> DataFrame:
+def customer_density(customer_rfm: DataFrame) -> DataFrame:
     """The scatter of frequency against spend as a grid of powers of two, which stays small for any customer base."""
     bins = named(frequency_bin=floor_log2("frequency"), monetary_bin=floor_log2("monetary"))
-    cells = customer_rfm.where(IS_PAYING).groupBy(*groups, *bins)
+    cells = customer_rfm.where(IS_PAYING).groupBy(*bins)
     return cells.agg(*named(customers="count(*)", total_monetary="sum(monetary)"))
 
 
+def _country_figures(cube: DataFrame, orders: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
+    """The sums and orders per selection and country. A period that is left open ends where the cube does."""
+    sums = ("revenue", "returns_amount", "units")
+    countries = _per_selection(cube, selections).groupBy("selection", "first_day", "last_day", "country_name").agg(
+        *named(
+            is_present="bool_or(is_kept)",
+            since="coalesce(first_day, min(min(full_date)) OVER (PARTITION BY selection))",
+            until="coalesce(last_day, max(max(full_date)) OVER (PARTITION BY selection))",
+            **{name: total(name, "is_kept") for name in sums},
+        )
+    )
+    in_period = F.expr("market = country_name AND full_date BETWEEN since AND until")
+    days = countries.where("is_present").join(orders.withColumnRenamed("country_name", "market"), in_period, "left")
+    return days.groupBy("selection", "country_name", *sums).agg(*named(orders="sum(orders)"))
+
+
 def _per_selection(cube: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
     """Each cell once per selection, with the selection's period and whether the cell ``is_kept``."""
     verdicts = (

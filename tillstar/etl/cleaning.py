@@ -43,7 +43,7 @@ def normalise_valid(lines: DataFrame) -> DataFrame:
 
 
 def finish(normalised: DataFrame, rules: Rules = MAIN_RULES) -> DataFrame:
-    """Round the price to pence and put the proper ``country_name`` in place of ``country``."""
+    """Round the price to pence and replace ``country`` by its proper name. Columns starting with ``_`` stay."""
     tags = [name for name in normalised.columns if name.startswith("_")]
     changed = named(price="round(price, 2)", customer_id="customer_id", country_name=country_name(rules))
     return normalised.select(

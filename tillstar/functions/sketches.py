@@ -7,12 +7,21 @@ order and partitioning never change an estimate.
 
 _LOG_SIZE = 14
 
+# Group by this as well when sketching lines, and merge afterwards. Otherwise a single task would receive a
+# large group's sketches from all input tasks.
+MERGE_GROUP = "spark_partition_id() div 1000"
+
 
 def sketch_of(value: str, condition: str = "true") -> str:
     """A sketch of the non-null values that meet ``condition``. Hashing first makes empty text count too."""
     return f"theta_sketch_agg(IF({value} IS NOT NULL AND {condition}, xxhash64({value}), NULL), {_LOG_SIZE})"
 
 
+def merged(sketch: str) -> str:
+    """One sketch of the values in all of a group's sketches."""
+    return f"theta_union_agg({sketch}, {_LOG_SIZE})"
+
+
 def estimate(sketch: str) -> str:
     """The number of distinct values in all of a group's sketches together."""
-    return f"theta_sketch_estimate(theta_union_agg({sketch}, {_LOG_SIZE}))"
+    return f"theta_sketch_estimate({merged(sketch)})"

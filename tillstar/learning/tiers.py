@@ -8,7 +8,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from tillstar.analyses.rfm import behaviour
+from tillstar.analyses.rfm import SPEND_IN_PENCE, behaviour
 from tillstar.functions import named
 from tillstar.functions.exact import fraction
 from tillstar.functions.text import name_at
@@ -75,7 +75,7 @@ def cluster_count_sweep(paying: DataFrame, counts: Iterable[int], seed: int = SE
 
 def refined_spend_quartiles(paying: DataFrame) -> DataFrame:
     """Clusters that need no seed: k-means started from the quartiles of spend."""
-    quartile = quantile_groups(paying, ["monetary"], "customer_key", _quartile_ends)["monetary"]
+    (quartile,) = quantile_groups(paying, [SPEND_IN_PENCE], "customer_key", _quartile_ends)
     scaled = kmeans.standardised(paying, **_FEATURES)
     points = checkpointed(scaled.selectExpr("customer_key", f"{quartile} - 1 AS start_cluster", *_AXES))
     return kmeans.refined(points, _AXES, "start_cluster", 4, REFINEMENT_ITERATIONS).drop(*_AXES)

@@ -75,7 +75,7 @@ class SortedRows:
 
 def quantile_groups(
     frame: DataFrame, measures: Sequence[str], key: str, group_ends: Callable[[int], Sequence[int]]
-) -> dict[str, str]:
+) -> list[str]:
     """For each measure, an SQL expression giving the exact quantile group of a row, counted from 1.
 
     Rows are ordered by the measure, a non-null integer or decimal, and then by the unique integer
@@ -88,12 +88,13 @@ def quantile_groups(
     size = ordered.count // len(measures)
     ends = group_ends(size)
     places = [number * size + end for number in range(len(measures)) for end in ends if 0 < end <= size]
-    terms = {measure: [str(1 + sum(end <= 0 for end in ends))] for measure in measures}
+    first_group = 1 + sum(end <= 0 for end in ends)
+    terms = [[str(first_group)] for _ in measures]
     for place, number, value, last_key in ordered.numbered("_at").where(F.col("_at").isin(places)).collect():
         measure = measures[number]
         beyond = f"{measure} > {value} OR ({measure} = {value} AND {key} > {last_key})"
-        terms[measure].append(f"IF({beyond}, {places.count(place)}, 0)")
-    return {measure: f"({' + '.join(parts)})" for measure, parts in terms.items()}
+        terms[number].append(f"IF({beyond}, {places.count(place)}, 0)")
+    return [f"({' + '.join(parts)})" for parts in terms]
 
 
 def top_ranked(frame: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:

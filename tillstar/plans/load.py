@@ -26,10 +26,12 @@ CLEAN_STAGING_VIEW = "v_clean_staging"
 def load(raw: DataFrame, transformed: Version, warehouse: Warehouse, with_staging: bool = True) -> dict[str, int]:
     """Replace the warehouse's six tables and views, and return the tables' row counts.
 
-    A star with repeated keys or orphaned lines is refused, and the warehouse then stays as it was.
+    A star with lost files, repeated keys or orphaned lines is refused, and the warehouse then stays as it was.
     Without ``with_staging`` the staging table is left empty; no mart needs it.
     """
     tables = {name: transformed.read(name) for name in STAR_TABLES}
+    if tables[FACT].count() < transformed.notes.get("fact_rows", 0):
+        raise MissingInputError(f"Files of {FACT} are gone from {transformed.root}; run the transform again.")
     staging = staging_rows(raw if with_staging else raw.where("false"))
     with warehouse.store.rebuild() as draft:
 

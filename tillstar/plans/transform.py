@@ -47,4 +47,5 @@ def _losses(raw_rows: int, distinct_rows: int, kept_rows: int, fact_rows: int) -
         "kept_rows": kept_rows,
         "dropped_share": 1 - kept_rows / raw_rows if raw_rows else 0.0,
         "lines_without_key": kept_rows - fact_rows,
+        "fact_rows": fact_rows,
     }

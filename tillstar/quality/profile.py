@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillstar.functions import named
 from tillstar.functions.exact import ratio
 from tillstar.functions.measures import total
-from tillstar.functions.sketches import estimate, sketch_of
-from tillstar.operators.reshape import side_by_side
+from tillstar.functions.sketches import MERGE_GROUP, estimate, sketch_of
+from tillstar.operators.reshape import side_by_side, stacked
 from tillstar.schemas import CELLS
 from tillstar.sources.formats import JSON
 from tillstar.sources.store import Draft
@@ -39,9 +39,9 @@ def quality_profile(raw: DataFrame) -> DataFrame:
         )
     )
     # Each count reads only its own column; together in one aggregate they would multiply every row.
+    # Only among the invoices does null count as a value.
     distincts = (
-        raw.select(column).where("true" if column == "invoice" else f"{column} IS NOT NULL").distinct()
-        .agg(F.count("*").alias(f"distinct_{name}"))
+        raw.select(column).distinct().agg(F.count("*" if column == "invoice" else column).alias(f"distinct_{name}"))
         for name, column in _COUNTED.items()
     )
     return side_by_side(figures, *distincts)
@@ -55,8 +55,9 @@ def write_profile(draft: Draft, raw: DataFrame) -> None:
 def estimated_distincts(raw: DataFrame) -> DataFrame:
     """Row counts and estimated distinct counts per sheet and overall, from one scan that shuffles only sketches."""
     sketches = {name: sketch_of(column) for name, column in _COUNTED.items()}
-    sheets = raw.groupBy("_source_sheet").agg(*named(row_count="count(*)", **sketches))
-    totals = named(row_count="coalesce(sum(row_count), 0)", **{name: estimate(name) for name in _COUNTED})
+    parts = raw.select("*", *named(part=MERGE_GROUP)).groupBy("_source_sheet", "part")
+    sheets = parts.agg(*named(row_count="count(*)", **sketches))
+    totals = named(row_count=total("row_count"), **{name: estimate(name) for name in _COUNTED})
     scoped = sheets.selectExpr("*", "stack(2, 'sheet', _source_sheet, 'all', '') AS (scope, sheet)")
     whole_table = raw.sparkSession.sql("SELECT 'all' AS scope, '' AS sheet")
-    return scoped.unionByName(whole_table, allowMissingColumns=True).groupBy("scope", "sheet").agg(*totals)
+    return stacked([scoped, whole_table]).groupBy("scope", "sheet").agg(*totals)

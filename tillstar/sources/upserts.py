@@ -24,7 +24,7 @@ def append_unseen(draft: Draft, name: str, rows: DataFrame, near: str, by_month:
         return
     with staged(rows.distinct()) as candidates:
         stored = draft.read(name, months_of(candidates, near) if by_month else None)
-        nearby = stored.where(F.col(near).between(*(candidates.agg(end(near)).scalar() for end in (F.min, F.max))))
+        nearby = _within_range(stored, candidates, near)
         is_copy = [candidates[column].eqNullSafe(nearby[column]) for column in candidates.columns]
         draft.append(name, candidates.join(nearby, is_copy, "anti"), monthly_by)
 
@@ -63,7 +63,7 @@ class KeyedTable:
         """The current rows: all, or only those whose key occurs in ``keys_of``."""
         rows = version.read(self.name)
         if keys_of is not None:
-            rows = rows.join(keys_of.select(*self.key), list(self.key), "semi")
+            rows = _within_range(rows, keys_of, self.key[0]).join(keys_of.select(*self.key), list(self.key), "semi")
         if self._writes(version) > 1:
             newest = F.max(_WRITE_NO).over(Window.partitionBy(*self.key))
             rows = rows.withColumn("_newest", newest).where(f"{_WRITE_NO} = _newest").drop("_newest")
@@ -71,3 +71,9 @@ class KeyedTable:
 
     def _writes(self, version: Version) -> int:
         return len(version.folders(self.name))
+
+
+def _within_range(stored: DataFrame, changes: DataFrame, column: str) -> DataFrame:
+    """The stored rows between the least and the greatest value that a column has in ``changes``."""
+    least, greatest = (changes.agg(end(column)).scalar() for end in (F.min, F.max))
+    return stored.where(F.col(column).between(least, greatest))

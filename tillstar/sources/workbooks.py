@@ -76,8 +76,9 @@ def _workbook_rows(book: ZipFile) -> Iterator[tuple[str | None, ...]]:
 
 def _elements(book: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
     """The elements of one kind, freed as soon as they are used."""
+    ending = "}" + tag
     for _, element in ElementTree.iterparse(book.open(part)):
-        if element.tag.endswith(f"}}{tag}"):
+        if element.tag.endswith(ending):
             yield element
             element.clear()
 
@@ -85,8 +86,9 @@ def _elements(book: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Elemen
 def _cells(row: ElementTree.Element, shared: list[str]) -> dict[str | int, tuple[str, bool]]:
     """Column -> a filled cell's text and whether it holds a number."""
     cells = {}
+    value_tag = row.tag.removesuffix("row") + "v"
     for position, cell in enumerate(row):
-        kind, value = cell.get("t", "n"), cell.findtext("{*}v")
+        kind, value = cell.get("t", "n"), cell.findtext(value_tag)
         if kind == "inlineStr":
             value = "".join(map(_text, cell.iterfind("{*}is")))
         elif kind == "s" and value:

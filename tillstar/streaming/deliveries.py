@@ -15,20 +15,23 @@ from tillstar.streaming.runner import StreamJob
 
 LATE_AFTER_DAYS = 7
 
+_AS_DELIVERED = {"_exact_price": "price", "_country_spelling": "country"}
 _PROFILES = KeyedTable("profiles", key=["_loaded_at"])
 _INVOICES = KeyedTable("invoices", key=["invoice_no"])
 
 
-def _append_new_lines(draft: Draft, rows: DataFrame) -> None:
-    """Copies only occur within a delivery, so a batch isn't compared with older deliveries.
+def _valid_lines(feed: DataFrame) -> DataFrame:
+    """Clean lines, but for copies. They keep the unrounded price and the country spelling that tell them apart."""
+    return cleaning.finish(cleaning.normalise_valid(feed).select("*", *named(**_AS_DELIVERED)))
 
-    Lines are stored with the country spelling and unrounded price that tell them apart.
-    """
-    append_unseen(draft, "lines", rows, near="_loaded_at", by_month=True)
+
+def _append_new_lines(draft: Draft, lines: DataFrame) -> None:
+    """Copies only occur within a delivery, so a batch isn't compared with older deliveries."""
+    append_unseen(draft, "lines", lines, near="_loaded_at", by_month=True)
 
 
 def _clean_lines(version: Version) -> DataFrame:
-    return cleaning.finish(version.read("lines"))
+    return version.read("lines").drop(*_AS_DELIVERED)
 
 
 def _delivery_profiles(feed: DataFrame) -> DataFrame:
@@ -80,6 +83,6 @@ def _latest_totals(sent: DataFrame) -> DataFrame:
     )
 
 
-CLEAN_INGEST = StreamJob(cleaning.normalise_valid, _append_new_lines, _clean_lines)
+CLEAN_INGEST = StreamJob(_valid_lines, _append_new_lines, _clean_lines)
 FEED_QUALITY = StreamJob(_delivery_profiles, _PROFILES.upsert, _PROFILES.read, output_mode="update")
 INVOICE_TOTALS = StreamJob(_invoice_rows, _upsert_invoices, _INVOICES.read)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillstar.dashboard.datasets import CUBE_CELL, CUBE_INPUT, daily_cube
+from tillstar.dashboard.datasets import CUBE_INPUT, daily_cube
 from tillstar.functions import named
 from tillstar.functions.dates import day_of, month_of, year_month
 from tillstar.functions.exact import ratio
@@ -21,7 +21,7 @@ from tillstar.streaming.runner import StreamJob
 
 _MONTHS = KeyedTable("mart", key=["month"])
 _CUSTOMERS = KeyedTable("customers", key=["customer_key"])
-_CUBE = KeyedTable("cube", key=CUBE_CELL)
+_CUBE = KeyedTable("cube", key=["full_date", "ym", "country_name", "region", "category"])
 
 
 def cube_job(products: DataFrame, countries: DataFrame) -> StreamJob:
