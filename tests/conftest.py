@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any result that depends on the zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import named
 from tillstar.functions.exact import ratio
 from tillstar.functions.text import recode, strip
-from tillstar.operators.reshape import repeated, stacked
+from tillstar.operators.reshape import repeated, stacked, with_copies
 from tillstar.rules import MAIN_RULES, Rules
 
 IS_COMPLETE = "(quantity IS NOT NULL AND price IS NOT NULL AND invoice_date IS NOT NULL AND stock_code IS NOT NULL)"
@@ -58,7 +58,7 @@ def country_name(rules: Rules) -> Column:
 
 def clean_lines(lines: DataFrame, rules: Rules = MAIN_RULES) -> DataFrame:
     """The valid sales and returns, without copies. This takes one shuffle, and copies collapse before it."""
-    return finish(normalise_valid(lines).distinct(), rules)
+    return finish(with_copies(normalise_valid(lines), "invoice_date"), rules)
 
 
 def valid_lines(lines: DataFrame, rules: Rules = MAIN_RULES) -> DataFrame:
@@ -68,8 +68,7 @@ def valid_lines(lines: DataFrame, rules: Rules = MAIN_RULES) -> DataFrame:
 
 def judged_lines(lines: DataFrame) -> DataFrame:
     """One of each normalised line, valid or not, with its number of ``copies`` and its ``outcome``."""
-    normalised = normalise(lines)
-    return normalised.groupBy(*normalised.columns).agg(*named(copies="count(*)", outcome=_OUTCOME))
+    return with_copies(normalise(lines), "invoice_date").select("*", *named(outcome=_OUTCOME))
 
 
 def dropped_lines(lines: DataFrame) -> DataFrame:

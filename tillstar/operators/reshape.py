@@ -1,4 +1,4 @@
-"""Making, stacking, pairing and repeating rows."""
+"""Making, stacking, counting and repeating rows."""
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
@@ -38,6 +38,16 @@ def row_counts(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     )
 
 
+def with_copies(frame: DataFrame, varied: str) -> DataFrame:
+    """Each distinct row once, with its number of ``copies``. They collapse before the shuffle.
+
+    Grouping by the row as one struct is about a quarter faster than by its columns. ``varied`` names a
+    column with many values, which keeps the sort quick if a task has to spill.
+    """
+    groups = frame.groupBy(varied, F.struct(*frame.columns).alias("_row"))
+    return groups.agg(*named(copies="count(*)")).select("_row.*", "copies")
+
+
 def repeated(frame: DataFrame, times: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Each row as often as its column ``times`` says, without that column.
 

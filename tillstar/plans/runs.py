@@ -35,47 +35,57 @@ class Run:
         self._open_steps = 0
 
     def stored(self, name: str) -> Version:
-        """The current output of a step: ``snapshot``, ``star``, ``kpis``, ``results``, ``report`` or ``charts``."""
+        """The current version of one of the workspace's stores, which the steps below name."""
         return self.workspace.store(name).current()
 
     def extract(self, source: Source, force: bool = False) -> Version:
+        """From the source to ``snapshot``."""
         with self._timed("extract"):
             return extract(source, self.workspace.store("snapshot"), force)
 
     def transform(self) -> Version:
+        """From ``snapshot`` to ``star``."""
         with self._timed("transform"):
             return transform(self.stored("snapshot").read(SNAPSHOT), self.workspace.store("star"), self.rules)
 
     def load(self, with_staging: bool = True) -> dict[str, int]:
+        """From ``snapshot`` and ``star`` to the warehouse."""
         with self._timed("load"):
             return load(self.stored("snapshot").read(SNAPSHOT), self.stored("star"), self.warehouse, with_staging)
 
     def load_strictly(self, rules: Rules = STRICT_RULES) -> dict[str, int]:
+        """From the warehouse's staging table to its star."""
         with self._timed("strict load"):
             return load_strictly(self.warehouse, rules=rules)
 
     def merge(self, feed: DataFrame) -> None:
+        """From deliveries into the loaded warehouse."""
         with self._timed("merge"):
             merge_into_warehouse(self.warehouse, feed, self.rules)
 
     def publish_kpis(self) -> Version:
+        """From the warehouse to ``kpis``."""
         with self._timed("kpis"):
             return results.publish_kpis(self.warehouse.star().sales, self.workspace.store("kpis"))
 
     def publish_analyses(self) -> Version:
+        """From the warehouse to ``results``."""
         with self._timed("analyses"):
             return results.publish_analyses(self.warehouse.star(), self.workspace.store("results"))
 
     def publish_findings(self) -> Version:
+        """From ``kpis`` and ``results`` to ``report``."""
         with self._timed("findings"):
             return report.publish_findings(self.stored("kpis"), self.stored("results"), self.workspace.store("report"))
 
     def publish_charts(self) -> Version:
+        """From the warehouse and ``results`` to ``charts``."""
         with self._timed("charts"):
             sales = self.warehouse.star().sales
             return charts.publish_charts(self.stored("results"), sales, self.workspace.store("charts"))
 
     def refresh_dashboard(self, force: bool = False) -> Version:
+        """From the warehouse to ``dashboard``, unless that is still fresh."""
         with self._timed("dashboard"):
             max_age = 0 if force else datasets.MAX_AGE_SECONDS
             return datasets.refresh(self.workspace.store("dashboard"), self.warehouse.star(), max_age)

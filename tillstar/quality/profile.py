@@ -7,7 +7,7 @@ from tillstar.functions import named
 from tillstar.functions.exact import ratio
 from tillstar.functions.measures import total
 from tillstar.functions.sketches import MERGE_GROUP, estimate, sketch_of
-from tillstar.operators.reshape import side_by_side, stacked
+from tillstar.operators.reshape import side_by_side, stacked, with_copies
 from tillstar.schemas import CELLS
 from tillstar.sources.formats import JSON
 from tillstar.sources.store import Draft
@@ -19,9 +19,9 @@ def quality_profile(raw: DataFrame) -> DataFrame:
     """One row of exact figures: nulls, duplicates, ranges, returns and distinct values."""
 
     def rows(condition: str = "true") -> str:
-        return total("count", condition)
+        return total("copies", condition)
 
-    figures = raw.groupBy(*raw.columns).count().agg(
+    figures = with_copies(raw, "invoice_date").agg(
         *named(
             row_count=rows(),
             **{f"null_{name}": rows(f"{name} IS NULL") for name in CELLS},

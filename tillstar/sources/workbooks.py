@@ -1,11 +1,12 @@
 """Excel workbooks as sheet rows.
 
 A workbook cannot be split, so each is read by one task and a folder of them in parallel. This is the
-only code that runs in Python workers; on a cluster they need this package and PyArrow.
+only code that runs in Python workers; they need PyArrow, but not this package.
 """
 
 import io
 import posixpath
+import sys
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from itertools import islice
@@ -14,9 +15,10 @@ from xml.etree import ElementTree
 from zipfile import ZipFile
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.errors import MissingInputError, TillstarError
+from tillstar.errors import MissingInputError
 from tillstar.schemas import INPUT_TABLES, ddl
 from tillstar.sources.files import Files
 from tillstar.sources.sheets import HEADERS
@@ -49,6 +51,7 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
                 while chunk := [(row_id, *row) for row_id, row in islice(rows, _BATCH_ROWS)]:
                     yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return files.select("path", "content").mapInArrow(parse, ddl(_SCHEMA))
 
 
@@ -65,7 +68,7 @@ def _workbook_rows(book: ZipFile) -> Iterator[tuple[str | None, ...]]:
         rows = filter(None, (_cells(row, shared) for row in _elements(book, parts[sheet.get(_RELATION_ID)], "row")))
         columns = {header: column for column, (header, _) in next(rows, {}).items()}
         if columns and (missing := [header for header in HEADERS if header not in columns]):
-            raise TillstarError(f"The sheet {sheet.get('name')} lacks the columns {', '.join(missing)}.")
+            raise ValueError(f"The sheet {sheet.get('name')} lacks the columns {', '.join(missing)}.")
         for row in rows:
             cells = {header: row.get(columns[header], (None, False)) for header in HEADERS}
             written, is_number = cells["InvoiceDate"]
