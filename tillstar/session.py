@@ -1,7 +1,9 @@
 """Spark session set-up, and sharing one session between several actions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -10,19 +12,18 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.ansi.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTING_LOCK = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session tuned for these jobs. They give the same results with Spark's defaults."""
+    """Return a session for these jobs. Sizes, such as partitions and broadcast limits, are left to the cluster."""
     builder = SparkSession.builder.appName("tillstar").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -30,7 +31,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_tasks(spark: SparkSession) -> int:
     """Into how many partitions the session cuts a shuffle, before small ones are merged."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(initial or spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Change the number of shuffle partitions for a short block. Other threads of the session see it too."""
+    with _SETTING_LOCK:
+        earlier = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, earlier)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -84,5 +84,5 @@ def _latest_totals(sent: DataFrame) -> DataFrame:
 
 
 CLEAN_INGEST = StreamJob(_valid_lines, _append_new_lines, _clean_lines)
-FEED_QUALITY = StreamJob(_delivery_profiles, _PROFILES.upsert, _PROFILES.read, output_mode="update")
+FEED_QUALITY = StreamJob(_delivery_profiles, _PROFILES.upsert, _PROFILES.read, state_partitions=4)
 INVOICE_TOTALS = StreamJob(_invoice_rows, _upsert_invoices, _INVOICES.read)

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.session import shuffling_into
 from tillstar.sources.files import join
 from tillstar.sources.formats import PARQUET
 from tillstar.sources.store import Draft, Store, Version
@@ -27,13 +28,14 @@ class StreamJob:
         prepare: the streaming part, from the source to what a batch should hold.
         apply: folds one batch into the stored tables.
         result: reads the result from the stored tables.
-        output_mode: ``update`` if ``prepare`` aggregates.
+        state_partitions: set if ``prepare`` aggregates, and a batch thus holds the changed groups. By default
+            Spark would keep a state store for every shuffle partition, however little state there is.
     """
 
     prepare: Callable[[DataFrame], DataFrame]
     apply: Callable[[Draft, DataFrame], None]
     result: Callable[[Version], DataFrame]
-    output_mode: str = "append"
+    state_partitions: int | None = None
 
     def start(self, source: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
         """Look for new rows at an interval such as ``5 minutes``; without one, stop after those that are there."""
@@ -47,9 +49,13 @@ class StreamJob:
                 self.apply(draft, batch)
                 draft.notes["batch_id"] = batch_id
 
-        writer = self.prepare(source).writeStream.outputMode(self.output_mode).foreachBatch(publish)
-        timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return timed.option("checkpointLocation", join(store.path, "_stream")).start()
+        writer = self.prepare(source).writeStream.foreachBatch(publish)
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        writer = writer.option("checkpointLocation", join(store.path, "_stream"))
+        if not self.state_partitions:
+            return writer.start()
+        with shuffling_into(source.sparkSession, self.state_partitions):
+            return writer.outputMode("update").start()
 
     def catch_up(self, source: DataFrame, store: Store) -> DataFrame:
         """Process what has arrived since the last run, and return the result."""
