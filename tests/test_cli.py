@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.support import values
+from tests.support import values, write_tables
 from tests.workbook import write_workbook
 from tillstar.cli import main
 from tillstar.registry import QUERIES
@@ -17,7 +17,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(QUERIES) and "None" not in listed.values()
 
 
-def test_a_workbook_is_loaded_with_changed_rules_and_queried(spark, tmp_path):
+def test_a_workbook_is_loaded_with_changed_rules_then_merged_into_and_queried(spark, tmp_path):
     lines = [[n, "A1", "MUG", 2, 44256.5, price, 7, "Gaul"] for n, price in enumerate([1.5, 4, 100])]
     write_workbook(tmp_path / "shop.xlsx", {"2021": [HEADERS, *lines]})
     (tmp_path / "rules.json").write_text(json.dumps({"country_aliases": {"Gaul": "France"}}))
@@ -26,9 +26,12 @@ def test_a_workbook_is_loaded_with_changed_rules_and_queried(spark, tmp_path):
     main(["run", "etl", *workspace, *source, "--rules", f"{tmp_path}/rules.json", "--database", "shop"])
     assert spark.table("shop.fact_sales").count() == 2
 
+    feed = write_tables(tmp_path / "feed", daily_feed=[dict(price=20)])
+    main(["run", "merge", *workspace, "--data", feed])
+
     text = "SELECT region, revenue FROM v_sales_by_country WHERE country_name = :name"
     main(["sql", text, *workspace, "--parameters", '{"name": "France"}', "--save", f"{tmp_path}/answer"])
-    assert values(spark.read.parquet(f"{tmp_path}/answer")) == [("Europe", 11)]
+    assert values(spark.read.parquet(f"{tmp_path}/answer")) == [("Europe", 31)]
 
 
 def test_a_query_shows_its_result(spark, small_shop, capsys):
