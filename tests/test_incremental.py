@@ -6,7 +6,7 @@ import pytest
 
 from tests.awkward_shop import DELIVERIES, write_awkward_shop
 from tests.support import assert_same_records, records, spec_records, table, values, write_tables
-from tillstar.incremental import dimensions, fact, history, monthly, nightly, queries
+from tillstar.incremental import dimensions, fact, history, invoices, monthly, nightly, queries
 from tillstar.quality import constraints
 from tillstar.schemas import decimals_as_doubles
 from tillstar.sources.inputs import read_table
@@ -35,7 +35,7 @@ def test_a_stopped_merge_changes_nothing_and_a_finished_one_only_its_months(spar
     january = store.current().read("lines", {202101}).inputFiles()
     feed = table(spark, "daily_feed", [dict(invoice="2", quantity=0), dict(invoice=" 3", quantity=5), dict(invoice="")])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(fact, "months_of", lambda *_: 1 / 0)
+        patch.setattr(invoices, "months_of", lambda *_: 1 / 0)
         fact.merge_deliveries(store, feed)
     assert values(store.current().read("lines"), "invoice_no") == ["1", "2", "3"]
     fact.merge_deliveries(store, feed)
@@ -71,17 +71,18 @@ def test_nightly_merges_keep_the_whole_warehouse_sound(spark, store, tmp_path):
     ]
 
 
-def test_the_mart_follows_an_invoice_that_moves_to_another_month(spark, store):
-    sales = table(spark, "wh_sales", [dict(invoice_ts="2021-01-01")])
-    first = dict(invoice_date="2021-02-28")
+def test_the_mart_follows_an_invoice_that_moves_and_leaves_other_months_alone(spark, store):
+    sales = table(spark, "wh_sales", [dict(invoice_ts="2021-01-01"), dict(invoice_no="2", invoice_ts="2021-03-05")])
+    first = [dict(invoice_date="2021-02-28"), dict(invoice="2", invoice_date="2020-12-01")]
     corrected = dict(invoice_date="2021-03-01", _loaded_at="2021-03-09")
     monthly.start_mart(store, sales)
-    january = store.current().read("mart").inputFiles()
-    for feed in ([first], [first, corrected]):
-        monthly.refresh_mart(store, sales, table(spark, "daily_feed", feed))
+    january = store.current().read("mart", {202101}).inputFiles()
+    monthly.refresh_mart(store, sales, table(spark, "daily_feed", first))
+    december = store.current().read("mart", {202012}).inputFiles()
+    monthly.refresh_mart(store, sales, table(spark, "daily_feed", [*first, corrected]))
     mart = store.current().read("mart")
-    assert values(mart, "ym", "gross_revenue", "refreshed") == [("2021-01", 1, 0), ("2021-03", 2, 1)]
-    assert store.current().read("mart", {202101}).inputFiles() == january
+    assert values(mart, "ym", "gross_revenue", "refreshed") == [("2020-12", 2, 1), ("2021-01", 1, 0), ("2021-03", 2, 1)]
+    assert {*december, *january} < set(mart.inputFiles())
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,6 @@ from tests.support import AS_IF_LARGE, settings, values
 from tillstar.operators.lookup import lookup, lookup_all, within_broadcast_threshold
 from tillstar.operators.ordering import SortedRows, quantile_groups
 from tillstar.operators.reshape import literal_rows, repeated, side_by_side
-from tillstar.operators.tally import Tally
 
 ROWS = 3000
 
@@ -89,10 +88,3 @@ def test_a_large_count_is_repeated_by_many_tasks(spark):
 
 def test_an_empty_summary_gives_nulls_beside_the_others(spark):
     assert values(side_by_side(spark.sql("SELECT 1 AS a"), spark.sql("SELECT 2 AS b WHERE false"))) == [(1, None)]
-
-
-@pytest.mark.parametrize("size", [0, 5])
-def test_a_tally_counts_what_is_written(spark, tmp_path, size):
-    tally = Tally(rows="sum(1)")
-    tally.watch(spark.range(size).distinct()).write.parquet(str(tmp_path / "rows"))
-    assert tally.counts == {"rows": size}

@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward_shop import write_awkward_shop
 from tests.support import arrow_table, assert_same_records, records, spec_records, values
+from tillstar.errors import MissingInputError
 from tillstar.schemas import INPUT_TABLES
-from tillstar.sources.inputs import stream_files
+from tillstar.sources.inputs import stream_files, stream_table
 from tillstar.sources.store import Store
 from tillstar.streaming import deliveries, marts, queries
 
@@ -68,6 +69,13 @@ def test_a_batch_that_fails_half_way_is_applied_once_on_restart(spark, store, tm
     assert values(marts.CUSTOMER_RFM.catch_up(source, store), "frequency", "monetary") == [(1, 2)]
 
 
+def test_a_stream_that_lost_its_progress_is_refused_rather_than_skipping_batches(spark, store, shop):
+    with store.update() as draft:
+        draft.notes["batch_id"] = 5
+    with pytest.raises(MissingInputError, match="progress"):
+        marts.CUSTOMER_RFM.start(stream_table(spark, shop, "wh_sales"), store)
+
+
 def test_a_running_job_picks_up_new_files(spark, store, tmp_path):
     (tmp_path / "feed").mkdir()
     source = stream_files(spark, str(tmp_path / "feed"), INPUT_TABLES["daily_feed"])

@@ -42,7 +42,7 @@ def sales_fact(lines: DataFrame, customers: DataFrame, products: DataFrame, coun
     must be stored before it is shuffled or used twice. The amount comes from the price as the line has it,
     which in the strict load is finer than pence.
     """
-    keyed = with_keys(lines, customers, products, countries).where(IS_KEYED)
+    keyed = with_keys(lines.drop("description"), customers, products, countries).where(IS_KEYED)
     figures = named(
         sales_key="row_id" if "row_id" in lines.columns else "monotonically_increasing_id() + 1",
         invoice_no=f"coalesce(invoice, '{MISSING_INVOICE}')",

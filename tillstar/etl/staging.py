@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import named
 from tillstar.functions.text import content_hash
-from tillstar.operators.tally import Tally
 from tillstar.schemas import CELLS, INPUT_TABLES, conform
 from tillstar.sources.store import Store
 
@@ -44,11 +43,11 @@ def merge_sheet(store: Store, sheet_rows: DataFrame) -> None:
         if "staging" not in draft:
             draft.write("staging", rows)
             return
-        stored = draft.read("staging").selectExpr("_row_hash", "row_id AS stored_id")
-        changes = rows.join(stored, "_row_hash", "left").where("stored_id IS NULL OR row_id < stored_id")
-        tally = Tally(outdated="count(stored_id)")
-        draft.append("staging", tally.watch(changes).drop("stored_id"))
-        if tally.counts["outdated"]:
+        stored = draft.read("staging").selectExpr("_row_hash AS stored_hash", "row_id AS stored_id")
+        draft.append("staging", rows.join(stored, F.expr("stored_hash = _row_hash AND stored_id <= row_id"), "anti"))
+        added = draft.added("staging")
+        later = stored.where(F.col("stored_id") > added.agg(F.min("row_id")).scalar())
+        if later.count() and later.join(added, F.expr("stored_hash = _row_hash"), "semi").count():
             draft.write("staging", first_of_each_hash(draft.read("staging")))
 
 

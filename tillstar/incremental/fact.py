@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 
 from tillstar.incremental import invoices
 from tillstar.operators.lookup import lookup_all
-from tillstar.operators.reshape import stacked
 from tillstar.rules import MAIN_RULES, Rules
 from tillstar.schemas import conform
 from tillstar.sources.scratch import staged
-from tillstar.sources.store import Store, months_of
+from tillstar.sources.store import Store
 from tillstar.warehouse.star import Star
 
 
@@ -34,7 +33,4 @@ def merge_deliveries(store: Store, feed: DataFrame, rules: Rules = MAIN_RULES) -
     with store.update() as draft:
         versions = invoices.record_deliveries(draft, feed)
         with staged(invoices.as_merged_lines(invoices.delivered_lines(feed, versions, rules))) as added:
-            lost = invoices.replaced(draft.read("lines").select("invoice_no", "invoice_ts"), versions)
-            months = months_of(stacked([lost, added]), "invoice_ts")
-            merged = invoices.surviving(draft.read("lines", months), versions).unionByName(added)
-            draft.append("lines", merged, monthly_by="invoice_ts", replacing=months)
+            invoices.replace_invoices(draft, "lines", versions, added)

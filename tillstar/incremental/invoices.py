@@ -7,10 +7,11 @@ from tillstar.etl.cleaning import clean_lines
 from tillstar.functions import named
 from tillstar.functions.text import strip
 from tillstar.operators.lookup import lookup
+from tillstar.operators.reshape import stacked
 from tillstar.rules import MAIN_RULES, Rules
 from tillstar.schemas import LINE_AMOUNT, UNIT_PRICE, Schema, conform
 from tillstar.session import run_together
-from tillstar.sources.store import Draft
+from tillstar.sources.store import Draft, months_of
 
 MERGED_LINE: Schema = {
     "invoice_no": "string",
@@ -79,3 +80,12 @@ def replaced(lines: DataFrame, versions: DataFrame) -> DataFrame:
 def surviving(lines: DataFrame, versions: DataFrame) -> DataFrame:
     """The stored lines that are not ``replaced``."""
     return lookup(lines, versions.select("invoice_no"), "invoice_no", "anti")
+
+
+def replace_invoices(draft: Draft, name: str, versions: DataFrame, added: DataFrame) -> set[int]:
+    """Swap a monthly table's ``replaced`` lines for the added ones. Returns the months that had to be rewritten."""
+    lost = replaced(draft.read(name).select("invoice_no", "invoice_ts"), versions)
+    months = months_of(stacked([lost, added]), "invoice_ts")
+    merged = added.unionByName(surviving(draft.read(name, months), versions))
+    draft.append(name, merged, monthly_by="invoice_ts", replacing=months)
+    return months

@@ -1,4 +1,7 @@
-"""The stored monthly revenue mart, refreshed only where deliveries touch it."""
+"""The stored monthly revenue mart, refreshed only where deliveries touch it.
+
+The fact itself is neither changed nor copied. The store keeps just the current ``delivered`` lines beside the mart.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from tillstar.functions.dates import month_key, month_of, year_month
 from tillstar.functions.measures import NET_REVENUE, ORDERS, RETURNS, REVENUE, UNITS
 from tillstar.incremental import invoices
 from tillstar.sources.scratch import staged
-from tillstar.sources.store import Store, months_of
+from tillstar.sources.store import Draft, Store, months_of
 
 _LINE = ("invoice_no", "invoice_ts", "quantity", "gross_amount", "is_return")
 _FIRST_DAY = "CAST(ym AS DATE)"
@@ -22,21 +25,24 @@ def start_mart(store: Store, sales: DataFrame) -> None:
 
 
 def refresh_mart(store: Store, sales: DataFrame, feed: DataFrame) -> None:
-    """Recompute the months that lose or gain lines when the feed, all deliveries so far, is merged into the fact.
-
-    Months refreshed earlier are recomputed too, since a correction can take their delivered lines away again.
-    """
-    with (
-        store.update() as draft,
-        staged(invoices.last_deliveries(feed)) as versions,
-        staged(invoices.as_merged_lines(invoices.delivered_lines(feed, versions)).select(*_LINE)) as added,
-    ):
-        loaded = sales.select(*_LINE)
-        touched = invoices.replaced(loaded, versions).unionByName(added).select("invoice_ts")
-        earlier = draft.read("mart").where("refreshed = 1").selectExpr(f"CAST({_FIRST_DAY} AS TIMESTAMP_NTZ)")
-        months = months_of(touched.union(earlier), "invoice_ts")
-        kept = invoices.surviving(loaded.where(F.expr(month_key("invoice_ts")).isin(months)), versions)
-        draft.append("mart", _figures(kept.unionByName(added), refreshed=1), monthly_by=_FIRST_DAY, replacing=months)
+    """Recompute the months in which the feed's new deliveries take away or add lines, and mark them ``refreshed``."""
+    with store.update() as draft:
+        versions = invoices.record_deliveries(draft, feed)
+        lost = invoices.replaced(sales.select("invoice_no", "invoice_ts"), versions)
+        months = months_of(lost, "invoice_ts") | _update_delivered(draft, feed, versions)
+        loaded = sales.select(*_LINE).where(F.expr(month_key("invoice_ts")).isin(months))
+        lines = invoices.surviving(loaded, draft.read("versions")).unionByName(draft.read("delivered", months))
+        draft.append("mart", _figures(lines, refreshed=1), monthly_by=_FIRST_DAY, replacing=months)
+
+
+def _update_delivered(draft: Draft, feed: DataFrame, versions: DataFrame) -> set[int]:
+    """Bring the table ``delivered`` up to date, and return the months in which it changed."""
+    lines = invoices.as_merged_lines(invoices.delivered_lines(feed, versions)).select(*_LINE)
+    if "delivered" not in draft:
+        draft.write("delivered", lines, monthly_by="invoice_ts")
+        return months_of(draft.read("delivered"), "invoice_ts")
+    with staged(lines) as added:
+        return invoices.replace_invoices(draft, "delivered", versions, added)
 
 
 def _figures(lines: DataFrame, refreshed: int) -> DataFrame:

@@ -45,7 +45,7 @@ def merge_into_warehouse(warehouse: Warehouse, feed: DataFrame, rules: Rules = M
             star = Star.stored(draft)
             keyed = sales_fact(lines, *unambiguous(star.customers, star.products, star.countries))
             with staged(_numbered_after(star.sales, keyed, "sales_key")) as added:
-                _replace_invoices(draft, versions, added)
+                _merge_fact(draft, versions, added)
     warehouse.register()
 
 
@@ -67,7 +67,7 @@ def _add_members(draft: Draft, lines: DataFrame, rules: Rules) -> None:
     )
 
 
-def _replace_invoices(draft: Draft, versions: DataFrame, added: DataFrame) -> None:
+def _merge_fact(draft: Draft, versions: DataFrame, added: DataFrame) -> None:
     """Rewrite the months that lose or gain lines, and recount the orders of the customers concerned."""
     columns = ("invoice_no", "invoice_ts", "customer_key")
     lost = invoices.replaced(draft.read(FACT).select(*columns), versions)

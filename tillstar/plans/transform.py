@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillstar.etl import cleaning, dimensions
 from tillstar.etl.fact import sales_fact
-from tillstar.operators.tally import Tally
+from tillstar.functions.measures import total
 from tillstar.rules import MAIN_RULES, Rules
 from tillstar.session import run_together
 from tillstar.sources.scratch import staged
@@ -16,36 +16,35 @@ log = logging.getLogger(__name__)
 
 
 def transform(raw: DataFrame, store: Store, rules: Rules = MAIN_RULES) -> Version:
-    """Store four dimensions and the fact in place of any earlier ones. The notes tell what cleaning dropped.
+    """Store four dimensions and the fact in place of any earlier ones. The notes tell what was dropped.
 
     The lines are shuffled once, to remove copies, and staged; each table then reads only its own columns.
-    The figures for the notes are observed on the way and cost no pass of their own.
     """
-    cleaned = Tally(raw_rows="sum(copies)", distinct_rows="count(*)", kept_rows="count_if(outcome = 'kept')")
-    keyed = Tally(fact_rows="count(*)")
-    judged = cleaned.watch(cleaning.judged_lines(raw))
-    clean = cleaning.finish(judged.where("outcome = 'kept'"), rules).drop("_source_sheet")
-    with store.rebuild() as draft, staged(clean) as lines:
+    judged = cleaning.judged_lines(raw).drop("_source_sheet")
+    marked = judged.selectExpr("*", "copies AS _copies", "outcome = 'kept' AS _is_kept")
+    with store.rebuild() as draft, staged(cleaning.finish(marked, rules)) as distinct_lines:
+        lines = distinct_lines.where("_is_kept")
         run_together(
             store.spark,
             lambda: draft.write("dim_customer", dimensions.customer_dimension(lines)),
             lambda: draft.write("dim_product", dimensions.product_dimension(lines, rules)),
             lambda: draft.write("dim_country", dimensions.country_dimension(lines, rules)),
             lambda: draft.write("dim_date", dimensions.date_dimension(lines, rules)),
+            lambda: draft.notes.update(_cleaning_figures(distinct_lines)),
         )
         fact = sales_fact(lines, draft.read("dim_customer"), draft.read("dim_product"), draft.read("dim_country"))
-        draft.write("fact_sales", keyed.watch(fact))
-        draft.notes.update(_losses(**cleaned.counts, **keyed.counts))
+        draft.write("fact_sales", fact)
+        fact_rows = draft.read("fact_sales").count()
+        draft.notes.update(fact_rows=fact_rows, lines_without_key=draft.notes["kept_rows"] - fact_rows)
     log.info("Stored the star at %s: %s", store.path, draft.notes)
     return draft
 
 
-def _losses(raw_rows: int, distinct_rows: int, kept_rows: int, fact_rows: int) -> dict[str, float]:
+def _cleaning_figures(distinct_lines: DataFrame) -> dict[str, float]:
+    raw, distinct, kept = distinct_lines.selectExpr(total("_copies"), "count(*)", "count_if(_is_kept)").first()
     return {
-        "raw_rows": raw_rows,
-        "duplicates_removed": raw_rows - distinct_rows,
-        "kept_rows": kept_rows,
-        "dropped_share": 1 - kept_rows / raw_rows if raw_rows else 0.0,
-        "lines_without_key": kept_rows - fact_rows,
-        "fact_rows": fact_rows,
+        "raw_rows": raw,
+        "duplicates_removed": raw - distinct,
+        "kept_rows": kept,
+        "dropped_share": round(1 - kept / raw, 4) if raw else 0.0,
     }

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.errors import MissingInputError
 from tillstar.session import shuffling_into
-from tillstar.sources.files import join
+from tillstar.sources.files import Files, join
 from tillstar.sources.formats import PARQUET
 from tillstar.sources.store import Draft, Store, Version
 
@@ -39,6 +40,9 @@ class StreamJob:
 
     def start(self, source: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
         """Look for new rows at an interval such as ``5 minutes``; without one, stop after those that are there."""
+        progress = join(store.path, "_stream")
+        if "batch_id" in store.current().notes and not Files(store.spark, progress).exists(progress):
+            raise MissingInputError(f"The stream's progress at {progress} is gone; start again with an empty store.")
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             if batch_id <= store.current().notes.get("batch_id", -1):
@@ -51,7 +55,7 @@ class StreamJob:
 
         writer = self.prepare(source).writeStream.foreachBatch(publish)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        writer = writer.option("checkpointLocation", join(store.path, "_stream"))
+        writer = writer.option("checkpointLocation", progress)
         if not self.state_partitions:
             return writer.start()
         with shuffling_into(source.sparkSession, self.state_partitions):
@@ -59,7 +63,11 @@ class StreamJob:
 
     def catch_up(self, source: DataFrame, store: Store) -> DataFrame:
         """Process what has arrived since the last run, and return the result."""
-        self.start(source, store).awaitTermination()
+        query = self.start(source, store)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         if not store.current().tables:
             with store.update() as draft:
                 self.apply(draft, self.prepare(PARQUET.read(store.spark, [], dict(source.dtypes))))
