@@ -84,7 +84,7 @@ def flattened(table: pa.Table, *names: str) -> list[np.ndarray]:
     columns = [table[name].combine_chunks() for name in names]
     sizes = columns[0].value_lengths().to_numpy()
     return [
-        column.flatten().to_numpy() if pa.types.is_list(column.type) else np.repeat(column.to_numpy(), sizes)
+        np.asarray(column.flatten()) if pa.types.is_list(column.type) else np.repeat(column.to_numpy(), sizes)
         for column in columns
     ]
 

@@ -4,6 +4,7 @@ The benchmark is indexed in shards of bounded size, and each shard is broadcast
 are never shuffled. Item-sized windows become candidates by the hash in ``cgk``, and an exact edit distance decides.
 """
 
+import pickle
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -189,15 +191,15 @@ class _Index:
 
 
 def _matches_of_shard(texts: DataFrame, index: _Index) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(index)
+    shared = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = CharacterKinds(_in_word)
+        shard, kinds = pickle.loads(shared.value), CharacterKinds(_in_word)
         for batch in batches:
             rows = [
                 dict(zip(_FOUND.names, (first + text, *match)))
                 for first, part in Texts.of(pc.utf8_lower(batch["text"])).slices(_SLICE_BYTES)
-                for text, *match in shared.value.matches(_words(part, kinds))
+                for text, *match in shard.matches(_words(part, kinds))
             ]
             found = pa.RecordBatch.from_pylist(rows, _FOUND)
             yield found.set_column(0, "key", batch["key"].take(found["row"]))
