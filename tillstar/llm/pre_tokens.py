@@ -75,8 +75,8 @@ class SentencePieceTokenizer:
         from sentencepiece import SentencePieceProcessor
 
         processor = SentencePieceProcessor(model_proto=self.content)
-        processor.override_normalizer_spec(add_dummy_prefix=False)
-        return lambda strings: [len(found) for found in processor.encode(strings, num_threads=1)]
+        # Each pre-token starts with a space, which the model would add a second time.
+        return lambda strings: [len(found) for found in processor.encode([s[1:] for s in strings], num_threads=1)]
 
 
 def load_tokenizer(path: str | Path) -> JsonTokenizer | SentencePieceTokenizer:

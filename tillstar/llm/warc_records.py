@@ -4,6 +4,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -73,8 +74,8 @@ class ArchiveRange:
 
 
 @contextmanager
-def open_range(uri: str, start: int, end: int) -> Iterator[ArchiveRange]:
-    system, path = FileSystem.from_uri(uri)
+def open_range(hadoop_path: str, start: int, end: int) -> Iterator[ArchiveRange]:
+    system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", hadoop_path), safe="/:@"))
     with system.open_input_file(path) as file:
         yield ArchiveRange(file, start, end)
 
