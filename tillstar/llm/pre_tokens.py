@@ -75,8 +75,12 @@ class SentencePieceTokenizer:
         from sentencepiece import SentencePieceProcessor
 
         processor = SentencePieceProcessor(model_proto=self.content)
-        # Each pre-token starts with a space, which the model would add a second time.
-        return lambda strings: [len(found) for found in processor.encode([s[1:] for s in strings], num_threads=1)]
+
+        def count(strings: list[str]) -> list[int]:
+            # The model adds the leading space itself, except to an empty text. A lone space is one piece.
+            return [len(found) or 1 for found in processor.encode([string[1:] for string in strings], num_threads=1)]
+
+        return count
 
 
 def load_tokenizer(path: str | Path) -> JsonTokenizer | SentencePieceTokenizer:
