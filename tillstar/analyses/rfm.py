@@ -20,8 +20,6 @@ from tillstar.warehouse import marts
 
 MEASURES = ("recency_days", "frequency", "monetary")
 IS_PAYING = "monetary > 0"
-# Customers sort much faster by this than by the wide decimal itself.
-SPEND_IN_PENCE = "CAST(monetary * 100 AS BIGINT)"
 
 # The segments' names with their conditions; the first that applies decides.
 CHAMPIONS = "Чемпионы"
@@ -49,8 +47,7 @@ def paying_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 def with_segments(paying: DataFrame) -> DataFrame:
     """Add the three scores from 1 to 5, their combination and the segment to ``paying_customers``."""
-    measures = ("recency_days", "frequency", SPEND_IN_PENCE)
-    recency, frequency, spend = quantile_groups(paying, measures, "customer_key", _score_ends)
+    recency, frequency, spend = quantile_groups(paying, MEASURES, "customer_key", _score_ends)
     scores = named(r_score=f"6 - {recency}", f_score=frequency, m_score=spend)
     cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in SEGMENTS.items())
     combined = named(rfm_score="100 * r_score + 10 * f_score + m_score", segment=f"CASE {cases} END")
@@ -79,7 +76,7 @@ def segment_profile(segmented: DataFrame) -> DataFrame:
 def spend_quintiles(customer_rfm: DataFrame) -> DataFrame:
     """Cut the customer mart into five equal groups by spend, the larger ones first, and profile each."""
     customers = checkpointed(customer_rfm.select("customer_key", *MEASURES))
-    (quintile,) = quantile_groups(customers, [SPEND_IN_PENCE], "customer_key", _equal_group_ends)
+    (quintile,) = quantile_groups(customers, ["monetary"], "customer_key", _equal_group_ends)
     return customers.select("*", *named(monetary_quintile=quintile)).groupBy("monetary_quintile").agg(
         *named(
             customers="count(*)",

@@ -24,4 +24,7 @@ def floor_log2(value: str) -> str:
 
     It counts binary digits, because ``log2`` can be off by one at the powers of two.
     """
-    return f"IF({value} >= 1, length(bin(floor({value}))) - 1, length(bin(floor({value} * 128))) - 8)"
+    return f"""
+        CASE WHEN {value} >= {2**62} THEN length(bin({value} DIV {2**62})) + 61
+             WHEN {value} >= 1 THEN length(bin(floor({value}))) - 1
+             ELSE length(bin(floor({value} * 128))) - 8 END"""

@@ -17,12 +17,8 @@ def total(value: str, condition: str = "true") -> str:
 
 
 def amount(condition: str = "true") -> str:
-    """The exact sum of ``gross_amount`` over the lines that meet ``condition``.
-
-    It adds whole pence, which is more than twice as fast as adding wide decimals. A total beyond
-    9 * 10**16 pounds stops the job with an overflow error.
-    """
-    return f"({total('CAST(gross_amount * 100 AS BIGINT)', condition)} * 0.01BD)"
+    """The exact decimal sum of ``gross_amount`` over the lines that meet ``condition``."""
+    return total("gross_amount", condition)
 
 
 def distinct(value: str, condition: str) -> str:

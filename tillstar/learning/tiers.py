@@ -8,7 +8,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from tillstar.analyses.rfm import SPEND_IN_PENCE, behaviour
+from tillstar.analyses.rfm import behaviour
 from tillstar.functions import named
 from tillstar.functions.exact import fraction
 from tillstar.functions.text import name_at
@@ -31,7 +31,7 @@ _AXES = tuple(_FEATURES)
 def with_tiers(paying: DataFrame, seed: int = SEED) -> DataFrame:
     """Add each customer's ``tier``, numbered from 0 by mean spend, and its ``cluster_name``."""
     points = kmeans.standardised(paying, **_FEATURES)
-    fits = kmeans.best_clusterings(points, _AXES, [len(TIER_NAMES)], STARTS, seed)
+    fits = kmeans.best_clusterings(points, _AXES, "customer_key", [len(TIER_NAMES)], STARTS, seed)
     if not fits:
         return paying.selectExpr("*", "0 AS tier", "'' AS cluster_name")
     (fit,) = fits.values()
@@ -63,7 +63,8 @@ def segment_agreement(customers: DataFrame) -> DataFrame:
 def cluster_count_sweep(paying: DataFrame, counts: Iterable[int], seed: int = SEED) -> DataFrame:
     """How well each number of clusters fits. A count above the number of distinct customers is left out."""
     counts = set(counts)
-    fits = kmeans.best_clusterings(kmeans.standardised(paying, **_FEATURES), _AXES, counts, STARTS, seed)
+    points = kmeans.standardised(paying, **_FEATURES)
+    fits = kmeans.best_clusterings(points, _AXES, "customer_key", counts, STARTS, seed)
     rows = [
         (k, int(fit.sizes.sum()), fit.inertia, int(fit.sizes.min()), int(fit.sizes.max()))
         for k, fit in fits.items()
@@ -75,7 +76,7 @@ def cluster_count_sweep(paying: DataFrame, counts: Iterable[int], seed: int = SE
 
 def refined_spend_quartiles(paying: DataFrame) -> DataFrame:
     """Clusters that need no seed: k-means started from the quartiles of spend."""
-    (quartile,) = quantile_groups(paying, [SPEND_IN_PENCE], "customer_key", _quartile_ends)
+    (quartile,) = quantile_groups(paying, ["monetary"], "customer_key", _quartile_ends)
     scaled = kmeans.standardised(paying, **_FEATURES)
     points = checkpointed(scaled.selectExpr("customer_key", f"{quartile} - 1 AS start_cluster", *_AXES))
     return kmeans.refined(points, _AXES, "start_cluster", 4, REFINEMENT_ITERATIONS).drop(*_AXES)

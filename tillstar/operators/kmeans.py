@@ -1,8 +1,8 @@
 """K-means for a few standardised features, with every start and cluster count sharing each pass over the rows.
 
 MLlib fits one start at a time and cannot begin from given centres, so ten starts for seven cluster
-counts would take it thousands of passes. Here one aggregate moves all candidates at once, and the
-starts are first settled on a histogram of bounded size, which leaves a handful of passes.
+counts would take it thousands of passes. Here one aggregate over all rows draws the next seed of every
+start, and later one moves all candidates at once.
 """
 
 import json
@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import named
-from tillstar.operators.seeding import starting_centres
 
 MAX_ITERATIONS = 300
 # A fit has settled once the squared moves of its centres add up to no more than this.
 TOLERANCE = 1e-4
-MAX_HISTOGRAM_CELLS = 2**15
-_HISTOGRAM_RANGE = 4
+# While centres keep moving the same way, this share of their last move is added to the next, which saves many passes.
+_MOMENTUM = 0.6
 
 
 @dataclass(frozen=True)
@@ -60,28 +59,20 @@ def assigned(points: DataFrame, features: Sequence[str], centres: np.ndarray, na
 
 
 def best_clusterings(
-    points: DataFrame, features: Sequence[str], cluster_counts: Iterable[int], starts: int, seed: int
+    points: DataFrame, features: Sequence[str], key: str, cluster_counts: Iterable[int], starts: int, seed: int
 ) -> dict[int, Clustering]:
-    """For each cluster count, the best fit of ``starts`` k-means++ starts.
+    """For each cluster count, the best fit of ``starts`` k-means++ starts, each iterated on all rows until it settles.
 
-    All starts are compared on all rows, and Lloyd's iterations then carry on from each winner.
+    Random draws are hashes of the unique ``key``, so they don't depend on how the rows are partitioned.
     Counts above the number of distinct points are lowered to it, so no points give no fits.
     """
     cluster_counts = set(cluster_counts)
-    cells, weights = _histogram(points, features, max(cluster_counts))
-    candidates = [
-        centres
-        for count in sorted({min(count, len(cells)) for count in cluster_counts} - {0})
-        for centres in starting_centres(cells, weights, count, starts, seed)
-    ]
+    seeds = _seeds(points, features, key, max(cluster_counts), starts, seed)
+    counts = sorted({min(count, seeds.shape[1]) for count in cluster_counts} - {0})
+    fits = _settled(points, features, [centres[:count] for count in counts for centres in seeds])
     best = {}
-    for fit in sorted(_evaluate(points, features, candidates), key=lambda fit: (not fit.sizes.all(), fit.inertia)):
+    for fit in sorted(fits, key=lambda fit: (not fit.sizes.all(), np.float32(fit.inertia))):
         best.setdefault(len(fit.centres), fit)
-    for _ in range(MAX_ITERATIONS):
-        moving = [fit.means for fit in best.values() if not fit.is_settled]
-        if not moving:
-            break
-        best.update((len(fit.centres), fit) for fit in _evaluate(points, features, moving))
     return dict(sorted(best.items()))
 
 
@@ -103,6 +94,44 @@ def refined(points: DataFrame, features: Sequence[str], start: str, clusters: in
     return measured.selectExpr("* EXCEPT (_centres)", f"sqrt({_squared_distance(features, 'cluster')}) AS distance")
 
 
+def _seeds(points: DataFrame, features: Sequence[str], key: str, count: int, starts: int, seed: int) -> np.ndarray:
+    """Up to ``count`` distinct rows per start, each drawn with a chance in step with its squared distance to the rest.
+
+    Of exponential waiting times divided by the weights, the least is such a draw.
+    """
+    seeds = np.empty((starts, 0, len(features)))
+    for taken in range(count):
+        tried = points.select(key, *features, F.posexplode(_literal(seeds)).alias("start", "_centres"))
+        if taken:
+            tried = _with_nearest(tried, features, count, "cluster").withColumn("weight", F.array_min("_distances"))
+        else:
+            tried = tried.withColumn("weight", F.lit(1.0))
+        uniform = f"(shiftrightunsigned(xxhash64({key}, start, size(_centres), {seed}), 11) + 1) / {2.0**53}D"
+        draw = F.expr(f"min_by(array({', '.join(features)}), -ln({uniform}) / weight)")
+        drawn = sorted(tried.where("weight > 0").groupBy("start").agg(draw).collect())
+        if len(drawn) < starts:
+            break
+        seeds = np.concatenate([seeds, [[point] for _, point in drawn]], axis=1)
+    return seeds
+
+
+def _settled(points: DataFrame, features: Sequence[str], candidates: list[np.ndarray]) -> list[Clustering]:
+    """Lloyd's iterations. Each pass serves all candidates that are still moving."""
+    fits = _evaluate(points, features, candidates)
+    moves = [np.zeros_like(centres) for centres in candidates]
+    for _ in range(MAX_ITERATIONS):
+        moving = [number for number, fit in enumerate(fits) if not fit.is_settled]
+        if not moving:
+            break
+        for number in moving:
+            step = fits[number].means - fits[number].centres
+            moves[number] = step + _MOMENTUM * moves[number] * (np.vdot(step, moves[number]) > 0)
+        moved = _evaluate(points, features, [fits[number].centres + moves[number] for number in moving])
+        for number, fit in zip(moving, moved):
+            fits[number] = fit
+    return fits
+
+
 def _evaluate(points: DataFrame, features: Sequence[str], candidates: list[np.ndarray]) -> list[Clustering]:
     """One pass over the rows for all candidates. It returns one row per candidate and cluster."""
     if not candidates:
@@ -140,19 +169,3 @@ def _with_nearest(points: DataFrame, features: Sequence[str], clusters: int, nam
     distances = ", ".join(_squared_distance(features, cluster) for cluster in range(clusters))
     measured = points.selectExpr("*", f"array({distances}) AS _distances")
     return measured.selectExpr("*", f"CAST(array_position(_distances, array_min(_distances)) - 1 AS INT) AS {name}")
-
-
-def _histogram(points: DataFrame, features: Sequence[str], cells_needed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The means and row counts of at most ``MAX_HISTOGRAM_CELLS`` grid cells.
-
-    If the points crowd into too few cells, the most frequent distinct points stand in for them.
-    """
-    inner_bins = int(MAX_HISTOGRAM_CELLS ** (1 / len(features))) - 2
-    bins = (F.expr(f"width_bucket({name}, -{_HISTOGRAM_RANGE}, {_HISTOGRAM_RANGE}, {inner_bins})") for name in features)
-    grid = points.groupBy(*bins).agg(*named(**{name: f"round(avg({name}), 9)" for name in features}, count="count(*)"))
-    cells = grid.select(*features, "count").collect()
-    if len(cells) < cells_needed:
-        frequent = points.groupBy(*features).count().orderBy(F.desc("count"), F.xxhash64(*features))
-        cells = frequent.limit(MAX_HISTOGRAM_CELLS).collect()
-    table = np.array(sorted(cells), dtype=float).reshape(-1, len(features) + 1)
-    return table[:, :-1], table[:, -1]

@@ -17,7 +17,12 @@ _KEY_HASH = "_key_hash"
 
 
 def lookup(
-    lines: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", piece: int = LINES_PER_PIECE
+    lines: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    piece: int = LINES_PER_PIECE,
+    salt_by: str | None = None,
 ) -> DataFrame:
     """Join ``lines`` to ``table``, as an inner, left, semi or anti join.
 
@@ -25,11 +30,13 @@ def lookup(
     stay where they are. A larger one is joined by shuffle, with every key of more than ``piece``
     lines, null included, cut into pieces that go to different tasks. Finding these keys takes an
     extra pass over the key columns, and cutting them reads every column, so ``lines`` should be
-    cheap to read again and hold only the columns that are needed.
+    cheap to read again and hold only the columns that are needed. Given ``salt_by``, a varied column,
+    only that one is read to cut them.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
-    return _join(lines, table, [on] if isinstance(on, str) else list(on), how, lines, piece)
+    keys = [on] if isinstance(on, str) else list(on)
+    return _join(lines, table, keys, how, lines.select(*keys, salt_by) if salt_by else lines, piece)
 
 
 def lookup_all(lines: DataFrame, tables: Mapping[str, DataFrame], piece: int = LINES_PER_PIECE) -> DataFrame:
