@@ -5,6 +5,7 @@ from datetime import datetime
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -85,11 +86,30 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(frame):
+    """How many rows the file scans beneath a frame really deliver, after Parquet has skipped what it can."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        run = frame.select("*")
+        run.collect()
+    scans = run._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def spoil(paths):
+    """Deliberately corrupt files that a test has made, so that any later attempt to read them fails."""
+    for path in paths:
+        Path(unquote(urlparse(path).path)).write_bytes(b"not Parquet")
+
+
 def spec_records(name, data_dir):
+    return sql_records(spec_sql(name), data_dir)
+
+
+def sql_records(text, data_dir):
     with duckdb.connect() as connection:
         for input_table in INPUT_TABLES:
             connection.execute(f"CREATE VIEW {input_table} AS FROM '{data_dir}/{input_table}.parquet'")
-        cursor = connection.execute(spec_sql(name))
+        cursor = connection.execute(text)
         columns = [column[0] for column in cursor.description]
         return [dict(zip(columns, row)) for row in cursor.fetchall()]
 

@@ -5,12 +5,23 @@ from datetime import date
 import pytest
 
 from tests.awkward_shop import DELIVERIES, write_awkward_shop
-from tests.support import assert_same_records, records, spec_records, table, values, write_tables
-from tillstar.incremental import dimensions, fact, history, invoices, monthly, nightly, queries
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_records,
+    records,
+    settings,
+    spec_records,
+    spoil,
+    table,
+    values,
+    write_tables,
+)
+from tillstar.incremental import dimensions, fact, history, invoices, ledger, monthly, nightly, queries
 from tillstar.quality import constraints
 from tillstar.schemas import decimals_as_doubles
 from tillstar.sources.inputs import read_table
-from tillstar.warehouse.catalog import Warehouse
+from tillstar.sources.store import Store
+from tillstar.warehouse.catalog import FACT, Warehouse
 from tillstar.warehouse.star import Star
 
 
@@ -77,9 +88,9 @@ def test_the_mart_follows_an_invoice_that_moves_and_leaves_other_months_alone(sp
     corrected = dict(invoice_date="2021-03-01", _loaded_at="2021-03-09")
     monthly.start_mart(store, sales)
     january = store.current().read("mart", {202101}).inputFiles()
-    monthly.refresh_mart(store, sales, table(spark, "daily_feed", first))
+    monthly.refresh_mart(store, table(spark, "daily_feed", first))
     december = store.current().read("mart", {202012}).inputFiles()
-    monthly.refresh_mart(store, sales, table(spark, "daily_feed", [*first, corrected]))
+    monthly.refresh_mart(store, table(spark, "daily_feed", [*first, corrected]))
     mart = store.current().read("mart")
     assert values(mart, "ym", "gross_revenue", "refreshed") == [("2020-12", 2, 1), ("2021-01", 1, 0), ("2021-03", 2, 1)]
     assert {*december, *january} < set(mart.inputFiles())
@@ -120,3 +131,100 @@ def test_late_lines_split_a_period_and_join_it_again(spark, store):
         (3, "France", date(2019, 3, 1), None, 1),
     ]
     assert after("France", "2019-02-01 17:00:00") == [(1, "France", date(2019, 1, 1), None, 1)]
+
+
+@pytest.mark.parametrize("offered", ["all rows so far", "only the new rows"])
+def test_deliveries_that_land_in_parts_end_as_if_they_came_whole(spark, store, shop, offered):
+    feed = read_table(spark, shop, "daily_feed")
+    is_early = f"pmod(xxhash64(*), 2) = 0 AND _loaded_at <> '{DELIVERIES[1]}'"
+    ledger.open_ledger(store, read_table(spark, shop, "wh_sales"))
+    for rows in (is_early, "true" if offered == "all rows so far" else f"NOT ({is_early})", is_early):
+        ledger.merge_and_account(store, feed.where(rows))
+    stored = store.current()
+    booked = decimals_as_doubles(stored.read(ledger.LEDGER))
+    assert_same_records(records(booked), spec_records("delivery_reconciliation", shop))
+    lines = decimals_as_doubles(stored.read(fact.LINES))
+    merged = [{name: row[name] for name in lines.columns} for row in spec_records("fact_incremental_merge", shop)]
+    assert_same_records(records(lines), merged)
+    assert ledger.imbalance(stored) == (0, 0)
+
+
+def test_the_ledger_accounts_for_every_row_and_reports_a_fact_that_disagrees(spark, store, caplog):
+    ledger.open_ledger(store, table(spark, "wh_sales", [dict(gross_amount=10), dict(invoice_no="2", gross_amount=5)]))
+    first = [dict(invoice="1"), dict(invoice=" 1"), dict(invoice="1", price=0), dict(invoice=" "), dict(invoice=None)]
+    feed = table(spark, "daily_feed", [*first, dict(invoice="1", quantity=0, _loaded_at="2021-03-03")])
+    ledger.merge_and_account(store, feed)
+    booked = [row[1:] for row in values(store.current().read(ledger.LEDGER))]
+    assert booked == [(5, 2, 1, 1, 1, 1, 2, 10, 2, 7), (1, 0, 0, 1, 0, 1, 0, 2, 1, 5)]
+    with store.update() as draft:
+        draft.forget(fact.LINES, draft.folders(fact.LINES))
+    ledger.merge_and_account(store, feed)
+    assert store.current().notes["unexplained_rows"] == -1 and "by -1 rows and -5.00" in caplog.text
+
+
+def test_new_members_adopt_no_orphaned_lines_and_known_customers_move(spark, store, tmp_path):
+    orphan = dict(invoice_no="9", customer_key=3, product_key=2, country_key=2, gross_amount=900)
+    later = dict(invoice_no="2", customer_key=2, invoice_ts="2022-01-01")
+    members = dict(wh_customers=[{}, {}], wh_products=[{}], wh_countries=[{}])
+    shop = write_tables(tmp_path / "in", wh_sales=[{}, later, orphan], **members)
+    warehouse = Warehouse(store)
+    nightly.start_warehouse(warehouse, Star.read(spark, shop))
+    feed = [dict(invoice=f"N{customer}", customer_id=customer, country="Spain") for customer in (7, 101, 102)]
+    nightly.merge_into_warehouse(warehouse, table(spark, "daily_feed", feed))
+    assert values(warehouse.table("v_top_products"), "product_key", "revenue") == [(1, 2), (3, 6)]
+    assert values(warehouse.table("v_sales_by_country"), "country_key", "revenue") == [(1, 2), (3, 6)]
+    customers = values(warehouse.table("v_customer_rfm"), "customer_key", "country", "monetary")
+    assert customers == [(1, "Spain", 3), (2, "France", 3), (4, "Spain", 2)]
+
+
+def test_a_later_merge_opens_no_untouched_month_and_never_unregisters_the_fact(spark, store, tmp_path, monkeypatch):
+    sales = [dict(invoice_no=str(month), invoice_ts=f"2020-0{month}-01") for month in (1, 2, 3)]
+    shop = write_tables(tmp_path / "in", wh_sales=sales, wh_customers=[{}], wh_products=[{}], wh_countries=[{}])
+    warehouse, statements, sql = Warehouse(store), [], spark.sql
+    nightly.start_warehouse(warehouse, Star.read(spark, shop))
+    nightly.merge_into_warehouse(warehouse, table(spark, "daily_feed", [{}]))
+    spoil(store.current().read(FACT, {202001, 202103}).inputFiles())
+    second = [dict(invoice="3", quantity=0), dict(invoice="2", customer_id=101, invoice_date="2020-02-09")]
+    monkeypatch.setattr(spark, "sql", lambda text, **names: statements.append(text) or sql(text, **names))
+    with settings(spark, AS_IF_LARGE):
+        feed = table(spark, "daily_feed", [dict(row, _loaded_at="2021-03-09") for row in second])
+        nightly.merge_into_warehouse(warehouse, feed)
+    touched = warehouse.table(FACT).where("month_key IN (202002, 202003)")
+    assert values(touched, "invoice_no", "unit_price") == [("2", 2)]
+    assert values(warehouse.table("dim_customer"))[0][4:] == (date(2020, 1, 1), date(2020, 2, 9), 2)
+    assert not [text for text in statements if "DROP TABLE" in text or "202001" in text]
+
+
+def test_a_month_that_an_invoice_only_passed_through_is_not_marked(spark, tmp_path):
+    sales = table(spark, "wh_sales", [dict(invoice_ts="2021-01-01")])
+    nights = [dict(invoice_date="2021-01-20"), dict(invoice_date="2021-02-20", _loaded_at="2021-03-09")]
+    for name, feeds in {"singly": [nights[:1], nights[1:]], "together": [nights]}.items():
+        store = Store(spark, tmp_path / name)
+        monthly.start_mart(store, sales)
+        for feed in feeds:
+            monthly.refresh_mart(store, table(spark, "daily_feed", feed))
+        marked = values(store.current().read("mart"), "ym", "gross_revenue", "refreshed")
+        assert marked == [("2021-01", 1, 0), ("2021-02", 2, 1)]
+
+
+def test_customers_keep_their_history_when_given_one_night_at_a_time(spark, store, shop):
+    feed = read_table(spark, shop, "daily_feed")
+    dimensions.start_customers(store, read_table(spark, shop, "wh_customers"), read_table(spark, shop, "wh_sales"))
+    for rows in (f"_loaded_at > '{DELIVERIES[1]}'", f"_loaded_at <= '{DELIVERIES[1]}'"):
+        dimensions.upsert_customers(store, feed.where(rows))
+
+    def without_new_keys(rows):
+        return [dict(row, customer_key=None) if row["is_new"] else row for row in rows]
+
+    found, stated = records(dimensions.current_customers(store.current())), spec_records("customer_dim_upsert", shop)
+    assert_same_records(without_new_keys(found), without_new_keys(stated))
+
+
+def test_a_lookup_opens_only_the_months_of_its_invoices_and_period(spark, tmp_path):
+    days = {"2020-01-31": "A", "2020-02-01": "A", "2020-03-01": "a", "2020-04-01": "B", "2020-04-02": "C"}
+    shop = write_tables(tmp_path / "in", wh_sales=[dict(invoice_no=name, invoice_ts=day) for day, name in days.items()])
+    assert not queries.invoice_lookup(spark, shop, tmp_path / "out").collect()
+    march = Store(spark, tmp_path / "out" / "indexed_warehouse").current().read(FACT, {202003})
+    spoil([*march.inputFiles(), f"{shop}/wh_sales.parquet"])
+    found = queries.invoice_lookup(spark, shop, tmp_path / "out", ["A", " A", "?"], date(2020, 4, 1), date(2020, 4, 1))
+    assert values(found, "request", "ym") == [("invoices", "2020-01"), ("invoices", "2020-02"), ("period", "2020-04")]

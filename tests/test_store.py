@@ -7,13 +7,13 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.awkward_shop import HARD_TEXTS
-from tests.support import table, values
+from tests.support import rows_scanned, table, values
 from tillstar.errors import ConcurrentWriteError, MissingInputError, TillstarError
 from tillstar.operators.reshape import literal_rows
 from tillstar.sources.formats import FORMATS
 from tillstar.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, staged
 from tillstar.sources.store import Workspace
-from tillstar.sources.upserts import KeyedTable, append_unseen
+from tillstar.sources.upserts import KeyedTable, append_sorted, append_unseen
 
 
 def days(spark, *rows):
@@ -67,6 +67,7 @@ def test_replacing_months_keeps_the_files_of_the_others(spark, store):
     assert values(store.current().read("t"), "n") == [1, 4]
     assert values(draft.added("t"), "n") == [4]
     assert store.current().read("t", months={202001}).inputFiles() == january
+    assert [folder[-6:] for folder in store.unused_folders()] == ["202002", "202003"]
 
 
 def test_upserts_replace_all_rows_of_a_key_and_get_compacted(spark, store):
@@ -80,6 +81,24 @@ def test_upserts_replace_all_rows_of_a_key_and_get_compacted(spark, store):
         assert len(store.current().folders("t")) <= 3
 
 
+@pytest.mark.parametrize("key", ["id", "concat(IF(id % 9 = 0, 'C', ''), id)", "date_add(DATE '1900-01-01', int(id))"])
+def test_a_few_keys_far_apart_read_a_small_part_of_the_table(spark, store, key):
+    keyed, rows = KeyedTable("t", key=["key"]), spark.range(200_000).selectExpr(f"{key} AS key", "id")
+    with store.update() as draft:
+        keyed.upsert(draft, rows.repartition(5))
+    found = keyed.read(store.current(), keys_of=rows.where("id IN (9, 70000) OR id >= 199500").checkpoint())
+    assert values(found, "id") == [9, 70_000, *range(199_500, 200_000)]
+    assert rows_scanned(found) < 15_000
+
+
+def test_small_appends_are_merged_without_rewriting_the_large_first_one(spark, store):
+    for number, rows in enumerate([spark.range(50_000), *(spark.range(-n - 1, -n) for n in range(6))]):
+        with store.update() as draft:
+            append_sorted(draft, "t", rows, near="id", max_folders=3)
+        assert draft.added("t").count() == rows.count() and draft.read("t").count() == 50_000 + number
+        assert len(draft.folders("t")) <= 3 and draft.folders("t")[0] == store.version(1).location("t")
+
+
 @pytest.mark.parametrize("by_month", [False, True])
 def test_only_unseen_rows_are_appended(spark, store, by_month):
     first = [("2020-01-01", 1), ("2020-02-01", None), ("2020-02-01", None)]

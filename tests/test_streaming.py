@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the arrival order, batch boundaries and restarts."""
 
+import os
+import time
 from dataclasses import replace
 from pathlib import Path
 from random import Random
@@ -32,7 +34,7 @@ def shop(tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", SOURCES)
-def test_shuffled_rows_with_a_replayed_batch_give_the_batch_result(spark, shop, tmp_path, monkeypatch, query):
+def test_shuffled_rows_in_backdated_files_and_a_replay_give_the_batch_result(spark, shop, tmp_path, monkeypatch, query):
     arriving = tmp_path / "in" / f"{SOURCES[query]}.parquet"
     arriving.mkdir(parents=True)
     for name in ("wh_products.parquet", "wh_countries.parquet"):
@@ -43,6 +45,7 @@ def test_shuffled_rows_with_a_replayed_batch_give_the_batch_result(spark, shop,
 
     def deliver(part):
         pq.write_table(rows.take(order[part::3]), arriving / f"{part}.parquet")
+        os.utime(arriving / f"{part}.parquet", (time.time() - part * 30 * 86_400,) * 2)
         return query(spark, str(tmp_path / "in"), tmp_path / "out")
 
     def stop_right_after_publishing(store, draft):

@@ -1,6 +1,6 @@
 """Upserts of delivered customers and products into stored dimensions. A key, once given, never changes.
 
-Both take the feed of all deliveries so far, so applying it again changes nothing.
+Applying a feed again changes nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -15,12 +15,16 @@ from tillstar.operators.lookup import lookup
 from tillstar.operators.ordering import SortedRows
 from tillstar.operators.reshape import stacked
 from tillstar.rules import MAIN_RULES, Rules
+from tillstar.schemas import INPUT_TABLES
 from tillstar.sources.scratch import staged
-from tillstar.sources.store import Store
-from tillstar.sources.upserts import KeyedTable
+from tillstar.sources.store import Store, Version
+from tillstar.sources.upserts import KeyedTable, append_sorted, append_unseen
 
 PRODUCTS = KeyedTable("dim_product", key=["product_key"])
-CUSTOMERS = "dim_customer"
+CUSTOMERS = KeyedTable("dim_customer", key=["customer_id", "customer_key"])
+
+# The pairs of a customer and an invoice that ``orders_count`` already includes.
+_COUNTED = "counted_orders"
 
 
 def last_key(table: DataFrame, key: str) -> int:
@@ -38,65 +42,77 @@ def start_products(store: Store, products: DataFrame) -> None:
 def upsert_products(store: Store, feed: DataFrame, rules: Rules = MAIN_RULES) -> None:
     """Add and classify new codes, and give known ones the name that the feed uses most.
 
-    Hand-kept categories stay. ``change`` tells what the feed last did to a product.
+    The feed should hold all deliveries so far. Hand-kept categories stay.
+    ``change`` tells what the feed last did to a product.
     """
     lines = clean_lines(feed, rules).withColumn("description", F.expr("nullif(description, '')"))
     with store.update() as draft, staged(usual_descriptions(lines).toDF("stock_code", "feed_name")) as names:
         stored = PRODUCTS.read(draft)
         renamed = lookup(stored, names, "stock_code", "inner").where("feed_name <> description")
         updated = renamed.withColumns({"description": F.col("feed_name"), "change": F.lit("updated")})
-        new = _with_next_keys(names, stored, "stock_code", "product_key")
+        new = _unknown(names, stored, "stock_code").numbered("product_key", last_key(stored, "product_key") + 1)
         inserted = new.selectExpr("*", "coalesce(feed_name, '') AS description", "'inserted' AS change")
         PRODUCTS.upsert(draft, updated.unionByName(classified(inserted, rules)).select(*stored.columns))
 
 
-def start_customers(store: Store, customers: DataFrame) -> None:
-    """Copy the loaded customer dimension into the store, unless it holds one already."""
-    if CUSTOMERS not in store.current():
-        with store.update() as draft:
-            draft.write(CUSTOMERS, customers.selectExpr("*", "0 AS is_new"))
+def start_customers(store: Store, customers: DataFrame, sales: DataFrame) -> None:
+    """Store the loaded customers with their figures from the fact, unless that has been done. Upserts never read it."""
+    if CUSTOMERS.name in store.current():
+        return
+    by_invoice = sales.where(IS_IDENTIFIED).groupBy("customer_key", "invoice_no")
+    spans = named(first_ts="min(invoice_ts)", last_ts="max(invoice_ts)")
+    with store.update() as draft, staged(by_invoice.agg(*spans)) as invoices:
+        figures = invoices.groupBy("customer_key").agg(
+            *named(first_ts="min(first_ts)", last_ts="max(last_ts)", orders_count="count(*)")
+        )
+        members = customers.join(figures, "customer_key", "left").fillna({"orders_count": 0})
+        CUSTOMERS.upsert(draft, members.selectExpr("*", "false AS country_from_feed", "0 AS is_new"))
+        append_sorted(draft, _COUNTED, invoices.select("customer_key", "invoice_no"), near="invoice_no")
+        draft.notes["last_customer_key"] = last_key(stacked([customers, invoices]), "customer_key")
 
 
-def upsert_customers(store: Store, sales: DataFrame, feed: DataFrame, rules: Rules = MAIN_RULES) -> None:
-    """Add new customers, marked by ``is_new``, and bring everyone's country and order figures up to date.
+def upsert_customers(store: Store, feed: DataFrame, rules: Rules = MAIN_RULES) -> None:
+    """Add new customers, and bring the country and order figures of those in the feed up to date.
 
-    The figures cover the loaded fact and the feed. The feed's country wins unless the fact has a later line.
+    Deliveries may come singly, in parts, in any order or again. New keys follow the greatest one of the loaded
+    dimension and fact, so no new customer adopts an orphaned line.
     """
     lines = valid_lines(feed, rules)
-    with store.update() as draft, staged(customer_activity(lines)) as delivered:
-        stored = draft.read(CUSTOMERS).select("customer_key", "customer_id", "is_guest", "country", "is_new")
-        new = _with_next_keys(delivered.select("customer_id", "country"), stored, "customer_id", "customer_key")
-        with staged(stacked([stored, new.selectExpr("*", "0 AS is_guest", "1 AS is_new")])) as members:
-            draft.write(CUSTOMERS, _up_to_date(members, _loaded_activity(sales, members, lines), delivered))
-
-
-def _up_to_date(members: DataFrame, loaded: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The members with the attributes that follow from their activity in the fact and in the feed."""
-    in_feed = delivered.toDF(*(f"feed_{name}" for name in delivered.columns))
-    with_ids = members.selectExpr("*", f"IF({IS_IDENTIFIED}, customer_id, NULL) AS feed_customer_id")
-    combined = lookup(with_ids, in_feed, "feed_customer_id").join(loaded, "customer_key", "left")
-    attributes = named(
-        country="IF(feed_last_ts IS NULL OR last_ts > feed_last_ts, country, feed_country)",
-        first_order_date=day_of("least(first_ts, feed_first_ts)"),
-        last_order_date=day_of("greatest(last_ts, feed_last_ts)"),
-        orders_count="coalesce(other_orders, 0) + coalesce(feed_orders_count, 0)",
-    )
-    return combined.select("customer_key", "customer_id", "is_guest", *attributes, "is_new")
-
-
-def _loaded_activity(sales: DataFrame, customers: DataFrame, feed_lines: DataFrame) -> DataFrame:
-    """Per customer key, the fact's first and last time, and its ``other_orders`` that the feed doesn't have too."""
-    invoices = sales.where(IS_IDENTIFIED).groupBy("customer_key", "invoice_no").agg(
-        *named(first_ts="min(invoice_ts)", last_ts="max(invoice_ts)")
-    )
-    identified = lookup(invoices, customers.select("customer_key", "customer_id"), "customer_key", "inner")
-    resent = feed_lines.selectExpr("customer_id", "invoice AS invoice_no", "true AS is_resent").distinct()
-    return identified.join(resent, ["customer_id", "invoice_no"], "left").groupBy("customer_key").agg(
-        *named(first_ts="min(first_ts)", last_ts="max(last_ts)", other_orders="count_if(is_resent IS NULL)")
-    )
-
-
-def _with_next_keys(delivered: DataFrame, stored: DataFrame, business_key: str, key: str) -> DataFrame:
-    """The delivered members that the dimension lacks, numbered on from its last key."""
-    new = SortedRows(delivered.join(stored, business_key, "anti"), [business_key])
-    return new.numbered(key, start=last_key(stored, key) + 1)
+    with store.update() as draft, staged(customer_activity(lines).drop("orders_count")) as delivered:
+        known = CUSTOMERS.read(draft, keys_of=delivered)
+        new = _unknown(delivered.select("customer_id"), known, "customer_id")
+        keyed = new.numbered("customer_key", draft.notes["last_customer_key"] + 1)
+        draft.notes["last_customer_key"] += new.count
+        blank = named(is_guest="0", orders_count="0L", country_from_feed="false", is_new="1")
+        with staged(stacked([known.where(IS_IDENTIFIED), keyed.select("*", *blank)])) as members:
+            invoices = lines.selectExpr("customer_id", "invoice AS invoice_no").dropna().distinct()
+            orders = lookup(invoices, members.select("customer_id", "customer_key"), "customer_id", "inner")
+            append_unseen(draft, _COUNTED, orders.select("customer_key", "invoice_no"), near="invoice_no")
+            CUSTOMERS.upsert(draft, _up_to_date(members, delivered, draft.added(_COUNTED)))
+
+
+def current_customers(version: Version) -> DataFrame:
+    """The customer dimension. ``is_new`` marks the members that deliveries have added."""
+    dates = named(first_order_date=day_of("first_ts"), last_order_date=day_of("last_ts"))
+    return CUSTOMERS.read(version).select(*INPUT_TABLES["wh_customers"], *dates, "orders_count", "is_new")
+
+
+def _up_to_date(members: DataFrame, delivered: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """The latest line decides the country. At the same time the feed beats the fact, and then the smaller name wins."""
+    in_feed = delivered.withColumnsRenamed({name: f"feed_{name}" for name in ("country", "first_ts", "last_ts")})
+    counts = new_orders.groupBy("customer_key").agg(*named(more_orders="count(*)"))
+    stays = "last_ts > feed_last_ts OR last_ts = feed_last_ts AND country_from_feed AND country <= feed_country"
+    changed = {
+        "country": f"IF({stays}, country, feed_country)",
+        "country_from_feed": f"IF({stays}, country_from_feed, true)",
+        "first_ts": "least(first_ts, feed_first_ts)",
+        "last_ts": "greatest(last_ts, feed_last_ts)",
+        "orders_count": "orders_count + coalesce(more_orders, 0)",
+    }
+    combined = lookup(members, in_feed, "customer_id", "inner").join(counts, "customer_key", "left")
+    return combined.select(*named(**{name: changed.get(name, name) for name in members.columns}))
+
+
+def _unknown(delivered: DataFrame, stored: DataFrame, business_key: str) -> SortedRows:
+    """The delivered members that the dimension lacks, in the order in which they get their keys."""
+    return SortedRows(delivered.join(stored, business_key, "anti"), [business_key])

@@ -6,31 +6,40 @@ Its lines carry business keys, so a delivery can be merged without changing any
 from pyspark.sql import DataFrame
 
 from tillstar.incremental import invoices
-from tillstar.operators.lookup import lookup_all
+from tillstar.incremental.deliveries import receive
 from tillstar.rules import MAIN_RULES, Rules
 from tillstar.schemas import conform
 from tillstar.sources.scratch import staged
-from tillstar.sources.store import Store
+from tillstar.sources.store import Draft, Store
+from tillstar.warehouse.invoice_index import ensure_index
 from tillstar.warehouse.star import Star
 
+LINES = "lines"
+
 
 def start_working_copy(store: Store, star: Star) -> None:
     """Copy a star's fact into the store, unless it holds lines already."""
-    if "lines" in store.current():
-        return
-    dimensions = {
-        "country_key": star.countries.select("country_key", "country_name"),
-        "product_key": star.products.select("product_key", "stock_code"),
-        "customer_key": star.customers.select("customer_key", "customer_id"),
-    }
-    lines = lookup_all(star.sales, dimensions).selectExpr("*", "NULL AS _loaded_at")
-    with store.rebuild() as draft:
-        draft.write("lines", conform(lines, invoices.MERGED_LINE), monthly_by="invoice_ts")
+    if LINES not in store.current():
+        with store.rebuild() as draft:
+            write_lines(draft, star.with_business_keys(star.sales).selectExpr("*", "NULL AS _loaded_at"))
+
+
+def write_lines(draft: Draft, lines: DataFrame) -> None:
+    """Store and index the lines, with those columns of ``MERGED_LINE`` that they have."""
+    schema = {name: kind for name, kind in invoices.MERGED_LINE.items() if name in lines.columns}
+    draft.write(LINES, conform(lines, schema), monthly_by="invoice_ts")
+    ensure_index(draft, LINES)
 
 
 def merge_deliveries(store: Store, feed: DataFrame, rules: Rules = MAIN_RULES) -> None:
-    """Apply the feed's new deliveries, all or nothing. Only the months that they touch are rewritten."""
+    """Apply the feed's new and completed deliveries, all or nothing. Only the months that they touch are opened."""
     with store.update() as draft:
-        versions = invoices.record_deliveries(draft, feed)
-        with staged(invoices.as_merged_lines(invoices.delivered_lines(feed, versions, rules))) as added:
-            invoices.replace_invoices(draft, "lines", versions, added)
+        merge_received(draft, receive(draft, feed), rules)
+
+
+def merge_received(draft: Draft, received: DataFrame, rules: Rules = MAIN_RULES) -> None:
+    """Replace the invoices that the received rows name."""
+    with staged(invoices.newest_versions(draft, received)) as versions:
+        lines = invoices.as_merged_lines(invoices.delivered_lines(received, versions, rules))
+        with staged(lines.select(*draft.tables[LINES]["schema"])) as added:
+            invoices.replace_invoices(draft, LINES, versions, added)

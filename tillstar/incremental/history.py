@@ -14,7 +14,7 @@ from tillstar.operators.lookup import lookup_all
 from tillstar.rules import MAIN_RULES, Rules
 from tillstar.sources.scratch import staged
 from tillstar.sources.store import Store
-from tillstar.sources.upserts import KeyedTable, append_unseen
+from tillstar.sources.upserts import KeyedTable, append_sorted, append_unseen, nearby
 
 HISTORY = KeyedTable("history", key=["customer_id"])
 
@@ -29,15 +29,17 @@ def start_history(store: Store, sales: DataFrame, customers: DataFrame, countrie
     }
     visits = sales.groupBy(*dimensions, *named(day=day_of("invoice_ts"))).agg(*named(last_ts="max(invoice_ts)"))
     with store.rebuild() as draft, staged(visits) as stored_visits:
-        draft.write("observations", _observations(lookup_all(stored_visits, dimensions), "last_ts"))
+        observations = _observations(lookup_all(stored_visits, dimensions), "last_ts")
+        append_sorted(draft, "observations", observations, near="customer_id")
         HISTORY.upsert(draft, _versions(draft.read("observations")))
 
 
 def merge_history(store: Store, feed: DataFrame, rules: Rules = MAIN_RULES) -> None:
     """Close, split and add versions for the customers in the feed. Deliveries may come in any order, or again."""
     with store.update() as draft:
-        append_unseen(draft, "observations", _observations(valid_lines(feed, rules), "invoice_date"), near="day")
-        affected = draft.read("observations").join(draft.added("observations"), "customer_id", "semi")
+        append_unseen(draft, "observations", _observations(valid_lines(feed, rules), "invoice_date"), "customer_id")
+        new = draft.added("observations")
+        affected = nearby(draft.read("observations"), new, "customer_id").join(new, "customer_id", "semi")
         HISTORY.upsert(draft, _versions(affected))
 
 

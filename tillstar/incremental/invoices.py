@@ -1,5 +1,7 @@
 """What deliveries mean for stored lines: the last delivery that names an invoice replaces the whole invoice."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,11 @@ from tillstar.etl.cleaning import clean_lines
 from tillstar.functions import named
 from tillstar.functions.text import strip
 from tillstar.operators.lookup import lookup
-from tillstar.operators.reshape import stacked
 from tillstar.rules import MAIN_RULES, Rules
 from tillstar.schemas import LINE_AMOUNT, UNIT_PRICE, Schema, conform
 from tillstar.session import run_together
-from tillstar.sources.store import Draft, months_of
+from tillstar.sources.store import MONTH_KEY, Draft, Version, months_of
+from tillstar.warehouse.invoice_index import INDEX, reindex
 
 MERGED_LINE: Schema = {
     "invoice_no": "string",
@@ -32,35 +34,28 @@ def naming_an_invoice(feed: DataFrame) -> DataFrame:
     return feed.withColumn("invoice_no", strip("invoice")).where("invoice_no <> ''")
 
 
-def last_deliveries(feed: DataFrame) -> DataFrame:
-    """Each named ``invoice_no`` with the ``_loaded_at`` of its last delivery."""
-    return naming_an_invoice(feed).groupBy("invoice_no").agg(*named(_loaded_at="max(_loaded_at)"))
+def newest_versions(stored: Version, received: DataFrame) -> DataFrame:
+    """Each ``invoice_no`` that the received rows replace, with the ``_loaded_at`` of the delivery that does.
 
+    ``stored_months`` tells where its lines are now, and ``stored_at`` which delivery brought them, if any. A delivery
+    that comes out of order doesn't undo a later one.
+    """
+    naming = naming_an_invoice(received)
+    indexed = INDEX.read(stored, keys_of=naming).groupBy("invoice_no")
+    known = indexed.agg(*named(stored_at="max(_loaded_at)", stored_months=f"collect_set({MONTH_KEY})"))
+    last = naming.groupBy("invoice_no").agg(*named(_loaded_at="max(_loaded_at)"))
+    return last.join(known, "invoice_no", "left").where("stored_at IS NULL OR stored_at <= _loaded_at")
 
-def record_deliveries(draft: Draft, feed: DataFrame) -> DataFrame:
-    """Note the feed's deliveries, which must be complete, as applied. Returns the ``last_deliveries`` to merge.
 
-    The table ``deliveries`` lets one that was applied before be skipped. The table ``versions`` keeps one
-    that comes out of order from undoing a later one.
-    """
-    if "deliveries" in draft:
-        feed = lookup(feed.select("invoice", "_loaded_at"), draft.read("deliveries"), "_loaded_at", "anti")
-    versions = last_deliveries(feed)
-    if "versions" in draft:
-        earliest = feed.agg(F.min("_loaded_at")).scalar()
-        later = draft.read("versions").where(F.col("_loaded_at") > earliest).toDF("stored_no", "stored_at")
-        versions = versions.join(later, F.expr("invoice_no = stored_no AND stored_at > _loaded_at"), "anti")
-    run_together(
-        draft.spark,
-        lambda: draft.append("deliveries", feed.select("_loaded_at").distinct()),
-        lambda: draft.append("versions", versions),
-    )
-    return draft.added("versions")
+def stored_months(versions: DataFrame) -> set[int]:
+    """The months that hold lines of the invoices in ``newest_versions``."""
+    return {month for (month,) in versions.select(F.explode("stored_months")).distinct().collect()}
 
 
-def delivered_lines(feed: DataFrame, versions: DataFrame, rules: Rules = MAIN_RULES) -> DataFrame:
-    """The clean lines of the given ``last_deliveries``. A voided invoice has none."""
-    current = lookup(naming_an_invoice(feed), versions, ["invoice_no", "_loaded_at"], "semi")
+def delivered_lines(received: DataFrame, versions: DataFrame, rules: Rules = MAIN_RULES) -> DataFrame:
+    """The clean lines of the given ``newest_versions``. A voided invoice has none."""
+    key = ["invoice_no", "_loaded_at"]
+    current = lookup(naming_an_invoice(received.drop("copies")), versions.select(*key), key, "semi")
     return clean_lines(current.drop("invoice_no"), rules)
 
 
@@ -82,10 +77,16 @@ def surviving(lines: DataFrame, versions: DataFrame) -> DataFrame:
     return lookup(lines, versions.select("invoice_no"), "invoice_no", "anti")
 
 
-def replace_invoices(draft: Draft, name: str, versions: DataFrame, added: DataFrame) -> set[int]:
-    """Swap a monthly table's ``replaced`` lines for the added ones. Returns the months that had to be rewritten."""
-    lost = replaced(draft.read(name).select("invoice_no", "invoice_ts"), versions)
-    months = months_of(stacked([lost, added]), "invoice_ts")
-    merged = added.unionByName(surviving(draft.read(name, months), versions))
-    draft.append(name, merged, monthly_by="invoice_ts", replacing=months)
+def replace_invoices(
+    draft: Draft, name: str, versions: DataFrame, added: DataFrame, sorted_by: Sequence[str] = ()
+) -> set[int]:
+    """Swap an indexed table's ``replaced`` lines for the added ones. Returns the only months that had to be opened."""
+    months = stored_months(versions) | months_of(added, "invoice_ts")
+    if not versions.isEmpty():
+        merged = added.unionByName(surviving(draft.read(name, months), versions))
+        run_together(
+            draft.spark,
+            lambda: draft.append(name, merged, "invoice_ts", sorted_by, replacing=months),
+            lambda: reindex(draft, versions, added),
+        )
     return months

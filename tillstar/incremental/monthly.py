@@ -1,6 +1,6 @@
 """The stored monthly revenue mart, refreshed only where deliveries touch it.
 
-The fact itself is neither changed nor copied. The store keeps just the current ``delivered`` lines beside the mart.
+The fact is read once. Refreshes work on its ``totals`` per invoice and month, which the store keeps beside the mart.
 """
 
 from pyspark.sql import DataFrame
@@ -10,43 +10,56 @@ from tillstar.functions import named
 from tillstar.functions.dates import month_key, month_of, year_month
 from tillstar.functions.measures import NET_REVENUE, ORDERS, RETURNS, REVENUE, UNITS
 from tillstar.incremental import invoices
+from tillstar.incremental.deliveries import receive
+from tillstar.schemas import TOTAL_AMOUNT
 from tillstar.sources.scratch import staged
-from tillstar.sources.store import Draft, Store, months_of
+from tillstar.sources.store import Store
+from tillstar.warehouse.invoice_index import ensure_index
 
-_LINE = ("invoice_no", "invoice_ts", "quantity", "gross_amount", "is_return")
 _FIRST_DAY = "CAST(ym AS DATE)"
+# The note that lists the months in which a line of the loaded fact was replaced.
+_LOSSES = "months_with_losses"
 
 
 def start_mart(store: Store, sales: DataFrame) -> None:
     """Store the ``mart`` of the loaded fact by month, unless the store holds one already."""
-    if "mart" not in store.current():
-        with store.rebuild() as draft:
-            draft.write("mart", _figures(sales, refreshed=0), monthly_by=_FIRST_DAY)
+    if "mart" in store.current():
+        return
+    with store.rebuild() as draft:
+        draft.write("totals", _totals(sales, is_delivered=False), monthly_by="invoice_ts")
+        ensure_index(draft, "totals")
+        draft.write("mart", _figures(draft.read("totals"), losses=[]), monthly_by=_FIRST_DAY)
 
 
-def refresh_mart(store: Store, sales: DataFrame, feed: DataFrame) -> None:
-    """Recompute the months in which the feed's new deliveries take away or add lines, and mark them ``refreshed``."""
+def refresh_mart(store: Store, feed: DataFrame) -> None:
+    """Recompute the months in which the feed's new deliveries take away or add lines.
+
+    A month is ``refreshed`` if it has lost a line of the loaded fact or holds a delivered one, however many merges
+    it took to get there.
+    """
     with store.update() as draft:
-        versions = invoices.record_deliveries(draft, feed)
-        lost = invoices.replaced(sales.select("invoice_no", "invoice_ts"), versions)
-        months = months_of(lost, "invoice_ts") | _update_delivered(draft, feed, versions)
-        loaded = sales.select(*_LINE).where(F.expr(month_key("invoice_ts")).isin(months))
-        lines = invoices.surviving(loaded, draft.read("versions")).unionByName(draft.read("delivered", months))
-        draft.append("mart", _figures(lines, refreshed=1), monthly_by=_FIRST_DAY, replacing=months)
-
-
-def _update_delivered(draft: Draft, feed: DataFrame, versions: DataFrame) -> set[int]:
-    """Bring the table ``delivered`` up to date, and return the months in which it changed."""
-    lines = invoices.as_merged_lines(invoices.delivered_lines(feed, versions)).select(*_LINE)
-    if "delivered" not in draft:
-        draft.write("delivered", lines, monthly_by="invoice_ts")
-        return months_of(draft.read("delivered"), "invoice_ts")
-    with staged(lines) as added:
-        return invoices.replace_invoices(draft, "delivered", versions, added)
-
-
-def _figures(lines: DataFrame, refreshed: int) -> DataFrame:
-    months = lines.groupBy(*named(month=month_of("invoice_ts"))).agg(
-        *named(gross_revenue=REVENUE, returns_amount=RETURNS, net_revenue=NET_REVENUE, orders=ORDERS, units=UNITS)
+        received = receive(draft, feed)
+        with staged(invoices.newest_versions(draft, received)) as versions:
+            lines = invoices.as_merged_lines(invoices.delivered_lines(received, versions))
+            with staged(_totals(lines, is_delivered=True)) as added:
+                months = invoices.replace_invoices(draft, "totals", versions, added)
+            losses = invoices.stored_months(versions.where("stored_at IS NULL"))
+        draft.notes[_LOSSES] = sorted(losses.union(draft.notes.get(_LOSSES, ())))
+        figures = _figures(draft.read("totals", months), draft.notes[_LOSSES])
+        draft.append("mart", figures, monthly_by=_FIRST_DAY, replacing=months)
+
+
+def _totals(lines: DataFrame, is_delivered: bool) -> DataFrame:
+    """One stand-in line per invoice, month and kind, dated to the first of the month."""
+    groups = lines.groupBy("invoice_no", *named(invoice_ts=month_of("invoice_ts")), "is_return")
+    sums = named(quantity="sum(quantity)", gross_amount=f"CAST({NET_REVENUE} AS {TOTAL_AMOUNT})")
+    return groups.agg(*sums).withColumn("is_delivered", F.lit(is_delivered))
+
+
+def _figures(totals: DataFrame, losses: list[int]) -> DataFrame:
+    refreshed = (F.bool_or("is_delivered") | F.expr(month_key("month")).isin(losses)).cast("int")
+    months = totals.withColumn("month", F.expr(month_of("invoice_ts"))).groupBy("month").agg(
+        *named(gross_revenue=REVENUE, returns_amount=RETURNS, net_revenue=NET_REVENUE, orders=ORDERS, units=UNITS),
+        refreshed.alias("refreshed"),
     )
-    return months.selectExpr(f"{year_month('month')} AS ym", "* EXCEPT (month)", f"{refreshed} AS refreshed")
+    return months.selectExpr(f"{year_month('month')} AS ym", "* EXCEPT (month)")

@@ -1,6 +1,7 @@
 """Merging deliveries into the loaded warehouse itself, so that its marts and analyses include them.
 
-Keys never change, and hand-kept product names and categories stay. All tables change in one step.
+Keys never change, and hand-kept product names and categories stay. All tables change in one step. The first merge
+after a load reads the whole fact to index it; later ones open only the months that they touch.
 """
 
 from collections.abc import Callable
@@ -9,78 +10,149 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.etl.dimensions import country_dimension, customer_dimension, date_dimension, product_dimension
+from tillstar.etl import dimensions
 from tillstar.etl.fact import sales_fact, unambiguous
 from tillstar.functions import named
-from tillstar.functions.dates import day_of
+from tillstar.functions.dates import day_of, month_key
 from tillstar.functions.measures import INVOICES, IS_IDENTIFIED
 from tillstar.incremental import invoices
+from tillstar.incremental.deliveries import receive
 from tillstar.incremental.dimensions import last_key
 from tillstar.operators.lookup import lookup
+from tillstar.operators.reshape import stacked
 from tillstar.rules import MAIN_RULES, Rules
 from tillstar.schemas import INPUT_TABLES
 from tillstar.session import run_together
 from tillstar.sources.scratch import staged
-from tillstar.sources.store import Draft, months_of
+from tillstar.sources.store import Draft
+from tillstar.sources.upserts import KeyedTable
 from tillstar.warehouse.catalog import FACT, FACT_LAYOUT, Warehouse, write_table
+from tillstar.warehouse.invoice_index import ensure_index
 from tillstar.warehouse.star import Star
 
+# The note with the greatest value of each key. It covers the fact too, so no new member adopts an orphaned line.
+_LAST_KEYS = "last_keys"
+_KEYS = ("sales_key", "customer_key", "product_key", "country_key")
+# Each customer's first and last time in each month, which give their order dates after an invoice has gone.
+_ACTIVITY = KeyedTable("customer_months", key=["customer_key"])
+
 
 def start_warehouse(warehouse: Warehouse, star: Star, rules: Rules = MAIN_RULES) -> None:
-    """Fill a warehouse that has never been loaded with a star that was built elsewhere."""
+    """Fill and index a warehouse that has never been loaded with a star that was built elsewhere."""
     if FACT in warehouse.store.current():
         return
     tables = star._replace(customers=_with_order_figures(star.customers, star.sales)).by_name()
-    tables["dim_date"] = date_dimension(star.sales.selectExpr("invoice_ts AS invoice_date"), rules)
+    tables["dim_date"] = dimensions.date_dimension(star.sales.selectExpr("invoice_ts AS invoice_date"), rules)
     with warehouse.store.rebuild() as draft:
         run_together(warehouse.spark, *(partial(write_table, draft, name, rows) for name, rows in tables.items()))
+        ensure_index(draft, FACT)
 
 
 def merge_into_warehouse(warehouse: Warehouse, feed: DataFrame, rules: Rules = MAIN_RULES) -> None:
-    """Apply the feed's new deliveries: add their new members and days, and replace the invoices that they name."""
+    """Apply the feed's new deliveries: add their new members and days, and replace the invoices that they name.
+
+    A customer takes the country of their latest delivered line, unless the fact has a later line of theirs.
+    """
+    before = warehouse.store.current()
     with warehouse.store.update() as draft:
-        versions = invoices.record_deliveries(draft, feed)
-        with staged(invoices.delivered_lines(feed, versions, rules)) as lines:
-            _add_members(draft, lines, rules)
-            star = Star.stored(draft)
-            keyed = sales_fact(lines, *unambiguous(star.customers, star.products, star.countries))
-            with staged(_numbered_after(star.sales, keyed, "sales_key")) as added:
-                _merge_fact(draft, versions, added)
+        _, received = run_together(warehouse.spark, partial(_prepare, draft), partial(receive, draft, feed))
+        with (
+            staged(invoices.newest_versions(draft, received)) as versions,
+            staged(invoices.delivered_lines(received, versions, rules)) as lines,
+        ):
+            customers, products, countries = _with_new_members(draft, lines, rules)
+            keyed = sales_fact(lines, *unambiguous(customers, products, countries))
+            with staged(_numbered_on(draft, keyed, "sales_key")) as added:
+                _note_last_key(draft, added, "sales_key")
+                months = invoices.replace_invoices(draft, FACT, versions, added, FACT_LAYOUT["sorted_by"])
+                lost = invoices.replaced(before.read(FACT, months).select("invoice_no", "customer_key"), versions)
+                with staged(_order_changes(lost, added)) as touched:
+                    figures = touched.join(_renewed_activity(draft, touched, months), "customer_key")
+                    write_table(draft, "dim_customer", _up_to_date(customers, figures, lines))
     warehouse.register()
 
 
-def _add_members(draft: Draft, lines: DataFrame, rules: Rules) -> None:
-    """Extend each dimension by what the full load would make of the lines that it doesn't know yet."""
+def _prepare(draft: Draft) -> None:
+    """Derive from a freshly loaded fact what merges need to know of it."""
+    if _LAST_KEYS in draft.notes:
+        return
+    star = Star.stored(draft)
+    greatest = stacked(star).agg(*named(**{key: f"greatest(max({key}), 0)" for key in _KEYS}))
+    run_together(
+        draft.spark,
+        lambda: ensure_index(draft, FACT),
+        lambda: _ACTIVITY.upsert(draft, _monthly_activity(star.sales)),
+        lambda: draft.notes.update({_LAST_KEYS: greatest.first().asDict()}),
+    )
+
+
+def _with_new_members(draft: Draft, lines: DataFrame, rules: Rules) -> list[DataFrame]:
+    """Extend each dimension by what the full load would make of the lines that it doesn't know yet.
 
-    def extend(name: str, key: str, business_key: str, build: Callable[[DataFrame], DataFrame]) -> None:
+    Returns the customers, products and countries. Customers are stored later, together with their new figures.
+    """
+
+    def extended(name: str, key: str, business_key: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
         stored = draft.read(name)
-        new = build(lookup(lines, stored.select(business_key), business_key, "anti"))
-        write_table(draft, name, stored.unionByName(_numbered_after(stored, new.dropna(subset=business_key), key)))
+        unknown = lookup(lines, stored.select(business_key), business_key, "anti")
+        new = _numbered_on(draft, build(unknown).dropna(subset=business_key), key)
+        if not _note_last_key(draft, new, key):
+            return stored
+        if name != "dim_customer":
+            write_table(draft, name, stored.unionByName(new))
+        return stored.unionByName(new)
+
+    def without_orders(unknown: DataFrame) -> DataFrame:
+        return dimensions.customer_dimension(unknown).withColumn("orders_count", F.lit(0))
 
     days = draft.read("dim_date").select("full_date").union(lines.selectExpr(day_of("invoice_date")))
-    run_together(
+    products = partial(dimensions.product_dimension, rules=rules)
+    countries = partial(dimensions.country_dimension, rules=rules)
+    *members, _ = run_together(
         draft.spark,
-        lambda: extend("dim_customer", "customer_key", "customer_id", customer_dimension),
-        lambda: extend("dim_product", "product_key", "stock_code", partial(product_dimension, rules=rules)),
-        lambda: extend("dim_country", "country_key", "country_name", partial(country_dimension, rules=rules)),
-        lambda: write_table(draft, "dim_date", date_dimension(days.toDF("invoice_date"), rules)),
+        lambda: extended("dim_customer", "customer_key", "customer_id", without_orders),
+        lambda: extended("dim_product", "product_key", "stock_code", products),
+        lambda: extended("dim_country", "country_key", "country_name", countries),
+        lambda: write_table(draft, "dim_date", dimensions.date_dimension(days.toDF("invoice_date"), rules)),
     )
+    return members
+
+
+def _order_changes(lost: DataFrame, added: DataFrame) -> DataFrame:
+    """The customers who lose or gain lines, and how many ``more_orders`` they have, which can be none or fewer."""
+    counts = (
+        lines.where(IS_IDENTIFIED).groupBy("customer_key").agg(*named(orders=f"{sign}{INVOICES}"))
+        for sign, lines in (("-", lost), ("+", added))
+    )
+    return stacked(counts).groupBy("customer_key").agg(*named(more_orders="sum(orders)"))
+
 
+def _renewed_activity(draft: Draft, touched: DataFrame, months: set[int]) -> DataFrame:
+    """Store the touched customers' activity in the rewritten months, and return their first and last times."""
+    keys = touched.select("customer_key")
+    elsewhere = _ACTIVITY.read(draft, keys_of=keys).where(~F.col("month").isin(months))
+    rewritten = _monthly_activity(draft.read(FACT, months)).join(keys, "customer_key", "semi")
+    _ACTIVITY.upsert(draft, stacked([elsewhere, rewritten, keys]))
+    spans = named(first_ts="min(first_ts)", last_ts="max(last_ts)")
+    return draft.added(_ACTIVITY.name).groupBy("customer_key").agg(*spans)
 
-def _merge_fact(draft: Draft, versions: DataFrame, added: DataFrame) -> None:
-    """Rewrite the months that lose or gain lines, and recount the orders of the customers concerned."""
-    columns = ("invoice_no", "invoice_ts", "customer_key")
-    lost = invoices.replaced(draft.read(FACT).select(*columns), versions)
-    with staged(lost.unionByName(added.select(*columns)).distinct()) as touched:
-        months = months_of(touched, "invoice_ts")
-        kept = invoices.surviving(draft.read(FACT, months), versions)
-        draft.append(FACT, added.unionByName(kept), replacing=months, **FACT_LAYOUT)
 
-        keys = touched.select("customer_key").distinct()
-        customers = draft.read("dim_customer")
-        their_lines = lookup(draft.read(FACT).select(*columns), keys, "customer_key", "semi")
-        recounted = _with_order_figures(customers.join(keys, "customer_key", "semi"), their_lines)
-        write_table(draft, "dim_customer", customers.join(keys, "customer_key", "anti").unionByName(recounted))
+def _monthly_activity(sales: DataFrame) -> DataFrame:
+    months = sales.where(IS_IDENTIFIED).groupBy("customer_key", *named(month=month_key("invoice_ts")))
+    return months.agg(*named(first_ts="min(invoice_ts)", last_ts="max(invoice_ts)"))
+
+
+def _up_to_date(customers: DataFrame, figures: DataFrame, lines: DataFrame) -> DataFrame:
+    moves = dimensions.customer_activity(lines).selectExpr("customer_id", "country AS moved_to", "last_ts AS moved_at")
+    attributes = named(
+        country="IF(moved_at >= last_ts, moved_to, country)",
+        first_order_date=day_of("first_ts"),
+        last_order_date=day_of("last_ts"),
+        orders_count="orders_count + more_orders",
+    )
+    touched = lookup(customers.join(figures, "customer_key"), moves, "customer_id")
+    changed = touched.select("customer_key", "customer_id", "is_guest", *attributes)
+    return customers.join(figures, "customer_key", "anti").unionByName(changed)
 
 
 def _with_order_figures(customers: DataFrame, sales: DataFrame) -> DataFrame:
@@ -92,6 +164,13 @@ def _with_order_figures(customers: DataFrame, sales: DataFrame) -> DataFrame:
     return members.join(orders, "customer_key", "left").fillna({"orders_count": 0})
 
 
-def _numbered_after(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """Rows keyed from 1, with their keys moved past the greatest stored one."""
-    return new.withColumn(key, F.col(key) + last_key(stored, key))
+def _numbered_on(draft: Draft, new: DataFrame, key: str) -> DataFrame:
+    """Rows keyed from 1, with their keys moved past the greatest one in use."""
+    return new.withColumn(key, F.col(key) + draft.notes[_LAST_KEYS][key])
+
+
+def _note_last_key(draft: Draft, new: DataFrame, key: str) -> bool:
+    """Returns whether there are any new rows."""
+    if last := last_key(new, key):
+        draft.notes[_LAST_KEYS][key] = last
+    return bool(last)

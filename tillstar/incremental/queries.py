@@ -3,13 +3,20 @@
 The given tables never change. With the same ``output_dir``, a later call carries on from the stored copy.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.incremental import dimensions, fact, history, monthly, nightly
+from tillstar.functions.dates import year_month
+from tillstar.incremental import dimensions, fact, history, ledger, monthly, nightly
+from tillstar.incremental.invoices import naming_an_invoice
+from tillstar.operators.reshape import literal_rows, stacked
 from tillstar.schemas import decimals_as_doubles
 from tillstar.sources.inputs import read_table, read_tables
 from tillstar.sources.store import Workspace
 from tillstar.warehouse.catalog import FACT, Warehouse
+from tillstar.warehouse.invoice_index import lines_of_invoices, lines_of_period
 from tillstar.warehouse.star import Star
 
 
@@ -18,7 +25,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str |
     store = Workspace(spark, output_dir).store("merged_fact")
     fact.start_working_copy(store, Star.read(spark, data_dir))
     fact.merge_deliveries(store, read_table(spark, data_dir, "daily_feed"))
-    return decimals_as_doubles(store.current().read("lines"))
+    return decimals_as_doubles(store.current().read(fact.LINES))
 
 
 def warehouse_nightly_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,21 +36,58 @@ def warehouse_nightly_merge(spark: SparkSession, data_dir: str, output_dir: str
     return decimals_as_doubles(warehouse.store.current().read(FACT))
 
 
+def delivery_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per delivery, what became of its rows, what it added and removed, and the fact's rows and revenue after it."""
+    store = Workspace(spark, output_dir).store("delivery_ledger")
+    ledger.open_ledger(store, read_table(spark, data_dir, "wh_sales"))
+    ledger.merge_and_account(store, read_table(spark, data_dir, "daily_feed"))
+    return decimals_as_doubles(store.current().read(ledger.LEDGER))
+
+
+def invoice_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    invoices: Sequence[str] | None = None,
+    first_day: date = date(2019, 11, 25),
+    last_day: date = date(2019, 12, 8),
+) -> DataFrame:
+    """The lines of some invoices, by default the delivered ones, and of a period, each read from its months only."""
+    warehouse = Warehouse(Workspace(spark, output_dir).store("indexed_warehouse"))
+    nightly.start_warehouse(warehouse, Star.read(spark, data_dir))
+    warehouse.register()
+    if invoices is None:
+        asked = read_table(spark, data_dir, "daily_feed")
+    else:
+        asked = literal_rows(spark, zip(invoices), {"invoice": "string"})
+    stored = warehouse.store.current()
+    answers = {
+        "invoices": lines_of_invoices(stored, FACT, naming_an_invoice(asked)),
+        "period": lines_of_period(stored, FACT, first_day, last_day),
+    }
+    lines = stacked(found.selectExpr(f"'{request}' AS request", "*") for request, found in answers.items())
+    described = Star.stored(stored).with_business_keys(lines).selectExpr(
+        *("request", "sales_key", "invoice_no", "invoice_ts", f"{year_month('invoice_ts')} AS ym"),
+        *("stock_code", "customer_id", "country_name", "quantity", "unit_price", "gross_amount", "is_return"),
+    )
+    return decimals_as_doubles(described)
+
+
 def monthly_mart_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The monthly revenue mart after all deliveries, with only the touched months recomputed."""
     store = Workspace(spark, output_dir).store("merged_monthly")
     sales, feed = read_tables(spark, data_dir, "wh_sales", "daily_feed")
     monthly.start_mart(store, sales)
-    monthly.refresh_mart(store, sales, feed)
+    monthly.refresh_mart(store, feed)
     return decimals_as_doubles(store.current().read("mart"))
 
 
 def customer_dim_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The customer dimension with the delivered customers added and all order figures up to date."""
     store = Workspace(spark, output_dir).store("merged_customers")
-    dimensions.start_customers(store, read_table(spark, data_dir, "wh_customers"))
-    dimensions.upsert_customers(store, *read_tables(spark, data_dir, "wh_sales", "daily_feed"))
-    return store.current().read(dimensions.CUSTOMERS)
+    dimensions.start_customers(store, *read_tables(spark, data_dir, "wh_customers", "wh_sales"))
+    dimensions.upsert_customers(store, read_table(spark, data_dir, "daily_feed"))
+    return dimensions.current_customers(store.current())
 
 
 def product_dim_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

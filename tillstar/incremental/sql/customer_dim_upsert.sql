@@ -1,7 +1,8 @@
 WITH delivered AS (FROM {{feed_lines}} WHERE customer_id IS NOT NULL), members AS (
     SELECT *, 0 AS is_new FROM wh_customers
     UNION ALL
-    SELECT (SELECT greatest(max(customer_key), 0) FROM wh_customers) + row_number() OVER (ORDER BY customer_id),
+    SELECT (SELECT greatest(max(customer_key), 0) FROM (FROM wh_customers UNION ALL BY NAME FROM wh_sales))
+           + row_number() OVER (ORDER BY customer_id),
            customer_id, 0, first(country_name ORDER BY invoice_date DESC, country_name), 1
     FROM delivered ANTI JOIN wh_customers USING (customer_id)
     GROUP BY customer_id

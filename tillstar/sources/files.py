@@ -35,10 +35,15 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
-    def read_text(self, path: str) -> str:
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def read_text(self, path: str, max_bytes: int = 2**31 - 1) -> str:
+        """A small file, or the beginning of a large one."""
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
+            return bytes(stream.readNBytes(max_bytes)).decode("utf-8-sig", errors="replace")
         finally:
             stream.close()
 

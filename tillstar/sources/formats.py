@@ -40,6 +40,8 @@ _CSV_DIALECT = {
 }
 
 PARQUET = Format("parquet")
+# Small pages let a search of sorted rows skip more of them.
+SEARCHABLE_PARQUET = Format("parquet", {"parquet.page.row.count.limit": 2000})
 JSON = Format("json", {"ignoreNullFields": False, **_TIMES}, {"mode": "FAILFAST", **_TIMES})
 
 # Files whose cells hold line breaks cannot be split between tasks, so their size is limited. A null

@@ -7,12 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.errors import MissingInputError
 from tillstar.schemas import INPUT_TABLES, Schema, ddl
 from tillstar.sources.files import Files, join
+from tillstar.sources.store import Workspace
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
+# By default Spark silently skips files that are dated over a week before the newest one it has seen.
+_ANY_FILE_AGE = "365000d"
+
+# Where a workspace keeps each input table: the store and the table's name in it.
+_IN_WORKSPACE = {
+    "raw_sales": ("snapshot", "raw_sales"),
+    "wh_sales": ("warehouse", "fact_sales"),
+    "wh_customers": ("warehouse", "dim_customer"),
+    "wh_products": ("warehouse", "dim_product"),
+    "wh_countries": ("warehouse", "dim_country"),
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
+    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files.
+
+    ``data_dir`` may also be a workspace, whose snapshot and loaded warehouse then stand in for these files.
+    """
+    if name in _IN_WORKSPACE and not Files(spark, str(data_dir)).exists(join(data_dir, f"{name}.parquet")):
+        store, table = _IN_WORKSPACE[name]
+        if table in (stored := Workspace(spark, data_dir).store(store).current()):
+            return stored.read(table).select(*INPUT_TABLES[name])
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(_table_path(spark, data_dir, name))
 
 
@@ -31,7 +51,8 @@ def stream_files(spark: SparkSession, path: str, schema: Schema, batch_bytes: in
     if Files(spark, path).is_file(path):
         # The file source takes folders and patterns only, so a lone file is named by a pattern.
         path = re.sub(r"([^/]+)$", r"{\1}", path)
-    return spark.readStream.schema(ddl(schema)).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
+    return reader.schema(ddl(schema)).parquet(path)
 
 
 def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:

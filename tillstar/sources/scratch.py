@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive lost executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -41,20 +41,20 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def written(frame: DataFrame, folder: str | None = None) -> DataFrame:
+def written(frame: DataFrame, folder: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once and keep it as Parquet, by default in a new part of the shared folder.
 
     Unlike a checkpoint, this tells Spark the true size, and lets each later pass read only its own columns.
     """
     path = join(folder or run_folder(frame.sparkSession), "rows")
-    frame.write.options(**_QUICK_WRITE).parquet(path)
+    frame.write.options(**_QUICK_WRITE).partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
+def staged(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """``written``, but only for the length of the block."""
     spark = frame.sparkSession
     parent = join(shared_folder(spark), "tillstar")
     with Files(spark, parent).temporary_folder(parent) as folder:
-        yield written(frame, folder)
+        yield written(frame, folder, partition_by)

@@ -12,11 +12,12 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from posixpath import dirname
 from typing import Any, TypedDict
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillstar.errors import ConcurrentWriteError, MissingInputError
 from tillstar.functions.dates import month_key
@@ -55,8 +56,18 @@ class Version:
 
     def read(self, name: str, months: Collection[int] | None = None) -> DataFrame:
         """A table with the schema it was written with; of a monthly table, optionally some months only."""
-        folders = self._table(name)["folders"]
-        return self._read(name, [folder for folder in folders if months is None or _month(folder) in months])
+        folders = [folder for folder in self.folders(name) if months is None or month_of_folder(folder) in months]
+        return self.read_folders(name, folders)
+
+    def read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        """The rows in some of a table's ``folders``."""
+        table = self._table(name)
+        try:
+            return FORMATS[table["format"]].read(self.spark, folders, table["schema"])
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise MissingInputError(f"Files of {name} are gone from {self.root}; run its job again.") from error
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's files; none if there is no such table."""
@@ -71,15 +82,6 @@ class Version:
             raise MissingInputError(f"No complete table {name} is stored at {self.root}; run the job that writes it.")
         return self.tables[name]
 
-    def _read(self, name: str, folders: list[str]) -> DataFrame:
-        table = self._table(name)
-        try:
-            return FORMATS[table["format"]].read(self.spark, [join(self.root, f) for f in folders], table["schema"])
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            raise MissingInputError(f"Files of {name} are gone from {self.root}; run its job again.") from error
-
 
 @dataclass
 class Draft(Version):
@@ -96,9 +98,9 @@ class Draft(Version):
         rows: DataFrame,
         file_format: Format = PARQUET,
         monthly_by: str | None = None,
-        sorted_by: Sequence[str] = (),
+        sorted_by: Sequence[Column | str] = (),
     ) -> None:
-        """Make ``rows`` the whole table. ``sorted_by`` orders the rows of each month and must end in a unique key."""
+        """Make ``rows`` the whole table. ``sorted_by`` orders them, within each month, and ends in a varied key."""
         location = join(self.run, f"{name}-{uuid4().hex[:8]}")
         path = join(self.root, location)
         if monthly_by:
@@ -108,7 +110,7 @@ class Draft(Version):
             file_format.write(arranged, path, [MONTH_KEY])
             folders = [join(location, f) for f in Files(self.spark, path).names(path) if f.startswith(MONTH_KEY)]
         else:
-            file_format.write(rows, path)
+            file_format.write(rows.orderBy(*sorted_by) if sorted_by else rows, path)
             folders = [location]
         self.tables[name] = StoredTable(
             format=file_format.name, schema=dict(rows.dtypes), location=location, folders=folders
@@ -123,17 +125,23 @@ class Draft(Version):
         name: str,
         rows: DataFrame,
         monthly_by: str | None = None,
-        sorted_by: Sequence[str] = (),
+        sorted_by: Sequence[Column | str] = (),
         replacing: Collection[int] = (),
+        file_format: Format = PARQUET,
     ) -> None:
         """Add rows to a Parquet table, in place of the months in ``replacing``. Other files stay as they are."""
         earlier = self.tables[name]["folders"] if name in self else []
-        self.write(name, rows, PARQUET, monthly_by, sorted_by)
-        self.tables[name]["folders"][:0] = [folder for folder in earlier if _month(folder) not in replacing]
+        self.write(name, rows, file_format, monthly_by, sorted_by)
+        self.tables[name]["folders"][:0] = [folder for folder in earlier if month_of_folder(folder) not in replacing]
+
+    def forget(self, name: str, folders: Collection[str]) -> None:
+        """Leave some of a table's ``folders`` out of this version. Their files stay for readers of earlier ones."""
+        table = self._table(name)
+        table["folders"] = [folder for folder in table["folders"] if join(self.root, folder) not in folders]
 
     def added(self, name: str) -> DataFrame:
-        """The rows that this draft has put into a table."""
-        return self._read(name, [folder for folder in self._table(name)["folders"] if folder.startswith(self.run)])
+        """The rows of the last write to a table."""
+        return self.read_folders(name, [f for f in self.folders(name) if f.startswith(self.location(name))])
 
 
 class Store:
@@ -147,7 +155,10 @@ class Store:
 
     def current(self) -> Version:
         """The newest published version; before the first, version 0 without tables."""
-        number = self._newest_number()
+        return self.version(self._newest_number())
+
+    def version(self, number: int) -> Version:
+        """A published version by its number."""
         manifest = json.loads(self._files.read_text(self._manifest(number))) if number else {}
         return Version(self.spark, self.path, **manifest)
 
@@ -168,11 +179,25 @@ class Store:
             yield draft
 
     def unused_folders(self) -> list[str]:
-        """Run folders that the current version doesn't use. They can be expired once no job or reader is running."""
-        tables = self.current().tables.values()
-        used = {folder.split("/")[0] for table in tables for folder in (table["location"], *table["folders"])}
-        runs = (name for name in self._files.names(self.path) if name.startswith(_RUN_PREFIX))
-        return [join(self.path, name) for name in runs if name not in used]
+        """The run, table and month folders that the current version doesn't use, each at its highest level.
+
+        They can be expired once no job or reader is running.
+        """
+        version = self.current()
+        used = {folder for name in version.tables for folder in version.folders(name)}
+        above = {dirname(folder) for folder in used} | set(map(version.location, version.tables))
+        above |= set(map(dirname, above))
+
+        def unused(folder: str) -> Iterator[str]:
+            if folder in above - used:
+                for name in self._files.names(folder):
+                    if not name.startswith(("_", ".")):
+                        yield from unused(join(folder, name))
+            elif folder not in used:
+                yield folder
+
+        runs = (join(self.path, name) for name in self._files.names(self.path) if name.startswith(_RUN_PREFIX))
+        return [folder for run in runs for folder in unused(run)]
 
     def _manifest(self, number: int) -> str:
         return join(self._manifests, f"{number:010d}.json")
@@ -217,6 +242,7 @@ def months_of(rows: DataFrame, time: str) -> set[int]:
     return {month for (month,) in rows.selectExpr(month_key(time)).distinct().collect()}
 
 
-def _month(folder: str) -> int | None:
-    month = folder.partition(f"/{MONTH_KEY}=")[2]
-    return int(month) if month else None
+def month_of_folder(folder: str) -> int | None:
+    """The month that a table's folder holds; None if the table isn't monthly."""
+    month = folder.rpartition(f"/{MONTH_KEY}=")[2]
+    return int(month) if month.isdigit() else None

@@ -1,52 +1,102 @@
-"""Changing stored Parquet tables by writing only the changed rows."""
+"""Changing stored Parquet tables by writing only the changed rows, and reading only what lies near them.
 
-from collections.abc import Callable, Sequence
+Every write is sorted by the column that the table is searched by. A search gives Spark the wanted ranges of that
+column as literals, so Parquet's statistics skip the other files and pages. Small writes are merged from time to time.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.sources.files import Files
+from tillstar.sources.formats import SEARCHABLE_PARQUET
 from tillstar.sources.scratch import staged
-from tillstar.sources.store import Draft, Version, months_of
+from tillstar.sources.store import Draft, Version, month_of_folder, months_of
+
+MAX_FOLDERS = 16
 
 _WRITE_NO = "_write_no"
+_MAX_RANGES = 64
+
+# For the types whose filters reach Parquet, ever coarser ways to group neighbouring values. Timestamps without a
+# zone are not among them.
+_CELLS = {
+    "string": [f"left({{}}, {length})" for length in (64, 32, 24, 16, *range(12, -1, -1))],
+    "bigint": [f"{{}} >> {bits}" for bits in range(0, 64, 4)],
+    "int": [f"{{}} >> {bits}" for bits in range(0, 32, 4)],
+    "date": [f"unix_date({{}}) >> {bits}" for bits in range(0, 32, 4)],
+}
+
+
+def append_sorted(
+    draft: Draft,
+    name: str,
+    rows: DataFrame,
+    near: str,
+    by_month: bool = False,
+    max_folders: int = MAX_FOLDERS,
+    thinned: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Append rows in the order of ``near``, leaving the table, or each month of it, at most ``max_folders`` folders.
+
+    Rows that are rewritten to make room go through ``thinned``.
+    """
+    layout = {"monthly_by": near if by_month else None, "sorted_by": [near, F.xxhash64(*rows.columns)]}
+    append = partial(draft.append, name, file_format=SEARCHABLE_PARQUET, **layout)
+    for folders in _to_merge(draft, name, max_folders):
+        append(thinned(draft.read_folders(name, folders)))
+        draft.forget(name, folders)
+    append(rows)
 
 
 def append_unseen(draft: Draft, name: str, rows: DataFrame, near: str, by_month: bool = False) -> None:
     """Append the distinct rows that a table lacks, nulls being equal. ``draft.added`` then gives them.
 
-    ``near`` is a non-null column that tends to grow over time. Only stored rows within the range that
-    it has in ``rows`` are compared, so old files are skipped. With ``by_month`` it also partitions the table.
+    Only stored rows ``nearby`` in the non-null column ``near`` are compared. With ``by_month`` that column also
+    partitions the table.
     """
-    monthly_by = near if by_month else None
     if name not in draft:
-        draft.append(name, rows.distinct(), monthly_by)
+        append_sorted(draft, name, rows.distinct(), near, by_month)
         return
     with staged(rows.distinct()) as candidates:
-        stored = draft.read(name, months_of(candidates, near) if by_month else None)
-        nearby = _within_range(stored, candidates, near)
-        is_copy = [candidates[column].eqNullSafe(nearby[column]) for column in candidates.columns]
-        draft.append(name, candidates.join(nearby, is_copy, "anti"), monthly_by)
+        stored = nearby(draft.read(name, months_of(candidates, near) if by_month else None), candidates, near)
+        is_copy = [candidates[column].eqNullSafe(stored[column]) for column in candidates.columns]
+        append_sorted(draft, name, candidates.join(stored, is_copy, "anti"), near, by_month)
+
+
+def nearby(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The stored rows within a few dozen narrow ranges that cover all values of a column in ``wanted``."""
+    cells = [F.expr(cell.format(column)) for cell in _CELLS.get(dict(stored.dtypes)[column], ())]
+    if not cells:
+        return stored
+    counts = wanted.agg(*(F.approx_count_distinct(cell, 0.2) for cell in cells)).first()
+    finest = next(cell for cell, count in zip(cells, counts) if count <= _MAX_RANGES)
+    ranges = wanted.groupBy(finest).agg(F.min(column), F.max(column)).collect()
+    return stored.where(reduce(or_, (F.col(column).between(low, high) for _, low, high in ranges), F.lit(False)))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table in which the last write of a key counts.
+    """A stored table in which the last write of a key counts. It is searched by the first column of the key.
 
-    An upsert appends the changed rows and a read keeps each key's newest. After ``max_writes``
-    upserts the table is rewritten without the outdated rows. A key may have a bounded number of rows,
-    which are then replaced together.
+    An upsert appends the changed rows and a read keeps each key's newest. Outdated rows go when their writes are
+    merged. A key may have a bounded number of rows, which are then replaced together.
     """
 
     name: str
     key: Sequence[str]
-    max_writes: int = 32
+    max_writes: int = MAX_FOLDERS
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
         """Let ``rows`` replace the stored rows of their keys."""
-        if self._writes(draft) >= self.max_writes:
-            draft.write(self.name, self.read(draft).withColumn(_WRITE_NO, F.lit(0)))
-        draft.append(self.name, rows.withColumn(_WRITE_NO, F.lit(self._writes(draft))))
+        writes = draft.notes.setdefault("writes", {})
+        writes[self.name] = writes.get(self.name, len(draft.folders(self.name))) + 1
+        numbered = rows.withColumn(_WRITE_NO, F.lit(writes[self.name]))
+        append_sorted(draft, self.name, numbered, self.key[0], max_folders=self.max_writes, thinned=self._newest)
 
     def fold_in(self, draft: Draft, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``combine`` makes of ``rows`` and the stored rows of their keys.
@@ -60,20 +110,24 @@ class KeyedTable:
             self.upsert(draft, combine(changes.unionByName(self.read(draft, keys_of=changes))))
 
     def read(self, version: Version, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or only those whose key occurs in ``keys_of``."""
+        """The current rows: all, or those that match ``keys_of`` in the key columns that it has, the first included."""
         rows = version.read(self.name)
         if keys_of is not None:
-            rows = _within_range(rows, keys_of, self.key[0]).join(keys_of.select(*self.key), list(self.key), "semi")
-        if self._writes(version) > 1:
-            newest = F.max(_WRITE_NO).over(Window.partitionBy(*self.key))
-            rows = rows.withColumn("_newest", newest).where(f"{_WRITE_NO} = _newest").drop("_newest")
-        return rows.drop(_WRITE_NO)
-
-    def _writes(self, version: Version) -> int:
-        return len(version.folders(self.name))
-
-
-def _within_range(stored: DataFrame, changes: DataFrame, column: str) -> DataFrame:
-    """The stored rows between the least and the greatest value that a column has in ``changes``."""
-    least, greatest = (changes.agg(end(column)).scalar() for end in (F.min, F.max))
-    return stored.where(F.col(column).between(least, greatest))
+            shared = [column for column in self.key if column in keys_of.columns]
+            rows = nearby(rows, keys_of, self.key[0]).join(keys_of.select(*shared).distinct(), shared, "semi")
+        return (self._newest(rows) if len(version.folders(self.name)) > 1 else rows).drop(_WRITE_NO)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max(_WRITE_NO).over(Window.partitionBy(*self.key))
+        return rows.withColumn("_newest", newest).where(f"{_WRITE_NO} = _newest").drop("_newest")
+
+
+def _to_merge(version: Version, name: str, max_folders: int) -> Iterator[list[str]]:
+    """Of each full month, the latest folders. An old one is rewritten only once those after it have outgrown it."""
+    by_month: dict[int | None, list[str]] = {}
+    for folder in version.folders(name):
+        by_month.setdefault(month_of_folder(folder), []).append(folder)
+    for folders in by_month.values():
+        if len(folders) >= max_folders:
+            sizes = list(map(Files(version.spark, version.root).size, folders))
+            yield folders[next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -2) :]

@@ -58,7 +58,7 @@ def _invoice_rows(feed: DataFrame) -> DataFrame:
 
 def _upsert_invoices(draft: Draft, rows: DataFrame) -> None:
     """The table ``counted`` lists each invoice's deliveries, so one that spans batches counts once."""
-    append_unseen(draft, "counted", rows.select("invoice_no", "_loaded_at"), near="_loaded_at")
+    append_unseen(draft, "counted", rows.select("invoice_no", "_loaded_at"), near="invoice_no")
     totals = rows.groupBy("invoice_no", "_loaded_at").agg(
         *named(
             line_count="count_if(is_valid)",

@@ -3,13 +3,14 @@
 import hashlib
 import re
 from posixpath import basename
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from tillstar.errors import TillstarError
+from tillstar.errors import MissingInputError, TillstarError
 from tillstar.operators.reshape import row_counts
 from tillstar.schemas import STAGING, STAR_TABLES, conform, ddl
-from tillstar.sources.store import MONTH_KEY, Draft, Store
+from tillstar.sources.store import MONTH_KEY, Draft, Store, Version
 from tillstar.warehouse.marts import VIEWS
 from tillstar.warehouse.star import Star
 
@@ -20,6 +21,9 @@ FACT = "fact_sales"
 # orders can then combine them before it shuffles.
 FACT_LAYOUT = {"monthly_by": "invoice_ts", "sorted_by": ("invoice_ts", "invoice_no", "sales_key")}
 
+# Table properties note each month's folder, because the catalog lists locations only one partition at a time.
+_FOLDER_PROPERTY = "tillstar."
+
 
 def write_table(draft: Draft, name: str, rows: DataFrame) -> None:
     """Store a warehouse table with its declared types."""
@@ -44,10 +48,13 @@ class Warehouse:
         """A registered table or view."""
         return self.spark.table(self._qualified(name))
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The loaded tables by name, read from their files, so they need no catalog."""
+    def registered_tables(self) -> dict[str, DataFrame]:
+        """The loaded tables by name, as the catalog has them. A filter on the fact's ``month_key`` skips folders."""
         version = self.store.current()
-        return {name: version.read(name) for name in {*STAR_TABLES, *version.tables}}
+        if FACT not in version:
+            raise MissingInputError(f"No warehouse is loaded at {self.store.path}.")
+        self.register()
+        return {name: self.table(name) for name in TABLES if name in version}
 
     def star(self) -> Star:
         """The loaded star, likewise read from its files."""
@@ -59,12 +66,18 @@ class Warehouse:
         return FACT in version and not version.read(FACT).isEmpty()
 
     def register(self) -> None:
-        """Recreate the catalog tables over the store's current files, and the six views over them."""
+        """Point the catalog tables at the store's current files, and define the six views over them.
+
+        A registered table is never dropped or emptied on the way. Dimensions move before the fact, so its new lines
+        find their members, and of the fact only the changed months do.
+        """
         version = self.store.current()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{path}}", path=self.store.path)
-        for name in TABLES.keys() & version.tables:
-            self._recreate(name, version.location(name))
-        self._add_partitions(FACT, version.folders(FACT))
+        for name in filter(version.__contains__, TABLES):
+            if self.spark.catalog.tableExists(self._qualified(name)):
+                self._repoint(name, version)
+            else:
+                self._create(name, version)
         tables = {name: self._qualified(name) for name in TABLES}
         for name, query in VIEWS.items():
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {query.format(**tables)}")
@@ -78,24 +91,40 @@ class Warehouse:
         kind = f"IF(object_name IN {tuple(VIEWS)}, 'view', 'table') AS kind"
         return counts.selectExpr("object_name", kind, "row_count")
 
-    def _recreate(self, name: str, location: str) -> None:
-        table = self._qualified(name)
-        catalog = self.spark.catalog
-        if catalog.tableExists(table):
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise TillstarError(f"{table} wasn't made by this job, and dropping it could delete data.")
-            self.spark.sql(f"DROP TABLE {table}")
+    def _create(self, name: str, version: Version) -> None:
+        """The fact gets its name only once it has all its months."""
+        table = self._qualified(f"{name}_{uuid4().hex[:8]}" if name == FACT else name)
         partitioning = f"PARTITIONED BY ({MONTH_KEY} INT)" if name == FACT else ""
-        self.spark.sql(
-            f"CREATE TABLE {table} ({ddl(TABLES[name])}) USING parquet {partitioning} LOCATION {{path}}", path=location
-        )
-
-    def _add_partitions(self, name: str, folders: list[str]) -> None:
-        """Each month gets a location of its own, because a merge writes only some of them anew."""
-        if folders:
-            paths = {f"path{number}": folder for number, folder in enumerate(folders)}
-            months = " ".join(f"PARTITION ({basename(path)}) LOCATION {{{field}}}" for field, path in paths.items())
-            self.spark.sql(f"ALTER TABLE {self._qualified(name)} ADD {months}", **paths)
+        create = f"CREATE TABLE {table} ({ddl(TABLES[name])}) USING parquet {partitioning} LOCATION {{path}}"
+        self.spark.sql(create, path=version.location(name))
+        if name == FACT:
+            self._move_months(table, version, registered=set(), unchanged=set())
+            self.spark.sql(f"ALTER TABLE {table} RENAME TO {self._qualified(name)}")
+
+    def _repoint(self, name: str, version: Version) -> None:
+        table = self._qualified(name)
+        if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise TillstarError(f"{table} wasn't made by this job, and changing it could delete data.")
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {{path}}", path=version.location(name))
+        if name == FACT:
+            registered = {month for (month,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+            unchanged = {properties.get(_FOLDER_PROPERTY + month) for month in registered}
+            self._move_months(table, version, registered, unchanged)
+
+    def _move_months(self, table: str, version: Version, registered: set[str], unchanged: set[str]) -> None:
+        """Each month has a location of its own, because a merge writes only some of them anew."""
+        folders = version.folders(FACT)
+        moved = {f"path{number}": folder for number, folder in enumerate(folders) if folder not in unchanged}
+        months = {field: basename(folder) for field, folder in moved.items()}
+        added = [f"PARTITION ({m}) LOCATION {{{field}}}" for field, m in months.items() if m not in registered]
+        changes = [f"ADD {' '.join(added)}"] if added else []
+        changes += [f"PARTITION ({m}) SET LOCATION {{{field}}}" for field, m in months.items() if m in registered]
+        changes += [f"DROP PARTITION ({month})" for month in registered - set(map(basename, folders))]
+        if noted := ", ".join(f"'{_FOLDER_PROPERTY}{month}' = {{{field}}}" for field, month in months.items()):
+            changes.append(f"SET TBLPROPERTIES ({noted})")
+        for change in changes:
+            self.spark.sql(f"ALTER TABLE {table} {change}", **moved)
 
     def _qualified(self, name: str) -> str:
         return f"{self.database}.{name}"

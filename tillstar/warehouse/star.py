@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.lookup import lookup_all
 from tillstar.sources.inputs import read_tables
 from tillstar.sources.store import Version
 
@@ -31,3 +32,12 @@ class Star(NamedTuple):
     def by_name(self) -> dict[str, DataFrame]:
         """The frames under the names that SQL knows them by."""
         return dict(zip(TABLE_NAMES, self))
+
+    def with_business_keys(self, lines: DataFrame) -> DataFrame:
+        """Add ``country_name``, ``stock_code`` and ``customer_id`` to fact lines; null where a dimension has no row."""
+        dimensions = {
+            "country_key": self.countries.select("country_key", "country_name"),
+            "product_key": self.products.select("product_key", "stock_code"),
+            "customer_key": self.customers.select("customer_key", "customer_id"),
+        }
+        return lookup_all(lines, dimensions)
