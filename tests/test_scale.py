@@ -5,7 +5,10 @@ import re
 import pytest
 
 from tests.support import AS_IF_LARGE, physical_plan, settings
+from tillstar.dashboard.datasets import DATASETS
+from tillstar.dashboard.queries import SELECTIONS
 from tillstar.registry import QUERIES
+from tillstar.warehouse.star import Star
 
 
 @pytest.mark.parametrize(
@@ -21,9 +24,6 @@ def test_lines_are_combined_before_each_of_few_shuffles(spark, small_shop, name,
     ("name", "unread"),
     [
         ("revenue_by_category", "invoice_no"),
-        ("dashboard_top_products", "invoice_no"),
-        ("dashboard_filter_domain", "gross_amount"),
-        ("dashboard_customer_density", "invoice_ts"),
         ("build_dim_date", "description"),
     ],
 )
@@ -44,8 +44,21 @@ def test_filters_reach_the_files(spark, small_shop, name, pushed):
         assert pushed in physical_plan(QUERIES[name](spark, small_shop))
 
 
-@pytest.mark.parametrize("name", ["mart_product_sales", "mart_customer_rfm", "dashboard_series"])
+@pytest.mark.parametrize("name", ["dashboard_kpis", "dashboard_series"])
+def test_dashboard_filters_reach_the_stored_cube(spark, small_shop, name):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(QUERIES[name](spark, small_shop, selections={"filtered": SELECTIONS["filtered"]}))
+    assert "In(region" in plan and "In(category" in plan and "wh_sales" not in plan
+
+
+@pytest.mark.parametrize("name", ["dashboard_top_products", "dashboard_filter_domain", "dashboard_customer_density"])
+def test_widgets_read_no_column_of_the_fact(spark, small_shop, name):
+    assert not re.search("invoice_no|invoice_ts|gross_amount", physical_plan(QUERIES[name](spark, small_shop)))
+
+
+@pytest.mark.parametrize("name", ["mart_product_sales", "mart_customer_rfm", "cube"])
 def test_dimensions_are_not_broadcast_once_they_are_large(spark, small_shop, name):
     with settings(spark, AS_IF_LARGE):
-        broadcast_keys = re.findall(r"BroadcastHashJoin \[(\w+)", physical_plan(QUERIES[name](spark, small_shop)))
+        frame = DATASETS[name](Star.read(spark, small_shop)) if name in DATASETS else QUERIES[name](spark, small_shop)
+        broadcast_keys = re.findall(r"BroadcastHashJoin \[(\w+)", physical_plan(frame))
     assert set(broadcast_keys) <= {"_key_hash"}

@@ -1,6 +1,8 @@
 """The stored datasets from which the dashboard answers every filter without touching the fact."""
 
 import time
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -20,20 +22,30 @@ LISTED_PRODUCTS = 200
 CUBE_INPUT = ("invoice_ts", "country_key", "product_key", *SUMMED)
 CUBE_CELL = ("full_date", "country_name", "region", "category")
 
+DATASETS: dict[str, Callable[[Star], DataFrame]] = {
+    "products": lambda star: listed_products(top_of_mart(star.sales, star.products, LISTED_PRODUCTS)),
+    "cube": lambda star: daily_cube(star.sales, star.products, star.countries),
+    "orders": lambda star: daily_orders(star.sales, star.countries),
+    "customers": lambda star: marts.customer_rfm(star.sales, star.customers),
+}
 
-def refresh(store: Store, star: Star, max_age_seconds: float = MAX_AGE_SECONDS) -> Version:
-    """The stored ``cube``, ``orders``, ``products`` and ``customers``, rebuilt together once they are too old."""
+
+def refresh(
+    store: Store, star: Star, max_age_seconds: float = MAX_AGE_SECONDS, needed: Collection[str] = tuple(DATASETS)
+) -> Version:
+    """A version that holds the ``needed`` datasets. The star is read only if one is missing or they are too old.
+
+    Whatever the store holds is then rebuilt with them, so that all its datasets describe the same fact.
+    """
     stored = store.current()
-    if stored.tables and time.time() - stored.published_at < max_age_seconds:
+    if set(needed) <= set(stored.tables) and time.time() - stored.published_at < max_age_seconds:
         return stored
     with store.rebuild() as draft:
-        run_together(
-            store.spark,
-            lambda: draft.write("products", listed_products(top_of_mart(star.sales, star.products, LISTED_PRODUCTS))),
-            lambda: draft.write("cube", daily_cube(star.sales, star.products, star.countries)),
-            lambda: draft.write("orders", daily_orders(star.sales, star.countries)),
-            lambda: draft.write("customers", marts.customer_rfm(star.sales, star.customers)),
-        )
+
+        def build(name: str) -> None:
+            draft.write(name, DATASETS[name](star))
+
+        run_together(store.spark, *(partial(build, name) for name in DATASETS if name in needed or name in stored))
     return draft
 
 

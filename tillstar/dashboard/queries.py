@@ -1,7 +1,7 @@
 """Ready-made dashboard queries over the warehouse tables in ``data_dir``.
 
-Each stands alone and works from the fact. A running dashboard calls ``datasets.refresh`` instead and
-hands the stored datasets to the same ``widgets``.
+Each answers from the datasets stored under ``output_dir``, and builds those that it needs if they are missing or over
+an hour old. A further call within the hour reads no fact line.
 """
 
 from collections.abc import Mapping
@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.dashboard import datasets, slices, widgets
+from tillstar.dashboard.page import page
 from tillstar.dashboard.widgets import Selection
 from tillstar.schemas import decimals_as_doubles
 from tillstar.sources.inputs import read_tables
-from tillstar.sources.store import Workspace
-from tillstar.warehouse import marts
+from tillstar.sources.store import Version, Workspace
 from tillstar.warehouse.star import Star
 
 Selections = Mapping[str, Selection]
@@ -23,45 +23,59 @@ SELECTIONS: Selections = {
     "all": Selection(),
     "filtered": Selection(date(2019, 1, 1), date(2019, 12, 31), ("UK", "Europe"), ("KITCHEN", "LIGHTING")),
 }
+PAGE_SELECTIONS: Selections = {**SELECTIONS, "cleared": Selection(categories=())}
 _CUBE_TABLES = ("wh_sales", "wh_products", "wh_countries")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the dashboard's datasets unless they are under an hour old, and return the daily cube."""
-    stored = datasets.refresh(Workspace(spark, output_dir).store("dashboard"), Star.read(spark, data_dir))
-    return decimals_as_doubles(stored.read("cube"))
+    return decimals_as_doubles(_stored(spark, data_dir, output_dir, *datasets.DATASETS).read("cube"))
 
 
-def dashboard_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_page(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, selections: Selections = PAGE_SELECTIONS
+) -> DataFrame:
+    """Every widget of the dashboard for each named choice of period, regions and categories."""
+    return page(_stored(spark, data_dir, output_dir, *datasets.DATASETS), selections)
+
+
+def dashboard_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily order counts per country."""
-    return datasets.daily_orders(*read_tables(spark, data_dir, "wh_sales", "wh_countries"))
+    return _stored(spark, data_dir, output_dir, "orders").read("orders")
 
 
-def dashboard_filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_filter_domain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The date range, regions and categories that the filters can offer."""
-    return widgets.filter_domain(_cube(spark, data_dir))
+    return widgets.filter_domain(_stored(spark, data_dir, output_dir, "cube").read("cube"))
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str, selections: Selections = SELECTIONS) -> DataFrame:
+def dashboard_kpis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, selections: Selections = SELECTIONS
+) -> DataFrame:
     """The headline figures for each named choice of period, regions and categories."""
-    figures = widgets.headline_figures(_cube(spark, data_dir), dashboard_orders(spark, data_dir), selections)
-    return decimals_as_doubles(figures)
+    stored = _stored(spark, data_dir, output_dir, "cube", "orders")
+    return decimals_as_doubles(widgets.headline_figures(stored.read("cube"), stored.read("orders"), selections))
 
 
-def dashboard_series(spark: SparkSession, data_dir: str, selections: Selections = SELECTIONS) -> DataFrame:
+def dashboard_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, selections: Selections = SELECTIONS
+) -> DataFrame:
     """The three revenue charts, by month, category and leading country, for each named choice of filters."""
-    return decimals_as_doubles(widgets.revenue_series(_cube(spark, data_dir), selections))
+    cube = _stored(spark, data_dir, output_dir, "cube").read("cube")
+    return decimals_as_doubles(widgets.revenue_series(cube, selections))
 
 
-def dashboard_top_products(spark: SparkSession, data_dir: str, selections: Selections = SELECTIONS) -> DataFrame:
+def dashboard_top_products(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, selections: Selections = SELECTIONS
+) -> DataFrame:
     """The best fifteen of the overall top 200 products that lie in the chosen categories."""
-    listed = datasets.listed_products(marts.product_sales(*read_tables(spark, data_dir, "wh_sales", "wh_products")))
+    listed = _stored(spark, data_dir, output_dir, "products").read("products")
     return decimals_as_doubles(widgets.product_table(listed, selections))
 
 
-def dashboard_customer_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_customer_density(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All paying customers on a logarithmic grid of frequency and spend that a browser can draw."""
-    customers = marts.customer_rfm(*read_tables(spark, data_dir, "wh_sales", "wh_customers"))
+    customers = _stored(spark, data_dir, output_dir, "customers").read("customers")
     return decimals_as_doubles(widgets.customer_density(customers))
 
 
@@ -72,5 +86,5 @@ def approx_slice_distincts(spark: SparkSession, data_dir: str, output_dir: str |
     return decimals_as_doubles(slices.slice_estimates(draft.read("summaries")))
 
 
-def _cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    return datasets.daily_cube(*read_tables(spark, data_dir, *_CUBE_TABLES))
+def _stored(spark: SparkSession, data_dir: str, output_dir: str | None, *needed: str) -> Version:
+    return datasets.refresh(Workspace(spark, output_dir).store("dashboard"), Star.read(spark, data_dir), needed=needed)

@@ -1,10 +1,10 @@
 """What the dashboard shows for a choice of filters. Several choices are answered in one pass."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +69,7 @@ def headline_figures(cube: DataFrame, orders: DataFrame, selections: Mapping[str
 def revenue_series(cube: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
     """Each selection's revenue by month, by category and for the leading countries, in plotting order."""
     labels = "stack(3, 'month', ym, 'category', category, 'country', country_name) AS (series, label)"
-    points = _per_selection(cube, selections).where("is_kept").selectExpr("selection", labels, "revenue")
+    points = _per_selection(cube, selections, Selection.keeps_cell).selectExpr("selection", labels, "revenue")
     bars = points.groupBy("selection", "series", "label").agg(*named(revenue="sum(revenue)"))
     order = "PARTITION BY selection, series ORDER BY IF(series = 'month', 0, revenue) DESC, label"
     numbered = bars.selectExpr("selection", "series", "label", f"row_number() OVER ({order}) AS sort_order", "revenue")
@@ -78,12 +78,7 @@ def revenue_series(cube: DataFrame, selections: Mapping[str, Selection]) -> Data
 
 def product_table(listed: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
     """The best listed products in each selection's categories; choosing none means all. No other filter applies."""
-    passes = {
-        name: F.col("category").isin(list(selection.categories)) if selection.categories else F.lit(True)
-        for name, selection in selections.items()
-    }
-    names = F.array_compact(F.array(*(F.when(condition, name) for name, condition in passes.items())))
-    chosen = listed.select(F.explode(names).alias("selection"), "*")
+    chosen = _per_selection(listed, selections, _keeps_product)
     numbered = chosen.selectExpr("*", "row_number() OVER (PARTITION BY selection ORDER BY overall_rank) AS place")
     columns = ("selection", "overall_rank", "stock_code", "description", "category", "revenue", "units")
     return numbered.where(f"place <= {TOP_PRODUCTS}").select(*columns)
@@ -98,31 +93,28 @@ def customer_density(customer_rfm: DataFrame) -> DataFrame:
 
 def _country_figures(cube: DataFrame, orders: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
     """The sums and orders per selection and country. A period that is left open ends where the cube does."""
-    sums = ("revenue", "returns_amount", "units")
-    countries = _per_selection(cube, selections).groupBy("selection", "first_day", "last_day", "country_name").agg(
-        *named(
-            is_present="bool_or(is_kept)",
-            since="coalesce(first_day, min(min(full_date)) OVER (PARTITION BY selection))",
-            until="coalesce(last_day, max(max(full_date)) OVER (PARTITION BY selection))",
-            **{name: total(name, "is_kept") for name in sums},
-        )
-    )
-    in_period = F.expr("market = country_name AND full_date BETWEEN since AND until")
-    days = countries.where("is_present").join(orders.withColumnRenamed("country_name", "market"), in_period, "left")
-    return days.groupBy("selection", "country_name", *sums).agg(*named(orders="sum(orders)"))
-
-
-def _per_selection(cube: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
-    """Each cell once per selection, with the selection's period and whether the cell ``is_kept``."""
-    verdicts = (
-        F.struct(
-            *named(
-                selection=F.lit(name),
-                first_day=F.lit(selection.first_day).cast("date"),
-                last_day=F.lit(selection.last_day).cast("date"),
-                is_kept=selection.keeps_cell(),
-            )
-        )
-        for name, selection in selections.items()
-    )
-    return cube.select("*", F.inline(F.array(*verdicts)))
+    since, until = (cube.agg(end("full_date")).scalar() for end in (F.min, F.max))
+    spanned = orders.withColumns({"since": since, "until": until})
+
+    def keeps_orders(selection: Selection) -> Column:
+        first, last = selection.first_day or F.col("since"), selection.last_day or F.col("until")
+        return F.col("full_date").between(first, last)
+
+    cells = _per_selection(cube, selections, Selection.keeps_cell)
+    markets = stacked([cells, _per_selection(spanned, selections, keeps_orders)]).groupBy("selection", "country_name")
+    sums = named(**{name: f"sum({name})" for name in ("revenue", "returns_amount", "units", "orders")})
+    return markets.agg(*sums).where("revenue IS NOT NULL")
+
+
+def _keeps_product(selection: Selection) -> Column:
+    return F.col("category").isin(list(selection.categories)) if selection.categories else F.lit(True)
+
+
+def _per_selection(
+    rows: DataFrame, selections: Mapping[str, Selection], keeps: Callable[[Selection], Column]
+) -> DataFrame:
+    """Each row once per ``selection`` that keeps it. Rows that none keeps are filtered first, where they are read."""
+    conditions = {name: keeps(selection) for name, selection in selections.items()}
+    names = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
+    wanted = rows.where(reduce(or_, conditions.values()))
+    return wanted.select(F.explode(names).alias("selection"), "*").where("selection IS NOT NULL")
