@@ -6,9 +6,10 @@ from decimal import Decimal
 import pytest
 
 from tests.support import table, values, write_tables
-from tillstar.analyses import abc, cohorts, kpi, rfm, trends
+from tillstar.analyses import abc, cohorts, kpi, queries, rfm, trends
 from tillstar.dashboard import datasets, widgets
 from tillstar.dashboard.widgets import Selection
+from tillstar.quality.queries import split_invoices
 from tillstar.schemas import decimals_as_doubles
 from tillstar.warehouse import marts
 from tillstar.warehouse.queries import adhoc_invoice_query
@@ -133,3 +134,66 @@ def test_parameter_values_are_never_read_as_sql(spark, tmp_path):
     found = adhoc_invoice_query(spark, shop, countries=names[:-1], min_amount=1)
     assert values(found, "country_name") == sorted(names[:-1])
     assert adhoc_invoice_query(spark, shop, countries=[], min_amount=1).count() == 0
+
+
+def test_split_invoices_name_what_differs(spark, tmp_path):
+    whole = [dict(invoice_no="whole"), dict(invoice_no="whole", invoice_ts="2019-06-03 23:59:59")]
+    mixed = [dict(invoice_no="mixed"), dict(RETURN, invoice_no="mixed", country_key=2, customer_key=-1)]
+    shop = write_tables(tmp_path, wh_sales=[{}, dict(invoice_ts="2019-06-04"), *whole, *mixed])
+    assert values(split_invoices(spark, shop)) == [("1", 2, 2, "day"), ("mixed", 2, 0, "customer,country,kind")]
+
+
+def test_returns_go_back_to_the_month_of_the_last_purchase(spark, tmp_path):
+    bought = [dict(invoice_ts=day, gross_amount=10) for day in ("2019-01-10", "2019-02-20", "2019-04-01")]
+    returned = [dict(RETURN, invoice_ts="2019-03-02", gross_amount=-4, **more) for more in ({}, dict(product_key=2))]
+    assert values(queries.returns_by_month_of_sale(spark, write_tables(tmp_path, wh_sales=bought + returned))) == [
+        ("2019-01", 10, 0, 0, 0, None),
+        ("2019-02", 10, 4, 1, 0.4, 10),
+        ("2019-04", 10, 0, 0, 0, None),
+        ("unmatched", 0, 4, 1, None, None),
+    ]
+
+
+def test_customers_are_new_then_retained_and_won_back_after_a_pause(spark, tmp_path):
+    days = ("2018-12-31", "2019-01-01", "2019-03-31")
+    sales = [dict(invoice_ts=day, gross_amount=n) for n, day in enumerate(days, 1)]
+    sales += [dict(RETURN, invoice_ts="2019-02-10"), dict(customer_key=-1, invoice_ts="2019-03-01", gross_amount=9)]
+    assert values(queries.revenue_by_customer_status(spark, write_tables(tmp_path, wh_sales=sales))) == [
+        ("2018-12", "new", 1, 1),
+        ("2019-01", "retained", 1, 2),
+        ("2019-03", "guest", 0, 9),
+        ("2019-03", "won_back", 1, 3),
+    ]
+
+
+@pytest.fixture(scope="module")
+def two_buyers_who_swap_places(tmp_path_factory):
+    """Customer 1 bought more often and later in 2018, and customer 2 in 2019."""
+    days = [(2, "2018-01-01"), (1, "2018-02-01"), (1, "2018-03-01"), (2, "2019-05-01"), (2, "2019-06-01")]
+    sales = [
+        dict(invoice_no=n, customer_key=key, invoice_ts=day, gross_amount=10 * n, product_key=1 + (n == 5))
+        for n, (key, day) in enumerate(days, 1)
+    ]
+    sales += [dict(customer_key=-1, invoice_no="G", gross_amount=7), dict(RETURN, customer_key=3, gross_amount=-2)]
+    products = [{}, dict(category="GARDEN")]
+    return write_tables(tmp_path_factory.mktemp("shop"), wh_sales=sales, wh_customers=[{}] * 3, wh_products=products)
+
+
+def test_migration_follows_customers_between_segments(spark, two_buyers_who_swap_places):
+    moves = values(queries.rfm_segment_migration(spark, two_buyers_who_swap_places))
+    assert moves == [("Спящие", rfm.CHAMPIONS, 1, 90), (rfm.CHAMPIONS, "Спящие", 1, 0)]
+
+
+def test_the_category_mix_has_guests_and_unsegmented_customers_too(spark, two_buyers_who_swap_places):
+    assert values(queries.segment_category_mix(spark, two_buyers_who_swap_places)) == [
+        ("guest", "KITCHEN", 7, 0, 1, 1),
+        ("none", "KITCHEN", 0, 2, 0, None),
+        ("Спящие", "KITCHEN", 50, 0, 2, 1),
+        (rfm.CHAMPIONS, "GARDEN", 50, 0, 1, 0.5),
+        (rfm.CHAMPIONS, "KITCHEN", 50, 0, 2, 0.5),
+    ]
+
+
+def test_cutoffs_of_two_customers_are_their_own_values(spark, two_buyers_who_swap_places):
+    cutoffs = values(queries.approx_rfm_cutoffs(spark, two_buyers_who_swap_places).where("measure = 'monetary'"))
+    assert cutoffs == [("monetary", pct, 2, spend) for pct, spend in ((20, 50), (40, 50), (60, 100), (80, 100))]

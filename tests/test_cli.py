@@ -1,14 +1,12 @@
-"""The command line, from a workbook to SQL over the loaded warehouse."""
+"""The command line, from source sheets to analyses and SQL over the loaded warehouse."""
 
 import json
 
 import pytest
 
 from tests.support import values, write_tables
-from tests.workbook import write_workbook
 from tillstar.cli import main
 from tillstar.registry import QUERIES
-from tillstar.sources.sheets import HEADERS
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -17,21 +15,29 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(QUERIES) and "None" not in listed.values()
 
 
-def test_a_workbook_is_loaded_with_changed_rules_then_merged_into_and_queried(spark, tmp_path):
-    lines = [[n, "A1", "MUG", 2, 44256.5, price, 7, "Gaul"] for n, price in enumerate([1.5, 4, 100])]
-    write_workbook(tmp_path / "shop.xlsx", {"2021": [HEADERS, *lines]})
-    (tmp_path / "rules.json").write_text(json.dumps({"country_aliases": {"Gaul": "France"}}))
-    workspace = ["--workspace", f"{tmp_path}/workspace"]
-    source = ["--workbook", f"{tmp_path}/shop.xlsx", "--rows-per-sheet", "2"]
-    main(["run", "etl", *workspace, *source, "--rules", f"{tmp_path}/rules.json", "--database", "shop"])
+def test_sheets_are_loaded_with_changed_rules_then_merged_into_and_queried(spark, tmp_path):
+    lines = [dict(invoice=n, quantity=2, price=price, country="Gaul") for n, price in enumerate([1.5, 4, 100])]
+    feed = [dict(price=20, invoice_date="2021-04-06")]
+    data = ["--data", write_tables(tmp_path / "in", sheet_rows=lines, daily_feed=feed)]
+    (tmp_path / "rules.json").write_text(json.dumps({"country_aliases": {"Gaul": "France"}, "day_names": [*"MTWTFSS"]}))
+    workspace, rules = ["--workspace", f"{tmp_path}/workspace"], ["--rules", f"{tmp_path}/rules.json"]
+    main(["run", "etl", *workspace, *data, "--rows-per-sheet", "2", *rules, "--database", "shop"])
     assert spark.table("shop.fact_sales").count() == 2
+    main(["run", "merge", *workspace, *data])
 
-    feed = write_tables(tmp_path / "feed", daily_feed=[dict(price=20)])
-    main(["run", "merge", *workspace, "--data", feed])
+    def answer(*arguments):
+        folder = f"{tmp_path}/answer-{len(list(tmp_path.iterdir()))}"
+        main([*arguments, *workspace, "--save", folder])
+        return spark.read.parquet(folder)
 
     text = "SELECT region, revenue FROM v_sales_by_country WHERE country_name = :name"
-    main(["sql", text, *workspace, "--parameters", '{"name": "France"}', "--save", f"{tmp_path}/answer"])
-    assert values(spark.read.parquet(f"{tmp_path}/answer")) == [("Europe", 31)]
+    assert values(answer("sql", text, "--parameters", '{"name": "France"}')) == [("Europe", 31)]
+    assert values(answer("sql", "SELECT invoice_no FROM fact_sales WHERE month_key = 202104")) == ["1001"]
+    assert values(answer("query", "order_value_by_dow", *rules)) == [(1, "M", 2, 5.5), (2, "T", 1, 20)]
+    filtered = answer("query", "dashboard_kpis", "--from", "2021-04-01", "--regions", "Europe")
+    assert values(filtered, "selection", "revenue", "orders") == [("chosen", 20, 1)]
+    with pytest.raises(SystemExit, match="takes no regions"):
+        answer("query", "top_countries", "--regions", "UK")
 
 
 def test_a_query_shows_its_result(spark, small_shop, capsys):

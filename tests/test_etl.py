@@ -9,7 +9,7 @@ import pytest
 from tests.support import table, values, write_tables
 from tillstar.etl import cleaning, dimensions, queries, strict
 from tillstar.etl.fact import sales_fact
-from tillstar.etl.staging import hashed_rows, merge_sheet, staging_rows
+from tillstar.etl.staging import hashed_rows, merge_sheets, staging_rows
 from tillstar.rules import MAIN_RULES, STRICT_RULES
 from tillstar.sources.store import Workspace
 
@@ -153,6 +153,6 @@ def test_sheets_can_be_merged_in_any_order_and_again(spark, store, order):
         "B": [dict(row_id=5, country=""), dict(row_id=6, invoice="2"), dict(row_id=7, invoice="3")],
     }
     for name in order:
-        merge_sheet(store, table(spark, "sheet_rows", [dict(row, _source_sheet=name) for row in sheets[name]]))
+        merge_sheets(store, table(spark, "sheet_rows", [dict(row, _source_sheet=name) for row in sheets[name]]))
     merged = values(store.current().read("staging"), "row_id", "_source_sheet", "country")
     assert merged == [(1, "A", None), (6, "B", "France"), (7, "B", "France")]

@@ -3,20 +3,26 @@
 import csv
 import json
 from dataclasses import replace
+from functools import partial
+from itertools import accumulate
+from math import sumprod
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import assert_same_records, records, spec_records, table, values, write_tables
+from tests.support import assert_same_records, records, spec_records, spoil, table, values, write_tables
+from tillstar.analyses import abc
 from tillstar.analyses.kpi import LABELS
 from tillstar.dashboard import datasets
+from tillstar.dashboard import queries as dashboard
 from tillstar.errors import ConstraintError, MissingInputError, TillstarError
-from tillstar.plans import charts, extract, report, results, runs
+from tillstar.plans import charts, consolidate, extract, queries, report, results, runs
 from tillstar.plans.load import CLEAN_STAGING_VIEW, load, load_strictly
 from tillstar.plans.runs import Run
 from tillstar.plans.transform import transform
 from tillstar.quality import constraints
+from tillstar.rules import MAIN_RULES
 from tillstar.schemas import STAR_TABLES, decimals_as_doubles
 from tillstar.sources.store import Store, Workspace
 from tillstar.warehouse.catalog import Warehouse
@@ -183,27 +189,107 @@ def test_the_report_quotes_the_top_tens(spark, published, store, tmp_path):
         assert values(stored.read(name)) == values(published.read(ranking))[:10]
 
 
-def test_chart_series_plot_the_published_results(spark, published, medium_shop, store):
-    points = values(charts.publish_charts(published, Star.read(spark, medium_shop).sales, store).read(charts.SERIES))
-
-    def plotted(figure, series):
-        return [(label, y) for name, line, _, label, _, y in points if (name, line) == (figure, series)]
-
-    def stated(spec, order, label, value, factor=1):
-        rows = sorted(spec_records(spec, medium_shop), key=lambda row: row[order])
-        return [(str(row[label]), pytest.approx(factor * row[value])) for row in rows if row[value] is not None]
-
-    assert len({point[0] for point in points}) == 12
+def test_every_chart_series_plots_its_stated_result(spark, medium_shop):
+    points = values(queries.report_chart_datasets(spark, medium_shop))
+    plotted = {}
+    for figure, series, _, label, _, y in points:
+        plotted.setdefault((figure, series), []).append((label, y))
     assert len({point[:3] for point in points}) == len(points)
-    assert plotted("monthly_revenue", "revenue_ma3") == stated("revenue_trend", "ym", "ym", "revenue_ma3")
-    assert plotted("best_sellers", "revenue") == stated("top_products", "revenue_rank", "label", "revenue")[:15]
-    curve, retention = plotted("pareto_curve", "cum_revenue_pct"), plotted("cohort_retention", "+3")
-    assert curve == stated("abc_products", "revenue_rank", "abc_class", "cum_share", 100)
-    assert retention == stated("cohort_retention_matrix", "cohort_month", "cohort_month", "m3", 100)
-    markets = plotted("export_markets", "revenue")
-    assert len(markets) == 12
-    assert markets[:10] == stated("top_export_countries", "revenue_rank", "country_name", "revenue")
-    assert len(plotted("customer_scatter", "monetary")) == len(spec_records("rfm_segments", medium_shop))
+
+    def stated(spec, order, label, value, factor=1, descending=False):
+        rows = sorted(spec_records(spec, medium_shop), key=lambda row: row[order], reverse=descending)
+        return [(str(row[label]), factor * row[value]) for row in rows if row[value] is not None]
+
+    revenues = stated("abc_products", "revenue_rank", "exact_class", "revenue")
+    earned = list(accumulate(revenue for _, revenue in revenues))
+    markets = stated("top_countries", "revenue_rank", "country_name", "revenue")
+    segments = partial(stated, "rfm_segment_profile", "total_monetary", "segment", descending=True)
+    trend, returns = (partial(stated, spec, "ym", "ym") for spec in ("revenue_trend", "mart_returns_monthly"))
+    cohorts = partial(stated, "cohort_retention_matrix", "cohort_month", "cohort_month")
+    weekdays = partial(stated, "seasonality_by_dow", "day_of_week", "day_name")
+    expected = {
+        **{("monthly_revenue", name): trend(name) for name in ("gross_revenue", "returns_amount", "revenue_ma3")},
+        **{("monthly_orders", name): trend(name) for name in ("orders", "avg_order_value")},
+        **{("weekdays", name): weekdays(name) for name in ("orders", "avg_order_value")},
+        **{("cohort_retention", f"+{index}"): cohorts(f"m{index}", 100) for index in range(13)},
+        ("monthly_returns", "returns_amount"): returns("returns_amount"),
+        ("monthly_returns", "returns_pct"): returns("returns_rate", 100),
+        ("calendar_months", "revenue"): stated("seasonality_by_month", "month", "month_name", "revenue"),
+        ("pareto_curve", "cum_revenue_pct"): [(row[0], 100 * part / earned[-1]) for row, part in zip(revenues, earned)],
+        ("categories", "revenue"): stated("revenue_by_category", "revenue", "category", "revenue", descending=True),
+        ("best_sellers", "revenue"): stated("top_products", "revenue_rank", "label", "revenue")[:15],
+        ("export_markets", "revenue"): [market for market in markets if market[0] != "United Kingdom"][:12],
+        ("segments", "customers"): segments("customers"),
+        ("segments", "revenue_pct"): segments("revenue_share", 100),
+    }
+    sizes, spends = ([y for _, y in plotted.pop(("customer_scatter", name))] for name in ("customers", "monetary"))
+    assert plotted == {key: [(label, pytest.approx(y)) for label, y in series] for key, series in expected.items()}
+    paying = spec_records("rfm_segments", medium_shop)
+    assert len(sizes) < sum(sizes) == len(paying)
+    assert sumprod(sizes, spends) == pytest.approx(sum(row["monetary"] for row in paying))
+
+
+def test_the_pareto_curve_of_a_huge_range_ends_at_all_revenue(spark):
+    mart = spark.range(300_000).selectExpr("id AS product_key", "CAST(5 AS DECIMAL(22, 2)) AS revenue")
+    curve = charts.FIGURES["pareto_curve"].points(charts.running_revenue(abc.classified_products(mart)))
+    assert values(curve.groupBy("label").max("y")) == [("A", 80), ("B", 95), ("C", 100)]
+
+
+def test_a_trial_run_never_passes_for_the_whole_and_huge_amounts_add_up(spark, tmp_path):
+    sheets = table(spark, "sheet_rows", [{}, dict(invoice="2", quantity=10**17)])
+    run = Run(Workspace(spark, tmp_path))
+    run.etl(sheets, rows_per_sheet=1)
+    assert run.warehouse.star().sales.count() == 1 and run.extract(None, rows_per_sheet=1).number == 1
+    run.refresh(sheets)
+    assert run.stored("snapshot").notes["sheet_rows"] == {"A": 2}
+    assert values(run.warehouse.table("v_revenue_monthly"), "gross_revenue") == [2 * 10**17 + 2]
+    assert values(run.stored("kpis").read(results.KPI), "net_revenue") == [2 * 10**17 + 2]
+
+
+def test_changed_names_reach_the_published_seasons(spark, store, small_shop):
+    rules = MAIN_RULES.with_overrides({"month_names": [*"JFMAMJJASOND"]})
+    stored = results.publish_analyses(Star.read(spark, small_shop), store, [results.time_tables], rules)
+    assert values(stored.read("seasonality_by_month"), "month", "month_name")[1] == (2, "F")
+
+
+def test_an_analysis_runs_alone_from_the_stored_warehouse(spark, raw, star, tmp_path):
+    warehouse = Run(Workspace(spark, tmp_path)).warehouse
+    load(raw, star, warehouse)
+    figures = queries.loaded_warehouse_analyses(spark, str(tmp_path / "no source"), tmp_path, ["mart_cohort_retention"])
+    assert values(figures) == [("mart_cohort_retention", "2021-03-01+0", "active_customers", 1, None)]
+    assert warehouse.store.current().number == 1
+
+
+def test_shops_with_equal_keys_stay_apart_and_reload_on_their_own(spark, store, tmp_path):
+    def shop(name, *sales):
+        return Star.read(spark, write_tables(tmp_path / name, wh_sales=sales, wh_countries=[{}], wh_customers=[{}]))
+
+    consolidate.load_shop(store, "north", shop("old", dict(invoice_ts="2018-01-01")))
+    consolidate.load_shop(store, "south", shop("south", {}, dict(country_key=9, invoice_ts="2019-06-05")))
+    south = store.current().read("fact_sales", {201906}).inputFiles()
+    consolidate.load_shop(store, "north", shop("new", {}))
+    stored = store.current()
+    assert set(south) < set(stored.read("fact_sales").inputFiles()) and stored.read("dim_date").count() == 3
+    assert values(stored.read("dim_country")) == [(1, "France", "Europe"), (2, "Unknown", "Other")]
+    assert values(stored.read("dim_customer"), "shop", "customer_key") == [("north", 1), ("south", 1)]
+    assert values(consolidate.trade_by_market(stored))[0] == ("all", "2019-06", "France", 2, 0, 2, 2, 2)
+
+
+def test_the_dashboard_is_served_from_its_four_stored_datasets_without_the_fact(spark, small_shop, tmp_path):
+    for name in ("wh_sales", "wh_customers", "wh_products", "wh_countries"):
+        (tmp_path / f"{name}.parquet").write_bytes(Path(small_shop, f"{name}.parquet").read_bytes())
+    dashboard.dashboard_refresh(spark, str(tmp_path), tmp_path / "out")
+    spoil([f"{tmp_path}/wh_sales.parquet"])
+    stored = Workspace(spark, tmp_path / "out").store("dashboard").current()
+    for name, spec in dict(cube="dashboard_refresh", orders="dashboard_orders", customers="mart_customer_rfm").items():
+        assert_same_records(records(decimals_as_doubles(stored.read(name))), spec_records(spec, small_shop))
+    best = sorted(spec_records("mart_product_sales", small_shop), key=lambda row: (-row["revenue"], row["product_key"]))
+    listed = [dict(overall_rank=rank, **row) for rank, row in enumerate(best[:200], 1)]
+    assert_same_records(records(decimals_as_doubles(stored.read("products"))), listed)
+    alone = {"filtered": dashboard.SELECTIONS["filtered"]}
+    page = dashboard.dashboard_page(spark, str(tmp_path), tmp_path / "out", alone)
+    stated = [row for row in spec_records("dashboard_page", small_shop) if row["selection"] == "filtered"]
+    assert_same_records(records(page), stated)
 
 
 def test_dashboard_datasets_are_reused_until_they_are_too_old(spark, store, tmp_path):

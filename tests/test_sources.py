@@ -1,18 +1,15 @@
-"""Reading the source: landed sheets, Excel workbooks and input tables."""
+"""Reading the source: landed sheets and input tables."""
 
 from functools import partial
 
 import pytest
-from pyspark.errors import PythonException
 
 from tests.awkward_shop import HARD_TEXTS, SHEETS
 from tests.support import AS_IF_LARGE, settings, table, values
-from tests.workbook import write_workbook
-from tillstar.errors import MissingInputError
+from tillstar.errors import MissingInputError, TillstarError
 from tillstar.schemas import CELLS
 from tillstar.sources.inputs import read_table
-from tillstar.sources.sheets import HEADERS, first_rows_per_sheet, land_sheets, read_sheets
-from tillstar.sources.workbooks import read_workbooks
+from tillstar.sources.sheets import HEADERS, first_rows_per_sheet, land_sheets, read_sheets, type_cells
 
 
 def test_landed_sheets_come_back_unchanged_but_for_empty_cells(spark, tmp_path):
@@ -40,25 +37,32 @@ def test_the_row_cap_applies_to_each_sheet(spark, cap):
         assert values(first_rows_per_sheet(rows, cap), "_source_sheet", "sheet_row_no", "row_id") == expected
 
 
-def test_workbooks_are_read_by_header_in_file_and_sheet_order(spark, tmp_path):
-    line = [1001, "A1", " MUG & JUG", 2, 44256.4236111111, 1.25, None, "EIRE"]
-    write_workbook(tmp_path / "b.xlsx", {"Late": [HEADERS, ["C7", "M", None, -1, 0.5, 3, 42, None]]}, date1904=True)
-    write_workbook(tmp_path / "a.xlsx", {"Two": [HEADERS, line, []], "Blank": [], "One": [HEADERS[::-1], line[::-1]]})
-    cells = ("1001", "A1", " MUG & JUG", "2", "2021-03-01 10:10:00", "1.25", None, "EIRE")
-    assert [row[1:] for row in values(read_workbooks(spark, str(tmp_path)))] == [
-        (*cells, "Two"),
-        (*cells, "One"),
-        ("C7", "M", None, "-1", "1904-01-01 12:00:00", "3", "42", None, "Late"),
-    ]
+def test_long_names_in_any_script_come_back_unchanged(spark, tmp_path):
+    names = ["Продажи за весенний сезон, исправленные и сведённые " * 9 + end for end in ("1", "2/%\n")] + ["007"]
+    land_sheets(table(spark, "sheet_rows", [dict(_source_sheet=name) for name in names]), str(tmp_path / "sheets"))
+    assert values(read_sheets(spark, str(tmp_path / "sheets")), "_source_sheet") == sorted(names)
 
 
-def test_a_sheet_without_the_source_columns_is_refused(spark, tmp_path):
-    write_workbook(tmp_path / "a.xlsx", {"Notes": [HEADERS[:-1]]})
-    with pytest.raises(PythonException, match="Notes lacks the columns Country"):
-        read_workbooks(spark, str(tmp_path / "a.xlsx")).collect()
+def test_columns_are_matched_by_header(spark, tmp_path):
+    sheets = {"a": "Price,Invoice\n1.5,1\n", "b": 'Invoice,"Till, no. 2",Country\n2,x,France\n', "c": ""}
+    for sheet, text in sheets.items():
+        (tmp_path / f"sheet={sheet}").mkdir()
+        (tmp_path / f"sheet={sheet}" / "export.csv").write_text(text)
+    typed = type_cells(read_sheets(spark, str(tmp_path)))
+    assert typed.columns == [*CELLS, "_source_sheet", "Till, no. 2"]
+    found = values(typed, "invoice", "price", "country", "`Till, no. 2`")
+    assert found == [("1", 1.5, None, None), ("2", None, "France", "x")]
 
 
-@pytest.mark.parametrize("read", [read_sheets, read_workbooks, partial(read_table, name="raw_sales")])
+@pytest.mark.parametrize("headers", ["Invoice,Invoice", "Price,invoice"])
+def test_ambiguous_headers_are_refused(spark, tmp_path, headers):
+    (tmp_path / "sheet=a").mkdir()
+    (tmp_path / "sheet=a" / "export.csv").write_text(f"{headers}\n1,2\n")
+    with pytest.raises(TillstarError, match="sheet=a"):
+        read_sheets(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("read", [read_sheets, partial(read_table, name="raw_sales")])
 def test_a_missing_source_is_named(spark, tmp_path, read):
     with pytest.raises(MissingInputError, match="nowhere"):
         read(spark, str(tmp_path / "nowhere"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.analyses import abc, cohorts, markets, products, returns, rfm, trends
+from tillstar.rules import MAIN_RULES, Rules
 from tillstar.schemas import decimals_as_doubles
 from tillstar.sources.inputs import read_table, read_tables
 from tillstar.warehouse import marts
@@ -13,19 +14,19 @@ def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(trends.with_trend(marts.revenue_monthly(read_table(spark, data_dir, "wh_sales"))))
 
 
-def seasonality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonality_by_month(spark: SparkSession, data_dir: str, rules: Rules = MAIN_RULES) -> DataFrame:
     """Revenue and invoices by month of the year, to show when the season peaks."""
-    return decimals_as_doubles(trends.by_calendar_month(read_table(spark, data_dir, "wh_sales")))
+    return decimals_as_doubles(trends.by_calendar_month(read_table(spark, data_dir, "wh_sales"), rules))
 
 
-def seasonality_by_dow(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonality_by_dow(spark: SparkSession, data_dir: str, rules: Rules = MAIN_RULES) -> DataFrame:
     """Revenue, invoices and revenue per invoice by weekday, counting return invoices too."""
-    return decimals_as_doubles(trends.by_weekday(read_table(spark, data_dir, "wh_sales")))
+    return decimals_as_doubles(trends.by_weekday(read_table(spark, data_dir, "wh_sales"), rules))
 
 
-def order_value_by_dow(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_value_by_dow(spark: SparkSession, data_dir: str, rules: Rules = MAIN_RULES) -> DataFrame:
     """The average value of a sales order by weekday, without returns."""
-    return decimals_as_doubles(trends.order_value_by_weekday(read_table(spark, data_dir, "wh_sales")))
+    return decimals_as_doubles(trends.order_value_by_weekday(read_table(spark, data_dir, "wh_sales"), rules))
 
 
 def abc_products(spark: SparkSession, data_dir: str) -> DataFrame:

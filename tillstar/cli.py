@@ -5,11 +5,13 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.dashboard.widgets import Selection
 from tillstar.errors import TillstarError
 from tillstar.plans.runs import Run
 from tillstar.registry import QUERIES
@@ -17,14 +19,12 @@ from tillstar.rules import MAIN_RULES, STRICT_RULES, Rules
 from tillstar.session import build_session
 from tillstar.sources.formats import FORMATS
 from tillstar.sources.inputs import read_table
-from tillstar.sources.sheets import first_rows_per_sheet
 from tillstar.sources.store import Workspace
-from tillstar.sources.workbooks import read_workbooks
 from tillstar.warehouse import adhoc
 from tillstar.warehouse.star import Star
 
 STEPS: dict[str, Callable[[Run, argparse.Namespace], object]] = {
-    "extract": lambda run, args: run.extract(_source(run, args), args.force),
+    "extract": lambda run, args: run.extract(_source(run, args), args.force, args.rows_per_sheet),
     "transform": lambda run, args: run.transform(),
     "load": lambda run, args: run.load(args.staging),
     "strict-load": lambda run, args: run.load_strictly(_rules(STRICT_RULES, args)),
@@ -34,10 +34,13 @@ STEPS: dict[str, Callable[[Run, argparse.Namespace], object]] = {
     "findings": lambda run, args: run.publish_findings(),
     "charts": lambda run, args: run.publish_charts(),
     "dashboard": lambda run, args: run.refresh_dashboard(args.force),
-    "etl": lambda run, args: run.etl(_source(run, args), args.force, args.staging),
-    "refresh": lambda run, args: run.refresh(_source(run, args), args.force, args.staging),
+    "etl": lambda run, args: run.etl(_source(run, args), args.force, args.staging, args.rows_per_sheet),
+    "refresh": lambda run, args: run.refresh(_source(run, args), args.force, args.staging, args.rows_per_sheet),
 }
 
+_FILTERS = ("first_day", "last_day", "regions", "categories")
+_QUERY_OPTIONS = (*_FILTERS, "invoices", "names")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -60,20 +63,24 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("step", choices=STEPS)
     run.add_argument("--workspace", required=True, help="folder in which the steps keep their output")
     source = run.add_mutually_exclusive_group()
-    source.add_argument("--workbook", help="source: an .xlsx file or a folder of them")
     source.add_argument("--sheets", help="source: a folder with CSV files under sheet=<name>/")
     source.add_argument("--data", help="source: a folder with sheet_rows.parquet, or for merge daily_feed.parquet")
     run.add_argument("--rows-per-sheet", type=int, default=0, help="read only this many rows of each sheet")
     run.add_argument("--force", "--reload", action="store_true", help="rebuild even what is already stored")
     run.add_argument("--no-staging", dest="staging", action="store_false", help="leave the staging table empty")
     run.add_argument("--database", help="catalog database for the warehouse's tables and views")
-    run.add_argument("--rules", type=Path, help="JSON file with changes to the business rules")
     run.set_defaults(command=_run)
 
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--data", required=True, help="folder of the input tables")
+    query.add_argument("--data", help="folder of the input tables; by default the workspace's loaded warehouse")
     query.add_argument("--workspace", help="folder for what the query stores on its way")
+    query.add_argument("--from", dest="first_day", type=date.fromisoformat, help="first day of the period")
+    query.add_argument("--to", dest="last_day", type=date.fromisoformat, help="last day of the period")
+    query.add_argument("--regions", nargs="*", help="regions that the dashboard shows")
+    query.add_argument("--categories", nargs="*", help="categories that the dashboard shows")
+    query.add_argument("--invoices", nargs="+", help="invoice numbers to look up")
+    query.add_argument("--names", nargs="+", help="which of the standard analyses to run")
     query.set_defaults(command=_query)
 
     sql = commands.add_parser("sql", help="run SQL over the star's tables and the marts")
@@ -89,6 +96,8 @@ def _parser() -> argparse.ArgumentParser:
     outputs.add_argument("--unused", action="store_true", help="list those of replaced and failed runs instead")
     outputs.set_defaults(command=_outputs)
 
+    for command in (run, query):
+        command.add_argument("--rules", type=Path, help="JSON file with changes to the business rules")
     for command in (query, sql):
         command.add_argument("--save", help="new folder to write the whole result to, instead of showing its head")
         command.add_argument("--format", choices=FORMATS, default="parquet")
@@ -105,9 +114,18 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
+    if not (args.data or args.workspace):
+        raise TillstarError("A query needs --data, or a --workspace whose warehouse is loaded.")
     query = QUERIES[args.name]
-    stores = {"output_dir": args.workspace} if "output_dir" in inspect.signature(query).parameters else {}
-    _deliver(query(_session(args), args.data, **stores), args)
+    accepted = inspect.signature(query).parameters
+    options = {name: getattr(args, name) for name in _QUERY_OPTIONS if getattr(args, name) is not None}
+    if "selections" in accepted and (filters := {name: options.pop(name) for name in _FILTERS if name in options}):
+        options["selections"] = {"chosen": Selection(**filters)}
+    if unused := options.keys() - accepted:
+        raise TillstarError(f"{args.name} takes no {', '.join(sorted(unused))}.")
+    context = {"output_dir": args.workspace, "rules": _rules(MAIN_RULES, args)}
+    options |= {name: value for name, value in context.items() if name in accepted}
+    _deliver(query(_session(args), args.data or args.workspace, **options), args)
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -115,7 +133,7 @@ def _sql(args: argparse.Namespace) -> None:
     if args.data:
         tables = Star.read(spark, args.data).by_name()
     else:
-        tables = Run(Workspace(spark, args.workspace)).warehouse.tables()
+        tables = Run(Workspace(spark, args.workspace)).warehouse.registered_tables()
     adhoc.expose_tables(tables)
     adhoc.expose_marts(spark)
     _deliver(adhoc.run_query(spark, args.text, args.parameters), args)
@@ -133,13 +151,7 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 
 def _source(run: Run, args: argparse.Namespace) -> str | DataFrame | None:
-    spark = run.workspace.spark
-    if not (args.workbook or args.data):
-        if args.rows_per_sheet:
-            raise TillstarError("--rows-per-sheet needs --workbook or --data, whose rows have an order.")
-        return args.sheets
-    rows = read_workbooks(spark, args.workbook) if args.workbook else read_table(spark, args.data, "sheet_rows")
-    return first_rows_per_sheet(rows, args.rows_per_sheet) if args.rows_per_sheet else rows
+    return read_table(run.workspace.spark, args.data, "sheet_rows") if args.data else args.sheets
 
 
 def _feed(run: Run, args: argparse.Namespace) -> DataFrame:

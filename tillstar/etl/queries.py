@@ -63,7 +63,7 @@ def staging_load(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def staging_hash_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the sheets into a stored table that holds each content once, however often they are loaded."""
     store = Workspace(spark, output_dir).store("distinct_staging")
-    staging.merge_workbook(store, read_table(spark, data_dir, "sheet_rows"))
+    staging.merge_sheets(store, read_table(spark, data_dir, "sheet_rows"))
     return store.current().read("staging")
 
 

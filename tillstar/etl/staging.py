@@ -1,7 +1,6 @@
 """Staging: the source rows as text, identified by a hash of their content."""
 
 from datetime import UTC, datetime
-from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +8,11 @@ from pyspark.sql import functions as F
 from tillstar.functions import named
 from tillstar.functions.text import content_hash
 from tillstar.schemas import CELLS, INPUT_TABLES, conform
+from tillstar.sources.scratch import staged
 from tillstar.sources.store import Store
 
+_DISPLACING = -1
+
 
 def hashed_rows(rows: DataFrame) -> DataFrame:
     """Source rows, typed or not, as text with their ``_row_hash``. Rows without a ``row_id`` get one."""
@@ -32,28 +34,25 @@ def first_of_each_hash(hashed: DataFrame) -> DataFrame:
     return firsts.select("_row_hash", "first.*")
 
 
-def merge_sheet(store: Store, sheet_rows: DataFrame) -> None:
-    """Merge rows into the store's ``staging``, which holds ``first_of_each_hash``, all or nothing.
+def merge_sheets(store: Store, sheet_rows: DataFrame) -> None:
+    """Merge rows into the store's ``staging``, which holds ``first_of_each_hash``, each sheet all or nothing.
 
-    New contents are appended. Only a row that precedes its stored copy makes the table be rewritten.
-    The order of the sheets therefore doesn't change the result, and merging one again adds nothing.
+    The rows are hashed and compared with the stored hashes once, however many sheets there are. New contents are then
+    appended sheet by sheet. Only rows that precede their stored copies make the table be rewritten. The order of the
+    sheets therefore doesn't change the result, and merging one again adds nothing.
     """
-    with store.update() as draft:
-        rows = first_of_each_hash(hashed_rows(sheet_rows))
-        if "staging" not in draft:
-            draft.write("staging", rows)
-            return
-        stored = draft.read("staging").selectExpr("_row_hash AS stored_hash", "row_id AS stored_id")
-        draft.append("staging", rows.join(stored, F.expr("stored_hash = _row_hash AND stored_id <= row_id"), "anti"))
-        added = draft.added("staging")
-        later = stored.where(F.col("stored_id") > added.agg(F.min("row_id")).scalar())
-        if later.count() and later.join(added, F.expr("stored_hash = _row_hash"), "semi").count():
-            draft.write("staging", first_of_each_hash(draft.read("staging")))
-
-
-def merge_workbook(store: Store, sheet_rows: DataFrame) -> None:
-    """Merge a workbook sheet by sheet, in its own order, so that a stop costs one sheet's work at most."""
-    starts = sheet_rows.groupBy("_source_sheet").agg(F.min("row_id")).collect()
-    sheets = [sheet_rows.where(F.col("_source_sheet") == name) for name, _ in sorted(starts, key=itemgetter(1))]
-    for sheet in sheets or [sheet_rows]:
-        merge_sheet(store, sheet)
+    rows = first_of_each_hash(hashed_rows(sheet_rows))
+    if "staging" not in store.current():
+        with store.update() as draft:
+            draft.write("staging", rows.where("false"))
+    stored = store.current().read("staging").selectExpr("_row_hash", "row_id AS stored_id")
+    new = rows.join(stored, "_row_hash", "left").where("stored_id IS NULL OR row_id < stored_id")
+    part = F.expr(f"IF(stored_id IS NULL, shiftrightunsigned(xxhash64(_source_sheet), 1), {_DISPLACING})")
+    with staged(new.withColumn("part", part).drop("stored_id"), partition_by=["part"]) as parts:
+        for number, _ in parts.groupBy("part").agg(F.min("row_id")).orderBy("min(row_id)").collect():
+            own = parts.where(F.col("part") == number).drop("part")
+            with store.update() as draft:
+                if number == _DISPLACING:
+                    draft.write("staging", draft.read("staging").join(own, "_row_hash", "anti").unionByName(own))
+                else:
+                    draft.append("staging", own)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 from tillstar.analyses.cohorts import MATRIX_SIZE, retention_matrix
 from tillstar.functions import named
+from tillstar.functions.exact import floor_log2, fraction
+from tillstar.operators.ordering import SortedRows
 from tillstar.operators.reshape import stacked
 from tillstar.rules import HOME_COUNTRY
 from tillstar.schemas import Schema, conform
@@ -22,7 +24,8 @@ POINT: Schema = {
     "x": "double",
     "y": "double",
 }
-_COHORTS = "cohort_matrix"
+# The tables that are derived for plotting only.
+_COHORTS, _PARETO, _SCATTER = "cohort_matrix", "running_revenue", "customer_cells"
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,7 @@ class Figure:
 
 
 def _ordered_by(order: str) -> str:
-    """Positions from 1. Only for tables with a row per month, category, segment or leading country."""
+    """Positions from 1. Only for tables with a row per month, category, segment, grid cell or leading country."""
     return f"row_number() OVER (ORDER BY {order})"
 
 
@@ -81,7 +84,11 @@ FIGURES = {
         "seasonality_by_dow", "day_of_week", "day_name", {"orders": "orders", "avg_order_value": "avg_order_value"}
     ),
     "pareto_curve": Figure(
-        "abc_products", "revenue_rank", "abc_class", {"cum_revenue_pct": "100 * cum_share"}, x="revenue_rank"
+        _PARETO,
+        "revenue_rank",
+        "exact_class",
+        {"cum_revenue_pct": f"100 * {fraction('earned', 'earned_total')}"},
+        x="revenue_rank",
     ),
     "categories": Figure(
         "revenue_by_category", _ordered_by("revenue DESC, category"), "category", {"revenue": "revenue"}
@@ -101,7 +108,13 @@ FIGURES = {
         "segment",
         {"customers": "customers", "revenue_pct": "100 * revenue_share"},
     ),
-    "customer_scatter": Figure("customer_rfm", "customer_key", "cluster_name", {"monetary": "monetary"}, x="frequency"),
+    "customer_scatter": Figure(
+        _SCATTER,
+        _ordered_by("cluster_name, frequency_bin, monetary_bin"),
+        "cluster_name",
+        {"monetary": "monetary", "customers": "customers"},
+        x="frequency",
+    ),
     "cohort_retention": Figure(
         _COHORTS,
         _ordered_by("cohort_month"),
@@ -113,8 +126,12 @@ FIGURES = {
 
 def publish_charts(results: Version, sales: DataFrame, store: Store) -> Version:
     """Store the points of all ``FIGURES`` as ``series``, from the published results and the fact's cohort mart."""
-    tables = {name: results.read(name) for name in {figure.table for figure in FIGURES.values()} - {_COHORTS}}
-    tables[_COHORTS] = retention_matrix(marts.cohort_retention(sales))
+    tables = {
+        _COHORTS: retention_matrix(marts.cohort_retention(sales)),
+        _PARETO: running_revenue(results.read("abc_products")),
+        _SCATTER: customer_cells(results.read("customer_rfm")),
+    }
+    tables |= {name: results.read(name) for name in {figure.table for figure in FIGURES.values()} - set(tables)}
     points = (
         conform(figure.points(tables[figure.table]).selectExpr("*", f"'{name}' AS figure"), POINT)
         for name, figure in FIGURES.items()
@@ -122,3 +139,16 @@ def publish_charts(results: Version, sales: DataFrame, store: Store) -> Version:
     with store.rebuild() as draft:
         draft.write(SERIES, stacked(points))
     return draft
+
+
+def running_revenue(classified: DataFrame) -> DataFrame:
+    """The exact sum ``earned`` up to each product. The rounded shares fall short in a large range."""
+    ranked = classified.select("revenue_rank", "revenue", "exact_class")
+    return SortedRows(ranked, ["revenue_rank"]).running_sums(earned="revenue")
+
+
+def customer_cells(tiered: DataFrame) -> DataFrame:
+    """All customers of each tier on a grid of powers of two, each cell at its members' mean frequency and spend."""
+    bins = named(frequency_bin=floor_log2("frequency"), monetary_bin=floor_log2("monetary"))
+    means = {name: fraction(f"sum({name})", "count(*)") for name in ("frequency", "monetary")}
+    return tiered.groupBy("cluster_name", *bins).agg(*named(customers="count(*)", **means))

@@ -4,34 +4,52 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tillstar.errors import MissingInputError
+from tillstar.errors import MissingInputError, TillstarError
 from tillstar.quality.profile import write_profile
+from tillstar.schemas import INPUT_TABLES
+from tillstar.session import run_together
 from tillstar.sources.files import join
-from tillstar.sources.sheets import land_sheets, read_sheets, type_cells
+from tillstar.sources.sheets import first_rows_per_sheet, land_sheets, read_sheets, type_cells
 from tillstar.sources.store import Store, Version
 
 log = logging.getLogger(__name__)
 
 SNAPSHOT = "raw_sales"
+# The note that marks a trial run's snapshot, and the star and warehouse that are made of it.
+ROW_CAP = "rows_per_sheet"
 
 # A folder of landed sheets, or sheet rows still to be landed. None will do once a snapshot exists.
 Source = str | DataFrame | None
 
 
-def extract(source: Source, store: Store, force: bool = False) -> Version:
-    """Store ``raw_sales`` and its ``profile``, unless a complete snapshot exists and no rebuild is forced."""
-    if SNAPSHOT in store.current() and not force:
-        log.info("Keeping the complete snapshot at %s.", store.path)
-        return store.current()
+def extract(source: Source, store: Store, force: bool = False, rows_per_sheet: int = 0) -> Version:
+    """Store ``raw_sales`` and its ``profile``, unless a finished snapshot exists and no rebuild is forced.
+
+    ``rows_per_sheet`` cuts each sheet short for a trial. A snapshot is only reused by runs with the same cut.
+    """
+    stored = store.current()
+    if SNAPSHOT in stored and stored.notes.get(ROW_CAP, 0) == rows_per_sheet and not force:
+        log.info("Keeping the snapshot at %s.", store.path)
+        return stored
     if source is None:
         raise MissingInputError(f"A source is needed to build the snapshot at {store.path}.")
+    if rows_per_sheet and not isinstance(source, DataFrame):
+        raise TillstarError("Only sheet rows with a row_id can be cut short, because landed files have no order.")
     with store.rebuild() as draft:
         if isinstance(source, DataFrame):
             folder = join(store.path, draft.run, "sheets")
-            land_sheets(source, folder)
+            land_sheets(first_rows_per_sheet(source, rows_per_sheet) if rows_per_sheet else source, folder)
         else:
             folder = source
         draft.write(SNAPSHOT, type_cells(read_sheets(store.spark, folder)))
-        write_profile(draft, draft.read(SNAPSHOT))
-        draft.notes["sheets"] = folder
+        raw = draft.read(SNAPSHOT)
+        _, sizes = run_together(
+            store.spark, lambda: write_profile(draft, source_lines(draft)), raw.groupBy("_source_sheet").count().collect
+        )
+        draft.notes.update({ROW_CAP: rows_per_sheet}, sheets=folder, columns=raw.columns, sheet_rows=dict(sizes))
     return draft
+
+
+def source_lines(snapshot: Version) -> DataFrame:
+    """The snapshot without any further columns that its sheets brought along."""
+    return snapshot.read(SNAPSHOT).select(*INPUT_TABLES[SNAPSHOT])

@@ -9,6 +9,7 @@ from tillstar.errors import MissingInputError
 from tillstar.etl import dimensions, strict
 from tillstar.etl.fact import sales_fact
 from tillstar.etl.staging import staging_rows
+from tillstar.plans.extract import ROW_CAP
 from tillstar.quality import constraints
 from tillstar.rules import STRICT_RULES, Rules
 from tillstar.schemas import STAR_TABLES
@@ -41,6 +42,7 @@ def load(raw: DataFrame, transformed: Version, warehouse: Warehouse, with_stagin
             write_table(draft, FACT, tables[FACT])
 
         run_together(warehouse.spark, partial(write_table, draft, "staging", staging), load_star)
+        draft.notes[ROW_CAP] = transformed.notes.get(ROW_CAP, 0)
     return _register_and_count(warehouse, "staging", *STAR_TABLES)
 
 
@@ -52,8 +54,10 @@ def load_strictly(
     ``staging`` defaults to the warehouse's own. Its clean lines stay queryable as the session's view
     ``v_clean_staging``.
     """
+    row_cap = 0
     if staging is None:
-        staging = warehouse.store.current().read("staging")
+        loaded = warehouse.store.current()
+        staging, row_cap = loaded.read("staging"), loaded.notes.get(ROW_CAP, 0)
         if staging.isEmpty():
             raise MissingInputError("The warehouse's staging table is empty; load it with staging first.")
     clean = strict.strict_lines(staging, rules)
@@ -68,6 +72,7 @@ def load_strictly(
         )
         fact = sales_fact(lines, draft.read("dim_customer"), draft.read("dim_product"), draft.read("dim_country"))
         write_table(draft, FACT, fact)
+        draft.notes[ROW_CAP] = row_cap
     return _register_and_count(warehouse, *STAR_TABLES)
 
 

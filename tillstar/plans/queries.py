@@ -3,15 +3,19 @@
 Each stores its output under ``output_dir``, or in a new shared folder, and returns what it reads back.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.analyses.standard import standard_figures
 from tillstar.etl.staging import hashed_rows
 from tillstar.operators.reshape import row_counts
-from tillstar.plans import charts, report, results
+from tillstar.plans import charts, consolidate, report, results
 from tillstar.plans.extract import SNAPSHOT, extract
 from tillstar.plans.load import load, load_strictly
 from tillstar.plans.runs import Run
 from tillstar.plans.transform import transform
+from tillstar.rules import MAIN_RULES, Rules
 from tillstar.schemas import decimals_as_doubles
 from tillstar.session import run_together
 from tillstar.sources.inputs import read_table
@@ -68,15 +72,41 @@ def full_refresh_run(
     return decimals_as_doubles(run.stored("kpis").read(results.KPI))
 
 
+def loaded_warehouse_analyses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, names: Sequence[str] | None = None
+) -> DataFrame:
+    """Load the sheets unless a warehouse is stored, and run the eight standard analyses, or the named ones, on it."""
+    run = Run(Workspace(spark, output_dir))
+    if not run.is_loaded():
+        run.etl(read_table(spark, data_dir, "sheet_rows"))
+    return standard_figures(run.warehouse.star(), names)
+
+
+def shop_consolidation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the main warehouse and the sister shop's snapshot into one star, and report their trade by market."""
+    workspace = Workspace(spark, output_dir)
+    store = workspace.store("consolidated")
+    sister, _ = run_together(
+        spark,
+        lambda: transform(read_table(spark, data_dir, "raw_sales"), workspace.store("sister_star")),
+        lambda: consolidate.load_shop(store, "main", Star.read(spark, data_dir)),
+    )
+    consolidate.load_shop(store, "sister", Star.stored(sister))
+    return decimals_as_doubles(consolidate.trade_by_market(store.current()))
+
+
 def kpi_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The warehouse's sixteen headline figures, published as JSON and CSV."""
     kpis = results.publish_kpis(read_table(spark, data_dir, "wh_sales"), Workspace(spark, output_dir).store("kpis"))
     return decimals_as_doubles(kpis.read(results.KPI))
 
 
-def sales_analysis_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_analysis_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = MAIN_RULES
+) -> DataFrame:
     """Publish the fourteen analysis tables as CSV, and count the rows that can be read back from each."""
-    stored = results.publish_analyses(Star.read(spark, data_dir), Workspace(spark, output_dir).store("results"))
+    store = Workspace(spark, output_dir).store("results")
+    stored = results.publish_analyses(Star.read(spark, data_dir), store, rules=rules)
     return row_counts({name: stored.read(name) for name in sorted(stored.tables)}, "table_name")
 
 
@@ -91,8 +121,10 @@ def report_findings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return decimals_as_doubles(report.publish_findings(kpis, analyses, workspace.store("report")).read(report.FINDINGS))
 
 
-def report_chart_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_chart_datasets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = MAIN_RULES
+) -> DataFrame:
     """Publish the analyses, and from them every point of the report's twelve figures."""
     workspace, star = Workspace(spark, output_dir), Star.read(spark, data_dir)
-    analyses = results.publish_analyses(star, workspace.store("results"))
+    analyses = results.publish_analyses(star, workspace.store("results"), rules=rules)
     return charts.publish_charts(analyses, star.sales, workspace.store("charts")).read(charts.SERIES)

@@ -8,7 +8,7 @@ from tillstar.functions.exact import fraction
 from tillstar.functions.measures import first_by, total
 from tillstar.operators.reshape import side_by_side
 from tillstar.plans.results import KPI, market_tables
-from tillstar.rules import HOME_COUNTRY, HOME_REGION
+from tillstar.rules import HOME_COUNTRY, HOME_REGION, Rules
 from tillstar.sources.formats import JSON
 from tillstar.sources.store import Store, Version
 from tillstar.warehouse import marts
@@ -65,12 +65,12 @@ def _cell(column: str, key: str, value: str) -> str:
     return f"max(IF({key} = '{value}', {column}, NULL))"
 
 
-def _class_summary(star: Star, _: DataFrame) -> dict[str, DataFrame]:
+def _class_summary(star: Star, invoices: DataFrame, rules: Rules) -> dict[str, DataFrame]:
     revenues = marts.product_sales(star.sales, star.products).select("product_key", "revenue")
     return {"abc_summary": abc.class_summary(abc.classified_products(revenues))}
 
 
-def _segment_profile(star: Star, invoices: DataFrame) -> dict[str, DataFrame]:
+def _segment_profile(star: Star, invoices: DataFrame, rules: Rules) -> dict[str, DataFrame]:
     segmented = rfm.with_segments(rfm.paying_customers(invoices, star.customers))
     return {"rfm_segment_profile": rfm.segment_profile(segmented)}
 

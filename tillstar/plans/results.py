@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.analyses import abc, kpi, markets, products, rfm, trends
 from tillstar.learning import tiers
+from tillstar.rules import MAIN_RULES, Rules
 from tillstar.session import run_together
 from tillstar.sources.formats import CSV, JSON
 from tillstar.sources.scratch import checkpointed, staged
@@ -17,8 +18,8 @@ from tillstar.warehouse.star import Star
 
 KPI = "kpi_summary"
 
-# A topic makes result tables by name from a star and its invoice totals, and shares work between them.
-Topic = Callable[[Star, DataFrame], dict[str, DataFrame]]
+# A topic makes result tables by name from a star, its invoice totals and the rules, and shares work between them.
+Topic = Callable[[Star, DataFrame, Rules], dict[str, DataFrame]]
 
 
 def publish_kpis(sales: DataFrame, store: Store) -> Version:
@@ -29,7 +30,7 @@ def publish_kpis(sales: DataFrame, store: Store) -> Version:
     return draft
 
 
-def customer_tables(star: Star, invoices: DataFrame) -> dict[str, DataFrame]:
+def customer_tables(star: Star, invoices: DataFrame, rules: Rules) -> dict[str, DataFrame]:
     """Segments and tiers, all from one scoring and one clustering."""
     customers = checkpointed(tiers.with_tiers(rfm.with_segments(rfm.paying_customers(invoices, star.customers))))
     return {
@@ -39,7 +40,7 @@ def customer_tables(star: Star, invoices: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def product_tables(star: Star, _: DataFrame) -> dict[str, DataFrame]:
+def product_tables(star: Star, invoices: DataFrame, rules: Rules) -> dict[str, DataFrame]:
     """ABC classes, best sellers and categories."""
     mart = checkpointed(marts.product_sales(star.sales, star.products))
     classified = checkpointed(abc.classified_products(mart))
@@ -53,17 +54,17 @@ def product_tables(star: Star, _: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def time_tables(_: Star, invoices: DataFrame) -> dict[str, DataFrame]:
+def time_tables(star: Star, invoices: DataFrame, rules: Rules) -> dict[str, DataFrame]:
     """Trend, returns and seasonality."""
     return {
         "revenue_monthly": trends.with_trend(marts.revenue_monthly(invoices)).orderBy("ym"),
         "returns_monthly": marts.returns_monthly(invoices).orderBy("ym"),
-        "seasonality_by_month": trends.by_calendar_month(invoices).orderBy("month"),
-        "seasonality_by_dow": trends.by_weekday(invoices).orderBy("day_of_week"),
+        "seasonality_by_month": trends.by_calendar_month(invoices, rules).orderBy("month"),
+        "seasonality_by_dow": trends.by_weekday(invoices, rules).orderBy("day_of_week"),
     }
 
 
-def market_tables(star: Star, invoices: DataFrame) -> dict[str, DataFrame]:
+def market_tables(star: Star, invoices: DataFrame, rules: Rules) -> dict[str, DataFrame]:
     """Countries and regions."""
     return {
         "top15_countries": markets.largest_markets(marts.country_sales(invoices, star.countries), 15),
@@ -74,12 +75,14 @@ def market_tables(star: Star, invoices: DataFrame) -> dict[str, DataFrame]:
 ALL_TOPICS = (customer_tables, product_tables, time_tables, market_tables)
 
 
-def publish_analyses(star: Star, store: Store, topics: Iterable[Topic] = ALL_TOPICS) -> Version:
+def publish_analyses(
+    star: Star, store: Store, topics: Iterable[Topic] = ALL_TOPICS, rules: Rules = MAIN_RULES
+) -> Version:
     """Store the topics' tables, by default all fourteen, as CSV in place of the earlier ones."""
     with store.rebuild() as draft, staged(marts.invoice_totals(star.sales)) as invoices:
 
         def publish(topic: Topic) -> None:
-            draft.write_all(topic(star, invoices), CSV)
+            draft.write_all(topic(star, invoices, rules), CSV)
 
         run_together(store.spark, *(partial(publish, topic) for topic in topics))
     return draft

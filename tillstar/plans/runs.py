@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from tillstar.dashboard import datasets
 from tillstar.incremental.nightly import merge_into_warehouse
 from tillstar.plans import charts, report, results
-from tillstar.plans.extract import SNAPSHOT, Source, extract
+from tillstar.plans.extract import ROW_CAP, Source, extract, source_lines
 from tillstar.plans.load import load, load_strictly
 from tillstar.plans.transform import transform
 from tillstar.rules import MAIN_RULES, STRICT_RULES, Rules
 from tillstar.sources.store import Version, Workspace
-from tillstar.warehouse.catalog import Warehouse
+from tillstar.warehouse.catalog import FACT, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -38,20 +38,21 @@ class Run:
         """The current version of one of the workspace's stores, which the steps below name."""
         return self.workspace.store(name).current()
 
-    def extract(self, source: Source, force: bool = False) -> Version:
+    def extract(self, source: Source, force: bool = False, rows_per_sheet: int = 0) -> Version:
         """From the source to ``snapshot``."""
         with self._timed("extract"):
-            return extract(source, self.workspace.store("snapshot"), force)
+            return extract(source, self.workspace.store("snapshot"), force, rows_per_sheet)
 
     def transform(self) -> Version:
         """From ``snapshot`` to ``star``."""
         with self._timed("transform"):
-            return transform(self.stored("snapshot").read(SNAPSHOT), self.workspace.store("star"), self.rules)
+            snapshot, store = self.stored("snapshot"), self.workspace.store("star")
+            return transform(source_lines(snapshot), store, self.rules, snapshot.notes.get(ROW_CAP, 0))
 
     def load(self, with_staging: bool = True) -> dict[str, int]:
         """From ``snapshot`` and ``star`` to the warehouse."""
         with self._timed("load"):
-            return load(self.stored("snapshot").read(SNAPSHOT), self.stored("star"), self.warehouse, with_staging)
+            return load(source_lines(self.stored("snapshot")), self.stored("star"), self.warehouse, with_staging)
 
     def load_strictly(self, rules: Rules = STRICT_RULES) -> dict[str, int]:
         """From the warehouse's staging table to its star."""
@@ -71,7 +72,7 @@ class Run:
     def publish_analyses(self) -> Version:
         """From the warehouse to ``results``."""
         with self._timed("analyses"):
-            return results.publish_analyses(self.warehouse.star(), self.workspace.store("results"))
+            return results.publish_analyses(self.warehouse.star(), self.workspace.store("results"), rules=self.rules)
 
     def publish_findings(self) -> Version:
         """From ``kpis`` and ``results`` to ``report``."""
@@ -90,18 +91,26 @@ class Run:
             max_age = 0 if force else datasets.MAX_AGE_SECONDS
             return datasets.refresh(self.workspace.store("dashboard"), self.warehouse.star(), max_age)
 
-    def etl(self, source: Source, force: bool = False, with_staging: bool = True) -> None:
+    def etl(self, source: Source, force: bool = False, with_staging: bool = True, rows_per_sheet: int = 0) -> None:
         """Extract, transform and load. ``force`` reads the source again even if a snapshot exists."""
         with self._timed("etl"):
-            self.extract(source, force)
+            self.extract(source, force, rows_per_sheet)
             self.transform()
             self.load(with_staging)
 
-    def refresh(self, source: Source, reload: bool = False, with_staging: bool = True) -> None:
-        """Publish KPIs, analyses and findings. The warehouse is built first if it is empty, or on ``reload``."""
+    def is_loaded(self, rows_per_sheet: int = 0) -> bool:
+        """Whether a load has finished: of the whole source, or of a trial with this many rows of each sheet."""
+        stored = self.warehouse.store.current()
+        return FACT in stored and stored.notes.get(ROW_CAP, 0) == rows_per_sheet
+
+    def refresh(self, source: Source, reload: bool = False, with_staging: bool = True, rows_per_sheet: int = 0) -> None:
+        """Publish KPIs, analyses and findings.
+
+        The warehouse is built first if it is empty, if it was loaded with another row cap, or on ``reload``.
+        """
         with self._timed("refresh"):
-            if reload or not self.warehouse.has_sales():
-                self.etl(source, force=reload, with_staging=with_staging)
+            if reload or not (self.is_loaded(rows_per_sheet) and self.warehouse.has_sales()):
+                self.etl(source, reload, with_staging, rows_per_sheet)
             else:
                 log.info("Keeping the loaded warehouse at %s.", self.warehouse.store.path)
                 self.warehouse.register()

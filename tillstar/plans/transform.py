@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillstar.etl import cleaning, dimensions
 from tillstar.etl.fact import sales_fact
 from tillstar.functions.measures import total
+from tillstar.plans.extract import ROW_CAP
 from tillstar.rules import MAIN_RULES, Rules
 from tillstar.session import run_together
 from tillstar.sources.scratch import staged
@@ -15,10 +16,11 @@ from tillstar.sources.store import Store, Version
 log = logging.getLogger(__name__)
 
 
-def transform(raw: DataFrame, store: Store, rules: Rules = MAIN_RULES) -> Version:
+def transform(raw: DataFrame, store: Store, rules: Rules = MAIN_RULES, rows_per_sheet: int = 0) -> Version:
     """Store four dimensions and the fact in place of any earlier ones. The notes tell what was dropped.
 
     The lines are shuffled once, to remove copies, and staged; each table then reads only its own columns.
+    ``rows_per_sheet`` says that the lines are those of a trial run.
     """
     judged = cleaning.judged_lines(raw).drop("_source_sheet")
     marked = judged.selectExpr("*", "copies AS _copies", "outcome = 'kept' AS _is_kept")
@@ -36,6 +38,8 @@ def transform(raw: DataFrame, store: Store, rules: Rules = MAIN_RULES) -> Versio
         draft.write("fact_sales", fact)
         fact_rows = draft.read("fact_sales").count()
         draft.notes.update(fact_rows=fact_rows, lines_without_key=draft.notes["kept_rows"] - fact_rows)
+        if rows_per_sheet:
+            draft.notes[ROW_CAP] = rows_per_sheet
     log.info("Stored the star at %s: %s", store.path, draft.notes)
     return draft
 

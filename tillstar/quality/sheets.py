@@ -42,7 +42,7 @@ def shared_contents(sheet_rows: DataFrame) -> DataFrame:
 def compare_loads(sheet_rows: DataFrame) -> DataFrame:
     """The sizes that the five star tables get from the main and from the strict load, without running either."""
     sizes = side_by_side(
-        cleaning.clean_lines(type_cells(sheet_rows)).agg(*named(main=_SIZES, main_days=_DAYS)),
+        cleaning.clean_lines(type_cells(sheet_rows.drop("row_id"))).agg(*named(main=_SIZES, main_days=_DAYS)),
         strict.strict_lines(hashed_rows(sheet_rows)).agg(*named(strict=_SIZES)),
         strict.readable_dates(sheet_rows).agg(*named(strict_days=_DAYS)),
     )

@@ -90,14 +90,19 @@ STAR_TABLES: Mapping[str, Schema] = {
 }
 
 
+def quoted(name: str) -> str:
+    """Any column name as SQL."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def ddl(schema: Schema) -> str:
     """The schema as the column list that readers and ``CREATE TABLE`` take."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
 
 
 def conform(frame: DataFrame, schema: Schema) -> DataFrame:
     """Select the schema's columns, in its order and with its types."""
-    return frame.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()))
+    return frame.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in schema.items()))
 
 
 def decimals_as_doubles(frame: DataFrame) -> DataFrame:

@@ -1,22 +1,32 @@
 """The source workbook as delimited files: one folder per sheet, under the source's own headers."""
 
+import csv
+import json
+from collections.abc import Sequence
 from dataclasses import replace
+from io import StringIO
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.errors import MissingInputError
+from tillstar.errors import MissingInputError, TillstarError
 from tillstar.functions import computed_once, named, parsing
-from tillstar.functions.text import strip
+from tillstar.functions.text import recode, strip
 from tillstar.operators.ordering import SortedRows
-from tillstar.schemas import CELLS, PRICE
-from tillstar.sources.files import Files
+from tillstar.operators.reshape import stacked
+from tillstar.schemas import CELLS, PRICE, quoted
+from tillstar.session import run_together
+from tillstar.sources.files import Files, join
 from tillstar.sources.formats import CSV
 
 # The source's column headers, in the order of ``CELLS``.
 HEADERS = ("Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country")
 
-_SHEET_FOLDER = "sheet"
+SHEET_FOLDER = "sheet"
+# A sheet whose encoded name is longer than this gets a digest for a folder name, and its name in a file inside.
+_MAX_FOLDER_NAME = 100
+_NAME_FILE = "_name.json"
+_MAX_HEADER_BYTES = 2**16
 # Up to this limit on a row number, Spark drops the surplus rows in each task before it shuffles.
 _SHORT_HEAD = 1000
 _TEXTS = ("invoice", "stock_code", "description", "country")
@@ -32,22 +42,61 @@ SHEET_FILES = replace(
 
 
 def land_sheets(sheet_rows: DataFrame, folder: str) -> None:
-    """Write each sheet's cells to ``<folder>/sheet=<name>/``.
+    """Write each sheet's cells to ``<folder>/sheet=<name>/``, under the source's headers."""
+    land_cells(sheet_rows.select(*CELLS, "_source_sheet").toDF(*HEADERS, "_source_sheet"), folder)
+
+
+def land_cells(cells: DataFrame, folder: str) -> None:
+    """Add the sheets in ``_source_sheet`` to a landing folder, with the other columns' names as their headers.
 
     Names are URL-encoded, with ``~`` in place of ``%``, so that any name makes a valid folder.
     """
-    folder_name = F.translate(F.url_encode("_source_sheet"), "%", "~")
-    cells = sheet_rows.select(*CELLS, folder_name).toDF(*HEADERS, _SHEET_FOLDER)
-    SHEET_FILES.write(cells, folder, [_SHEET_FOLDER])
+    spark = cells.sparkSession
+    encoded = F.translate(F.url_encode("_source_sheet"), "%", "~")
+    is_long = F.length(encoded) > _MAX_FOLDER_NAME
+    placed = cells.withColumn(SHEET_FOLDER, F.when(is_long, F.sha2("_source_sheet", 256)).otherwise(encoded))
+    writer = placed.drop("_source_sheet").write.options(**SHEET_FILES.write_options).partitionBy(SHEET_FOLDER)
+    names = placed.select("_source_sheet").distinct().where(is_long).select(F.sha2("_source_sheet", 256), "*")
+    _, shortened = run_together(spark, lambda: writer.csv(folder, mode="append"), names.collect)
+    for digest, name in shortened:
+        Files(spark, folder).create_text(join(folder, f"{SHEET_FOLDER}={digest}", _NAME_FILE), json.dumps(name))
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """The text cells of all landed sheets, renamed and tagged with ``_source_sheet``."""
-    if not Files(spark, folder).exists(folder):
+    """The text cells of all landed sheets, matched by header, renamed and tagged with ``_source_sheet``.
+
+    Headers match exactly, in any order. A column that a sheet lacks is null on its rows, and an unknown header becomes
+    a further text column. The files of one sheet must share their headers.
+    """
+    files = Files(spark, folder)
+    if not files.exists(folder):
         raise MissingInputError(f"No source sheets are landed at {folder}.")
-    cells = SHEET_FILES.read(spark, folder, dict.fromkeys((*HEADERS, _SHEET_FOLDER), "string"))
-    sheet = F.coalesce(F.try_url_decode(F.translate(_SHEET_FOLDER, "~", "%")), _SHEET_FOLDER, F.lit(""))
-    return cells.select(*HEADERS, sheet).toDF(*CELLS, "_source_sheet")
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    sheet = F.coalesce(F.try_url_decode(F.translate(SHEET_FOLDER, "~", "%")), SHEET_FOLDER, F.lit(""))
+    long_names = {}
+    for name in files.names(folder):
+        path = join(folder, name)
+        inside = files.names(path) if name.startswith(f"{SHEET_FOLDER}=") else []
+        if _NAME_FILE in inside:
+            long_names[name.partition("=")[2]] = json.loads(files.read_text(join(path, _NAME_FILE)))
+        heads = (files.read_text(join(path, file), _MAX_HEADER_BYTES) for file in inside if file[0] not in "_.")
+        if head := next(filter(str.strip, heads), None):
+            layouts.setdefault(tuple(next(filter(None, csv.reader(StringIO(head, newline=""))))), []).append(path)
+    sheet = recode(SHEET_FOLDER, long_names, sheet)
+    parts = [_read_layout(spark, folder, paths, headers, sheet) for headers, paths in layouts.items()]
+    return stacked([SHEET_FILES.read(spark, [], dict.fromkeys((*CELLS, "_source_sheet"), "string")), *parts])
+
+
+def _read_layout(
+    spark: SparkSession, folder: str, paths: list[str], headers: Sequence[str], sheet: Column
+) -> DataFrame:
+    names = [dict(zip(HEADERS, CELLS)).get(header, header) for header in headers]
+    taken = {name.lower() for name in (*HEADERS, *CELLS, "_source_sheet", SHEET_FOLDER, "")}
+    if len({*map(str.lower, headers)}) < len(headers) or taken & {*map(str.lower, {*headers} - {*HEADERS})}:
+        raise TillstarError(f"The headers of {paths[0]} are empty, repeated or clash with known ones: {headers}.")
+    sheets = replace(SHEET_FILES, read_options={**SHEET_FILES.read_options, "basePath": folder})
+    cells = sheets.read(spark, paths, dict.fromkeys((*headers, SHEET_FOLDER), "string"))
+    return cells.withColumn(SHEET_FOLDER, sheet).toDF(*names, "_source_sheet")
 
 
 def type_cells(cells: DataFrame) -> DataFrame:
@@ -61,7 +110,8 @@ def type_cells(cells: DataFrame) -> DataFrame:
         customer_id=parsing.whole_part("customer_id"),
     )
     texts = named(**{name: f"nullif({name}, '')" for name in _TEXTS})
-    return plain.select(*texts, typed, "_source_sheet").select(*CELLS, "_source_sheet")
+    others = [quoted(name) for name in cells.columns if name not in CELLS]
+    return plain.select(*texts, typed, *others).select(*CELLS, *others)
 
 
 def first_rows_per_sheet(sheet_rows: DataFrame, rows_per_sheet: int) -> DataFrame:
