@@ -17,11 +17,11 @@ from tillstar.llm.secret_scan import DEFAULT_RULES, SecretRule, index_documents,
 from tillstar.llm.trigrams import EVERYTHING, build_index, search, trigram_query
 
 PLAIN_BASE_RULES = [
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 2, 6),
     SecretRule("access", "AKIA[A-Z0-9]+", 0, 20),
     SecretRule("hex", "[0-9a-f]+", 0, 24),
 ]
-FRAGMENTS = [*" \n:='\"😀é", "PassWord", "token", "api_key", "APIKEY", "ſecret", "AKIA", "ZZZZ0000", "abcdef012345", "xy"]
+FRAGMENTS = [*" \n:='\"😀é", "PassWord", "token", "api_key", "APIKEY", "ſecret", "AKIA", "ZZZZ0000", "abc012" * 2, "xy"]
 OTHER_FORMATS = [
     "ghp_" + "x" * 36,
     "xoxb-" + "0" * 12,

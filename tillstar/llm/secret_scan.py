@@ -10,11 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions import named
 from tillstar.llm.frames import attached, bound, unused_name, whole_text, with_fields
 from tillstar.llm.trigrams import EVERYTHING, build_index, search, trigram_query
 from tillstar.sources.scratch import written
 
-_SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
 _TOTALS_BLOCK = 128
 
 
@@ -80,11 +80,12 @@ def with_secrets(
         docs = attached(docs, _index_key(), candidates, suspected)
 
     def verified(text: Column) -> Column:
-        found = []
-        for rank, rule in enumerate(rules):
+        scans = []
+        for rule in rules:
             possible = F.array_contains(suspected, rule.kind) if rule.kind in queries else text.rlike(rule.pattern)
-            found.append(F.when(possible, _spans(text, rule, rank)).otherwise(F.array().cast(_SPANS)))
-        return F.transform(F.sort_array(F.concat(*found)), lambda span: _picked(span, "kind", "start", "end"))
+            scans.append(F.when(possible, _scan(text, rule)))
+        ordered = F.sort_array(F.flatten(F.transform(F.array_compact(F.array(*scans)), _spans)))
+        return F.transform(ordered, lambda span: span["secret"])
 
     return with_fields(docs, F.struct(bound(whole_text(), verified).alias(name))).drop(suspected)
 
@@ -112,17 +113,23 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES,
     return with_secrets(docs, rules, name=name).withColumn("text", text).drop(name)
 
 
-def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
-    """Spark gives no offsets of matches, so they are added up from the lengths of matches and of the gaps between."""
+def _scan(text: Column, rule: SecretRule) -> Column:
+    """A rule's matches in a text, the secret in each, and the gaps around them."""
     matches, secrets = (F.regexp_extract_all(text, F.lit(rule.pattern), group) for group in (0, rule.group))
-    steps = F.zip_with(F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
+    pieces = named(matches=matches, secrets=secrets, gaps=F.split(text, rule.pattern))
+    return F.struct(*named(kind=F.lit(rule.kind), min_length=F.lit(rule.min_length)), *pieces)
+
+
+def _spans(scan: Column, rank: Column) -> Column:
+    """Spark gives no offsets of matches, so they are added up from the lengths of matches and of the gaps between."""
+    steps = F.zip_with(scan["gaps"], scan["matches"], lambda gap, match: F.length(gap) + F.length(match))
 
     def span(end: Column, secret: Column) -> Column:
-        fields = {"start": end - F.length(secret), "rank": F.lit(rank), "end": end, "kind": F.lit(rule.kind)}
-        return F.struct(*(value.alias(field) for field, value in fields.items()))
+        start = end - F.length(secret)
+        found = F.struct(*named(kind=scan["kind"], start=start, end=end))
+        return F.when(F.length(secret) >= scan["min_length"], F.struct(*named(start=start, rank=rank, secret=found)))
 
-    spans = F.zip_with(bound(steps, _running_totals), secrets, span)
-    return F.filter(spans, lambda found: found["end"] - found["start"] >= rule.min_length)
+    return F.array_compact(F.zip_with(bound(steps, _running_totals), scan["secrets"], span))
 
 
 def _running_totals(steps: Column) -> Column:
@@ -146,10 +153,6 @@ def _last(values: Column) -> Column:
     return F.element_at(values, -1)
 
 
-def _picked(struct: Column, *fields: str) -> Column:
-    return F.struct(*(struct[field].alias(field) for field in fields))
-
-
 def _index_key() -> Column:
     """Never null. Rows that share a key only make each other candidates."""
     return F.xxhash64("doc_id")
