@@ -71,7 +71,8 @@ def test_odd_documents_and_items(spark):
     items = [(1, item), (1, item), (2, item), (None, other), (3, None), (4, ""), (5, "one"), (6, "?!")]
     halves = " ".join(item.split()[:15]), " ".join(item.split()[15:])
     clean = [*enumerate([*ODD_TEXTS, *halves]), (None, "no id"), (50, "same id")]
-    leaks = [(50, item), (50, item), (None, other), (51, item.upper().replace(" ", " -\n")), (52, f"{prose(1, 10**5)} {item}")]
+    leaks = [(50, item), (50, item), (None, other), (51, item.upper().replace(" ", " -\n"))]
+    leaks.append((52, f"{prose(1, 10**5)} {item}"))
     docs = documents(spark, clean + leaks).coalesce(1).sortWithinPartitions("doc_id")
     matches = benchmark_matches(docs, table(spark, "benchmark", items))
     marked = with_contamination(docs.withColumn("n_items", F.lit("old")), matches)

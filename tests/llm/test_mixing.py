@@ -46,7 +46,9 @@ def test_odd_rows_are_repeated_as_planned(spark):
     source = F.when(F.col("doc_id") < 4, "empty").when(F.col("doc_id") % 2 == 0, "even")
     docs = documents(spark, rows).withColumns({"source": source, "copy": F.lit("old"), "target": F.lit("old")})
     plan = standard_mix_plan(mixing.sized_documents(docs))
-    planned, mixed = mixing.with_copies(docs, plan, mixing.draw_of()).collect(), mixing.mixed_documents(docs, plan).collect()
+    planned = mixing.with_copies(docs, plan, mixing.draw_of()).collect()
+    with settings(spark, AS_IF_LARGE):
+        mixed = mixing.mixed_documents(docs.withColumn("meta.data", F.expr("map(1, 2)")), plan).collect()
     assert len(planned) == len(rows) and {row.target for row in planned if row.source == "empty"} == {0}
     expected = [(row.doc_id, row.text, copy + 1) for row in planned for copy in range(row.copies)]
     assert Counter((row.doc_id, row.text, row["copy"]) for row in mixed) == Counter(expected)

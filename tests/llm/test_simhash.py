@@ -78,7 +78,8 @@ def test_odd_rows_are_grouped_as_by_brute_force_and_one_of_each_group_stays(spar
     docs = documents(spark, rows)
     groups = near_duplicate_groups(docs)
     expected = plain_groups(rows)
-    assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups.collect()) == Counter(expected)
+    found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups.collect()]
+    assert Counter(found) == Counter(expected)
     kept = drop_near_duplicates(docs, groups).collect()
     assert Counter(row.doc_id for row in kept) == Counter([*{first for _, _, first in expected}, 13])
     assert_own_columns_untouched(kept)

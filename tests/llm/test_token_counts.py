@@ -49,7 +49,7 @@ def test_pieces_of_pre_tokens_add_up_to_the_tokens_of_each_text(name, texts):
         assert sum(count([seen.data[a:b].tobytes().decode() for a, b in pairwise(own)])) == library_counter(name)(text)
 
 
-@pytest.mark.parametrize(("name", "broadcast_bytes"), [(FILES[0], 0), (FILES[0], 3000), (FILES[1], 10**6), (FILES[2], 3000)])
+@pytest.mark.parametrize(("name", "broadcast_bytes"), [(FILES[0], 0), *zip(FILES, (3000, 10**6, 3000))])
 def test_odd_rows_are_counted_alike_however_much_is_broadcast(spark, name, broadcast_bytes):
     texts = [*ODD_TEXTS, "it's <|endoftext|> they'll", prose(1, 40_000), "x" * 30_000]
     rows = [*enumerate(texts), (None, "no id"), (4, "same id"), (4, "same id")]

@@ -57,8 +57,9 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     with settings(spark, AS_IF_LARGE):
         found = values(queries.warc_round_trip(spark, write_corpus(tmp_path, pages=pages)))
     assert Counter(found) == Counter(
-        (page_id, len(data := (html or "").encode()), sha256(data).hexdigest(), "revisit" if first else "response", first)
+        (page_id, len(data), sha256(data).hexdigest(), "revisit" if first else "response", first)
         for page_id, html, first in expected
+        for data in [(html or "").encode()]
     )
 
 
@@ -67,7 +68,7 @@ def test_a_repeated_payload_is_stored_once_whatever_other_columns_are_called(spa
     pages = table(spark, "pages", [(page_id, f"http://example.com/{page_id}", html) for page_id in (3, -1, 2)])
     write_archives(pages.withColumns({name: F.lit(0) for name in ("digest", "size", "key")}), str(tmp_path / "out"))
     found = read_archives(spark, str(tmp_path / "out")).selectExpr("headers['warc-target-uri'] AS url", "payload")
-    assert values(found) == [("http://example.com/-1", html.encode()), *((f"http://example.com/{n}", b"") for n in (2, 3))]
+    assert values(found) == [(f"http://example.com/{n}", html.encode() if n < 0 else b"") for n in (-1, 2, 3)]
 
 
 def test_the_sample_pages_come_back_as_stated(spark, medium_shop):

@@ -164,7 +164,8 @@ class _Index:
         """The index of the text, and the id, words and distance of the item, for each item in one of the texts."""
         closest: dict[tuple[int, int], int] = {}
         for text, item, start, end in self._candidates(words):
-            distance = substring_distance(self._words.spelled(*self._words.bounds[item:][:2]), words.spelled(start, end))
+            item_words = self._words.spelled(*self._words.bounds[item : item + 2])
+            distance = substring_distance(item_words, words.spelled(start, end))
             if distance <= closest.get((text, item), self._edits[item]):
                 closest[text, item] = distance
         return ((text, self._ids[item], self._sizes[item], distance) for (text, item), distance in closest.items())

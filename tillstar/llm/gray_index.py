@@ -1,15 +1,16 @@
 """Linking 64-bit fingerprints that differ in few bits, through a hierarchical index in Gray order.
 
 Neighbours in Gray order share most of their leading bits. Each node of the index keeps the bits on which all
-fingerprints below it agree, as a mask of ``ones`` and a mask of ``zeros``. Bits in which two nodes contradict each other
-differ in every pair below them, so two whole groups are pruned as soon as these bits add up to too many. The upper
-levels are DataFrames, and the leaves are pages of bounded size in which a task carries on the same descent.
+fingerprints below it agree, as a mask of ``ones`` and a mask of ``zeros``. Bits in which two nodes contradict each
+other differ in every pair below them, so two whole groups are pruned as soon as these bits add up to too many. The
+upper levels are DataFrames, and the leaves are pages of bounded size in which a task carries on the same descent.
 
-For a distance of ``k``, the bits are cut into ``k + 1`` blocks and indexed once per rotation of the blocks. By the cycle
-lemma, every close pair has a rotation whose first ``j`` blocks differ in fewer than ``j`` bits, for every ``j``. That
-is the limit applied, and it keeps the search near the diagonal of the order while losing no pair.
+For a distance of ``k``, the bits are cut into ``k + 1`` blocks and indexed once per rotation of the blocks. By the
+cycle lemma, every close pair has a rotation whose first ``j`` blocks differ in fewer than ``j`` bits, for every ``j``.
+That is the limit applied, and it keeps the search near the diagonal of the order while losing no pair.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from operator import and_
 
@@ -44,13 +45,13 @@ def hamming_links(
     def side(name: str) -> DataFrame:
         return pages.select("rotation", F.col("node").alias(name), F.col("values").alias(f"{name}_values"))
 
-    def link(batches):
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rotation, same, left, right in zip(*batch.columns):
                 values = (page.values.to_numpy().view(np.uint64) for page in (left, right))
-                close = _close_values(*values, same.as_py(), prefixes)
-                original = [(ends >> rotation.as_py() | ends << -rotation.as_py() % 64).view(np.int64) for ends in close]
-                yield pa.record_batch(list(spanning_stars(*original)), ["high", "low"])
+                close, bits = _close_values(*values, same.as_py(), prefixes), rotation.as_py()
+                rotated_back = [(ends >> bits | ends << -bits % 64).view(np.int64) for ends in close]
+                yield pa.record_batch(list(spanning_stars(*rotated_back)), ["high", "low"])
 
     pairs = _close_pages(pages, n_pages, prefixes, fan_out)
     loaded = pairs.join(side("left"), ["rotation", "left"]).join(side("right"), ["rotation", "right"])

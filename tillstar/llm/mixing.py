@@ -100,7 +100,8 @@ def with_copies(docs: DataFrame, plan: DataFrame, draw: Column) -> DataFrame:
     columns with the added names are replaced, and rows of a source that the plan lacks are left out.
     """
     added = ("budget", "source_size", "target", "copies")
-    return _planned(docs, plan, draw).select(F.col("row").dropFields(*added).alias("row"), *added).select("row.*", *added)
+    own = F.col("row").dropFields(*added).alias("row")
+    return _planned(docs, plan, draw).select(own, *added).select("row.*", *added)
 
 
 def mixed_documents(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
@@ -113,7 +114,7 @@ def mixed_documents(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFram
 def _planned(docs: DataFrame, plan: DataFrame, draw: Column) -> DataFrame:
     """The input rows travel as one struct, out of the way of the working columns."""
     rows = docs.select(F.struct("*").alias("row"), _group().alias("group"), draw.alias("draw"))
-    joined = lookup(rows, plan.withColumn("group", _group()), "group", "inner")
+    joined = lookup(rows, plan.withColumn("group", _group()), "group", "inner", salt_by="draw")
     return joined.withColumn("copies", F.col("passes") + (F.col("draw") < F.col("threshold")).cast("long"))
 
 

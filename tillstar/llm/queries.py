@@ -69,7 +69,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     headers = F.col("headers")
     stored = headers["warc-type"] == "response"
     size = F.when(stored, F.length("payload")).otherwise(F.col("http_headers")["content-length"].cast("long"))
-    digest = F.when(stored, F.sha2("payload", 256)).otherwise(F.substring_index(headers["warc-payload-digest"], ":", -1))
+    announced = F.substring_index(headers["warc-payload-digest"], ":", -1)
+    digest = F.when(stored, F.sha2("payload", 256)).otherwise(announced)
     return read_archives(spark, folder).select(
         page_id_of(headers["warc-record-id"]).alias("page_id"),
         size.alias("payload_bytes"),

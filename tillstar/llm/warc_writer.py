@@ -60,7 +60,8 @@ def _record_id(page_id: Column) -> Column:
 
 def _record(kind: str, date: str, payload: Column, more_fields: dict[str, Column]) -> Column:
     """A record without the two line ends that close it."""
-    http = _head("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")})
+    entity = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")}
+    http = _head("HTTP/1.1 200 OK", entity)
     fields = {
         "WARC-Type": F.lit(kind),
         "WARC-Record-ID": _record_id(F.col("page_id")),
