@@ -72,13 +72,13 @@ def test_odd_documents_and_items(spark):
     halves = " ".join(item.split()[:15]), " ".join(item.split()[15:])
     clean = [*enumerate([*ODD_TEXTS, *halves]), (None, "no id"), (50, "same id")]
     leaks = [(50, item), (50, item), (None, other), (51, item.upper().replace(" ", " -\n"))]
-    leaks.append((52, f"{prose(1, 10**5)} {item}"))
+    leaks += [(52, f"{prose(1, 10**5)} {item}"), (53, f"{item} " * 700)]
     docs = documents(spark, clean + leaks).coalesce(1).sortWithinPartitions("doc_id")
     matches = benchmark_matches(docs, table(spark, "benchmark", items))
     marked = with_contamination(docs.withColumn("n_items", F.lit("old")), matches)
     assert values(marked.where("contaminated"), "doc_id", "n_items", "closest_item", "edit_distance") == [
         (None, 1, None, 0),
-        *[(doc_id, 2, 1, 0) for doc_id in (50, 50, 51, 52)],
+        *[(doc_id, 2, 1, 0) for doc_id in (50, 50, 51, 52, 53)],
     ]
     assert values(drop_contaminated(docs, matches)) == values(documents(spark, clean))
     assert_own_columns_untouched(marked.collect())

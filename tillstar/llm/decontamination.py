@@ -33,6 +33,7 @@ _PIECE_WORDS = 64
 _WINDOW_LENGTHS = (1, 2, 3, 4, 5, 7, 10, 14, 19, 25, 32, 40, 50)
 _BIGRAM_BITS = 22
 _SLICE_BYTES = 2**21
+_WINDOWS_AT_ONCE = 2**13
 _FOUND = pa.schema([(name, pa.int64()) for name in ("row", "item_id", "item_words", "edit_distance")])
 
 
@@ -177,18 +178,20 @@ class _Index:
         known = np.flatnonzero(marks)
         for number, table in enumerate(self._tables):
             starts = _possible_starts(known[marks[known] & 1 << number > 0], table, len(symbols))
-            if not len(starts):
-                continue
-            texts = np.searchsorted(words.bounds, starts, "right") - 1
-            probes, entries = matching(table.walks.keys(symbols, starts, words.bounds[texts + 1]).ravel(), table.keys)
-            windows, items = probes % len(starts), table.items[entries]
-            texts, origins = texts[windows], starts[windows] - table.offsets[entries]
-            margins = 2 * self._edits[items] + SLACK
-            pairs, which = np.unique(texts * len(self._ids) + items, return_inverse=True)
-            firsts = np.maximum(origins - margins, words.bounds[texts])
-            ends = np.minimum(origins + self._sizes[items] + margins, words.bounds[texts + 1])
-            which, firsts, ends = merged_spans(which, firsts, ends)
-            yield from zip(*np.divmod(pairs[which], len(self._ids)), firsts, ends)
+            for first in range(0, len(starts), _WINDOWS_AT_ONCE):
+                yield from self._collisions(table, symbols, words.bounds, starts[first : first + _WINDOWS_AT_ONCE])
+
+    def _collisions(self, table: _Table, symbols: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> Iterator:
+        texts = np.searchsorted(bounds, starts, "right") - 1
+        probes, entries = matching(table.walks.keys(symbols, starts, bounds[texts + 1]).ravel(), table.keys)
+        windows, items = probes % len(starts), table.items[entries]
+        texts, origins = texts[windows], starts[windows] - table.offsets[entries]
+        margins = 2 * self._edits[items] + SLACK
+        pairs, which = np.unique(texts * len(self._ids) + items, return_inverse=True)
+        firsts = np.maximum(origins - margins, bounds[texts])
+        ends = np.minimum(origins + self._sizes[items] + margins, bounds[texts + 1])
+        which, firsts, ends = merged_spans(which, firsts, ends)
+        return zip(*np.divmod(pairs[which], len(self._ids)), firsts, ends)
 
 
 def _matches_of_shard(texts: DataFrame, index: _Index) -> DataFrame:
