@@ -43,7 +43,7 @@ BLOCK_BYTES = 4 * 2**20
 SPANS = "doc_id long, text_hash long, starts array<int>, ends array<int>"
 
 # Shards are made of cells, so that their number can be chosen once the size of all passages is known.
-_CELLS_PER_BLOCK = 8
+_CELLS_PER_FULL_BLOCK = 8
 # The number given to a passage that an earlier document of the same block has too, and which is therefore not sent.
 _SETTLED = -1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -140,6 +140,7 @@ def _routed(texts: DataFrame, windows: Windows, block_bytes: int) -> DataFrame:
     """Steps 1 and 2. Both read the same shuffle of the texts."""
     total_bytes = texts.agg(F.sum(F.length("text") + 16)).first()[0] or 0
     n_blocks = max(ceil(total_bytes / block_bytes), shuffle_tasks(texts.sparkSession))
+    n_cells = max(ceil(_CELLS_PER_FULL_BLOCK * total_bytes / block_bytes), 1)
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), n_blocks)).groupBy("block")
     counts = blocks.applyInArrow(
         lambda block: _anchor_counts(block, windows, n_blocks),
@@ -149,7 +150,7 @@ def _routed(texts: DataFrame, windows: Windows, block_bytes: int) -> DataFrame:
         lambda bucket: _shared_anchors(bucket, windows.hot_count), "block long, anchors array<long>, hot array<boolean>"
     )
     return blocks.cogroup(shared.groupBy("block")).applyInArrow(
-        lambda block, anchors: _block_passages(block, anchors, windows, n_blocks), _ROUTED
+        lambda block, anchors: _block_passages(block, anchors, windows, n_blocks, n_cells), _ROUTED
     )
 
 
@@ -184,7 +185,7 @@ def _shared_anchors(bucket: pa.Table, hot_count: int) -> pa.Table:
     return pa.table(bundled("block", blocks[shared], anchors=anchors, hot=totals[shared] > hot_count))
 
 
-def _block_passages(block: pa.Table, verdicts: pa.Table, windows: Windows, n_buckets: int) -> pa.Table:
+def _block_passages(block: pa.Table, verdicts: pa.Table, windows: Windows, n_buckets: int, n_cells: int) -> pa.Table:
     """The block's rows of ``_ROUTED``. Its distinct passages are numbered in the order of their first documents."""
     docs = block.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
     docs = docs.filter(changes(docs["doc_id"].to_numpy()) | changes(docs["text_hash"].to_numpy()))
@@ -198,7 +199,7 @@ def _block_passages(block: pa.Table, verdicts: pa.Table, windows: Windows, n_buc
         texts = pieces(units.data, *units.byte_spans(starts, ends))
         numbers = np.fromiter((seen.setdefault(text, len(seen)) for text in texts), np.int32, len(starts))
         rows = np.searchsorted(units.bounds, starts, "right") - 1
-        cells, origins = routes % (n_buckets * _CELLS_PER_BLOCK), units.bounds[rows]
+        cells, origins = routes % n_cells, units.bounds[rows]
         places.append(np.array([rows + first_row, starts - origins, ends - origins, numbers, cells], np.int32))
     rows, starts, ends, numbers, cells = np.concatenate(places, axis=1)
 
