@@ -99,7 +99,7 @@ def test_a_phrase_in_every_document_is_spread_over_the_shards(spark):
     sizes = []
 
     def measure(passages):
-        sizes.extend(row[1] for row in passages.by_shard(16).agg(F.sum(F.size("texts"))).collect())
+        sizes.extend(row[1] for row in passages.by_shard(16).agg(F.sum(F.size("sizes"))).collect())
         return spark.createDataFrame([], SPANS)
 
     with_repeated_spans(documents(spark, rows), Windows(Texts.words, 20, 4, shard_units=4000), measure, 4000)

@@ -19,10 +19,11 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import (
+    bounds_of,
     bundled,
     changes,
     flattened,
@@ -46,10 +47,13 @@ SPANS = "doc_id long, text_hash long, starts array<int>, ends array<int>"
 _CELLS_PER_FULL_BLOCK = 8
 # The number given to a passage that an earlier document of the same block has too, and which is therefore not sent.
 _SETTLED = -1
+# Short passages from all over a block have little for a shuffle's own LZ4 to find. Entropy coding halves them.
+_CODEC = "zstd"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A row holds either a block's passages for one cell, or the places of one document's passages.
-_ROUTED = f"block long, numbers array<int>, cell long, n_units long, first_docs array<long>, texts array<binary>, {SPANS}"
+_SENT = "cell long, n_units long, first_docs array<long>, sizes array<int>, packed binary"
+_ROUTED = f"block long, numbers array<int>, {_SENT}, {SPANS}"
 
 # From a shard's passages and the id of each one's document, to the index, start and end of each repeated stretch.
 Finder = Callable[[pa.Array, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -81,11 +85,11 @@ class Passages:
     routed: DataFrame
     n_shards: int
 
-    def by_shard(self, n_shards: int):
-        """Bundles of passage ``texts`` and their ``first_docs``, grouped by shard."""
+    def by_shard(self, n_shards: int) -> GroupedData:
+        """Bundles of passages grouped by shard, for ``unpacked``."""
         sent = self.routed.where("cell IS NOT NULL")
         shard = F.pmod("cell", n_shards).alias("shard")
-        return sent.select(shard, "block", "numbers", "first_docs", "texts").groupBy("shard")
+        return sent.select(shard, "block", "numbers", "first_docs", "sizes", "packed").groupBy("shard")
 
     def repeated_spans(self, find: Finder) -> DataFrame:
         """Run ``find`` on each shard and turn its findings into ``SPANS`` of documents."""
@@ -127,6 +131,16 @@ def span_rows(docs: pa.Table, rows: np.ndarray, starts: np.ndarray, ends: np.nda
     return _by_document(docs, rows, starts=starts, ends=ends)
 
 
+def unpacked(shard: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """A shard's passages, and for each the smallest id of the documents that have it in the sending block."""
+    sizes, first_docs = flattened(shard, "sizes", "first_docs")
+    bounds = bounds_of(sizes)
+    totals = np.diff(bounds[bounds_of(shard["sizes"].combine_chunks().value_lengths().to_numpy())])
+    data = b"".join(map(pa.Codec(_CODEC).decompress, shard["packed"].to_pylist(), totals.tolist()))
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers), first_docs
+
+
 def distinct_passages(texts: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct texts, the smallest document id of each, and which of them each given text is."""
     encoded = texts.dictionary_encode()
@@ -205,8 +219,10 @@ def _block_passages(block: pa.Table, verdicts: pa.Table, windows: Windows, n_buc
 
     doc_ids = docs["doc_id"].to_numpy()[rows]
     _, firsts = np.unique(numbers, return_index=True)
-    texts = pa.array(list(seen), pa.binary())
-    sent = bundled("cell", cells[firsts], numbers=numbers[firsts], first_docs=doc_ids[firsts], texts=texts)
+    texts, sizes = list(seen), np.fromiter(map(len, seen), np.int32, len(seen))
+    sent = bundled("cell", cells[firsts], numbers=numbers[firsts], first_docs=doc_ids[firsts], sizes=sizes)
+    joined = (b"".join(map(texts.__getitem__, own.values.to_numpy().tolist())) for own in sent["numbers"])
+    sent["packed"] = pa.array([pa.compress(data, _CODEC, asbytes=True) for data in joined], pa.binary())
     _, bundle = np.unique(cells[firsts], return_inverse=True)
     sent["n_units"] = np.bincount(bundle, (ends - starts)[firsts]).astype(np.int64)
     numbers = np.where(doc_ids > doc_ids[firsts][numbers], _SETTLED, numbers)
@@ -230,8 +246,8 @@ def _candidates(
 
 
 def _findings(shard: pa.Table, find: Finder) -> pa.Table:
-    numbers, first_docs, blocks = flattened(shard, "numbers", "first_docs", "block")
-    which, starts, ends = merged_spans(*find(shard["texts"].combine_chunks().flatten(), first_docs))
+    numbers, blocks = flattened(shard, "numbers", "block")
+    which, starts, ends = merged_spans(*find(*unpacked(shard)))
     return pa.table(bundled("block", blocks[which], numbers=numbers[which], starts=starts, ends=ends))
 
 

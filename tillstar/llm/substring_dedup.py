@@ -16,7 +16,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import flattened
 from tillstar.llm.frames import whole_text, with_fields
 from tillstar.llm.passages import (
     BLOCK_BYTES,
@@ -26,6 +25,7 @@ from tillstar.llm.passages import (
     distinct_passages,
     keyed_texts,
     span_rows,
+    unpacked,
     with_repeated_spans,
 )
 from tillstar.llm.suffix_automaton import SuffixAutomaton
@@ -69,8 +69,7 @@ def _stream_documents(texts: DataFrame, passages: Passages, min_words: int) -> D
     """Build the automata in tasks, broadcast them, and unpack one at a time where the documents are read."""
 
     def build(shard: pa.Table) -> pa.Table:
-        automaton = _automaton(shard["texts"].combine_chunks().flatten(), *flattened(shard, "first_docs"))
-        return pa.table({"automaton": [cloudpickle.dumps(automaton)]})
+        return pa.table({"automaton": [cloudpickle.dumps(_automaton(*unpacked(shard)))]})
 
     built = passages.by_shard(passages.n_shards).applyInArrow(build, "automaton binary").collect()
     automata = texts.sparkSession.sparkContext.broadcast([bytes(row.automaton) for row in built])
