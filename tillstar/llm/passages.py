@@ -45,6 +45,7 @@ SPANS = "doc_id long, text_hash long, starts array<int>, ends array<int>"
 
 # Shards are made of cells, so that their number can be chosen once the size of all passages is known.
 _CELLS_PER_FULL_BLOCK = 8
+_MAX_PASSAGE_WINDOWS = 120
 # The number given to a passage that an earlier document of the same block has too, and which is therefore not sent.
 _SETTLED = -1
 # Short passages from all over a block have little for a shuffle's own LZ4 to find. Entropy coding halves them.
@@ -233,16 +234,21 @@ def _block_passages(block: pa.Table, verdicts: pa.Table, windows: Windows, n_buc
 def _candidates(
     units: Words | Bytes, windows: Windows, n_buckets: int, shared: np.ndarray, hot: np.ndarray
 ) -> tuple[np.ndarray, ...]:
-    """The first unit, end and route of each passage with a shared anchor, in order; hot ones cut into windows."""
-    starts, sizes, routes = _anchored(units, windows, n_buckets)
-    kept = np.flatnonzero(_among(routes, shared))
-    starts, sizes, routes = starts[kept], sizes[kept], routes[kept]
-    is_hot = _among(routes, hot)
-    if is_hot.any():
-        owners, starts = ranges(starts, np.where(is_hot, sizes, 1))
-        own_hashes = (scrambled(gram_hashes(units.symbols(), windows.length)[starts]) >> 1).astype(np.int64)
-        sizes, routes = np.where(is_hot, 1, sizes)[owners], np.where(is_hot[owners], own_hashes, routes[owners])
-    return starts, starts + sizes + windows.length - 1, routes
+    """The first unit, end and route of each passage with a shared anchor, in order.
+
+    A hot anchor's passages are cut into single windows. Other long ones, such as a run of one character, are cut into
+    equal pieces, which then count as copies of each other.
+    """
+    starts, sizes, anchors = _anchored(units, windows, n_buckets)
+    kept = np.flatnonzero(_among(anchors, shared))
+    starts, sizes, anchors = starts[kept], sizes[kept], anchors[kept]
+    is_hot = _among(anchors, hot)
+    steps = np.where(is_hot, 1, _MAX_PASSAGE_WINDOWS)
+    owners, places = ranges(np.zeros_like(starts), -(-sizes // steps))
+    firsts, routes = starts[owners] + places * steps[owners], anchors[owners]
+    if len(alone := np.flatnonzero(is_hot[owners])):
+        routes[alone] = scrambled(gram_hashes(units.symbols(), windows.length)[firsts[alone]]) >> 1
+    return firsts, np.minimum(firsts + steps[owners], (starts + sizes)[owners]) + windows.length - 1, routes
 
 
 def _findings(shard: pa.Table, find: Finder) -> pa.Table:
