@@ -1,6 +1,6 @@
 """Removing long runs of words that an earlier document already has, by matching statistics on suffix automata.
 
-The reference is every passage of the corpus that can repeat, cut into shards of bounded size with one automaton each.
+Every passage of the corpus that can repeat goes into a reference shard of bounded size, each with one automaton.
 A few automata are broadcast and whole documents are streamed through them. With more, the broadcast would grow with
 the corpus and the work with its square, so each passage is streamed only through the automaton of its own shard.
 Both ways give the same result.
