@@ -36,6 +36,7 @@ def test_sheets_are_loaded_with_changed_rules_then_merged_into_and_queried(spark
     assert values(answer("query", "order_value_by_dow", *rules)) == [(1, "M", 2, 5.5), (2, "T", 1, 20)]
     filtered = answer("query", "dashboard_kpis", "--from", "2021-04-01", "--regions", "Europe")
     assert values(filtered, "selection", "revenue", "orders") == [("chosen", 20, 1)]
+    assert values(answer("query", "invoice_lookup", "--invoices", "1001"), "ym", "unit_price") == [("2021-04", 20)]
     with pytest.raises(SystemExit, match="takes no regions"):
         answer("query", "top_countries", "--regions", "UK")
 

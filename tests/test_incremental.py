@@ -109,13 +109,22 @@ def test_keys_stay_when_later_deliveries_bring_earlier_codes(spark, store):
     feed = [dict(stock_code="Z1", description="LAMP"), dict(stock_code="A1"), dict(stock_code="m1", description="BOX")]
     for delivered in (feed[:1], feed):
         dimensions.upsert_products(store, table(spark, "daily_feed", delivered))
-    assert values(dimensions.PRODUCTS.read(store.current())) == [
+    assert values(dimensions.current_products(store.current())) == [
         (40, "M1", "BOX", "KITCHEN", 0, "updated"),
         (41, "Z1", "LAMP", "LIGHTING", 0, "inserted"),
         (42, "A1", "MUG", "KITCHEN", 0, "inserted"),
     ]
 
 
+def test_a_product_takes_the_name_that_all_nights_together_use_most(spark, store):
+    dimensions.start_products(store, table(spark, "wh_products", [dict(stock_code="20001", description="CUP")]))
+    for night, (name, lines, expected) in enumerate([("JUG", 2, "JUG"), ("CUP", 1, "JUG"), ("CUP", 2, "CUP")], 1):
+        feed = [dict(description=name, quantity=n + 1, _loaded_at=f"2021-03-0{night}") for n in range(lines)]
+        dimensions.upsert_products(store, table(spark, "daily_feed", feed))
+        (found,) = values(dimensions.current_products(store.current()), "description", "change")
+        assert found == (expected, "unchanged" if expected == "CUP" else "updated")
+
+
 def test_late_lines_split_a_period_and_join_it_again(spark, store):
     sales = table(spark, "wh_sales", [dict(invoice_ts="2019-01-01"), dict(invoice_ts="2019-03-01")])
     history.start_history(store, sales, table(spark, "wh_customers", [{}]), table(spark, "wh_countries", [{}]))

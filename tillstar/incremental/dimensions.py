@@ -1,30 +1,33 @@
 """Upserts of delivered customers and products into stored dimensions. A key, once given, never changes.
 
-Applying a feed again changes nothing.
+Deliveries may come singly, in parts, in any order or again.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.etl.cleaning import clean_lines, valid_lines
-from tillstar.etl.dimensions import classified, customer_activity, usual_descriptions
+from tillstar.etl.dimensions import classified, customer_activity
 from tillstar.functions import named
 from tillstar.functions.dates import day_of
-from tillstar.functions.measures import IS_IDENTIFIED
+from tillstar.functions.measures import IS_IDENTIFIED, first_by
+from tillstar.incremental.deliveries import receive
 from tillstar.operators.lookup import lookup
 from tillstar.operators.ordering import SortedRows
 from tillstar.operators.reshape import stacked
 from tillstar.rules import MAIN_RULES, Rules
 from tillstar.schemas import INPUT_TABLES
 from tillstar.sources.scratch import staged
-from tillstar.sources.store import Store, Version
+from tillstar.sources.store import Draft, Store, Version
 from tillstar.sources.upserts import KeyedTable, append_sorted, append_unseen
 
-PRODUCTS = KeyedTable("dim_product", key=["product_key"])
+PRODUCTS = KeyedTable("dim_product", key=["stock_code", "product_key"])
 CUSTOMERS = KeyedTable("dim_customer", key=["customer_id", "customer_key"])
 
 # The pairs of a customer and an invoice that ``orders_count`` already includes.
 _COUNTED = "counted_orders"
+# How many clean lines of each delivery give a code each name.
+_VOTES = KeyedTable("name_votes", key=["stock_code", "_loaded_at", "description"])
 
 
 def last_key(table: DataFrame, key: str) -> int:
@@ -36,23 +39,38 @@ def start_products(store: Store, products: DataFrame) -> None:
     """Copy the loaded product dimension into the store, unless it holds one already."""
     if PRODUCTS.name not in store.current():
         with store.update() as draft:
-            PRODUCTS.upsert(draft, products.selectExpr("*", "'unchanged' AS change"))
+            PRODUCTS.upsert(draft, products.selectExpr("*", "description AS loaded_description"))
+            draft.notes["last_product_key"] = last_key(products, "product_key")
 
 
 def upsert_products(store: Store, feed: DataFrame, rules: Rules = MAIN_RULES) -> None:
-    """Add and classify new codes, and give known ones the name that the feed uses most.
+    """Add and classify new codes, and give each delivered code the name that all deliveries so far use most.
 
-    The feed should hold all deliveries so far. Hand-kept categories stay.
-    ``change`` tells what the feed last did to a product.
+    Hand-kept categories stay.
     """
-    lines = clean_lines(feed, rules).withColumn("description", F.expr("nullif(description, '')"))
-    with store.update() as draft, staged(usual_descriptions(lines).toDF("stock_code", "feed_name")) as names:
-        stored = PRODUCTS.read(draft)
-        renamed = lookup(stored, names, "stock_code", "inner").where("feed_name <> description")
-        updated = renamed.withColumns({"description": F.col("feed_name"), "change": F.lit("updated")})
-        new = _unknown(names, stored, "stock_code").numbered("product_key", last_key(stored, "product_key") + 1)
-        inserted = new.selectExpr("*", "coalesce(feed_name, '') AS description", "'inserted' AS change")
-        PRODUCTS.upsert(draft, updated.unionByName(classified(inserted, rules)).select(*stored.columns))
+    with store.update() as draft:
+        lines = clean_lines(receive(draft, feed).drop("copies"), rules)
+        wordings = lines.withColumn("description", F.expr("nullif(description, '')"))
+        _VOTES.upsert(draft, wordings.groupBy(*_VOTES.key).count())
+        votes = _VOTES.read(draft, keys_of=draft.added(_VOTES.name).select("stock_code"))
+        totals = votes.groupBy("stock_code", "description").agg(*named(count="sum(count)"))
+        with staged(totals.groupBy("stock_code").agg(*named(feed_name=first_by("description", "-count")))) as names:
+            known = PRODUCTS.read(draft, keys_of=names)
+            new = _next_keys(draft, names.join(known, "stock_code", "anti"), "stock_code", "product_key")
+            members = stacked([known.join(names, "stock_code"), new])
+            renamed = members.withColumn("description", F.expr("coalesce(feed_name, description, '')"))
+            is_loaded = F.col("loaded_description").isNotNull()
+            changed = renamed.where(is_loaded).unionByName(classified(renamed.where(~is_loaded), rules))
+            PRODUCTS.upsert(draft, changed.select(*known.columns))
+
+
+def current_products(version: Version) -> DataFrame:
+    """The product dimension. ``change`` tells how each product differs from the loaded one."""
+    change = """
+        CASE WHEN loaded_description IS NULL THEN 'inserted'
+             WHEN loaded_description <> description THEN 'updated'
+             ELSE 'unchanged' END"""
+    return PRODUCTS.read(version).select(*INPUT_TABLES["wh_products"], *named(change=change))
 
 
 def start_customers(store: Store, customers: DataFrame, sales: DataFrame) -> None:
@@ -74,15 +92,13 @@ def start_customers(store: Store, customers: DataFrame, sales: DataFrame) -> Non
 def upsert_customers(store: Store, feed: DataFrame, rules: Rules = MAIN_RULES) -> None:
     """Add new customers, and bring the country and order figures of those in the feed up to date.
 
-    Deliveries may come singly, in parts, in any order or again. New keys follow the greatest one of the loaded
-    dimension and fact, so no new customer adopts an orphaned line.
+    New keys follow the greatest one of the loaded dimension and fact, so no new customer adopts an orphaned line.
     """
     lines = valid_lines(feed, rules)
     with store.update() as draft, staged(customer_activity(lines).drop("orders_count")) as delivered:
         known = CUSTOMERS.read(draft, keys_of=delivered)
-        new = _unknown(delivered.select("customer_id"), known, "customer_id")
-        keyed = new.numbered("customer_key", draft.notes["last_customer_key"] + 1)
-        draft.notes["last_customer_key"] += new.count
+        unknown = delivered.select("customer_id").join(known, "customer_id", "anti")
+        keyed = _next_keys(draft, unknown, "customer_id", "customer_key")
         blank = named(is_guest="0", orders_count="0L", country_from_feed="false", is_new="1")
         with staged(stacked([known.where(IS_IDENTIFIED), keyed.select("*", *blank)])) as members:
             invoices = lines.selectExpr("customer_id", "invoice AS invoice_no").dropna().distinct()
@@ -113,6 +129,8 @@ def _up_to_date(members: DataFrame, delivered: DataFrame, new_orders: DataFrame)
     return combined.select(*named(**{name: changed.get(name, name) for name in members.columns}))
 
 
-def _unknown(delivered: DataFrame, stored: DataFrame, business_key: str) -> SortedRows:
-    """The delivered members that the dimension lacks, in the order in which they get their keys."""
-    return SortedRows(delivered.join(stored, business_key, "anti"), [business_key])
+def _next_keys(draft: Draft, new: DataFrame, business_key: str, key: str) -> DataFrame:
+    """New members in the order of their business key, numbered on from the last key, which the notes keep."""
+    ordered, last = SortedRows(new, [business_key]), draft.notes[f"last_{key}"]
+    draft.notes[f"last_{key}"] += ordered.count
+    return ordered.numbered(key, start=last + 1)

@@ -16,7 +16,7 @@ from tillstar.schemas import decimals_as_doubles
 from tillstar.sources.inputs import read_table, read_tables
 from tillstar.sources.store import Workspace
 from tillstar.warehouse.catalog import FACT, Warehouse
-from tillstar.warehouse.invoice_index import lines_of_invoices, lines_of_period
+from tillstar.warehouse.invoice_index import INDEX, ensure_index, lines_of_invoices, lines_of_period
 from tillstar.warehouse.star import Star
 
 
@@ -53,14 +53,11 @@ def invoice_lookup(
     last_day: date = date(2019, 12, 8),
 ) -> DataFrame:
     """The lines of some invoices, by default the delivered ones, and of a period, each read from its months only."""
-    warehouse = Warehouse(Workspace(spark, output_dir).store("indexed_warehouse"))
-    nightly.start_warehouse(warehouse, Star.read(spark, data_dir))
-    warehouse.register()
     if invoices is None:
         asked = read_table(spark, data_dir, "daily_feed")
     else:
         asked = literal_rows(spark, zip(invoices), {"invoice": "string"})
-    stored = warehouse.store.current()
+    stored = _indexed_warehouse(spark, data_dir, output_dir).store.current()
     answers = {
         "invoices": lines_of_invoices(stored, FACT, naming_an_invoice(asked)),
         "period": lines_of_period(stored, FACT, first_day, last_day),
@@ -95,7 +92,7 @@ def product_dim_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     store = Workspace(spark, output_dir).store("merged_products")
     dimensions.start_products(store, read_table(spark, data_dir, "wh_products"))
     dimensions.upsert_products(store, read_table(spark, data_dir, "daily_feed"))
-    return dimensions.PRODUCTS.read(store.current())
+    return dimensions.current_products(store.current())
 
 
 def customer_country_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,3 +101,16 @@ def customer_country_history(spark: SparkSession, data_dir: str, output_dir: str
     history.start_history(store, *read_tables(spark, data_dir, "wh_sales", "wh_customers", "wh_countries"))
     history.merge_history(store, read_table(spark, data_dir, "daily_feed"))
     return history.HISTORY.read(store.current())
+
+
+def _indexed_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
+    """The loaded warehouse itself if ``data_dir`` is a workspace, and otherwise a stored copy of its tables."""
+    warehouse = Warehouse(Workspace(spark, data_dir).store("warehouse"))
+    if FACT not in warehouse.store.current():
+        warehouse = Warehouse(Workspace(spark, output_dir).store("indexed_warehouse"))
+        nightly.start_warehouse(warehouse, Star.read(spark, data_dir))
+    if INDEX.name not in warehouse.store.current():
+        with warehouse.store.update() as draft:
+            ensure_index(draft, FACT)
+    warehouse.register()
+    return warehouse
