@@ -67,6 +67,9 @@ def best_clusterings(
     Counts above the number of distinct points are lowered to it, so no points give no fits.
     """
     cluster_counts = set(cluster_counts)
+    if points.rdd.getNumPartitions() == 1:
+        # This moves no row, but tells Spark that the many passes need no shuffle.
+        points = points.coalesce(1)
     seeds = _seeds(points, features, key, max(cluster_counts), starts, seed)
     counts = sorted({min(count, seeds.shape[1]) for count in cluster_counts} - {0})
     fits = _settled(points, features, [centres[:count] for count in counts for centres in seeds])

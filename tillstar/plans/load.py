@@ -77,8 +77,7 @@ def load_strictly(
 
 
 def _enforce_keys(tables: dict[str, DataFrame]) -> None:
-    checks = constraints.key_checks(Star(*(tables[name] for name in TABLE_NAMES)))
-    constraints.enforce(checks.union(constraints.foreign_key(tables[FACT], tables["dim_date"], "date_key")))
+    constraints.enforce(constraints.key_checks(Star(*(tables[name] for name in TABLE_NAMES)), tables["dim_date"]))
 
 
 def _register_and_count(warehouse: Warehouse, *tables: str) -> dict[str, int]:

@@ -36,8 +36,13 @@ def audit(star: Star) -> DataFrame:
     return stacked([key_checks(star), unique(star.customers, "customer_id"), broken_rules(star.sales, LINE_RULES)])
 
 
-def key_checks(star: Star) -> DataFrame:
-    """Whether the primary and business keys are unique, and whether every fact key has its dimension row."""
+def key_checks(star: Star, calendar: DataFrame | None = None) -> DataFrame:
+    """Whether the primary and business keys are unique, and whether every fact key has its dimension row.
+
+    Days and countries are few, so one small aggregate of the fact serves the checks of both.
+    """
+    few = {"country_key": star.countries} | ({} if calendar is None else {"date_key": calendar})
+    cells = star.sales.groupBy(*few).count()
     return stacked(
         [
             unique_serial(star.sales, "sales_key"),
@@ -45,7 +50,7 @@ def key_checks(star: Star) -> DataFrame:
             unique(star.countries, "country_name"),
             foreign_key(star.sales, star.customers, "customer_key"),
             foreign_key(star.sales, star.products, "product_key"),
-            foreign_key(star.sales, star.countries, "country_key"),
+            *(foreign_key(cells, dimension, key, lines="count") for key, dimension in few.items()),
         ]
     )
 
@@ -77,13 +82,13 @@ def unique_serial(table: DataFrame, column: str) -> DataFrame:
     return literal_rows(table.sparkSession, [(f"unique_{column}", size, 0)], _CHECK)
 
 
-def foreign_key(sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Count the keys that the dimension repeats and the lines whose key it lacks.
+def foreign_key(sales: DataFrame, dimension: DataFrame, key: str, lines: str = "1L") -> DataFrame:
+    """Count the keys that the dimension repeats and the lines whose key it lacks. A row stands for ``lines``.
 
     One aggregate over both tables answers both questions, with no join for a hot key to skew.
     """
-    rows = stacked([sales.selectExpr(key, "true AS is_line"), dimension.selectExpr(key, "false AS is_line")])
-    keys = rows.groupBy(key).agg(*named(lines="count_if(is_line)", members="count_if(NOT is_line)"))
+    rows = stacked([sales.selectExpr(key, f"{lines} AS lines"), dimension.selectExpr(key, "0L AS lines")])
+    keys = rows.groupBy(key).agg(*named(members="count_if(lines = 0)", lines="sum(lines)"))
     return _report(
         keys,
         {
