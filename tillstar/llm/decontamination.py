@@ -96,7 +96,7 @@ def with_contamination(docs: DataFrame, matches: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """The rows without any of the ``matches``, unchanged."""
     name = unused_name(docs, "key")
-    return docs.join(matches.select(F.col("key").alias(name)), row_key() == F.col(name), "anti")
+    return docs.withColumn(name, row_key()).join(matches.select(F.col("key").alias(name)), name, "anti").drop(name)
 
 
 def substring_distance(item: Sequence[bytes], text: Sequence[bytes]) -> int:

@@ -40,7 +40,7 @@ def attached(docs: DataFrame, key: Column, found: DataFrame, name: str) -> DataF
     """Add the column ``name`` of ``found``, which has at most one row per ``key``; null where it has none."""
     spare = unused_name(docs, "key")
     found = found.select(F.col("key").alias(spare), name)
-    return docs.drop(name).join(found, key == F.col(spare), "left").drop(spare)
+    return docs.drop(name).withColumn(spare, key).join(found, spare, "left").drop(spare)
 
 
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
