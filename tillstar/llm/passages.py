@@ -116,7 +116,9 @@ def with_repeated_spans(
         found = written(search(Passages(routed, n_shards)))
     spans = F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end"))
     keyed = found.select(F.struct("doc_id", "text_hash").alias("key"), spans.alias("removed_spans"))
-    joined = attached(docs, row_key(), keyed, "removed_spans")
+    # Spans grow with the corpus and unpack to many times their stored size, so they are never broadcast. Hashing them
+    # spares the texts a sort.
+    joined = attached(docs, row_key(), keyed.hint("shuffle_hash"), "removed_spans")
     return joined.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
 
 
