@@ -94,8 +94,9 @@ def test_bytes_go_as_by_brute_force_however_the_work_is_cut(spark, options):
     assert_own_columns_untouched(result)
 
 
-def test_a_phrase_in_every_document_is_spread_over_the_shards(spark):
-    rows = [(seed, f"{prose(seed, 6)} {prose('hot', 14)} {prose(-seed - 1000, 6)}") for seed in range(600)]
+@pytest.mark.parametrize("template", ["{0} {hot} {1}", "{hot} a b c https://example.com/{n:04}/index.html d e"])
+def test_a_phrase_in_every_document_is_spread_over_the_shards(spark, template):
+    rows = [(n, template.format(prose(n, 6), prose(n + 1000, 6), hot=prose("hot", 14), n=n)) for n in range(600)]
     sizes = []
 
     def measure(passages):

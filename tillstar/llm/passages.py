@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,9 @@ _CELLS_PER_FULL_BLOCK = 8
 _MAX_PASSAGE_WINDOWS = 120
 # The number given to a passage that an earlier document of the same block has too, and which is therefore not sent.
 _SETTLED = -1
-# Short passages from all over a block have little for a shuffle's own LZ4 to find. Entropy coding halves them.
+# Stands for the anchor, and at first for the cell, of a window that goes by its own hash.
+_HOT = -1
+# Short passages from all over a block have little for a shuffle's own LZ4 to find. Entropy coding saves more.
 _CODEC = "zstd"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -212,21 +215,23 @@ def _block_passages(block: pa.Table, verdicts: pa.Table, windows: Windows, n_buc
     places = []
     for first_row, part in Texts.of(docs["text"]).slices():
         units = windows.units_of(part)
-        starts, ends, routes = _candidates(units, windows, n_buckets, shared, hot)
+        starts, ends, anchors = _candidates(units, windows, n_buckets, shared, hot)
         texts = pieces(units.data, *units.byte_spans(starts, ends))
         numbers = np.fromiter((seen.setdefault(text, len(seen)) for text in texts), np.int32, len(starts))
         rows = np.searchsorted(units.bounds, starts, "right") - 1
-        cells, origins = routes % n_cells, units.bounds[rows]
+        cells, origins = np.where(anchors == _HOT, _HOT, anchors % n_cells), units.bounds[rows]
         places.append(np.array([rows + first_row, starts - origins, ends - origins, numbers, cells], np.int32))
     rows, starts, ends, numbers, cells = np.concatenate(places, axis=1)
 
     doc_ids = docs["doc_id"].to_numpy()[rows]
     _, firsts = np.unique(numbers, return_index=True)
     texts, sizes = list(seen), np.fromiter(map(len, seen), np.int32, len(seen))
-    sent = bundled("cell", cells[firsts], numbers=numbers[firsts], first_docs=doc_ids[firsts], sizes=sizes)
+    cells = cells[firsts]
+    cells[cells == _HOT] = [crc32(texts[number]) % n_cells for number in np.flatnonzero(cells == _HOT)]
+    sent = bundled("cell", cells, numbers=numbers[firsts], first_docs=doc_ids[firsts], sizes=sizes)
     joined = (b"".join(map(texts.__getitem__, own.values.to_numpy().tolist())) for own in sent["numbers"])
     sent["packed"] = pa.array([pa.compress(data, _CODEC, asbytes=True) for data in joined], pa.binary())
-    _, bundle = np.unique(cells[firsts], return_inverse=True)
+    _, bundle = np.unique(cells, return_inverse=True)
     sent["n_units"] = np.bincount(bundle, (ends - starts)[firsts]).astype(np.int64)
     numbers = np.where(doc_ids > doc_ids[firsts][numbers], _SETTLED, numbers)
     placed = _by_document(docs, rows, numbers=numbers, starts=starts, ends=ends)
@@ -236,7 +241,7 @@ def _block_passages(block: pa.Table, verdicts: pa.Table, windows: Windows, n_buc
 def _candidates(
     units: Words | Bytes, windows: Windows, n_buckets: int, shared: np.ndarray, hot: np.ndarray
 ) -> tuple[np.ndarray, ...]:
-    """The first unit, end and route of each passage with a shared anchor, in order.
+    """The first unit, end and anchor of each passage with a shared anchor, in order.
 
     A hot anchor's passages are cut into single windows. Other long ones, such as a run of one character, are cut into
     equal pieces, which then count as copies of each other.
@@ -247,10 +252,9 @@ def _candidates(
     is_hot = _among(anchors, hot)
     steps = np.where(is_hot, 1, _MAX_PASSAGE_WINDOWS)
     owners, places = ranges(np.zeros_like(starts), -(-sizes // steps))
-    firsts, routes = starts[owners] + places * steps[owners], anchors[owners]
-    if len(alone := np.flatnonzero(is_hot[owners])):
-        routes[alone] = scrambled(gram_hashes(units.symbols(), windows.length)[firsts[alone]]) >> 1
-    return firsts, np.minimum(firsts + steps[owners], (starts + sizes)[owners]) + windows.length - 1, routes
+    firsts = starts[owners] + places * steps[owners]
+    ends = np.minimum(firsts + steps[owners], (starts + sizes)[owners]) + windows.length - 1
+    return firsts, ends, np.where(is_hot, _HOT, anchors)[owners]
 
 
 def _findings(shard: pa.Table, find: Finder) -> pa.Table:
