@@ -29,6 +29,7 @@ _RATIOS = {
     "capital_share": ("n_capitals", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
+    "doubled_word_share": ("n_doubled_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
 }
 FEATURES = ("n_words", *_RATIOS)
@@ -74,6 +75,7 @@ def _counts(text: Column) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_doubled_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
             "n_repeat_words": bound(words, _repeated_words),
             **{name: F.length(F.regexp_replace(marks, f"[^{kind}]+", "")) for name, kind in _CHARACTERS.items()},
         }
