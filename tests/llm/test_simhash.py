@@ -7,7 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_TEXTS, assert_own_columns_untouched, documents, prose, read_rows
-from tests.support import AS_IF_LARGE, settings, values
+from tests.support import AS_IF_LARGE, physical_plan, settings, values
 from tillstar.llm import queries
 from tillstar.llm.components import component_roots
 from tillstar.llm.gray_index import hamming_links
@@ -80,7 +80,10 @@ def test_odd_rows_are_grouped_as_by_brute_force_and_one_of_each_group_stays(spar
     expected = plain_groups(rows)
     found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups.collect()]
     assert Counter(found) == Counter(expected)
-    kept = drop_near_duplicates(docs, groups).collect()
+    with settings(spark, AS_IF_LARGE):
+        unique = drop_near_duplicates(docs, groups)
+        assert "Exchange" not in physical_plan(unique).partition("Join")[0]
+        kept = unique.collect()
     assert Counter(row.doc_id for row in kept) == Counter([*{first for _, _, first in expected}, 13])
     assert_own_columns_untouched(kept)
 

@@ -62,7 +62,9 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Exactly one row of each of the ``groups``, unchanged: the one with the smallest id, or one of those."""
     name = unused_name(docs, "key")
     leaders = groups.where("doc_id <=> component_id").groupBy("group").agg(F.min("key").alias(name))
-    return docs.withColumn(name, row_key()).join(leaders, name, "semi").dropDuplicates([name]).drop(name)
+    # With the very type of the stored key, one shuffle of the texts serves both the join and the removal of repeats.
+    key = row_key().cast(leaders.schema[name].dataType)
+    return docs.withColumn(name, key).join(leaders, name, "semi").dropDuplicates([name]).drop(name)
 
 
 def _fingerprints(texts: Texts, shingle_words: int) -> np.ndarray:
