@@ -62,3 +62,9 @@ def test_dimensions_are_not_broadcast_once_they_are_large(spark, small_shop, nam
         frame = DATASETS[name](Star.read(spark, small_shop)) if name in DATASETS else QUERIES[name](spark, small_shop)
         broadcast_keys = re.findall(r"BroadcastHashJoin \[(\w+)", physical_plan(frame))
     assert set(broadcast_keys) <= {"_key_hash"}
+
+
+def test_the_drill_down_never_shuffles_lines_by_country(spark, small_shop):
+    with settings(spark, AS_IF_LARGE):
+        plan = physical_plan(QUERIES["adhoc_invoice_query"](spark, small_shop))
+    assert "Join" not in plan and re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["invoice_no"]

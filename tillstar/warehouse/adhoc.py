@@ -8,13 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.warehouse.marts import VIEWS
 from tillstar.warehouse.star import TABLE_NAMES
 
+# The few chosen markets are looked up in a map. A join by shuffle would send all the home market's lines to one task.
 LARGE_INVOICES = """
+    WITH markets AS (
+        SELECT map_from_entries(collect_list(struct(country_key, country_name))) AS names
+        FROM dim_country
+        WHERE array_contains(CAST(:countries AS ARRAY<STRING>), country_name)
+    ), lines AS (
+        SELECT invoice_no, invoice_ts, quantity, gross_amount,
+               try_element_at((SELECT names FROM markets), country_key) AS country_name
+        FROM fact_sales
+        WHERE is_return = 0 AND CAST(invoice_ts AS DATE) BETWEEN :first_day AND :last_day
+    )
     SELECT invoice_no, country_name, min(invoice_ts) AS first_ts, count(*) AS line_count,
            sum(quantity) AS units, sum(gross_amount) AS amount
-    FROM fact_sales JOIN dim_country USING (country_key)
-    WHERE is_return = 0
-      AND CAST(invoice_ts AS DATE) BETWEEN :first_day AND :last_day
-      AND array_contains(CAST(:countries AS ARRAY<STRING>), country_name)
+    FROM lines
+    WHERE country_name IS NOT NULL
     GROUP BY invoice_no, country_name
     HAVING amount >= :min_amount"""
 
