@@ -7,11 +7,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, assert_own_columns_untouched, documents, prose, read_rows, table
-from tests.support import values
+from tests.support import physical_plan, values
 from tillstar.llm import queries
 from tillstar.llm.decontamination import (
     Tolerance,
     benchmark_matches,
+    decontaminated,
     drop_contaminated,
     substring_distance,
     with_contamination,
@@ -81,9 +82,27 @@ def test_odd_documents_and_items(spark):
         *[(doc_id, 2, 1, 0) for doc_id in (50, 50, 51, 52, 53)],
     ]
     assert values(drop_contaminated(docs, matches)) == values(documents(spark, clean))
+    assert values(decontaminated(docs, table(spark, "benchmark", items))) == values(documents(spark, clean))
     assert_own_columns_untouched(marked.collect())
 
 
+def test_leaks_are_dropped_alike_from_several_shards_and_without_a_join_from_one(spark):
+    items = [(item_id, prose(f"item {item_id}", 20)) for item_id in range(12)]
+    clean = [(100, prose("clean", 40)), (100, prose("clean", 40)), (None, None)]
+    docs = documents(spark, clean + [(item_id, f"{prose(item_id, 9)} {text}") for item_id, text in items])
+    benchmark = table(spark, "benchmark", items)
+    whole = decontaminated(docs, benchmark)
+    sharded = decontaminated(docs, benchmark, shard_bytes=sum(len(text) for _, text in items) // 2)
+    assert values(whole) == values(sharded) == values(documents(spark, clean))
+    assert "Join" not in physical_plan(whole) and "Join" in physical_plan(sharded)
+
+
+def test_an_empty_benchmark_drops_nothing_and_no_documents_give_none(spark):
+    docs, benchmark = documents(spark, [(1, prose(1, 20))]), table(spark, "benchmark", [(1, prose(1, 20))])
+    assert values(decontaminated(docs, benchmark.limit(0))) == values(docs)
+    assert values(decontaminated(docs.limit(0), benchmark)) == []
+
+
 def test_the_sample_corpus_has_just_its_quoted_items_marked(spark, medium_shop):
     items = [text for (text,) in read_rows(medium_shop, "benchmark", "text")]
     rows = sorted(read_rows(medium_shop, "documents", "doc_id", "text"))

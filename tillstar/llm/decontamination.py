@@ -15,7 +15,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,12 +67,31 @@ def benchmark_matches(
     punctuation and spacing don't matter. The distance is the least to any passage of the whole document. Null and
     empty texts match nothing, null ids are carried along, and repeated rows of either table count once.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    n_shards = ceil((benchmark.agg(F.sum(F.octet_length(whole_text()) + 8)).first()[0] or 1) / shard_bytes)
-    texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    shards = (items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == shard) for shard in range(n_shards))
-    found = [_matches_of_shard(texts, _Index(shard.toArrow(), tolerance)) for shard in shards]
-    return reduce(DataFrame.union, found).distinct()
+    return _matches(docs, _shards(benchmark, shard_bytes), tolerance)
+
+
+def decontaminated(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """The rows that have no ``benchmark_matches``, unchanged. Null and empty texts stay, and so do repeated rows.
+
+    The last shard of the benchmark filters each text in the task that reads it. With a single shard, nothing is
+    therefore stored or shuffled, however many documents are contaminated. An empty benchmark drops nothing.
+    """
+    *earlier, last = _shards(benchmark, shard_bytes)
+    if earlier:
+        docs = drop_contaminated(docs, _matches(docs, earlier, tolerance))
+    shared = _broadcast_index(last, tolerance)
+
+    @F.arrow_udf("boolean")
+    def is_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index, kinds = pickle.loads(shared.value), CharacterKinds(_in_word)
+        for texts in batches:
+            clean = np.ones(len(texts), bool)
+            clean[_found_in(texts, index, kinds)["row"].to_numpy()] = False
+            yield pa.array(clean)
+
+    return docs.where(is_clean(whole_text()))
 
 
 def with_contamination(docs: DataFrame, matches: DataFrame) -> DataFrame:
@@ -194,18 +213,38 @@ class _Index:
         return zip(*np.divmod(pairs[which], len(self._ids)), firsts, ends)
 
 
-def _matches_of_shard(texts: DataFrame, index: _Index) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
+def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
+    """The distinct items, dealt into one or more parts of about ``shard_bytes`` at most."""
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    n_shards = ceil((benchmark.agg(F.sum(F.octet_length(whole_text()) + 8)).first()[0] or 1) / shard_bytes)
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == shard) for shard in range(n_shards)]
+
+
+def _broadcast_index(shard: DataFrame, tolerance: Tolerance) -> Broadcast:
+    return shard.sparkSession.sparkContext.broadcast(cloudpickle.dumps(_Index(shard.toArrow(), tolerance)))
+
+
+def _found_in(texts: pa.Array, index: _Index, kinds: CharacterKinds) -> pa.RecordBatch:
+    """The matches in a batch of texts, each with the ``row`` of its text."""
+    rows = [
+        dict(zip(_FOUND.names, (first + text, *match)))
+        for first, part in Texts.of(pc.utf8_lower(texts)).slices(_SLICE_BYTES)
+        for text, *match in index.matches(_words(part, kinds))
+    ]
+    return pa.RecordBatch.from_pylist(rows, _FOUND)
+
+
+def _matches(docs: DataFrame, shards: Sequence[DataFrame], tolerance: Tolerance) -> DataFrame:
+    texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
+    found = [_matches_of_shard(texts, _broadcast_index(shard, tolerance)) for shard in shards]
+    return reduce(DataFrame.union, found).distinct()
+
 
+def _matches_of_shard(texts: DataFrame, shared: Broadcast) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, kinds = pickle.loads(shared.value), CharacterKinds(_in_word)
+        index, kinds = pickle.loads(shared.value), CharacterKinds(_in_word)
         for batch in batches:
-            rows = [
-                dict(zip(_FOUND.names, (first + text, *match)))
-                for first, part in Texts.of(pc.utf8_lower(batch["text"])).slices(_SLICE_BYTES)
-                for text, *match in shard.matches(_words(part, kinds))
-            ]
-            found = pa.RecordBatch.from_pylist(rows, _FOUND)
+            found = _found_in(batch["text"], index, kinds)
             yield found.set_column(0, "key", batch["key"].take(found["row"]))
 
     schema = "key struct<doc_id: long, text_hash: long>, item_id long, item_words long, edit_distance long"
