@@ -27,8 +27,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    matches = decontamination.benchmark_matches(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-    return decontamination.drop_contaminated(docs, matches)
+    return decontamination.decontaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
