@@ -43,6 +43,17 @@ def corrupted(words, edits, rng):
     return " ".join(words)
 
 
+def hard_quotes(words, edits):
+    """Made-up corruptions of a passage: one run of edits at its start, within it or at its end, and evenly spread."""
+    filler = [f"q{n}" for n in range(edits)]
+    for at in (0, len(words) // 4, len(words) // 2, len(words) - edits):
+        yield words[:at] + words[at + edits :]
+        yield words[:at] + filler + words[at:]
+        yield words[:at] + filler + words[at + edits :]
+    spread = {n * len(words) // (edits + 1) for n in range(edits)}
+    yield [word for at, word in enumerate(words) if at not in spread]
+
+
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.text("abc", min_size=1, max_size=80), st.text("abcd", max_size=90))
 def test_the_bit_parallel_distance_is_the_plain_one(item, text):
@@ -67,6 +78,21 @@ def test_passages_with_the_most_edits_allowed_reach_the_recall_and_more_edits_ar
     assert found <= expected and len(found) >= 0.98 * len(expected)
 
 
+@pytest.mark.parametrize("percent", [0, 20, 40])
+def test_passages_are_found_wherever_their_edits_lie_also_at_the_edges_of_a_text(spark, percent):
+    items = {size: words_of(prose(f"item {size}", size)) for size in (5, 9, 15, 24, 40, 49, 59, 64, 130)}
+    rows, expected = [], []
+    for size, item in items.items():
+        for quote in hard_quotes(item, size * percent // 100):
+            for words in (quote, ["before"] * 30 + quote + ["after"] * 30):
+                expected.append((len(rows), size, plain_distance(item, words)))
+                rows.append((len(rows), " ".join(words)))
+    benchmark = table(spark, "benchmark", [(size, " ".join(item)) for size, item in items.items()])
+    docs, tolerance = documents(spark, rows), Tolerance(max_edit_rate=percent / 100)
+    assert values(benchmark_matches(docs, benchmark, tolerance), "key.doc_id", "item_id", "edit_distance") == expected
+    assert values(decontaminated(docs, benchmark, tolerance)) == []
+
+
 def test_odd_documents_and_items(spark):
     item, other = prose("item", 30), prose("other", 12)
     items = [(1, item), (1, item), (2, item), (None, other), (3, None), (4, ""), (5, "one"), (6, "?!")]

@@ -2,6 +2,9 @@
 
 The benchmark is indexed in shards of bounded size, and each shard is broadcast to one pass over the documents, which
 are never shuffled. Item-sized windows become candidates by the hash in ``cgk``, and an exact edit distance decides.
+
+That hash loses its step where edits lie together, so short runs of each item's words, its anchors, give candidates too.
+They don't overlap and outnumber the edits allowed. Every match therefore holds one of them unchanged, and none is lost.
 """
 
 import pickle
@@ -41,8 +44,8 @@ _FOUND = pa.schema([(name, pa.int64()) for name in ("row", "item_id", "item_word
 class Tolerance:
     """A passage matches an item of ``n`` words if at most ``max_edit_rate * n`` word edits turn one into the other.
 
-    Unedited passages are always found, and ``recall`` of those with the most edits allowed. Items of fewer than
-    ``min_item_words`` are everyday phrases and match nothing.
+    Every such passage is found, wherever its edits lie. ``recall`` is the share of those with scattered edits that the
+    hash finds without the anchors. Items of fewer than ``min_item_words`` are everyday phrases and match nothing.
     """
 
     max_edit_rate: float = 0.2
@@ -135,17 +138,32 @@ def substring_distance(item: Sequence[bytes], text: Sequence[bytes]) -> int:
     return least
 
 
+@dataclass(frozen=True)
+class _Keys:
+    """Sorted ``keys``, with each one's item and its offset in the item."""
+
+    keys: np.ndarray
+    items: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, items: np.ndarray, offsets: np.ndarray) -> "_Keys":
+        """From one or more rows of keys, each with a column per item and offset."""
+        order = np.argsort(keys.ravel())
+        return cls(keys.ravel()[order], *(values[order % len(items)].astype(np.int32) for values in (items, offsets)))
+
+
 @dataclass(frozen=True)
 class _Table:
-    """The sorted ``keys`` of the pieces of one window length, with each one's item and its offset in the item.
+    """The pieces of one window length, by the keys of their ``windows`` and of their ``anchors``.
 
     A passage that matches one of these pieces holds at least ``min_bigrams`` of their bigrams within ``reach`` words.
     """
 
     walks: Walks
-    keys: np.ndarray
-    items: np.ndarray
-    offsets: np.ndarray
+    windows: _Keys
+    anchor_words: int
+    anchors: _Keys
     min_bigrams: int
     reach: int
 
@@ -175,10 +193,12 @@ class _Index:
             self._bigrams[slots[ranges(starts, sizes - 1)[1]]] |= 1 << len(self._tables)
             longest = min((other - 1 for other in _WINDOW_LENGTHS if other > length), default=_PIECE_WORDS)
             walks = calibrated_walks(length, tolerance.edits(np.int64(longest)), tolerance.recall, tolerance.seed)
-            keys = walks.keys(symbols, starts, starts + sizes).ravel()
-            order = np.argsort(keys)
-            entries = (values[order % len(starts)].astype(np.int32) for values in (owners, offsets))
-            self._tables.append(_Table(walks, keys[order], *entries, min(sizes - 1 - 2 * edits), max(sizes + edits)))
+            windows = _Keys.of(walks.keys(symbols, starts, starts + sizes), owners, offsets)
+            anchor_words, which, within = _anchors(sizes, edits)
+            hashes = gram_hashes(symbols, anchor_words)[starts[which] + within]
+            anchors = _Keys.of(hashes, owners[which], offsets[which] + within)
+            min_bigrams, reach = min(sizes - 1 - 2 * edits), max(sizes + edits)
+            self._tables.append(_Table(walks, windows, anchor_words, anchors, min_bigrams, reach))
 
     def matches(self, words: Words) -> Iterator[tuple[int, int | None, int, int]]:
         """The index of the text, and the id, words and distance of the item, for each item in one of the texts."""
@@ -191,20 +211,23 @@ class _Index:
         return ((text, self._ids[item], self._sizes[item], distance) for (text, item), distance in closest.items())
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """The text, the item and the stretch of words around each run of windows that share a key with an item."""
+        """The text, the item and the stretch of words around each run of windows or anchors with a key of the item."""
         symbols = words.symbols()
         marks = self._bigrams[_bigram_slots(symbols)]
         known = np.flatnonzero(marks)
         for number, table in enumerate(self._tables):
-            starts = _possible_starts(known[marks[known] & 1 << number > 0], table, len(symbols))
-            for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-                yield from self._collisions(table, symbols, words.bounds, starts[first : first + _WINDOWS_AT_ONCE])
-
-    def _collisions(self, table: _Table, symbols: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> Iterator:
-        texts = np.searchsorted(bounds, starts, "right") - 1
-        probes, entries = matching(table.walks.keys(symbols, starts, bounds[texts + 1]).ravel(), table.keys)
-        windows, items = probes % len(starts), table.items[entries]
-        texts, origins = texts[windows], starts[windows] - table.offsets[entries]
+            firsts, ends = _possible_starts(known[marks[known] & 1 << number > 0], table, len(symbols))
+            for starts in _places(firsts - SLACK, ends + SLACK, len(symbols)):
+                keys = table.walks.keys(symbols, starts, words.bounds[np.searchsorted(words.bounds, starts, "right")])
+                yield from self._collisions(table.windows, keys, words.bounds, starts)
+            for places in _places(firsts, ends + table.reach, len(symbols), overlap=table.anchor_words - 1):
+                keys = gram_hashes(symbols[places], table.anchor_words)
+                yield from self._collisions(table.anchors, keys, words.bounds, places[: len(keys)])
+
+    def _collisions(self, indexed: _Keys, keys: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> Iterator:
+        probes, entries = matching(keys.ravel(), indexed.keys)
+        starts, items = starts[probes % len(starts)], indexed.items[entries]
+        texts, origins = np.searchsorted(bounds, starts, "right") - 1, starts - indexed.offsets[entries]
         margins = 2 * self._edits[items] + SLACK
         pairs, which = np.unique(texts * len(self._ids) + items, return_inverse=True)
         firsts = np.maximum(origins - margins, bounds[texts])
@@ -254,16 +277,27 @@ def _matches_of_shard(texts: DataFrame, shared: Broadcast) -> DataFrame:
         shared.unpersist()
 
 
-def _possible_starts(hits: np.ndarray, table: _Table, n_words: int) -> np.ndarray:
-    """Where a match can start, given the places of the pieces' bigrams. An edit breaks at most two, so none is lost."""
+def _anchors(sizes: np.ndarray, edits: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """For each piece, one anchor more than its edits: their common length, and each one's piece and offset in it."""
+    which, numbers = ranges(np.zeros_like(sizes), edits + 1)
+    return int(min(sizes // (edits + 1))), which, numbers * sizes[which] // (edits[which] + 1)
+
+
+def _possible_starts(hits: np.ndarray, table: _Table, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The spans where a match can start, given where the pieces' bigrams are. An edit breaks at most two of those."""
     if table.min_bigrams <= 0:
-        return np.arange(n_words)
+        return np.array([0]), np.array([n_words])
     lasts = hits[table.min_bigrams - 1 :]
     earliest, latest = lasts + 2 - table.reach, hits[: len(lasts)]
     dense = np.flatnonzero(earliest <= latest)
-    firsts, ends = np.maximum(earliest[dense] - SLACK, 0), np.minimum(latest[dense] + SLACK + 1, n_words)
-    _, firsts, ends = merged_spans(np.zeros(len(dense)), firsts, ends)
-    return ranges(firsts, ends - firsts)[1]
+    return earliest[dense], latest[dense] + 1
+
+
+def _places(firsts: np.ndarray, ends: np.ndarray, n_words: int, overlap: int = 0) -> Iterator[np.ndarray]:
+    """The words in any of the spans, in order and in bounded batches that run ``overlap`` words into the next."""
+    _, firsts, ends = merged_spans(np.zeros(len(firsts)), np.maximum(firsts, 0), np.minimum(ends, n_words))
+    places = ranges(firsts, ends - firsts)[1]
+    return (places[first : first + _WINDOWS_AT_ONCE + overlap] for first in range(0, len(places), _WINDOWS_AT_ONCE))
 
 
 def _window_length(piece: tuple[int, int, int]) -> int:
