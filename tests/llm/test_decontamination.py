@@ -93,6 +93,28 @@ def test_passages_are_found_wherever_their_edits_lie_also_at_the_edges_of_a_text
     assert values(decontaminated(docs, benchmark, tolerance)) == []
 
 
+def test_items_in_scripts_without_spaces_are_compared_by_character(spark):
+    # These questions, greetings and edits are made up for the test.
+    chinese = "一列火车每小时行驶八十公里，三小时后它离出发的车站有多远？"
+    japanese = "りんごが12個あります。ミカンより何個おおいですか。"
+    thai = "รถไฟวิ่งได้ไกลกี่กิโลเมตร"
+    benchmark = table(spark, "benchmark", list(enumerate([chinese, japanese, thai, "你好", "สวัสดี"])))
+    leaks = [f"请回答{chinese}谢谢", chinese.replace("八十", "九"), f"abc{japanese}", f"ถามว่า{thai}ครับ"]
+    clean = [(10, "你好，火车还没有出发。"), (11, "สวัสดี"), (12, chinese[:14])]
+    docs = documents(spark, [*enumerate(leaks), *clean])
+    found = values(benchmark_matches(docs, benchmark), "key.doc_id", "item_id", "item_words", "edit_distance")
+    assert found == [(0, 0, 27, 0), (1, 0, 27, 2), (2, 1, 23, 0), (3, 2, 19, 0)]
+    assert values(decontaminated(docs, benchmark)) == values(documents(spark, clean))
+
+
+def test_items_of_few_words_are_found_unless_they_are_short_in_characters_too(spark):
+    # The sequence and the phrases are made up for the test.
+    items = ["GATTACA" * 8, "Kraftfahrzeughaftpflichtversicherung oder Teilkasko?", "здравствуйте дорогие друзья"]
+    docs = documents(spark, [(doc_id, f"{prose(doc_id, 9)} {item} end") for doc_id, item in enumerate(items)])
+    matches = benchmark_matches(docs, table(spark, "benchmark", list(enumerate(items))))
+    assert values(matches, "key.doc_id", "item_id", "item_words", "edit_distance") == [(0, 0, 1, 0), (1, 1, 3, 0)]
+
+
 def test_odd_documents_and_items(spark):
     item, other = prose("item", 30), prose("other", 12)
     items = [(1, item), (1, item), (2, item), (None, other), (3, None), (4, ""), (5, "one"), (6, "?!")]

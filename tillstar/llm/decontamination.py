@@ -8,6 +8,7 @@ They don't overlap and outnumber the edits allowed. Every match therefore holds
 """
 
 import pickle
+import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -39,13 +40,23 @@ _SLICE_BYTES = 2**21
 _WINDOWS_AT_ONCE = 2**13
 _FOUND = pa.schema([(name, pa.int64()) for name in ("row", "item_id", "item_words", "edit_distance")])
 
+# The words of an everyday phrase have fewer characters than this on average.
+_LONG_WORD = 8
+_GAP, _SPACED, _UNSPACED, _UNSPACED_MARK = range(4)
+# How Unicode's names begin for the characters of scripts that put no spaces between words.
+_UNSPACED_NAMES = re.compile(
+    r"(HALFWIDTH |COMBINING )?(CJK|IDEOGRAPHIC|HIRAGANA|KATAKANA|BOPOMOFO|YI|THAI|LAO|KHMER|MYANMAR|TAI|NEW TAI"
+    r"|BALINESE|BUGINESE|JAVANESE)\b"
+)
+
 
 @dataclass(frozen=True)
 class Tolerance:
     """A passage matches an item of ``n`` words if at most ``max_edit_rate * n`` word edits turn one into the other.
 
     Every such passage is found, wherever its edits lie. ``recall`` is the share of those with scattered edits that the
-    hash finds without the anchors. Items of fewer than ``min_item_words`` are everyday phrases and match nothing.
+    hash finds without the anchors. Items of fewer than ``min_item_words`` are everyday phrases and match nothing,
+    unless they have at least ``8 * min_item_words`` letters and digits.
     """
 
     max_edit_rate: float = 0.2
@@ -67,8 +78,9 @@ def benchmark_matches(
     """A row per document and item in it: ``key`` (id and text hash), ``item_id``, ``item_words``, ``edit_distance``.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, compared in lower case, so
-    punctuation and spacing don't matter. The distance is the least to any passage of the whole document. Null and
-    empty texts match nothing, null ids are carried along, and repeated rows of either table count once.
+    punctuation and spacing don't matter. In scripts without spaces, such as Chinese, Japanese and Thai, each character
+    with its marks is a word. The distance is the least to any passage of the whole document. Null and empty texts
+    match nothing, null ids are carried along, and repeated rows of either table count once.
     """
     return _matches(docs, _shards(benchmark, shard_bytes), tolerance)
 
@@ -88,7 +100,7 @@ def decontaminated(
 
     @F.arrow_udf("boolean")
     def is_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index, kinds = pickle.loads(shared.value), CharacterKinds(_in_word)
+        index, kinds = pickle.loads(shared.value), CharacterKinds(_kind_of)
         for texts in batches:
             clean = np.ones(len(texts), bool)
             clean[_found_in(texts, index, kinds)["row"].to_numpy()] = False
@@ -173,7 +185,7 @@ class _Index:
 
     def __init__(self, items: pa.Table, tolerance: Tolerance):
         self._ids = items["item_id"].to_pylist()
-        self._words = words = _words(Texts.of(pc.utf8_lower(items["text"])), CharacterKinds(_in_word))
+        self._words = words = _words(Texts.of(pc.utf8_lower(items["text"])), CharacterKinds(_kind_of))
         self._sizes = np.diff(words.bounds)
         self._edits = tolerance.edits(self._sizes)
         self._bigrams = np.zeros(2**_BIGRAM_BITS, np.uint16)
@@ -182,7 +194,7 @@ class _Index:
         pieces = [
             (item, start, end - start)
             for item, size in enumerate(self._sizes)
-            if size >= tolerance.min_item_words
+            if size >= tolerance.min_item_words or self._characters(item) >= _LONG_WORD * tolerance.min_item_words
             for start, end in pairwise(np.linspace(0, size, ceil(size / _PIECE_WORDS) + 1).astype(int))
         ]
         symbols = words.symbols()
@@ -210,6 +222,9 @@ class _Index:
                 closest[text, item] = distance
         return ((text, self._ids[item], self._sizes[item], distance) for (text, item), distance in closest.items())
 
+    def _characters(self, item: int) -> int:
+        return sum(len(word.decode()) for word in self._words.spelled(*self._words.bounds[item : item + 2]))
+
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
         """The text, the item and the stretch of words around each run of windows or anchors with a key of the item."""
         symbols = words.symbols()
@@ -265,7 +280,7 @@ def _matches(docs: DataFrame, shards: Sequence[DataFrame], tolerance: Tolerance)
 
 def _matches_of_shard(texts: DataFrame, shared: Broadcast) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, kinds = pickle.loads(shared.value), CharacterKinds(_in_word)
+        index, kinds = pickle.loads(shared.value), CharacterKinds(_kind_of)
         for batch in batches:
             found = _found_in(batch["text"], index, kinds)
             yield found.set_column(0, "key", batch["key"].take(found["row"]))
@@ -309,8 +324,18 @@ def _bigram_slots(symbols: np.ndarray) -> np.ndarray:
 
 
 def _words(texts: Texts, kinds: CharacterKinds) -> Words:
-    return texts.words(kinds.of(texts.data).view(bool))
-
-
-def _in_word(character: str) -> bool:
-    return unicodedata.category(character)[0] in "LMN"
+    labels = kinds.of(texts.data)
+    # A word ends where the label changes, so unspaced characters take two labels in turn. A mark keeps its letter's.
+    unspaced = np.flatnonzero(labels >= _UNSPACED)
+    opens_word = (labels[unspaced] == _UNSPACED) & (texts.data[unspaced] >= 0xC0)
+    labels[unspaced] = _UNSPACED + np.cumsum(opens_word) % 2
+    return texts.words(labels)
+
+
+def _kind_of(character: str) -> int:
+    category = unicodedata.category(character)[0]
+    if category not in "LMN":
+        return _GAP
+    if not _UNSPACED_NAMES.match(unicodedata.name(character, "")):
+        return _SPACED
+    return _UNSPACED_MARK if category == "M" else _UNSPACED
