@@ -33,9 +33,9 @@ OTHER_FORMATS = [
 ]
 
 
-def plain_scan(text, rules):
+def plain_scan(text, rules, whole_kinds=()):
     found = [
-        (match.start(rule.group), rank, match.end(), rule.kind)
+        (match.start(0 if rule.kind in whole_kinds else rule.group), rank, match.end(), rule.kind)
         for rank, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -127,9 +127,20 @@ def test_the_report_counts_and_digests_the_base_spans(spark, medium_shop, tmp_pa
         return ",".join(":".join(map(str, span)) for span in spans)
 
     def report(doc_id, text):
-        base = plain_scan(text, PLAIN_BASE_RULES)
+        base, every = (plain_scan(text, rules, whole_kinds=["assign"]) for rules in (PLAIN_BASE_RULES, DEFAULT_RULES))
         counts = [sum(span[0] == rule.kind for span in base) for rule in PLAIN_BASE_RULES]
-        return doc_id, *counts, sha256(listed(base).encode()).hexdigest(), listed(plain_scan(text, DEFAULT_RULES))
+        return doc_id, *counts, sha256(listed(base).encode()).hexdigest(), listed(every)
 
     found = values(queries.secret_spans(spark, write_corpus(tmp_path, documents=rows)))
     assert found == sorted(report(*row) for row in rows)
+
+
+def test_a_reported_assignment_starts_at_its_name_and_is_judged_by_its_value(spark, tmp_path):
+    cases = {
+        "😀 token=made-up": "assign:2:15",
+        "password = short": "",
+        f"Secret: '{'a1' * 12}'": "assign:0:33,hex:9:33",
+    }
+    found = queries.secret_spans(spark, write_corpus(tmp_path, documents=list(enumerate(cases))))
+    expected = [(doc_id, spans, sha256(spans.encode()).hexdigest()) for doc_id, spans in enumerate(cases.values())]
+    assert values(found, "doc_id", "spans", "base_sha256") == expected

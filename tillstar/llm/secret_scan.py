@@ -23,13 +23,14 @@ class SecretRule:
     """Matches of a Java expression, leftmost and without overlap. It must not match the empty string.
 
     The secret is ``group``, which must end where the match ends. Matches with a secret of under ``min_length``
-    characters are dropped.
+    characters are dropped. A span covers the secret or, with ``whole_match``, also what leads up to it in the match.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -114,22 +115,26 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES,
 
 
 def _scan(text: Column, rule: SecretRule) -> Column:
-    """A rule's matches in a text, the secret in each, and the gaps around them."""
+    """A rule's matches in a text, what the span of each covers (null if it is dropped), and the gaps around them."""
+
+    def covered(match: Column, secret: Column) -> Column:
+        return F.when(F.length(secret) >= rule.min_length, match if rule.whole_match else secret)
+
     matches, secrets = (F.regexp_extract_all(text, F.lit(rule.pattern), group) for group in (0, rule.group))
-    pieces = named(matches=matches, secrets=secrets, gaps=F.split(text, rule.pattern))
-    return F.struct(*named(kind=F.lit(rule.kind), min_length=F.lit(rule.min_length)), *pieces)
+    pieces = named(matches=matches, covered=F.zip_with(matches, secrets, covered), gaps=F.split(text, rule.pattern))
+    return F.struct(*named(kind=F.lit(rule.kind)), *pieces)
 
 
 def _spans(scan: Column, rank: Column) -> Column:
     """Spark gives no offsets of matches, so they are added up from the lengths of matches and of the gaps between."""
     steps = F.zip_with(scan["gaps"], scan["matches"], lambda gap, match: F.length(gap) + F.length(match))
 
-    def span(end: Column, secret: Column) -> Column:
-        start = end - F.length(secret)
+    def span(end: Column, covered: Column) -> Column:
+        start = end - F.length(covered)
         found = F.struct(*named(kind=scan["kind"], start=start, end=end))
-        return F.when(F.length(secret) >= scan["min_length"], F.struct(*named(start=start, rank=rank, secret=found)))
+        return F.when(covered.isNotNull(), F.struct(*named(start=start, rank=rank, secret=found)))
 
-    return F.array_compact(F.zip_with(bound(steps, _running_totals), scan["secrets"], span))
+    return F.array_compact(F.zip_with(bound(steps, _running_totals), scan["covered"], span))
 
 
 def _running_totals(steps: Column) -> Column:
