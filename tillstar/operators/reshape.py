@@ -3,15 +3,26 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import named
+from tillstar.operators.lookup import within_broadcast_threshold
 from tillstar.schemas import Schema, ddl
 from tillstar.session import shuffle_tasks
 
 COPIES_PER_CHUNK = 10_000
+ROWS_PER_TASK = 1_250_000
+
+# Up to so many shuffle partitions, Spark writes rows straight to disk. Beyond, it buffers them in each task.
+_UNBUFFERED_TASKS = 200
+# While that many are enough, tasks are only filled to this share.
+_USUAL_SHARE = 1 / 3
+# A key is heavy if its rows alone would fill this share of a task.
+_HEAVY_SHARE = 0.1
+_SAMPLED_PER_TASK = 1000
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
@@ -39,13 +50,31 @@ def row_counts(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
 
 
 def with_copies(frame: DataFrame, varied: str) -> DataFrame:
-    """Each distinct row once, with its number of ``copies``. They collapse before the shuffle.
+    """Each distinct row once, with its number of ``copies``. No task holds much over ``ROWS_PER_TASK`` of them.
+
+    Where most rows are distinct, combining them before the shuffle saves little and keeps a whole input split in
+    memory. A large frame is therefore shuffled first, to as many tasks as its size calls for. ``varied`` names a column
+    with many values; rows that agree in it stay together, unless their value is so frequent that they must be spread.
+    Only rows with very many copies collapse before the shuffle.
 
-    Grouping by the row as one struct is about a quarter faster than by its columns. ``varied`` names a
-    column with many values, which keeps the sort quick if a task has to spill.
+    Sizes are estimated at once from a sample, which decides where rows are counted and never what comes out.
     """
-    groups = frame.groupBy(varied, F.struct(*frame.columns).alias("_row"))
-    return groups.agg(*named(copies="count(*)")).select("_row.*", "copies")
+    key = F.xxhash64(varied)
+    if frame.isStreaming or within_broadcast_threshold(frame):
+        return _counted(_keyed(frame, key))
+    size, heavy = _estimated_sizes(frame, key)
+    if size <= ROWS_PER_TASK:
+        return _counted(_keyed(frame, key))
+    row_hash = F.xxhash64(*frame.columns)
+    rows = _keyed(frame, F.when(key.isin(list(heavy)), row_hash).otherwise(key) if heavy else key)
+    usual = min(ceil(size / (_USUAL_SHARE * ROWS_PER_TASK)), _UNBUFFERED_TASKS)
+    tasks = max(usual, ceil(size / ROWS_PER_TASK), frame.sparkSession.sparkContext.defaultParallelism)
+    crowded = [value for value, count in heavy.items() if count > ROWS_PER_TASK]
+    _, hot_rows = _estimated_sizes(frame.where(key.isin(crowded)), row_hash) if crowded else (0, {})
+    if not hot_rows:
+        return _counted(rows.repartition(tasks, "_key"))
+    is_hot = F.col("_key").isin(list(hot_rows))
+    return stacked([_counted(rows.where(~is_hot).repartition(tasks, "_key")), _counted(rows.where(is_hot))])
 
 
 def repeated(frame: DataFrame, times: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
@@ -57,3 +86,22 @@ def repeated(frame: DataFrame, times: str, chunk: int = COPIES_PER_CHUNK) -> Dat
     spread = chunks.repartition(shuffle_tasks(frame.sparkSession), *chunks.columns)
     copies = spread.selectExpr("*", f"explode(sequence(1, least(_left, {chunk}))) AS _copy")
     return copies.drop(times, "_left", "_copy")
+
+
+def _keyed(frame: DataFrame, key: Column) -> DataFrame:
+    """Grouping by the row as one struct is about a quarter faster than by its columns."""
+    return frame.select(key.alias("_key"), F.struct(*frame.columns).alias("_row"))
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    """The key comes first, which keeps the sort quick if a task has to spill."""
+    return rows.groupBy("_key", "_row").agg(*named(copies="count(*)")).select("_row.*", "copies")
+
+
+def _estimated_sizes(frame: DataFrame, key: Column) -> tuple[float, dict[int, float]]:
+    """The number of all rows, and of those of each heavy key. There are at most ten of these for each task."""
+    fraction = min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK)
+    sizes = frame.sample(fraction, seed=0).groupBy(key.alias("key")).agg((F.count("*") / fraction).alias("size"))
+    heavy = F.when(F.col("size") > _HEAVY_SHARE * ROWS_PER_TASK, F.struct("key", "size"))
+    size, heavy_keys = sizes.agg(F.sum("size"), F.collect_list(heavy)).first()
+    return size or 0, dict(sorted(heavy_keys))
