@@ -71,6 +71,7 @@ def test_copies_are_counted_exactly_in_tasks_of_bounded_size(spark, small_tasks,
     "name",
     [
         "cleaning_loss",
+        "load_warehouse",
     ],
 )
 def test_jobs_never_hold_a_whole_split_of_lines(spark, small_tasks, monkeypatch, tmp_path, name):
