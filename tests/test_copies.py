@@ -73,6 +73,7 @@ def test_copies_are_counted_exactly_in_tasks_of_bounded_size(spark, small_tasks,
         "cleaning_loss",
         "load_warehouse",
         "raw_profile",
+        "shop_consolidation",
     ],
 )
 def test_jobs_never_hold_a_whole_split_of_lines(spark, small_tasks, monkeypatch, tmp_path, name):
@@ -91,3 +92,12 @@ def test_jobs_never_hold_a_whole_split_of_lines(spark, small_tasks, monkeypatch,
     (lines,) = counted
     assert combines_before_shuffles(lines) == [False]
     assert fullest_task(lines) <= 2 * SHARE and lines.count() == 1000
+
+
+def test_a_markets_products_are_shuffled_before_they_are_told_apart(spark, small_tasks, tmp_path):
+    sales = [dict(product_key=n % 300) for n in range(600)] + [dict(product_key=900, country_key=2, is_return=1)]
+    shop = write_tables(tmp_path, wh_sales=sales, wh_countries=[{}])
+    report = QUERIES["shop_consolidation"](spark, shop)
+    assert re.search(r"Exchange hashpartitioning\(_key#", physical_plan(report))
+    assert not re.search("Expand.*product_key", physical_plan(report))
+    assert_same_records(records(report), spec_records("shop_consolidation", shop))

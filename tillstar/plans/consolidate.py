@@ -16,7 +16,7 @@ from tillstar.functions.dates import date_key, day_of, month_of, year_month
 from tillstar.functions.measures import IS_IDENTIFIED, IS_SALE, ORDERS, RETURNS, REVENUE, distinct
 from tillstar.incremental.dimensions import last_key
 from tillstar.operators.lookup import lookup
-from tillstar.operators.reshape import literal_rows
+from tillstar.operators.reshape import literal_rows, stacked, with_copies
 from tillstar.rules import MAIN_RULES, UNKNOWN_COUNTRY, Rules
 from tillstar.schemas import INPUT_TABLES, STAR_TABLES, conform
 from tillstar.session import run_together
@@ -66,16 +66,21 @@ def trade_by_market(consolidated: Version) -> DataFrame:
     """Revenue, returns, orders, identified buyers and products by month and country, for each shop and for all.
 
     No shop shares an invoice, customer or product with another, so the shops' distinct counts simply add up.
+    A product seldom repeats within a month and country, so products are counted apart, in tasks of bounded size.
     """
     figures = dict(
         gross_revenue=REVENUE,
         returns_amount=RETURNS,
         orders=ORDERS,
         customers=distinct("customer_key", f"{IS_SALE} AND {IS_IDENTIFIED}"),
-        products=distinct("product_key", IS_SALE),
+        products="0L",
     )
-    by_shop = consolidated.read(FACT).groupBy("shop", *named(month=month_of("invoice_ts")), "country_key")
-    markets = by_shop.agg(*named(**figures)).join(consolidated.read("dim_country"), "country_key")
+    market = ("shop", "month", "country_key")
+    lines = consolidated.read(FACT).select("*", *named(month=month_of("invoice_ts")))
+    sold = with_copies(lines.where(IS_SALE).select(*market, "product_key"), "product_key")
+    products = sold.groupBy(*market).agg(*named(products="count(product_key)"))
+    by_shop = stacked([lines.groupBy(*market).agg(*named(**figures)), products])
+    markets = by_shop.join(consolidated.read("dim_country"), "country_key")
     twice = markets.withColumn("shop", F.explode(F.array("shop", F.lit(ALL_SHOPS))))
     sums = named(**{name: f"sum({name})" for name in figures})
     return twice.groupBy("shop", *named(ym=year_month("month")), "country_name").agg(*sums)
