@@ -74,6 +74,7 @@ def test_copies_are_counted_exactly_in_tasks_of_bounded_size(spark, small_tasks,
         "load_warehouse",
         "raw_profile",
         "shop_consolidation",
+        "transform_star",
     ],
 )
 def test_jobs_never_hold_a_whole_split_of_lines(spark, small_tasks, monkeypatch, tmp_path, name):
