@@ -76,6 +76,7 @@ def test_copies_are_counted_exactly_in_tasks_of_bounded_size(spark, small_tasks,
         "shop_consolidation",
         "transform_star",
         "clean_invoice_lines",
+        "build_dim_product",
     ],
 )
 def test_jobs_never_hold_a_whole_split_of_lines(spark, small_tasks, monkeypatch, tmp_path, name):
