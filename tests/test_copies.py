@@ -104,3 +104,8 @@ def test_a_markets_products_are_shuffled_before_they_are_told_apart(spark, small
     assert re.search(r"Exchange hashpartitioning\(_key#", physical_plan(report))
     assert not re.search("Expand.*product_key", physical_plan(report))
     assert_same_records(records(report), spec_records("shop_consolidation", shop))
+
+
+def test_cleaning_a_large_table_keeps_each_invoice_in_one_task(spark, small_tasks):
+    lines = cleaning.judged_lines(table(spark, "raw_sales", varied_lines(1000)))
+    assert lines.select("invoice", F.spark_partition_id()).distinct().count() == 500

@@ -52,7 +52,7 @@ def land_cells(cells: DataFrame, folder: str) -> None:
     Names are URL-encoded, with ``~`` in place of ``%``, so that any name makes a valid folder.
     """
     spark = cells.sparkSession
-    encoded = F.translate(F.url_encode("_source_sheet"), "%", "~")
+    encoded = F.replace(F.url_encode("_source_sheet"), F.lit("%"), F.lit("~"))
     is_long = F.length(encoded) > _MAX_FOLDER_NAME
     placed = cells.withColumn(SHEET_FOLDER, F.when(is_long, F.sha2("_source_sheet", 256)).otherwise(encoded))
     writer = placed.drop("_source_sheet").write.options(**SHEET_FILES.write_options).partitionBy(SHEET_FOLDER)
@@ -72,7 +72,7 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     if not files.exists(folder):
         raise MissingInputError(f"No source sheets are landed at {folder}.")
     layouts: dict[tuple[str, ...], list[str]] = {}
-    sheet = F.coalesce(F.try_url_decode(F.translate(SHEET_FOLDER, "~", "%")), SHEET_FOLDER, F.lit(""))
+    sheet = F.coalesce(F.try_url_decode(F.replace(SHEET_FOLDER, F.lit("~"), F.lit("%"))), SHEET_FOLDER, F.lit(""))
     long_names = {}
     for name in files.names(folder):
         path = join(folder, name)
