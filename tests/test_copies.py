@@ -1,7 +1,7 @@
 """Counting the copies of lines exactly, while no task holds more than its share of them."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,10 +17,15 @@ from tests.support import (
     write_tables,
 )
 from tillstar.etl import cleaning
+from tillstar.incremental.nightly import start_warehouse
 from tillstar.operators import reshape
 from tillstar.quality import profile
 from tillstar.registry import QUERIES
+from tillstar.sources.inputs import read_table
+from tillstar.sources.store import Workspace
 from tillstar.specs import has_spec
+from tillstar.warehouse.catalog import Warehouse
+from tillstar.warehouse.star import Star
 
 SHARE = 50
 
@@ -97,6 +102,26 @@ def test_jobs_never_hold_a_whole_split_of_lines(spark, small_tasks, monkeypatch,
     assert fullest_task(lines) <= 2 * SHARE and lines.count() == 1000
 
 
+def load_given_star(spark, shop, output_dir):
+    start_warehouse(Warehouse(Workspace(spark, output_dir).store("warehouse")), Star.read(spark, shop))
+
+
+@pytest.mark.parametrize("load", [QUERIES["load_warehouse"], QUERIES["strict_star_load"], load_given_star])
+def test_a_large_fact_is_sorted_in_tasks_of_bounded_size(spark, small_tasks, tmp_path, load):
+    large_invoice = [dict(invoice="9000", quantity=n + 1, invoice_date="2021-03-02 10:00:00") for n in range(400)]
+    rows = varied_lines(800) + large_invoice
+    sales = [dict(invoice_no=row["invoice"], invoice_ts=row["invoice_date"]) for row in reversed(rows)]
+    load(spark, write_tables(tmp_path / "in", raw_sales=rows, sheet_rows=rows, wh_sales=sales), tmp_path / "out")
+    fact = read_table(spark, str(tmp_path / "out"), "wh_sales")
+    files = defaultdict(list)
+    for file, *line in fact.select(F.input_file_name(), "invoice_ts", "invoice_no", "sales_key").collect():
+        files[file].append(tuple(line))
+    # All lines are of one month, so each task has written one file.
+    assert max(map(len, files.values())) <= 2 * SHARE
+    stored = [line for lines in sorted(files.values()) for line in lines]
+    assert stored == sorted(set(stored)) and len(stored) == 1200
+
+
 def test_a_markets_products_are_shuffled_before_they_are_told_apart(spark, small_tasks, tmp_path):
     sales = [dict(product_key=n % 300) for n in range(600)] + [dict(product_key=900, country_key=2, is_return=1)]
     shop = write_tables(tmp_path, wh_sales=sales, wh_countries=[{}])

@@ -43,8 +43,10 @@ def start_warehouse(warehouse: Warehouse, star: Star, rules: Rules = MAIN_RULES)
         return
     tables = star._replace(customers=_with_order_figures(star.customers, star.sales)).by_name()
     tables["dim_date"] = dimensions.date_dimension(star.sales.selectExpr("invoice_ts AS invoice_date"), rules)
+    fact_rows = star.sales.count()
     with warehouse.store.rebuild() as draft:
-        run_together(warehouse.spark, *(partial(write_table, draft, name, rows) for name, rows in tables.items()))
+        writes = (partial(write_table, draft, name, rows, fact_rows) for name, rows in tables.items())
+        run_together(warehouse.spark, *writes)
         ensure_index(draft, FACT)
 
 

@@ -77,6 +77,13 @@ def with_copies(frame: DataFrame, varied: str) -> DataFrame:
     return stacked([_counted(rows.where(~is_hot).repartition(tasks, "_key")), _counted(rows.where(is_hot))])
 
 
+def tasks_for(spark: SparkSession, size: int) -> int | None:
+    """Enough tasks to use all cores and leave each at most ``ROWS_PER_TASK`` rows. None if one task could hold all."""
+    if size <= ROWS_PER_TASK:
+        return None
+    return max(ceil(size / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
 def repeated(frame: DataFrame, times: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Each row as often as its column ``times`` says, without that column.
 

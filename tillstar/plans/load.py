@@ -31,7 +31,8 @@ def load(raw: DataFrame, transformed: Version, warehouse: Warehouse, with_stagin
     Without ``with_staging`` the staging table is left empty; no mart needs it.
     """
     tables = {name: transformed.read(name) for name in STAR_TABLES}
-    if tables[FACT].count() < transformed.notes.get("fact_rows", 0):
+    fact_rows = tables[FACT].count()
+    if fact_rows < transformed.notes.get("fact_rows", 0):
         raise MissingInputError(f"Files of {FACT} are gone from {transformed.root}; run the transform again.")
     staging = staging_rows(raw if with_staging else raw.where("false"))
     with warehouse.store.rebuild() as draft:
@@ -39,7 +40,7 @@ def load(raw: DataFrame, transformed: Version, warehouse: Warehouse, with_stagin
         def load_star() -> None:
             writes = (partial(write_table, draft, name, rows) for name, rows in tables.items() if name != FACT)
             run_together(warehouse.spark, partial(_enforce_keys, tables), *writes)
-            write_table(draft, FACT, tables[FACT])
+            write_table(draft, FACT, tables[FACT], fact_rows)
 
         run_together(warehouse.spark, partial(write_table, draft, "staging", staging), load_star)
         draft.notes[ROW_CAP] = transformed.notes.get(ROW_CAP, 0)
@@ -71,7 +72,7 @@ def load_strictly(
             lambda: write_table(draft, "dim_date", strict.strict_date_dimension(staging, rules)),
         )
         fact = sales_fact(lines, draft.read("dim_customer"), draft.read("dim_product"), draft.read("dim_country"))
-        write_table(draft, FACT, fact)
+        write_table(draft, FACT, fact, lines.count())
         draft.notes[ROW_CAP] = row_cap
     return _register_and_count(warehouse, *STAR_TABLES)
 

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from tillstar.errors import MissingInputError, TillstarError
-from tillstar.operators.reshape import row_counts
+from tillstar.operators.reshape import row_counts, tasks_for
 from tillstar.schemas import STAGING, STAR_TABLES, conform, ddl
 from tillstar.sources.store import MONTH_KEY, Draft, Store, Version
 from tillstar.warehouse.marts import VIEWS
@@ -25,9 +25,10 @@ FACT_LAYOUT = {"monthly_by": "invoice_ts", "sorted_by": ("invoice_ts", "invoice_
 _FOLDER_PROPERTY = "tillstar."
 
 
-def write_table(draft: Draft, name: str, rows: DataFrame) -> None:
-    """Store a warehouse table with its declared types."""
-    draft.write(name, conform(rows, TABLES[name]), **(FACT_LAYOUT if name == FACT else {}))
+def write_table(draft: Draft, name: str, rows: DataFrame, fact_rows: int = 0) -> None:
+    """Store a warehouse table with its declared types. ``fact_rows`` decides how many tasks sort the fact."""
+    layout = FACT_LAYOUT | {"sort_tasks": tasks_for(rows.sparkSession, fact_rows)} if name == FACT else {}
+    draft.write(name, conform(rows, TABLES[name]), **layout)
 
 
 class Warehouse:
